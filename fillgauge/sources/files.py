@@ -1,0 +1,53 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on HDFS, an object store or a local disk, resolved with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self._text}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def child_names(self) -> list[str]:
+        """The names inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a new file, failing if it already exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that goes away when this application ends, failing if it already exists."""
+        if self.exists():
+            raise FileExistsError(self._text)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

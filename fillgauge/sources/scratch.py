@@ -1,0 +1,40 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fillgauge.sources.files import SharedPath
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared space. It lasts until this application ends."""
+    folder = SharedPath(spark, f"{shared_root(spark)}/fillgauge-{purpose}-{uuid4().hex}")
+    folder.create_temporary_folder()
+    return str(folder)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet files and continue from those.
+
+    This cuts the lineage, survives the loss of executors, and gives the optimizer a true size and
+    prunable columns for the steps that follow.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
