@@ -5,12 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+import fillgauge.audits.queries
+import fillgauge.loads.queries
 import fillgauge.plans.queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     fillgauge.plans.queries,
+    fillgauge.loads.queries,
+    fillgauge.audits.queries,
 )
 
 

@@ -71,16 +71,21 @@ def ceil_time(time: ColumnOrName, width: timedelta) -> Column:
     return floor_time(as_column(time) + F.lit(width - MICROSECOND), width)
 
 
+def distance_to_nearest(ticks: Column, step: int) -> Column:
+    """What to add to an integer to reach the nearest multiple of ``step``, ties to the even multiple."""
+    past_even = F.pmod(ticks, F.lit(2 * step))
+    target = F.when(past_even <= step // 2, 0).when(past_even < 2 * step - step // 2, step).otherwise(2 * step)
+    return target - past_even
+
+
 def round_time(time: ColumnOrName, width: timedelta = SECOND) -> Column:
     """The nearest multiple of ``width``, ties to the even one: 01.5 and 02.5 both give second 02.
 
     The result has the type of ``time``, zoned or not.
     """
     _require_day_divisor(width)
-    step = width // MICROSECOND
-    past_even = to_micros(_elapsed(time)) % (2 * step)
-    target = F.when(past_even * 2 <= step, 0).when(past_even * 2 < 3 * step, step).otherwise(2 * step)
-    return as_column(time) + (target - past_even) * F.lit(MICROSECOND)
+    micros = distance_to_nearest(to_micros(_elapsed(time)), width // MICROSECOND)
+    return as_column(time) + micros * F.lit(MICROSECOND)
 
 
 def calendar_date(time: ColumnOrName) -> Column:

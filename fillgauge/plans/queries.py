@@ -51,10 +51,7 @@ def prepare_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid, ask and mid, with their neighbours, for every quoted second around a trade."""
     executions, marketdata, refdata = Tables(spark, data_dir).report_inputs
-    return book.quote_context(
-        trades.with_second_and_key(trades.in_phase(executions)),
-        quotes.with_second(quotes.venue_quotes(quotes.in_state(marketdata), refdata)),
-    )
+    return book.quote_context(trades.keyed_trades(executions), quotes.keyed_quotes(marketdata, refdata))
 
 
 def repeated_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,11 @@ def with_second(quotes: DataFrame) -> DataFrame:
     return not_null(quotes, "event_timestamp").withColumn("time", round_time("event_timestamp"))
 
 
+def keyed_quotes(marketdata: DataFrame, refdata: DataFrame, market_state: str = CONTINUOUS_TRADING) -> DataFrame:
+    """The quotes of one state that a trade can meet: those with an instrument, a venue and a second."""
+    return with_second(venue_quotes(in_state(marketdata, market_state), refdata))
+
+
 def quoted_keys(quotes: DataFrame, refdata: DataFrame, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The distinct values of ``key`` that have any quote, timed or not, within each value of ``per``.
 

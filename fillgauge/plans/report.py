@@ -9,8 +9,8 @@ from fillgauge.operators.columns import column_named, map_floating_columns, not_
 from fillgauge.operators.joins import lookup_join
 from fillgauge.plans.book import CONTEXT_COLUMNS, quote_context
 from fillgauge.plans.checks import require_free_names, require_same_time_type
-from fillgauge.plans.quotes import in_state, quoted_keys, venue_quotes, with_second
-from fillgauge.plans.trades import LISTING_COLUMNS, in_phase, with_date_and_side, with_listing, with_second_and_key
+from fillgauge.plans.quotes import in_state, keyed_quotes, quoted_keys
+from fillgauge.plans.trades import LISTING_COLUMNS, keyed_trades, with_listing
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
 
 METRIC_COLUMNS = [*CONTEXT_COLUMNS, "slippage"]
@@ -43,17 +43,17 @@ def execution_quality_report(
     """
     require_same_time_type(executions, marketdata)
     require_free_names(executions, METRIC_COLUMNS)
-    trades = with_second_and_key(with_date_and_side(in_phase(executions, phase)))
-    quotes = in_state(marketdata, market_state)
     per_day = ["date"] if separate_days else []
     if separate_days:
-        quotes = not_null(quotes, "event_timestamp").withColumn("date", calendar_date("event_timestamp"))
+        marketdata = not_null(marketdata, "event_timestamp").withColumn("date", calendar_date("event_timestamp"))
     series = ["isin_venue", *per_day]
 
-    context = quote_context(trades, with_second(venue_quotes(quotes, refdata)), series, exact_neighbours)
+    trades = keyed_trades(executions, phase)
+    keys = quoted_keys(in_state(marketdata, market_state), refdata, ["isin_venue"], per_day)
+    context = quote_context(trades, keyed_quotes(marketdata, refdata, market_state), series, exact_neighbours)
     scored = lookup_join(trades, context, ["time", *series]).withColumn("slippage", report_slippage())
     # The quoted keys are joined last: by then Spark has measured them and need not shuffle the trades again.
-    quoted = lookup_join(scored, quoted_keys(quotes, refdata, ["isin_venue"], per_day), series, "inner")
+    quoted = lookup_join(scored, keys, series, "inner")
     names = dict.fromkeys([*executions.columns, *ADDED_COLUMNS])
     return map_floating_columns(with_listing(quoted, refdata).select(*map(column_named, names)), null_positive_infinity)
 

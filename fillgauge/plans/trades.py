@@ -35,8 +35,9 @@ def with_date_and_side(trades: DataFrame) -> DataFrame:
     return trades.withColumns({"date": calendar_date("tradetime"), "side": trade_side()})
 
 
-def with_second_and_key(trades: DataFrame) -> DataFrame:
-    """Add ``time``, the nearest second, and ``isin_venue``: together they find a trade's quotes."""
+def keyed_trades(executions: DataFrame, phase: str = CONTINUOUS_TRADING) -> DataFrame:
+    """The trades of one phase with date and side, and the ``time`` and ``isin_venue`` that find their quotes."""
+    trades = with_date_and_side(in_phase(executions, phase))
     return trades.withColumns({"time": round_time("tradetime"), "isin_venue": instrument_venue_key()})
 
 
