@@ -6,8 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import fillgauge.audits.queries
+import fillgauge.benchmarks.queries
 import fillgauge.loads.queries
+import fillgauge.market.queries
 import fillgauge.plans.queries
+import fillgauge.scorecards.queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,6 +18,9 @@ _MODULES = (
     fillgauge.plans.queries,
     fillgauge.loads.queries,
     fillgauge.audits.queries,
+    fillgauge.scorecards.queries,
+    fillgauge.benchmarks.queries,
+    fillgauge.market.queries,
 )
 
 

@@ -1,12 +1,14 @@
-"""The first few rows of each group."""
+"""Ranking within groups that are too large to sort in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillgauge.functions import ColumnOrName
 
+_BANDS_PER_DOUBLING = 64
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``place``.
@@ -16,3 +18,26 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= limit)
+
+
+def count_smaller(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Per non-null key and distinct positive ``amount``: ``num_smaller`` rows below it, and ``group_size``.
+
+    Equal amounts are counted first. The distinct ones are then ranked within narrow bands of a
+    logarithmic scale, and only the bands' totals are ranked across the whole group.
+    """
+    tallies = rows.groupBy(*keys, amount).agg(F.count("*").alias("_rows"))
+    banded = tallies.withColumn("_band", F.floor(F.log2(amount) * _BANDS_PER_DOUBLING))
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
+
+    by_band = Window.partitionBy(*keys).orderBy("_band")
+    whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum("_rows").alias("_rows"))
+        .select(*keys, "_band", rows_before(by_band).alias("_below"), F.sum("_rows").over(whole_group).alias("group_size"))
+    )
+    num_smaller = F.col("_below") + rows_before(Window.partitionBy(*keys, "_band").orderBy(amount))
+    return banded.join(bands, [*keys, "_band"]).select(*keys, amount, num_smaller.alias("num_smaller"), "group_size")

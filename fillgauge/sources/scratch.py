@@ -1,9 +1,11 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fillgauge.sources.files import SharedPath
 
@@ -38,3 +40,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(
+    rows: DataFrame, purpose: str, conditions: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`materialize` one pass of a loop, counting the rows that meet each condition as they are written."""
+    observation = Observation()
+    counted = rows.observe(observation, *[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+    return materialize(counted, purpose), observation.get
