@@ -11,6 +11,7 @@ import fillgauge.loads.queries
 import fillgauge.market.queries
 import fillgauge.plans.queries
 import fillgauge.scorecards.queries
+import fillgauge.streaming.queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +22,7 @@ _MODULES = (
     fillgauge.scorecards.queries,
     fillgauge.benchmarks.queries,
     fillgauge.market.queries,
+    fillgauge.streaming.queries,
 )
 
 

@@ -61,12 +61,14 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Version:
         """Replace the rows of every key in ``rows``; those with a true ``is_deleted`` column are deletions.
 
-        A ``batch_id`` at or below the last one stored marks a replay, which changes nothing.
+        A stream passes its ``batch_id``, which is published together with the rows.
         """
+        return self._publish(_flagged(rows), is_snapshot=not self.exists(), batch_id=batch_id)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch of a stream is stored already, as it can be when a stopped job replays it."""
         latest = self.versions.latest()
-        if latest and None not in (batch_id, latest.batch_id) and batch_id <= latest.batch_id:
-            return latest
-        return self._publish(_flagged(rows), is_snapshot=latest is None, batch_id=batch_id)
+        return latest is not None and latest.batch_id is not None and latest.batch_id >= batch_id
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` prunes every version, so it may only test what a key never changes."""
