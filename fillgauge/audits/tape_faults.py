@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numbers import is_finite_positive, nan_to_null, sum_or_zero
+from fillgauge.functions.numbers import is_finite_positive, sum_or_zero
 from fillgauge.functions.times import MICROS_PER_SECOND, MINUTE, calendar_date, micros_between, slice_number
 from fillgauge.functions.trading import mid_price
-from fillgauge.operators.columns import column_named, map_floating_columns, not_null
+from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.nearby import over_nearby_rows, with_time_slice
+from fillgauge.plans.checks import count_copies
 from fillgauge.plans.quotes import in_state, sound_quotes
 
 FAULTS = ["missing_side", "bad_price", "locked", "crossed"]
@@ -18,9 +19,7 @@ FAULTS = ["missing_side", "bad_price", "locked", "crossed"]
 
 def daily_faults(marketdata: DataFrame) -> DataFrame:
     """Per listing and day, the continuous quotes, their exact repeats, and each one's first fault."""
-    quotes = map_floating_columns(in_state(marketdata), nan_to_null)
-    distinct = quotes.groupBy(*map(column_named, quotes.columns)).agg(F.count("*").alias("copies"))
-    bid, ask = F.col("best_bid_price"), F.col("best_ask_price")
+    bid, ask, copies = F.col("best_bid_price"), F.col("best_ask_price"), F.col("num_copies")
     fault = (
         F.when(bid.isNull() | ask.isNull(), "missing_side")
         .when(~(is_finite_positive(bid) & is_finite_positive(ask)), "bad_price")
@@ -28,12 +27,13 @@ def daily_faults(marketdata: DataFrame) -> DataFrame:
         .when(bid > ask, "crossed")
     )
     return (
-        distinct.withColumn("fault", fault)
+        count_copies(in_state(marketdata))
+        .withColumn("fault", fault)
         .groupBy("listing_id", calendar_date("event_timestamp").alias("date"))
         .agg(
-            F.sum("copies").alias("num_quotes"),
-            F.sum(F.col("copies") - 1).alias("num_repeats"),
-            *[sum_or_zero(F.when(F.col("fault") == name, F.col("copies"))).alias(f"num_{name}") for name in FAULTS],
+            F.sum(copies).alias("num_quotes"),
+            F.sum(copies - 1).alias("num_repeats"),
+            *[sum_or_zero(F.when(F.col("fault") == name, copies)).alias(f"num_{name}") for name in FAULTS],
         )
     )
 

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 import fillgauge.audits.queries
 import fillgauge.benchmarks.queries
+import fillgauge.estimates.queries
 import fillgauge.loads.queries
 import fillgauge.market.queries
+import fillgauge.models.queries
 import fillgauge.plans.queries
+import fillgauge.plans.stages
 import fillgauge.scorecards.queries
 import fillgauge.streaming.queries
 
@@ -22,7 +25,10 @@ _MODULES = (
     fillgauge.scorecards.queries,
     fillgauge.benchmarks.queries,
     fillgauge.market.queries,
+    fillgauge.estimates.queries,
+    fillgauge.models.queries,
     fillgauge.streaming.queries,
+    fillgauge.plans.stages,
 )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.nearby import SLICE
 from fillgauge.sources.scratch import materialize
 
@@ -17,8 +18,8 @@ def with_range_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def number_and_fill(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], fill: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 1 within each non-null key, and carry the last non-null ``fill`` values forward.
+def number_and_fill(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], fill: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, from 1 within each key, and carry the last non-null ``fill`` values forward.
 
     Each slice is scanned on its own and then corrected by a summary of the key's earlier slices.
     """
@@ -32,12 +33,12 @@ def number_and_fill(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]
         SLICE,
         *keys,
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.struct(*[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in fill]).alias("_carried"),
+        *[F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in fill],
     )
     so_far = Window.partitionBy(SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_carried.{name}") for name in fill}
+    filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_carried_{name}") for name in fill}
     return (
-        sliced.join(carried, [SLICE, *keys])
+        lookup_join(sliced, carried, [SLICE, *keys])
         .withColumns({"position": F.col("_rows_before") + F.row_number().over(so_far), **filled})
-        .drop("_rows_before", "_carried")
+        .select(*sliced.columns, "position")
     )

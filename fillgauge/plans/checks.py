@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fillgauge.errors import RepeatedTradesError, SchemaError
 from fillgauge.functions.numbers import nan_to_null
-from fillgauge.operators.columns import column_named, map_floating_columns
+from fillgauge.operators.columns import column_named, map_floating_columns, not_null
+from fillgauge.operators.joins import stack
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
 
 _EXAMPLES_IN_MESSAGE = 5
@@ -18,19 +19,31 @@ def repeated_ids(trades: DataFrame, *scope: str) -> DataFrame:
     return trades.groupBy(*scope, "trade_id").agg(F.count("*").alias("num_rows")).filter(F.col("num_rows") > 1)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with ``num_copies``, reading NaN as null."""
+    distinct = map_floating_columns(rows, nan_to_null).groupBy(*map(column_named, rows.columns))
+    return distinct.agg(F.count("*").alias("num_copies"))
+
+
 def repeated_rows(trades: DataFrame) -> DataFrame:
-    """Rows that occur more than once with identical values, reading NaN as null."""
-    copies = map_floating_columns(trades, nan_to_null).groupBy(*map(column_named, trades.columns))
-    return copies.agg(F.count("*").alias("num_copies")).filter(F.col("num_copies") > 1)
+    """Rows that occur more than once with identical values."""
+    return count_copies(trades).filter(F.col("num_copies") > 1)
+
+
+def uniqueness_by_phase(rows: DataFrame) -> DataFrame:
+    """Per phase: its rows, how many of them repeat another in every column, and whether none does."""
+    surplus = F.sum(F.col("num_copies") - 1)
+    phases = count_copies(not_null(rows, "phase")).groupBy("phase")
+    return phases.agg(F.sum("num_copies").alias("num_rows"), surplus.alias("num_repeats"), (surplus == 0).alias("passes"))
 
 
 def repeated_ids_by_source(executions: DataFrame, feed: DataFrame) -> DataFrame:
     """The ids that would fail a run of each phase, among the booked trades and in the raw feed."""
 
     def ids(source: str, table: DataFrame) -> DataFrame:
-        return table.select(F.lit(source).alias("source"), "phase", "trade_id").filter(F.col("phase").isNotNull())
+        return not_null(table, "phase").select(F.lit(source).alias("source"), "phase", "trade_id")
 
-    repeats = repeated_ids(ids("executions", executions).unionByName(ids("execution_feed", feed)), "source", "phase")
+    repeats = repeated_ids(stack(ids("executions", executions), ids("execution_feed", feed)), "source", "phase")
     return repeats.withColumn("blocks_default_run", F.col("phase") == CONTINUOUS_TRADING)
 
 
@@ -48,6 +61,21 @@ def require_same_time_type(executions: DataFrame, marketdata: DataFrame) -> None
         raise SchemaError(f"Trade times are {trade_type} but quote times are {quote_type}")
 
 
+def time_coverage(executions: DataFrame, marketdata: DataFrame) -> DataFrame:
+    """The first and last time of the trades and of the quotes, and their rows without one."""
+    require_same_time_type(executions, marketdata)
+
+    def coverage(source: str, table: DataFrame, time: str) -> DataFrame:
+        return table.agg(
+            F.lit(source).alias("source"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            F.count_if(F.col(time).isNull()).alias("num_untimed"),
+        )
+
+    return stack(coverage("executions", executions, "tradetime"), coverage("marketdata", marketdata, "event_timestamp"))
+
+
 def require_free_names(executions: DataFrame, names: Iterable[str]) -> None:
     """Fail if the executions already use a name that a job is about to add."""
     taken = [name for name in names if name in executions.columns]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.plans.checks import require_unique_trades
-from fillgauge.plans.profile import run_statistics, venue_day_counts
+from fillgauge.plans.profile import SUMMARY_ORDER, run_statistics, venue_day_counts
 from fillgauge.plans.report import execution_quality_report, in_report_order
 from fillgauge.plans.trades import in_phase
 from fillgauge.sources.csv_files import read_csv, write_csv
@@ -52,7 +52,7 @@ def export_report(
     require_unique_trades(in_phase(executions, phase))
 
     profile_path, report_path = f"{output_dir}/profile", f"{output_dir}/report"
-    profile_folder = write_csv(venue_day_counts(executions).orderBy("venue", "date"), profile_path)
+    profile_folder = write_csv(venue_day_counts(executions).orderBy(*SUMMARY_ORDER), profile_path)
     log.info("Trades per venue and day are in %s", profile_folder)
     report_folder = write_csv(in_report_order(report), report_path)
     log.info("The report is in %s", report_folder)

@@ -11,6 +11,8 @@ from fillgauge.plans.quotes import in_state, quoted_keys
 from fillgauge.plans.trades import in_phase
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
 
+SUMMARY_ORDER = ["venue", "date"]
+
 
 def execution_totals(executions: DataFrame) -> DataFrame:
     """One row: the exact numbers of distinct trade ids and venues."""
@@ -27,7 +29,7 @@ def venue_day_counts(executions: DataFrame) -> DataFrame:
 
 def execution_profile(executions: DataFrame) -> DataFrame:
     """Trades per venue and day, in that order, with the totals of the whole table on every row."""
-    return with_totals(venue_day_counts(executions), execution_totals(executions)).orderBy("venue", "date")
+    return with_totals(venue_day_counts(executions), execution_totals(executions)).orderBy(*SUMMARY_ORDER)
 
 
 def phase_count(executions: DataFrame, phase: str = CONTINUOUS_TRADING) -> DataFrame:

@@ -1,5 +1,7 @@
 """The execution-quality report: every trade beside the market of its second."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fillgauge.functions.numbers import null_positive_infinity
@@ -51,13 +53,17 @@ def execution_quality_report(
     trades = keyed_trades(executions, phase)
     keys = quoted_keys(in_state(marketdata, market_state), refdata, ["isin_venue"], per_day)
     context = quote_context(trades, keyed_quotes(marketdata, refdata, market_state), series, exact_neighbours)
-    scored = lookup_join(trades, context, ["time", *series]).withColumn("slippage", report_slippage())
     # The quoted keys are joined last: by then Spark has measured them and need not shuffle the trades again.
-    quoted = lookup_join(scored, keys, series, "inner")
+    quoted = lookup_join(with_context(trades, context, series), keys, series, "inner")
     names = dict.fromkeys([*executions.columns, *ADDED_COLUMNS])
     return map_floating_columns(with_listing(quoted, refdata).select(*map(column_named, names)), null_positive_infinity)
 
 
+def with_context(trades: DataFrame, context: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Give each trade the quote context of its own second, and the ``slippage`` that follows from it."""
+    return lookup_join(trades, context, ["time", *series]).withColumn("slippage", report_slippage())
+
+
 def in_report_order(report: DataFrame) -> DataFrame:
     """Sort a report for reading: by instrument and venue, then time, then trade id."""
     return report.orderBy(*REPORT_ORDER)

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.percentiles import exact_percentiles
-from fillgauge.plans.scoring import OWN_VENUE, scored_only
+from fillgauge.plans.scoring import OWN_VENUE, SCORE_TOLERANCE, scored_only
 from fillgauge.plans.trades import TRADE_IDENTITY
 from fillgauge.sources.scratch import materialize
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# Scores that differ only by floating-point noise must not count as far apart.
-SCORE_TOLERANCE = 1e-6
-
 
 def percentiles(trades: DataFrame) -> DataFrame:
     """Five exact percentiles of slippage per instrument and venue."""

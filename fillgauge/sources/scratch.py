@@ -1,7 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,3 +50,13 @@ def materialize_counting(
     observation = Observation()
     counted = rows.observe(observation, *[F.count_if(condition).alias(name) for name, condition in conditions.items()])
     return materialize(counted, purpose), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, in full, for the length of a block. Parts lost with an executor are recomputed."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -14,8 +14,9 @@ from fillgauge.functions.trading import turnover, volume
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import priced_trades
+from fillgauge.sources.scratch import cached
 from fillgauge.sources.stored import DELETED, KeyedTable
-from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, cached, start
+from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, start
 
 _KEY = ["start_time", *OWN_VENUE]
 _TOTALS = ["num_trades", "net_quantity", "volume", "turnover"]

@@ -13,8 +13,9 @@ from fillgauge.functions.trading import finite_slippage
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.scoring import OWN_VENUE, second_book
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase
+from fillgauge.sources.scratch import cached
 from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, cached, start
+from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, start
 
 _BUCKET = ["time", *OWN_VENUE]
 _PRICES = ["best_bid", "best_ask"]
