@@ -22,6 +22,8 @@ PRECEDENCE = ["received_at", "price", "quantity", "tradetime", "isin", "venue",
 ORIGIN = ["source_file", "source_row"]
 MESSAGE_COLUMNS = ["trade_id", "isin", "venue", "raw_tradetime", *REPORTED_COLUMNS[2:], "received_at"]
 
+_LAST_MESSAGE = "last_message"
+
 # yyyy-MM-dd HH:mm:ss with a space or T, and an optional fraction of one to nine digits.
 _FEED_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,9})?\z"
 
@@ -89,21 +91,27 @@ def merge_feed(trades: KeyedTable, feed: DataFrame) -> DataFrame:
 
     Every row of a reported trade takes the reported values, nulls too, and keeps its other columns.
     A trade that is not booked is inserted; one that was cancelled stays so. The merge is a single
-    write, so a stopped one can be rerun, and merging the same feed again changes no trade.
+    write, so a stopped one can be rerun. Rows remember their last message, so the same or an older
+    delivery changes no trade.
     """
-    reported = latest_messages(typed_messages(feed)).select("trade_id", F.struct(*REPORTED_COLUMNS).alias("reported"))
+    reported = latest_messages(typed_messages(feed)).select("trade_id", F.struct(*PRECEDENCE).alias("message"))
     booked = trades.read_with_deleted().drop(VERSION, "outcome")
-
-    outcome = F.when(F.struct(*REPORTED_COLUMNS).eqNullSafe(F.col("reported")), "unchanged").otherwise("updated")
-    known = lookup_join(booked, reported, ["trade_id"], "inner").withColumn("outcome", outcome)
+    known = lookup_join(booked, reported, ["trade_id"], "inner")
+    if _LAST_MESSAGE in booked.columns:
+        known = known.filter(F.col(_LAST_MESSAGE).isNull() | (F.col("message") > F.col(_LAST_MESSAGE)))
     new = reported.join(booked.select("trade_id").distinct(), "trade_id", "left_anti")
-    changes = stack(known, new.withColumns({"outcome": F.lit("inserted"), DELETED: F.lit(False)}))
-    merged = changes.withColumns({name: F.col("reported")[name] for name in REPORTED_COLUMNS}).drop("reported")
-    version = trades.upsert(merged)
+
+    values = {name: F.col(f"message.{name}") for name in REPORTED_COLUMNS}
+    is_same = F.struct(*REPORTED_COLUMNS).eqNullSafe(F.struct(*values.values()))
+    changes = stack(
+        known.withColumn("outcome", F.when(is_same, "unchanged").otherwise("updated")),
+        new.withColumns({"outcome": F.lit("inserted"), DELETED: F.lit(False)}),
+    )
+    version = trades.upsert(changes.withColumns({**values, _LAST_MESSAGE: F.col("message")}).drop("message"))
 
     in_this_merge = F.when(F.col(VERSION) == version.number, F.col("outcome")).otherwise("unchanged")
     current = trades.read_with_deleted().filter(~F.col(DELETED))
-    return current.withColumn("outcome", in_this_merge).drop(DELETED, VERSION)
+    return current.withColumn("outcome", in_this_merge).drop(_LAST_MESSAGE, DELETED, VERSION)
 
 
 def find_breaks(executions: DataFrame, feed: DataFrame) -> DataFrame:

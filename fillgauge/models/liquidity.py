@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numbers import sum_or_zero
+from fillgauge.functions.numbers import clip, sum_or_zero
 from fillgauge.functions.times import MINUTE, floor_time
 from fillgauge.functions.trading import BASIS_POINTS, mid_price, spread_bps
 from fillgauge.models.clustering import with_cluster
@@ -16,6 +16,7 @@ from fillgauge.sources.scratch import materialize
 
 _BAR = [*OWN_VENUE, "bar_start"]
 _CONDITIONS = ["spread_bps", "depth", "volatility_bps"]
+_MAX_LOG_RATIO = 1.5
 
 
 def _cluster_rank(clustered: DataFrame, measure: Column) -> Column:
@@ -56,13 +57,13 @@ def regime_bars(
     )
 
     def against_usual(name: str) -> Column:
-        """The bar's mid-rank among the instrument's bars, from -0.5 to 0.5, which one bad tick cannot stretch."""
-        known = Window.partitionBy(*OWN_VENUE, F.col(name).isNull()).orderBy(name)
-        below = (F.rank().over(known) - 1) / F.count("*").over(known.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return (below + F.cume_dist().over(known) - 1) / 2
+        """The log ratio to the instrument's median bar, limited so that one bad tick cannot form a cluster."""
+        level = F.log1p(name)
+        ratio = level - F.median(level).over(Window.partitionBy(*OWN_VENUE))
+        return F.coalesce(clip(ratio, -_MAX_LOG_RATIO, _MAX_LOG_RATIO), F.lit(0.0))
 
     features = {f"relative_{name}": against_usual(name) for name in _CONDITIONS}
-    clustered = with_cluster(materialize(bars.repartition(*OWN_VENUE).withColumns(features), "bars"), list(features), 2, seed)
+    clustered = with_cluster(materialize(bars.withColumns(features), "bars"), list(features), 2, seed)
     spread, depth, volatility = (F.col(name) for name in features)
     regime = F.when(_cluster_rank(clustered, spread - depth + volatility) == 2, "stressed").otherwise("calm")
     return clustered.select(*bars.columns, regime.alias("regime"))

@@ -58,7 +58,8 @@ def buckets_near_trades(trades: DataFrame, quotes: DataFrame, series: Sequence[s
     Trades and quotes meet in one aggregation instead of a join. Each task reduces its own rows to
     one per bucket first, so a burst in a single second weighs on no task.
     """
-    both = stack(quotes.withColumn("is_quote", F.lit(True)), _around_trades(trades, series))
+    prices = quotes.select(*series, "time", "best_bid_price", "best_ask_price", F.lit(True).alias("is_quote"))
+    both = stack(prices, _around_trades(trades, series))
     is_kept = (F.count("is_quote") > 0) & (F.count("offset") > 0)
     buckets = both.groupBy(*series, "time").agg(*best_prices(), _own_trades(), is_kept.alias("is_kept"))
     return buckets.filter("is_kept").drop("is_kept")

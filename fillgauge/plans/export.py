@@ -42,8 +42,8 @@ def export_report(
     (trades per venue and day) and ``report``, which replace those of the run before. A run that
     fails its checks writes neither.
     """
-    executions = read_table(spark, executions_path, EXECUTIONS)
-    marketdata = read_table(spark, marketdata_path, MARKETDATA)
+    executions = read_table(spark, executions_path, EXECUTIONS, check_times=True)
+    marketdata = read_table(spark, marketdata_path, MARKETDATA, check_times=True)
     refdata = read_table(spark, refdata_path, REFDATA)
     report = execution_quality_report(executions, marketdata, refdata, phase=phase, exact_neighbours=exact_neighbours)
 

@@ -28,15 +28,20 @@ def scan_parquet(spark: SparkSession, path: str, schema: TableSchema) -> DataFra
     return table
 
 
-def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read an input table, parsing times that came as text. Extra columns pass through."""
+def read_table(spark: SparkSession, path: str, schema: TableSchema, check_times: bool = False) -> DataFrame:
+    """Read an input table, parsing times that came as text. Extra columns pass through.
+
+    A malformed time fails the first job that needs it. With ``check_times``, any malformed time fails
+    right here, at the cost of one scan of the text column.
+    """
     table = scan_parquet(spark, path, schema)
-    parsed = {
-        name: parse_timestamp(name)
-        for name, found in table.dtypes
-        if found == "string" and schema.types.get(name) == "timestamp_ntz"
-    }
-    return table.withColumns(parsed) if parsed else table
+    as_text = [name for name, found in table.dtypes if found == "string" and schema.types.get(name) == "timestamp_ntz"]
+    if not as_text:
+        return table
+    parsed = table.withColumns({name: parse_timestamp(name) for name in as_text})
+    if check_times:
+        parsed.select(*as_text).write.format("noop").mode("append").save()
+    return parsed
 
 
 class Tables:

@@ -193,12 +193,17 @@ class _Maker:
         }
 
 
-def write_table(folder: Path, schema: schemas.TableSchema, rows, file_name: str | None = None) -> None:
-    """Write tuples as one Parquet file; trailing columns that a tuple lacks are null."""
+def arrow_table(schema: schemas.TableSchema, rows: list[tuple]) -> pa.Table:
+    """Tuples as a typed table; trailing columns that a tuple lacks are null."""
     arrow_schema = pa.schema({name: ARROW_TYPES[sql_type] for name, sql_type in schema.types.items()})
-    table = pa.Table.from_pylist([dict(zip(schema.types, row)) for row in rows], arrow_schema)
+    return pa.Table.from_pylist([dict(zip(schema.types, row)) for row in rows], arrow_schema)
+
+
+def write_table(folder: Path, schema: schemas.TableSchema, rows: list[tuple], file_name: str | None = None) -> str:
+    path = folder / (file_name or f"{schema.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / (file_name or f"{schema.name}.parquet"))
+    pq.write_table(arrow_table(schema, rows), path)
+    return str(path)
 
 
 def awkward_rows(seed: int = 7) -> dict[schemas.TableSchema, list[tuple]]:

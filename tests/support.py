@@ -5,10 +5,14 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fillgauge.definitions import definition
+from fillgauge.definitions import definition, standalone
+from fillgauge.sources.schemas import TableSchema
+from tests.awkward_tables import arrow_table
 
 
 def at(clock: str, day: str = "2024-01-02") -> datetime:
@@ -61,3 +65,35 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_definition(actual: DataFrame, name: str, data_dir: str, tolerance: float = 1e-9) -> None:
     assert_same_rows(actual, run_sql(definition(name), data_dir), tolerance)
+
+
+def table_of(spark: SparkSession, schema: TableSchema, rows: list[tuple]) -> DataFrame:
+    """An input table from tuples; trailing columns that a tuple lacks are null."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema.ddl)
+
+
+def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
+    """A small table from tuples and a schema such as ``"key string, value double"``."""
+    return table_of(spark, TableSchema("rows", dict(column.split() for column in ddl.split(", "))), rows)
+
+
+def tuples(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the named columns of them, sorted with nulls first."""
+    return sorted((tuple(row) for row in table.select(*columns or table.columns).collect()), key=_sort_key)
+
+
+def final_plan(table: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def clipped(values: np.ndarray) -> np.ndarray:
+    """Brute force: what survives repeated clipping at three standard deviations."""
+    kept = np.array([value for value in values if abs(value - values.mean()) <= 3 * values.std() + 1e-6])
+    return kept if len(kept) == len(values) else clipped(kept)
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of SQL that may name definitions in a ``-- uses:`` line."""
+    return run_sql(standalone(sql), data_dir).to_pandas()
