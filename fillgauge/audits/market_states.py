@@ -20,7 +20,8 @@ def _instants(quotes: DataFrame, *keys: str) -> DataFrame:
 
 def state_spells(marketdata: DataFrame) -> DataFrame:
     """Each unbroken period of one state per listing. ``end_time`` is the next one's start, days later if need be."""
-    runs = collapse_runs(_instants(marketdata, "listing_id"), ["listing_id"], "event_timestamp", ["market_state"], F.lit(1))
+    instants = _instants(marketdata, "listing_id").withColumn("weight", F.lit(1))
+    runs = collapse_runs(instants, ["listing_id"], "event_timestamp", ["market_state"])
     return runs.select(
         "listing_id",
         F.col("first_time").alias("start_time"),

@@ -55,9 +55,9 @@ def store_quote_evidence(executions: DataFrame, marketdata: DataFrame, refdata:
 def compact_tape(marketdata: DataFrame) -> DataFrame:
     """One row per stretch of a listing's day in which venue, state and prices stay the same."""
     placed = map_floating_columns(not_null(marketdata, "listing_id", "event_timestamp"), nan_to_null)
-    copies = placed.groupBy("listing_id", "event_timestamp", *RUN_VALUES).agg(F.count("*").alias("copies"))
+    copies = placed.groupBy("listing_id", "event_timestamp", *RUN_VALUES).agg(F.count("*").alias("weight"))
     dated = copies.withColumn("date", calendar_date("event_timestamp"))
-    runs = collapse_runs(dated, ["listing_id", "date"], "event_timestamp", RUN_VALUES, F.col("copies"))
+    runs = collapse_runs(dated, ["listing_id", "date"], "event_timestamp", RUN_VALUES)
     return runs.drop("next_time").withColumnRenamed("weight", "num_quotes")
 
 

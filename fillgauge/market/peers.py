@@ -27,7 +27,8 @@ def return_correlations(marketdata: DataFrame, min_correlation: float = 0.5, min
 def comovement_groups(marketdata: DataFrame, min_correlation: float = 0.8, min_bars: int = 10) -> DataFrame:
     """Every soundly quoted listing with its peer group: all that strong correlations link it to, however indirectly."""
     bars = _hourly_returns(marketdata)
-    links = correlated_pairs(not_null(bars, "value"), min_common=min_bars, min_correlation=min_correlation)
+    returns = not_null(bars, "value")
+    links = correlated_pairs(returns, min_common=min_bars, min_correlation=min_correlation, connecting_only=True)
     listings = bars.select(F.col("series").alias("node")).distinct()
     members = listings.join(connected_components(links), "node", "left").select(
         F.col("node").alias("listing_id"), F.coalesce("component", "node").alias("group_id")

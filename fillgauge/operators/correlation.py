@@ -1,28 +1,41 @@
 """Finding strongly correlated series without ever making a row for each pair.
 
-Series are dealt into blocks of a limited size. Each task takes two blocks and gets all their
+Series are dealt into blocks of a limited size. Each task takes a tile of two blocks and gets all their
 correlations from a few matrix products; only the pairs that pass leave the task.
 """
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BLOCK_SERIES = 512
 MAX_BLOCK_CELLS = 4_000_000
 
+# The helpers below travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def correlated_pairs(
-    points: DataFrame, *, min_common: int, min_correlation: float, max_block_series: int = MAX_BLOCK_SERIES
+    points: DataFrame,
+    *,
+    min_common: int,
+    min_correlation: float,
+    connecting_only: bool = False,
+    max_block_series: int = MAX_BLOCK_SERIES,
 ) -> DataFrame:
     """The pairs ``a < b`` of series whose Pearson correlation over their common times reaches a threshold.
 
     ``points`` has a bigint ``series``, a ``time`` and a finite ``value``, one row per series and time.
     It is read twice, so materialize it if it is costly. The result adds ``num_common`` and
     ``correlation``. A series that is constant over the common times correlates with nothing.
+
+    With ``connecting_only``, a tile leaves out pairs that its other pairs already connect. The linked
+    groups stay the same, and a large group no longer gives a row for every two of its members.
     """
     num_series, num_times = points.agg(F.approx_count_distinct("series"), F.approx_count_distinct("time")).first()
     block_series = max(1, min(max_block_series, MAX_BLOCK_CELLS // max(num_times, 1)))
@@ -32,29 +45,12 @@ def correlated_pairs(
         grid = tile.pivot(index="series", columns="time", values="value")
         block_of = tile.groupby("series")["block"].first()
         left, right = (grid[block_of == block] for block in blocks)
-        x, y = left.to_numpy(), right.to_numpy()
-        has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
-        x, y = (np.nan_to_num(values - np.nanmedian(values, axis=1, keepdims=True)) for values in (x, y))
-
-        common = has_x @ has_y.T
-        sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scatter_x, scatter_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-            correlation = (x @ y.T - sum_x * sum_y / common) / np.sqrt(scatter_x * scatter_y)
-        # A constant series leaves only rounding error, which is at most this share of its squares.
-        noise = 4 * np.finfo(float).eps * common
-        varies = (scatter_x > noise * squares_x) & (scatter_y > noise * squares_y)
-        passes = varies & (common >= min_common) & (correlation >= min_correlation)
+        common, correlation = _pairwise_correlations(left.to_numpy(), right.to_numpy())
+        passes = (common >= min_common) & (correlation >= min_correlation)
         i, j = np.nonzero(np.triu(passes, 1) if blocks[0] == blocks[1] else passes)
-        first, second = left.index.to_numpy()[i], right.index.to_numpy()[j]
-        return pd.DataFrame(
-            {
-                "a": np.minimum(first, second),
-                "b": np.maximum(first, second),
-                "num_common": common[i, j].astype("int64"),
-                "correlation": np.minimum(correlation[i, j], 1.0),
-            }
-        )
+        a, b = np.sort([left.index[i], right.index[j]], axis=0)
+        pairs = pd.DataFrame({"a": a, "b": b, "num_common": common[i, j], "correlation": correlation[i, j]})
+        return pairs[_spanning_forest(a, b)] if connecting_only else pairs
 
     dealt = points.select(
         "series",
@@ -63,6 +59,33 @@ def correlated_pairs(
         F.pmod(F.xxhash64("series"), F.lit(num_blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(num_blocks - 1))).alias("partner"),
     )
-    tiles = dealt.withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
-    result_schema = "a bigint, b bigint, num_common bigint, correlation double"
-    return tiles.drop("partner").groupBy("row", "column").applyInPandas(correlate_tile, result_schema)
+    corner = {"row": F.least("block", "partner"), "column": F.greatest("block", "partner")}
+    # A tile costs far more than its bytes suggest, so the number of tasks is fixed and not coalesced.
+    tiles = dealt.withColumns(corner).drop("partner").repartition(math.comb(num_blocks + 1, 2), *corner)
+    return tiles.groupBy(*corner).applyInPandas(correlate_tile, "a long, b long, num_common long, correlation double")
+
+
+def _pairwise_correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``x`` with each row of ``y``: the columns that neither lacks, and the correlation there."""
+    has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
+    x, y = (np.nan_to_num(values - np.nanmedian(values, axis=1, keepdims=True)) for values in (x, y))
+    common = has_x @ has_y.T
+    sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scatter_x, scatter_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
+        correlation = (x @ y.T - sum_x * sum_y / common) / np.sqrt(scatter_x * scatter_y)
+    # A constant series leaves only rounding error, which is at most this share of its squares.
+    noise = 4 * np.finfo(float).eps * common
+    varies = (scatter_x > noise * squares_x) & (scatter_y > noise * squares_y)
+    return common.astype("int64"), np.where(varies, correlation.clip(-1, 1), np.nan)
+
+
+def _spanning_forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Mark the edges that join two nodes which no earlier edges connect."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    group, needed = np.arange(len(nodes)), np.zeros(len(a), dtype=bool)
+    for edge, (one, other) in enumerate(ends.reshape(2, -1).T):
+        if group[one] != group[other]:
+            group[group == group[other]] = group[one]
+            needed[edge] = True
+    return needed

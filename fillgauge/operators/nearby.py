@@ -43,10 +43,12 @@ def over_nearby_rows(
     def leaves_slice(back: int, ahead: int) -> Column:
         return F.lag(SLICE, back).over(in_slice).isNull() | F.lead(SLICE, ahead).over(in_slice).isNull()
 
-    reach = before + after
-    inner = sliced.withColumns({"_at_end": leaves_slice(before, after), **columns(in_slice)}).filter(~F.col("_at_end"))
+    # Both branches read this one shuffle.
+    shuffled = sliced.repartition(SLICE, *keys)
+    at_end, seen_from_end = leaves_slice(before, after), leaves_slice(before + after, before + after)
+    inner = shuffled.withColumns({"_at_end": at_end, **columns(in_slice)}).filter(~F.col("_at_end"))
     ends = (
-        sliced.withColumns({"_at_end": leaves_slice(before, after), "_seen_from_end": leaves_slice(reach, reach)})
+        shuffled.withColumns({"_at_end": at_end, "_seen_from_end": seen_from_end})
         .filter("_seen_from_end")
         .withColumns(dict(columns(in_key)))
         .filter("_at_end")

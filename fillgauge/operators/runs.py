@@ -2,71 +2,86 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.operators.nearby import SLICE, with_time_slice
 from fillgauge.sources.scratch import materialize
 
+# What a run that carries on into later slices learns from them.
+_EXTENT = ["last_time", "next_time", "weight"]
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], weight: Column) -> DataFrame:
-    """One row per longest stretch of a key's consecutive rows with equal ``values``; null equals null.
 
-    Rows are taken in order of ``time`` and then ``values``, and must be distinct in those. The result
-    has the keys, ``run_number`` from 1, the values, ``first_time``, ``last_time``, ``next_time`` (the
-    start of the following run) and ``weight``, summed over the run.
+def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """One row per longest stretch of a non-null key's consecutive rows with equal ``values``; null equals null.
 
-    Each time slice is encoded on its own. A window over one row per slice then finds the pieces that
-    carry on from the slice before, and how many runs precede each slice.
+    Rows are taken in order of ``time`` and then ``values``. They must be distinct in those, and have a
+    ``weight``. The result has the keys, ``run_number`` from 1, the values, ``first_time``,
+    ``last_time``, ``next_time`` (the start of the following run) and the summed ``weight``.
+
+    Each time slice is cut into pieces on its own. Only its first and last piece go on to a window
+    over the whole key, which finds the runs that cross slices and how many runs precede each slice.
     """
-    pieces = materialize(_pieces(rows, keys, time, values, weight), "runs")
-    numbered = pieces.join(_slice_offsets(pieces, keys, values), [SLICE, *keys]).withColumns(
-        {"run_number": F.col("_offset") + F.col("_piece"), "next_time": F.coalesce("next_time", "_next_slice_time")}
-    )
-    return numbered.groupBy(*keys, "run_number", *values).agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.max_by("next_time", SLICE).alias("next_time"),
-        F.sum("weight").alias("weight"),
+    pieces = materialize(_pieces(with_time_slice(rows, time), keys, time, values), "runs")
+    stitched = pieces.join(materialize(_seams(pieces, keys, values), "runs"), [SLICE, *keys])
+    extent = F.when(F.col("_closes_slice"), F.col("_closing")).otherwise(F.struct(*_EXTENT))
+    return stitched.filter((F.col("_piece") > 1) | ~F.col("_carries_on")).select(
+        *keys,
+        (F.col("_runs_before") + F.col("_piece")).alias("run_number"),
+        *values,
+        "first_time",
+        *[extent[name].alias(name) for name in _EXTENT],
     )
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], weight: Column) -> DataFrame:
-    """The runs within each slice, numbered from 1. A slice's last piece has no ``next_time`` yet."""
+def _pieces(sliced: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """The runs within each slice, numbered from 1. Each is represented by its last row."""
     in_slice = Window.partitionBy(SLICE, *keys).orderBy(time, *values)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     value = F.struct(*values)
-    marked = with_time_slice(rows, time).withColumns(
-        {"_starts": ~value.eqNullSafe(F.lag(value).over(in_slice)), "_next": F.lead(time).over(in_slice)}
+    marked = sliced.withColumns(
+        {
+            "_starts": ~value.eqNullSafe(F.lag(value).over(in_slice)),
+            "_ends": ~value.eqNullSafe(F.lead(value).over(in_slice)),
+            "next_time": F.lead(time).over(in_slice),
+            "_total": F.sum("weight").over(so_far),
+        }
     )
-    piece = F.count_if("_starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        marked.withColumn("_piece", piece)
-        .groupBy(SLICE, *keys, "_piece", *values)
-        .agg(
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            F.when(F.count("_next") == F.count("*"), F.max("_next")).alias("next_time"),
-            F.sum(weight).alias("weight"),
-        )
+    starts, total = F.col("_starts"), F.col("_total")
+    total_before_piece = F.last(F.when(starts, total - F.col("weight")), ignorenulls=True).over(so_far)
+    summed = marked.withColumns(
+        {
+            "_piece": F.count_if(starts).over(so_far),
+            "_closes_slice": F.col("next_time").isNull(),
+            "first_time": F.max(F.when(starts, F.col(time))).over(so_far),
+            "last_time": F.col(time),
+            "weight": total - total_before_piece,
+        }
     )
+    return summed.filter("_ends").select(SLICE, *keys, "_piece", "_closes_slice", *values, "first_time", *_EXTENT)
 
 
-def _slice_offsets(pieces: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per slice, what to add to its piece numbers, and when the key's next slice begins."""
-    ends = pieces.filter((F.col("_piece") == 1) | F.col("next_time").isNull())
-    slices = ends.groupBy(SLICE, *keys).agg(
-        F.min_by(F.struct(*values), "_piece").alias("_opening"),
-        F.max_by(F.struct(*values), "_piece").alias("_closing"),
-        F.max("_piece").alias("_pieces"),
-        F.min("first_time").alias("_start"),
+def _seams(pieces: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per slice: whether it carries on an earlier run, the runs before it, and how far its closing run goes."""
+    piece, value = F.col("_piece"), F.struct(*values)
+    in_key = Window.partitionBy(*keys).orderBy(SLICE, piece)
+    so_far = in_key.rowsBetween(Window.unboundedPreceding, 0)
+    whole_run = in_key.partitionBy(*keys, "_run").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    ends = pieces.filter((piece == 1) | F.col("_closes_slice")).withColumns(
+        {
+            "_continues": F.when(piece == 1, value.eqNullSafe(F.lag(value).over(in_key))),
+            "next_time": F.coalesce("next_time", F.lead("first_time").over(in_key)),
+        }
     )
-    in_key = Window.partitionBy(*keys).orderBy(SLICE)
-    carries_on = F.col("_opening").eqNullSafe(F.lag("_closing").over(in_key))
-    counted = slices.withColumn("_new_runs", F.col("_pieces") - carries_on.cast("long"))
-    runs_through = F.sum("_new_runs").over(in_key.rowsBetween(Window.unboundedPreceding, 0))
-    return counted.select(
-        SLICE,
-        *keys,
-        (runs_through - F.col("_pieces")).alias("_offset"),
-        F.lead("_start").over(in_key).alias("_next_slice_time"),
+    new_runs = F.when(piece > 1, piece - 1).when(F.col("_continues"), 0).otherwise(1)
+    numbered = ends.withColumns(
+        {"_run": F.sum(new_runs).over(so_far), "_carries_on": F.last("_continues", ignorenulls=True).over(so_far)}
+    )
+    extent = F.struct(
+        F.last("last_time").over(whole_run).alias("last_time"),
+        F.last("next_time").over(whole_run).alias("next_time"),
+        F.sum("weight").over(whole_run).alias("weight"),
     )
+    closings = numbered.withColumn("_closing", extent).filter("_closes_slice")
+    return closings.select(SLICE, *keys, "_carries_on", (F.col("_run") - piece).alias("_runs_before"), "_closing")

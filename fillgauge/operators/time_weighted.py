@@ -16,8 +16,9 @@ from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.operators.nearby import SLICE, with_time_slice
 from fillgauge.sources.scratch import materialize
 
-# Running totals: area, area too large for a decimal, and microseconds during which a value held.
-_TOTALS = ("area", "outsized_area", "covered")
+# Running totals: the area; what a decimal cannot hold of a huge or minute value's area; and the
+# microseconds during which there was a value.
+_TOTALS = ("area", "leftover_area", "covered")
 
 
 def with_time_weighted_mean(
@@ -37,15 +38,15 @@ def with_time_weighted_mean(
     def growth(total: str) -> Column:
         return (F.col(f"_at_{end}")[total] - F.col(f"_at_{start}")[total]).cast("double")
 
-    mean = F.try_divide(growth("area") + growth("outsized_area"), growth("covered"))
+    mean = F.try_divide(growth("area") + growth("leftover_area"), growth("covered"))
     return intervals.withColumn(name, mean).drop(f"_at_{start}", f"_at_{end}")
 
 
 def _held(step: Column, until: ColumnOrName) -> dict[str, Column]:
     """What a step adds to each total by holding until a given time; 0 without a step."""
     micros = micros_between(step["time"], until)
-    area = step["value"].try_cast("decimal(21, 13)") * micros.try_cast("decimal(16, 0)")
-    amounts = (area, F.when(area.isNull(), step["value"] * micros), micros)
+    value = F.coalesce(step["value"].try_cast("decimal(20, 13)"), F.lit(0).cast("decimal(20, 13)"))
+    amounts = (value * micros.cast("decimal(18, 0)"), (step["value"] - value) * micros, micros)
     return {total: F.coalesce(amount, F.lit(0)) for total, amount in zip(_TOTALS, amounts)}
 
 
@@ -83,5 +84,5 @@ def _across_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     openings = slices.withColumns(before).select(SLICE, *keys, "carried", *before)
 
     rest = _held(F.coalesce("step", "carried"), "time")
-    totals = [(F.col(f"{total}_before") + bridge[total] + (F.col(total) + rest[total])).alias(total) for total in _TOTALS]
-    return rows.filter("is_end").join(openings, [SLICE, *keys]).select(*keys, "time", *totals)
+    totals = {total: F.col(f"{total}_before") + (bridge[total] + F.col(total)) + rest[total] for total in _TOTALS}
+    return rows.filter("is_end").join(openings, [SLICE, *keys]).withColumns(totals).select(*keys, "time", *_TOTALS)

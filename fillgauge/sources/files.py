@@ -24,6 +24,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size_in_bytes(self) -> int:
+        """The size of this file, or of everything in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():

@@ -54,9 +54,8 @@ def materialize_counting(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, in full, for the length of a block. Parts lost with an executor are recomputed."""
+    """Keep ``rows``, once computed, for the length of a block. Parts lost with an executor are recomputed."""
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from fillgauge.operators.columns import column_named
 from fillgauge.operators.joins import lookup_join
+from fillgauge.sources.files import SharedPath
 from fillgauge.sources.versions import VERSION, Version, Versions
 
 DELETED = "is_deleted"
@@ -27,20 +29,20 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> Version:
         """Make ``rows`` the table's content."""
-        return self._publish(rows, is_snapshot=True)
+        return self._publish(rows, replaces_from=0)
 
     def read(self) -> DataFrame:
         """The table's content."""
         return self._scan(self.versions.live()).drop(VERSION)
 
-    def _publish(self, rows: DataFrame, is_snapshot: bool, batch_id: int | None = None) -> Version:
+    def _publish(self, rows: DataFrame, replaces_from: int | None, batch_id: int | None = None) -> Version:
         write = rows.write.partitionBy(*self.partition_by).parquet
-        return self.versions.publish(write, rows.schema, is_snapshot=is_snapshot, batch_id=batch_id)
+        return self.versions.publish(write, rows.schema, replaces_from=replaces_from, batch_id=batch_id)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType([*versions[-1].schema, StructField(VERSION, IntegerType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[version.folder for version in versions]).to(_nullable(schema))
+        return reader.parquet(*[version.folder for version in versions]).select(*map(column_named, schema.names))
 
 
 class KeyedTable(StoredTable):
@@ -63,7 +65,7 @@ class KeyedTable(StoredTable):
 
         A stream passes its ``batch_id``, which is published together with the rows.
         """
-        return self._publish(_flagged(rows), is_snapshot=not self.exists(), batch_id=batch_id)
+        return self._publish(_flagged(rows), replaces_from=None, batch_id=batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream is stored already, as it can be when a stopped job replays it."""
@@ -76,7 +78,26 @@ class KeyedTable(StoredTable):
 
     def read_with_deleted(self, where: Column | None = None) -> DataFrame:
         """Each key's newest rows, deletions included, with ``is_deleted`` and ``table_version``."""
+        return self._newest_rows(self.versions.live(), where)
+
+    def compact(self, max_versions: int = 1) -> None:
+        """Fold the newest versions into one if readers have more than ``max_versions`` to merge.
+
+        An older version joins the fold only if it is no larger than those already in it. A large
+        table is thus rewritten when its changes have caught up with it, not after every few of them.
+        """
         versions = self.versions.live()
+        if len(versions) <= max_versions:
+            return
+        sizes = [SharedPath(self.spark, version.folder).size_in_bytes() for version in versions]
+        start = max_versions - 1
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        rows = self._newest_rows(versions[start:]).drop(VERSION).hint("rebalance", *self.partition_by)
+        self._publish(rows, replaces_from=versions[start].replaces_from, batch_id=versions[-1].batch_id)
+
+    def _newest_rows(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
+        """The oldest version is usually most of the table, so it is only looked up in the later ones."""
         rows = self._scan(versions) if where is None else self._scan(versions).filter(where)
         if len(versions) == 1:
             return rows
@@ -85,17 +106,6 @@ class KeyedTable(StoredTable):
         is_current = F.col(VERSION) == F.coalesce("_newest", VERSION)
         return lookup_join(rows, newest, self.key).filter(is_current).drop("_newest")
 
-    def compact(self, max_versions: int = 1) -> None:
-        """Fold the changes into one snapshot if readers have more than ``max_versions`` to merge."""
-        versions = self.versions.live()
-        if len(versions) > max_versions:
-            rows = self.read_with_deleted().drop(VERSION).hint("rebalance", *self.partition_by)
-            self._publish(rows, is_snapshot=True, batch_id=versions[-1].batch_id)
-
 
 def _flagged(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-
-
-def _nullable(schema: StructType) -> StructType:
-    return StructType([StructField(column.name, column.dataType) for column in schema])

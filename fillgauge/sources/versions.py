@@ -6,6 +6,7 @@ An output has one writer at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,12 +22,12 @@ _COMMITTED = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. A snapshot stands alone; any other version amends the earlier ones."""
+    """One finished write. It takes the place of the versions from ``replaces_from`` on, and amends the older ones."""
 
     number: int
     folder: str
     schema: StructType
-    is_snapshot: bool
+    replaces_from: int
     batch_id: int | None
 
 
@@ -43,40 +44,54 @@ class Versions:
     def _folder(self, number: int) -> SharedPath:
         return self._root / f"{VERSION}={number}"
 
-    def _newest_first(self) -> Iterator[Version]:
+    def _finished(self, number: int) -> Version | None:
+        folder = self._folder(number)
+        if not (folder / _COMMITTED).exists():
+            return None
+        manifest = json.loads((folder / _MANIFEST).read_text())
+        schema = StructType.fromJson(manifest["schema"])
+        return Version(number, str(folder), schema, manifest["replaces_from"], manifest["batch_id"])
+
+    def _live_newest_first(self) -> Iterator[Version]:
+        replaced_from = math.inf
         for number in reversed(self._numbers()):
-            folder = self._folder(number)
-            if (folder / _COMMITTED).exists():
-                manifest = json.loads((folder / _MANIFEST).read_text())
-                schema = StructType.fromJson(manifest["schema"])
-                yield Version(number, str(folder), schema, manifest["is_snapshot"], manifest["batch_id"])
+            if number < replaced_from and (version := self._finished(number)):
+                yield version
+                replaced_from = version.replaces_from
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
-        return next(self._newest_first(), None)
+        return next(self._live_newest_first(), None)
 
     def live(self) -> list[Version]:
         """The versions that make up the current content, oldest first."""
-        versions = []
-        for version in self._newest_first():
-            versions.append(version)
-            if version.is_snapshot:
-                return versions[::-1]
-        raise FileNotFoundError(f"Nothing has been published under {self._root}")
+        versions = list(self._live_newest_first())
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been published under {self._root}")
+        return versions[::-1]
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to clear."""
-        oldest_live = self.live()[0].number
-        return [str(self._folder(number)) for number in self._numbers() if number < oldest_live]
+        live = [version.number for version in self.live()]
+        return [str(self._folder(number)) for number in self._numbers() if number < live[-1] and number not in live]
 
     def publish(
-        self, write: Callable[[str], None], schema: StructType, *, is_snapshot: bool = True, batch_id: int | None = None
+        self,
+        write: Callable[[str], None],
+        schema: StructType,
+        *,
+        replaces_from: int | None = 0,
+        batch_id: int | None = None,
     ) -> Version:
-        """Have ``write`` fill a new folder, then mark that folder as the current version."""
+        """Have ``write`` fill a new folder, then mark it as finished.
+
+        By default it replaces all earlier versions, and with ``replaces_from=None`` none of them.
+        """
         number = max(self._numbers(), default=0) + 1
+        replaces_from = number if replaces_from is None else replaces_from
         folder = self._folder(number)
         write(str(folder))
-        manifest = {"schema": schema.jsonValue(), "is_snapshot": is_snapshot, "batch_id": batch_id}
+        manifest = {"schema": schema.jsonValue(), "replaces_from": replaces_from, "batch_id": batch_id}
         (folder / _MANIFEST).create(json.dumps(manifest))
         (folder / _COMMITTED).create()
-        return Version(number, str(folder), schema, is_snapshot, batch_id)
+        return Version(number, str(folder), schema, replaces_from, batch_id)

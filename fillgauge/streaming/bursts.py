@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import SECOND, slice_number
+from fillgauge.functions.times import SECOND, calendar_date, slice_number
 from fillgauge.functions.trading import turnover, volume
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.scoring import OWN_VENUE
@@ -18,7 +18,8 @@ from fillgauge.sources.scratch import cached
 from fillgauge.sources.stored import DELETED, KeyedTable
 from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, start
 
-_KEY = ["start_time", *OWN_VENUE]
+# A burst that grows becomes a new row, so a row never leaves the folder of the date on which it ends.
+_KEY = ["end_time", *OWN_VENUE]
 _TOTALS = ["num_trades", "net_quantity", "volume", "turnover"]
 
 
@@ -49,16 +50,20 @@ def _joined_up(fragments: DataFrame, max_gap: timedelta) -> DataFrame:
             *[F.sum(name).alias(name) for name in _TOTALS],
         )
         .drop("burst")
+        .withColumn("date", calendar_date("end_time"))
     )
 
 
-def _changes(fragments: DataFrame, stored: DataFrame, max_gap: timedelta) -> DataFrame:
+def _changes(fragments: DataFrame, table: KeyedTable, max_gap: timedelta) -> DataFrame:
     """Deletions of the stored bursts near the new fragments, and the bursts that take their place."""
+    if not table.exists():
+        return _joined_up(fragments, max_gap)
     reach = fragments.groupBy(*OWN_VENUE).agg(
         (F.min("start_time") - F.lit(max_gap)).alias("earliest"), (F.max("end_time") + F.lit(max_gap)).alias("latest")
     )
+    first_date = reach.agg(calendar_date(F.min("earliest"))).first()[0]
     reopened = (
-        lookup_join(stored, reach, OWN_VENUE, "inner")
+        lookup_join(table.read(F.col("date") >= F.lit(first_date)), reach, OWN_VENUE, "inner")
         .filter((F.col("end_time") >= F.col("earliest")) & (F.col("start_time") <= F.col("latest")))
         .drop("earliest", "latest")
     )
@@ -69,20 +74,17 @@ def _changes(fragments: DataFrame, stored: DataFrame, max_gap: timedelta) -> Dat
 def maintain_trade_bursts(executions: DataFrame, output: StreamOutput, max_gap: timedelta = 30 * SECOND) -> LiveTable:
     """Keep one row per burst: a run of priced continuous trades with no pause longer than ``max_gap``."""
     spark = executions.sparkSession
-    table = KeyedTable(spark, f"{output.folder}/trade_bursts", _KEY)
+    table = KeyedTable(spark, f"{output.folder}/trade_bursts", _KEY, partition_by=["date"])
 
     def absorb(trades: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        if not table.exists():
-            table.upsert(_joined_up(_fragments(trades, max_gap), max_gap), batch_id)
-            return
-        with cached(_fragments(trades, max_gap)) as fragments:
-            table.upsert(_changes(fragments, table.read(), max_gap), batch_id)
+        if not table.has_batch(batch_id):
+            with cached(_fragments(trades, max_gap)) as fragments:
+                table.upsert(_changes(fragments, table, max_gap).hint("rebalance", "date"), batch_id)
         table.compact(MAX_VERSIONS)
 
     def bursts() -> DataFrame:
-        return table.read().withColumn("average_price", F.col("turnover") / F.col("volume")).drop("volume", "turnover")
+        priced = table.read().withColumn("average_price", F.col("turnover") / F.col("volume"))
+        return priced.drop("volume", "turnover", "date")
 
     trades = priced_trades(executions).select(*OWN_VENUE, "tradetime", "quantity", "price")
     return LiveTable(start(spark, trades.writeStream.foreachBatch(absorb), output), bursts)

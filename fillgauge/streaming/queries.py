@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA, TableSchema
 from fillgauge.sources.scratch import scratch_folder
 from fillgauge.sources.tables import Tables, table_path
-from fillgauge.streaming import bursts, fills, quotes, slippage
+from fillgauge.streaming import book, bursts, fills, quotes, slippage
 from fillgauge.streaming.runtime import StreamOutput, read_stream
 
 
@@ -20,7 +20,7 @@ def _output(spark: SparkSession) -> StreamOutput:
 def stream_second_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best bid and ask per instrument, venue and second, kept current from the quote stream."""
     marketdata, refdata = _stream(spark, data_dir, MARKETDATA), Tables(spark, data_dir).refdata
-    return quotes.maintain_second_book(marketdata, refdata, _output(spark)).finish()
+    return book.maintain_second_book(marketdata, refdata, _output(spark)).finish()
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:

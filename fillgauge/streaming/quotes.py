@@ -3,22 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import calendar_date
 from fillgauge.functions.trading import mid_price, spread_bps
-from fillgauge.plans.book import best_prices
-from fillgauge.plans.quotes import keyed_quotes, latest_quotes, sound_quotes
+from fillgauge.plans.quotes import latest_quotes, sound_quotes
 from fillgauge.sources.stored import DELETED, KeyedTable
 from fillgauge.streaming.runtime import LiveTable, StreamOutput, keep_current
 
 
-def maintain_second_book(marketdata: DataFrame, refdata: DataFrame, output: StreamOutput) -> LiveTable:
-    """Keep the best bid, best ask and number of quotes of every instrument, venue and second."""
-    book = keyed_quotes(marketdata, refdata).groupBy("isin_venue", "time")
-    buckets = book.agg(*best_prices(), F.count("*").alias("num_quotes")).withColumn("date", calendar_date("time"))
-    table = KeyedTable(marketdata.sparkSession, f"{output.folder}/second_book", ["time", "isin_venue"], ["date"])
-    return LiveTable(keep_current(buckets, table, output).query, lambda: table.read().drop("date"))
-
-
 def maintain_latest_quotes(marketdata: DataFrame, output: StreamOutput) -> LiveTable:
     """Keep each listing's latest sound quote by its own time, so that a late one never replaces a newer one."""
     latest = latest_quotes(sound_quotes(marketdata), ["listing_id"]).withColumnRenamed("quote_time", "event_timestamp")

@@ -4,7 +4,8 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fillgauge.session import scoped_settings
@@ -19,10 +20,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# How many batches of changes a table may gather before they are folded into a snapshot.
-MAX_VERSIONS = 32
+# How many batches of changes a table may gather before the newest are folded together.
+MAX_VERSIONS = 16
 
 
 def read_stream(spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
@@ -69,6 +71,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: StreamOutput) -
         return writer.option("checkpointLocation", f"{output.folder}/checkpoint").trigger(**trigger).start()
 
 
+def on_dates_of(batch: DataFrame) -> Column:
+    """A filter that limits a stored table to the date folders that a batch can touch."""
+    return F.col("date").isin(batch.agg(F.collect_set("date")).first()[0])
+
+
 def keep_current(aggregate: DataFrame, table: KeyedTable, output: StreamOutput) -> LiveTable:
     """Upsert the rows of a streaming aggregate into ``table`` as they change. A replayed batch is skipped."""
 

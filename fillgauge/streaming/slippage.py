@@ -1,64 +1,75 @@
 """Live slippage scores that are revised when late quotes arrive.
 
 A join of two streams would have to hold every raw quote and could not take a score back. Instead,
-the quote stream is reduced to the one-second book, and each batch joins its changes to stored tables:
+the quote stream is reduced to the one-second book, and each batch joins its news to stored tables:
 new trades to the book, and changed seconds to the scores.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.times import calendar_date, round_time
 from fillgauge.functions.trading import finite_slippage
 from fillgauge.operators.joins import lookup_join, stack
-from fillgauge.plans.scoring import OWN_VENUE, second_book
+from fillgauge.plans.book import best_prices
+from fillgauge.plans.quotes import keyed_quotes
+from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase
 from fillgauge.sources.scratch import cached
 from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, start
+from fillgauge.streaming.book import add_to_book
+from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, on_dates_of, start
 
 _BUCKET = ["time", *OWN_VENUE]
 _PRICES = ["best_bid", "best_ask"]
-# Trade ids can be null or repeated, so a stored score is known by where its trade first came in.
+_FILL = ["trade_id", "tradetime", "quantity", "price"]
+# Trade ids can be null or repeated, so a stored score is known by where its trade came in.
 _ARRIVAL = ["arrival_row", "arrival_batch"]
 
 
-def _on_dates_of(rows: DataFrame) -> Column:
-    """A filter that limits a stored table to the date folders that ``rows`` can match."""
-    return F.col("date").isin(rows.agg(F.collect_set("date")).first()[0])
+def _reduced(batch: DataFrame) -> DataFrame:
+    """One pass over both streams: every trade stays, with a non-null ``arrival_row``, and quotes become buckets."""
+    numbered = batch.withColumn("arrival_row", F.when(F.col("is_trade"), F.monotonically_increasing_id()))
+    groups = numbered.groupBy(*_BUCKET, *_FILL, "arrival_row")
+    return groups.agg(*best_prices(), F.count("*").alias("num_quotes")).withColumn("date", calendar_date("time"))
 
 
-def _score_changes(trades: DataFrame, buckets: DataFrame, book: KeyedTable, scores: KeyedTable) -> DataFrame:
-    """The batch's trades against the whole book, and the earlier trades whose bid or ask it changed."""
-    quoted = lookup_join(trades, book.read(_on_dates_of(trades)).drop("date"), _BUCKET)
-    if scores.exists():
-        earlier = scores.read(_on_dates_of(buckets)).withColumn("scored_at", F.struct(*_PRICES)).drop(*_PRICES)
-        requoted = lookup_join(earlier, buckets.drop("date"), _BUCKET, "inner")
-        quoted = stack(quoted, requoted.filter(~F.col("scored_at").eqNullSafe(F.struct(*_PRICES))).drop("scored_at"))
-    return quoted.withColumn("slippage", finite_slippage())
+def _revised(scores: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The stored trades for which a batch's quotes raise the bid or lower the ask."""
+    news = buckets.select(*_BUCKET, F.struct(*_PRICES).alias("new"))
+    bid, ask = F.greatest("best_bid", "new.best_bid"), F.least("best_ask", "new.best_ask")
+    is_same = bid.eqNullSafe(F.col("best_bid")) & ask.eqNullSafe(F.col("best_ask"))
+    changed = lookup_join(scores, news, _BUCKET, "inner").filter(~is_same)
+    return changed.withColumns({"best_bid": bid, "best_ask": ask}).drop("new")
 
 
-def maintain_trade_scores(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, output: StreamOutput) -> LiveTable:
+def maintain_trade_scores(
+    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, output: StreamOutput
+) -> LiveTable:
     """Keep one row per continuous trade, quoted or not, with the bid, ask and slippage of its second."""
     spark = executions.sparkSession
     book = KeyedTable(spark, f"{output.folder}/book", _BUCKET, partition_by=["date"])
     scores = KeyedTable(spark, f"{output.folder}/scores", _ARRIVAL, partition_by=["date"])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            buckets = batch.filter(~F.col("is_trade")).select(*_BUCKET, *_PRICES, "date")
-            if not book.has_batch(batch_id):
-                book.upsert(buckets.hint("rebalance", "date"), batch_id)
-            if not scores.has_batch(batch_id):
-                arrival = dict(zip(_ARRIVAL, (F.monotonically_increasing_id(), F.lit(batch_id).cast("long"))))
-                trades = batch.filter("is_trade").drop("is_trade", *_PRICES).withColumns(arrival)
-                scores.upsert(_score_changes(trades, buckets, book, scores).hint("rebalance", "date"), batch_id)
-        book.compact(MAX_VERSIONS)
+        if scores.has_batch(batch_id):
+            return
+        with cached(_reduced(batch)) as news:
+            is_trade = F.col("arrival_row").isNotNull()
+            buckets = news.filter(~is_trade).select(*_BUCKET, *_PRICES, "num_quotes", "date")
+            arrival = F.lit(batch_id).cast("long").alias("arrival_batch")
+            trades = news.filter(is_trade).select(*_BUCKET, *_FILL, "arrival_row", arrival, "date")
+
+            add_to_book(book, buckets, batch_id)
+            quoted = lookup_join(trades, book.read(on_dates_of(trades)).select(*_BUCKET, *_PRICES), _BUCKET)
+            if scores.exists():
+                quoted = stack(quoted, _revised(scores.read(on_dates_of(buckets)), buckets))
+            scores.upsert(quoted.withColumn("slippage", finite_slippage()).hint("rebalance", "date"), batch_id)
         scores.compact(MAX_VERSIONS)
 
-    new_trades = in_phase(executions).select(*TRADE_IDENTITY, "quantity", "price", round_time("tradetime").alias("time"))
-    changes = stack(
-        new_trades.withColumn("is_trade", F.lit(True)), second_book(marketdata, refdata).withColumn("is_trade", F.lit(False))
-    )
-    writer = changes.withColumn("date", calendar_date("time")).writeStream.outputMode("update").foreachBatch(absorb)
-    return LiveTable(start(spark, writer, output), lambda: scores.read().select(*TRADE_IDENTITY, *_PRICES, "slippage"))
+    both = stack(
+        in_phase(executions).withColumns({"time": round_time("tradetime"), "is_trade": F.lit(True)}),
+        keyed_quotes(marketdata, refdata),
+    ).select(*_BUCKET, *_FILL, "is_trade", "best_bid_price", "best_ask_price")
+    query = start(spark, both.writeStream.foreachBatch(absorb), output)
+    return LiveTable(query, lambda: scores.read().select(*TRADE_IDENTITY, *_PRICES, "slippage"))

@@ -157,6 +157,14 @@ def test_correlations_do_not_depend_on_blocks(spark, max_block_series):
     assert {row[:3]: row[3] for row in pairs} == pytest.approx(expected, abs=1e-9)
 
 
+def test_connecting_pairs_of_one_large_group_are_few(spark):
+    rows = [(series, time, float(time**2 * series)) for series in range(1, 201) for time in range(12)]
+    points = frame(spark, "series bigint, time bigint, value double", rows)
+    links = correlated_pairs(points, min_common=10, min_correlation=0.8, connecting_only=True, max_block_series=120)
+    assert links.count() < 2 * 200
+    assert tuples(connected_components(links)) == [(series, 1) for series in range(1, 201)]
+
+
 def test_clipping_gives_the_same_in_a_task_and_distributed(spark):
     rng = np.random.default_rng(9)
     groups = {

@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillgauge import Tables
+from fillgauge.audits.market_states import state_spells
+from fillgauge.audits.tape_faults import spikes
 from fillgauge.catalog import all_queries
+from fillgauge.loads.tape import compact_tape
+from fillgauge.market.spreads import time_weighted_spread
 from fillgauge.operators.joins import broadcast_if_small, lookup_join
 from fillgauge.session import scoped_settings
 from tests.support import final_plan
@@ -52,6 +56,18 @@ def test_prices_are_read_once_and_nothing_is_paired_or_gathered(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize("job", [compact_tape, state_spells])
+def test_runs_are_stitched_without_going_back_to_the_tape(spark, awkward_dir, job):
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        assert tape_scans(final_plan(job(Tables(spark, awkward_dir).marketdata))) == []
+
+
+@pytest.mark.parametrize("job", [spikes, time_weighted_spread])
+def test_slices_are_shuffled_once_for_both_their_insides_and_their_ends(spark, awkward_dir, job):
+    plan = final_plan(job(Tables(spark, awkward_dir).marketdata))
+    assert len(re.findall(r"- Exchange hashpartitioning\(_slice.*REPARTITION_BY_COL", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["worst_trades", "trade_review_sample"])
 def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))

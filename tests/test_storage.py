@@ -53,6 +53,17 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
     assert table.has_batch(1) and not table.has_batch(2)
 
 
+def test_compaction_spares_a_large_base_and_keeps_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    base = table.replace(spark.range(50_000).withColumn("step", F.lit(0)))
+    for step in range(1, 6):
+        change = spark.range(step, step + 2, numPartitions=1).withColumn("step", F.lit(step))
+        table.upsert(change.withColumn(DELETED, F.col("id") == 2))
+        table.compact(max_versions=3)
+        assert table.versions.live()[0] == base and len(table.versions.live()) <= 3
+    assert tuples(table.read(F.col("id") < 8)) == [(0, 0), (1, 1), (3, 3), (4, 4), (5, 5), (6, 5), (7, 0)]
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # These awkward texts are made up for the test.
     texts = [*ODD_TEXTS[1:], None, "\r", "ends\r", "\n", " ", "\t", '"', '\\"', "null", "﻿mark", "nul\0", "x" * 20_000]

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from fillgauge import Tables
 from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA
 from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming import bursts, fills, quotes, slippage
+from fillgauge.streaming import book, bursts, fills, quotes, slippage
 from fillgauge.streaming.runtime import StreamOutput, read_stream
 from tests.awkward_tables import awkward_rows, write_table
 from tests.support import assert_matches_definition, at, tuples
@@ -17,7 +17,7 @@ JOBS = {
     "stream_feed_dedup": (fills.pass_on_distinct_messages, [EXECUTION_FEED], []),
     "stream_latest_quote": (quotes.maintain_latest_quotes, [MARKETDATA], []),
     "stream_order_progress": (fills.maintain_order_progress, [EXECUTIONS], ["parent_orders"]),
-    "stream_second_book": (quotes.maintain_second_book, [MARKETDATA], ["refdata"]),
+    "stream_second_book": (book.maintain_second_book, [MARKETDATA], ["refdata"]),
     "stream_trade_bursts": (bursts.maintain_trade_bursts, [EXECUTIONS], []),
     "stream_trade_slippage": (slippage.maintain_trade_scores, [EXECUTIONS, MARKETDATA], ["refdata"]),
     "stream_venue_day_counts": (fills.maintain_venue_day_counts, [EXECUTIONS], []),
