@@ -44,4 +44,5 @@ def phase_mismatches(executions: DataFrame, marketdata: DataFrame, refdata: Data
         event_time="event_timestamp",
     )
     disagrees = (F.col("phase") == CONTINUOUS_TRADING) != (F.col("market_state") == CONTINUOUS_TRADING)
-    return compared.filter(disagrees).select(*trades.columns, "market_state", F.col("event_timestamp").alias("quote_time"))
+    quote_time = F.col("event_timestamp").alias("quote_time")
+    return compared.filter(disagrees).select(*trades.columns, "market_state", quote_time)

@@ -20,7 +20,8 @@ def match_outcomes(executions: DataFrame, marketdata: DataFrame, refdata: DataFr
     book = second_book(marketdata, refdata).withColumn("has_bucket", F.lit(True))
     quoted = quoted_keys(in_state(marketdata), refdata, OWN_VENUE).withColumn("is_quoted", F.lit(True))
     listed = not_null(refdata, "isin").select("isin", F.lit(True).alias("is_listed")).distinct()
-    traced = lookup_join(lookup_join(with_book(executions, book), quoted, OWN_VENUE), broadcast_if_small(listed), ["isin"])
+    traced = lookup_join(with_book(executions, book), quoted, OWN_VENUE)
+    traced = lookup_join(traced, broadcast_if_small(listed), ["isin"])
     outcome = (
         F.when(~F.col("phase").eqNullSafe(CONTINUOUS_TRADING), "other_phase")
         .when(F.col("isin").isNull() | F.col("venue").isNull(), "no_key")

@@ -8,8 +8,8 @@ from fillgauge.functions.trading import SELL, average_price, change_bps, mid_pri
 from fillgauge.operators.joins import lookup_join
 from fillgauge.plans.quotes import latest_quotes, sound_quotes, venue_quotes
 from fillgauge.plans.trades import priced_trades, with_date_and_side
+from fillgauge.scratch import materialize
 from fillgauge.sources.schemas import CLOSING_AUCTION
-from fillgauge.sources.scratch import materialize
 
 
 def vwap_benchmark(executions: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def vwap_benchmark(executions: DataFrame) -> DataFrame:
     day = Window.partitionBy("isin", "date")
     day_vwap = F.sum(F.col("volume") * F.col("average_price")).over(day) / F.sum("volume").over(day)
     direction = F.when(F.col("side") == SELL, -1).otherwise(1)
-    return sides.withColumn("day_vwap", day_vwap).withColumn("cost_bps", direction * change_bps("average_price", "day_vwap"))
+    cost = direction * change_bps("average_price", "day_vwap")
+    return sides.withColumn("day_vwap", day_vwap).withColumn("cost_bps", cost)
 
 
 def closing_auction_deviation(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:

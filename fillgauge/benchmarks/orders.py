@@ -13,7 +13,7 @@ from fillgauge.operators.time_weighted import with_time_weighted_mean
 from fillgauge.plans.quotes import quote_timeline
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import real_fills
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 
 def fills_per_order(executions: DataFrame) -> DataFrame:

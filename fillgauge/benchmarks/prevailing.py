@@ -26,8 +26,8 @@ def prevailing_slippage(
     executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, max_age: timedelta = MAX_QUOTE_AGE
 ) -> DataFrame:
     """Every continuous trade once, scored against the last sound quote at or before it."""
-    timeline = quote_timeline(marketdata, refdata)
-    quoted = asof_join(in_phase(executions), timeline, OWN_VENUE, at="tradetime", event_time="quote_time", max_age=max_age)
+    trades, timeline = in_phase(executions), quote_timeline(marketdata, refdata)
+    quoted = asof_join(trades, timeline, OWN_VENUE, at="tradetime", event_time="quote_time", max_age=max_age)
     return quoted.select(*TRADE_IDENTITY, "quote_time", "best_bid", "best_ask", finite_slippage().alias("slippage"))
 
 
@@ -60,7 +60,9 @@ def quote_ranges(
     """Each trade with the number and price range of the sound quotes within ``radius`` of it."""
     trades = priced_trades(executions)
     quotes = venue_quotes(sound_quotes(marketdata), refdata).withColumnsRenamed({"best_bid": "low", "best_ask": "high"})
-    around = summarize_surroundings(trades, quotes, OWN_VENUE, at="tradetime", event_time="event_timestamp", radius=radius)
+    around = summarize_surroundings(
+        trades, quotes, OWN_VENUE, at="tradetime", event_time="event_timestamp", radius=radius
+    )
     return lookup_join(trades, around, _INSTANT).select(
         *TRADE_IDENTITY,
         F.col("num_before").alias("quotes_before"),

@@ -7,5 +7,7 @@ FROM (
     GROUP BY isin, date, venue, side
 )
 JOIN (
-    SELECT isin, date, sum(abs(quantity) * price) / sum(abs(quantity)) AS day_vwap FROM priced_trades GROUP BY isin, date
+    SELECT isin, date, sum(abs(quantity) * price) / sum(abs(quantity)) AS day_vwap
+    FROM priced_trades
+    GROUP BY isin, date
 ) USING (isin, date)

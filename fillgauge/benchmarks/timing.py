@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillgauge.benchmarks.prevailing import MAX_QUOTE_AGE
 from fillgauge.functions.numbers import sum_or_zero
 from fillgauge.functions.times import MILLISECOND, round_time
 from fillgauge.functions.trading import finite_slippage
-from fillgauge.benchmarks.prevailing import MAX_QUOTE_AGE
 from fillgauge.operators.asof import latest_at
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join
@@ -17,11 +17,14 @@ from fillgauge.plans.book import best_bid_offer
 from fillgauge.plans.quotes import in_state, quote_timeline, venue_quotes
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import in_phase, priced_trades
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
+
+OFFSETS_MS = range(-1000, 1001, 250)
+WIDTHS_MS = (100, 1000, 5000, 60000)
 
 
 def clock_offset_scan(
-    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, offsets_ms: Sequence[int] = range(-1000, 1001, 250)
+    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, offsets_ms: Sequence[int] = OFFSETS_MS
 ) -> DataFrame:
     """For each venue and shift of the trade clock, how many trades lie inside the prevailing spread.
 
@@ -49,25 +52,27 @@ def clock_offset_scan(
 
 
 def bucket_width_sensitivity(
-    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, widths_ms: Sequence[int] = (100, 1000, 5000, 60000)
+    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, widths_ms: Sequence[int] = WIDTHS_MS
 ) -> DataFrame:
     """Matches, crossed books and median slippage per venue if times were rounded to other widths.
 
     All widths share one scan of the tape.
     """
 
-    def in_buckets(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        buckets = F.array(
-            *[F.struct(F.lit(ms).alias("width_ms"), round_time(time, ms * MILLISECOND).alias("time")) for ms in widths_ms]
-        )
-        timed = not_null(rows, time).withColumn("buckets", buckets)
-        return timed.select(*OWN_VENUE, *columns, F.inline_outer("buckets"))
+    def in_buckets(rows: DataFrame, time: str) -> DataFrame:
+        rounded = F.array(*[round_time(time, width * MILLISECOND) for width in widths_ms])
+        timed = not_null(rows, time).withColumn("buckets", F.arrays_zip(F.lit(list(widths_ms)), rounded))
+        # The outer form keeps Spark from adding a test for emptiness, which would do all the rounding twice.
+        return timed.select(*rows.columns, F.inline_outer("buckets").alias("width_ms", "time"))
 
-    quotes = in_buckets(venue_quotes(in_state(marketdata), refdata), "event_timestamp", "best_bid_price", "best_ask_price")
+    quotes = in_buckets(venue_quotes(in_state(marketdata), refdata), "event_timestamp")
     book = not_null(best_bid_offer(quotes, ["width_ms", *OWN_VENUE]), "best_bid", "best_ask")
-    trades = in_buckets(in_phase(executions), "tradetime", "quantity", "price")
+    trades = in_buckets(in_phase(executions), "tradetime")
     matched = lookup_join(trades, book, ["time", "width_ms", *OWN_VENUE], "inner").select(
-        "width_ms", "venue", (F.col("best_bid") > F.col("best_ask")).alias("crossed"), finite_slippage().alias("slippage")
+        "width_ms",
+        "venue",
+        (F.col("best_bid") > F.col("best_ask")).alias("crossed"),
+        finite_slippage().alias("slippage"),
     )
     return exact_percentiles(
         materialize(matched, "scores"),

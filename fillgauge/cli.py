@@ -1,6 +1,7 @@
 """The command line: ``python -m fillgauge``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -37,8 +38,11 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
+    query = all_queries()[options.name]
+    if options.store and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"fillgauge: {options.name} has no tables of its own to store")
     spark = build_session(options.master)
-    result = all_queries()[options.name](spark, options.data)
+    result = query(spark, options.data, options.store) if options.store else query(spark, options.data)
     if not options.output:
         result.show()
     elif options.csv:
@@ -76,8 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER")
-    query.add_argument("--output", metavar="FOLDER", help="store the result as Parquet instead of showing its start")
-    query.add_argument("--csv", action="store_true", help="store CSV instead of Parquet")
+    query.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+    query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+    query.add_argument("--store", metavar="FOLDER", help="keep the job's own tables, model or checkpoint between runs")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)

@@ -8,7 +8,7 @@ from fillgauge.functions.trading import change_bps
 from fillgauge.operators.clipping import sigma_clip
 from fillgauge.plans.scoring import OWN_VENUE, SCORE_TOLERANCE, scored_only, second_book, shifted_mids, with_book
 from fillgauge.plans.trades import in_phase
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 
 def slippage_norms(trades: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -25,7 +25,8 @@ def venue_intervals(
 
     def resample(histogram: pd.DataFrame) -> pd.DataFrame:
         venue = histogram["venue"].iat[0]
-        counts, means, variances = (histogram.sort_values("bin")[name].to_numpy() for name in ("trades", "mean", "variance"))
+        bins = histogram.sort_values("bin")
+        counts, means, variances = (bins[name].to_numpy() for name in ("trades", "mean", "variance"))
         size = counts.sum()
         random = np.random.default_rng([seed, zlib.crc32(venue.encode())])
         draws = random.multinomial(size, counts / size, resamples)

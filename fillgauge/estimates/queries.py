@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.estimates import instruments, intervals, sampling, sketches, venue_effects
 from fillgauge.plans.scoring import ANY_VENUE, score_trades
-from fillgauge.sources.scratch import scratch_folder
+from fillgauge.scratch import scratch_folder
 from fillgauge.sources.tables import Tables
 
 
@@ -33,8 +33,8 @@ def trade_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_sample(Tables(spark, data_dir).executions)
 
 
-def approx_execution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_execution_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct trades, orders and instruments, from stored daily summaries."""
-    summaries = sketches.summary_table(spark, scratch_folder(spark, "summaries"))
-    summaries.upsert(sketches.daily_summaries(Tables(spark, data_dir).executions))
+    summaries = sketches.summary_table(spark, output_dir or scratch_folder(spark, "summaries"))
+    summaries.add(sketches.daily_summaries(Tables(spark, data_dir).executions))
     return sketches.estimated_profile(summaries.read())

@@ -16,7 +16,7 @@ _LOG_REGISTERS = 14
 
 
 def summary_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored summaries of a folder. Upserting a venue and date replaces its summary."""
+    """The stored summaries of a folder. Adding a venue and date again replaces its summary."""
     return KeyedTable(spark, f"{folder}/daily_summaries", key=["venue", "date"])
 
 
@@ -30,5 +30,6 @@ def daily_summaries(executions: DataFrame) -> DataFrame:
 def estimated_profile(summaries: DataFrame) -> DataFrame:
     """Estimates per venue and date, per venue and overall. Filter ``summaries`` to choose a period."""
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in COUNTED]
+    num_rows = sum_or_zero("num_rows").alias("num_rows")
     scopes = (["venue", "date"], ["venue"], [])
-    return stack(*[summaries.groupBy(*scope).agg(sum_or_zero("num_rows").alias("num_rows"), *estimates) for scope in scopes])
+    return stack(*[summaries.groupBy(*scope).agg(num_rows, *estimates) for scope in scopes])

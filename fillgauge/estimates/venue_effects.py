@@ -10,14 +10,18 @@ import json
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.operators.columns import not_null
 from fillgauge.plans.scoring import clipped_scores
-from fillgauge.sources.scratch import cached
+from fillgauge.scratch import cached
 
 _TOLERANCE = 1e-7
+_RESULT = pa.schema(
+    {"venue": pa.string(), "num_scored": pa.int64(), "raw_effect": pa.float64(), "adjusted_effect": pa.float64()}
+)
 
 
 def adjusted_effects(trades: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -32,7 +36,7 @@ def adjusted_effects(trades: DataFrame, penalty: float = 10.0) -> DataFrame:
         .repartition("isin")
     )
     with cached(cells):
-        unexplained = {"total_left": _unexplained(F.col("total"), penalty), "trades_left": _unexplained(F.col("trades"), penalty)}
+        unexplained = {f"{name}_left": _unexplained(F.col(name), penalty) for name in ("trades", "total")}
         sums = [F.sum(name).alias(name) for name in ("trades", "total", *unexplained)]
         venues = cells.withColumns(unexplained).groupBy("venue").agg(*sums).toPandas()
         mean = venues["total"].sum() / max(venues["trades"].sum(), 1)
@@ -49,9 +53,8 @@ def adjusted_effects(trades: DataFrame, penalty: float = 10.0) -> DataFrame:
         adjusted = _conjugate_gradients(apply_system, target, scale, max_residual=penalty * _TOLERANCE)
 
     raw = venues["total"] / venues["trades"] - mean
-    rows = zip(venues["venue"], venues["trades"].tolist(), raw.tolist(), adjusted.tolist())
-    schema = "venue string, num_scored bigint, raw_effect double, adjusted_effect double"
-    return trades.sparkSession.createDataFrame(list(rows), schema)
+    effects = pa.table([venues["venue"], venues["trades"], raw, adjusted], schema=_RESULT)
+    return trades.sparkSession.createDataFrame(effects)
 
 
 def _unexplained(amount: Column, penalty: float) -> Column:
@@ -64,12 +67,17 @@ def _unexplained(amount: Column, penalty: float) -> Column:
 def _conjugate_gradients(
     apply_system: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, max_residual: float
 ) -> np.ndarray:
-    """Solve a positive definite system, preconditioned by the diagonal ``scale``."""
+    """Solve a positive definite system, preconditioned by the diagonal ``scale``.
+
+    In exact arithmetic this takes at most one step per unknown; rounding can add some more.
+    """
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
-    while np.linalg.norm(residual) > max_residual:
+    for _ in range(10 * len(target) + 1):
+        if np.linalg.norm(residual) <= max_residual:
+            return solution
         image, energy = apply_system(direction), residual @ (residual / scale)
         step = energy / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         direction = residual / scale + direction * (residual @ (residual / scale)) / energy
-    return solution
+    raise ArithmeticError("The venue effects did not converge")

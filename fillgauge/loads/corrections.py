@@ -59,7 +59,7 @@ def _corrected_rows(table: KeyedTable, delivery: DataFrame, folder: str) -> Data
     """Enter a delivery in the ledger, and return the table's rows for its trades as they should now be."""
     delivered = usable_corrections(delivery)
     ledger = KeyedTable(delivery.sparkSession, f"{folder}/corrections", key=["correction_id"])
-    ledger.upsert(delivered)
+    ledger.add(delivered)
     net = net_corrections(ledger.read()).join(delivered.select("trade_id").distinct(), "trade_id")
     stored = table.read_with_deleted().drop(DELETED, VERSION, "num_amendments")
     replaced = {name: F.coalesce(new_name, name) for name, new_name in REPLACED_BY.items()}
@@ -78,9 +78,9 @@ def apply_corrections(delivery: DataFrame, folder: str) -> DataFrame:
     booked_ids = not_null(trades.read_with_deleted(), "trade_id").select("trade_id", F.lit(True).alias("is_booked"))
     problem = F.when(~_has_known_type(), "unknown_type").when(F.col("is_booked").isNull(), "unknown_trade")
     checked = lookup_join(delivery.distinct(), booked_ids.distinct(), ["trade_id"]).withColumn("problem", problem)
-    set_aside_table(spark, folder).upsert(checked.drop("is_booked").withColumn(DELETED, F.col("problem").isNull()))
+    set_aside_table(spark, folder).add(checked.drop("is_booked").withColumn(DELETED, F.col("problem").isNull()))
 
-    trades.upsert(_corrected_rows(trades, delivery, folder))
+    trades.add(_corrected_rows(trades, delivery, folder))
     return trades.read().withColumn("num_amendments", F.coalesce("num_amendments", F.lit(0)))
 
 
@@ -97,7 +97,7 @@ def restate_scores(delivery: DataFrame, folder: str) -> DataFrame:
     """
     scores = score_table(delivery.sparkSession, folder)
     corrected = _corrected_rows(scores, delivery, folder)
-    scores.upsert(corrected.withColumn("slippage", F.when(~F.col(DELETED), finite_slippage())))
+    scores.add(corrected.withColumn("slippage", F.when(~F.col(DELETED), finite_slippage())))
     return not_null(scores.read_with_deleted(), "num_amendments").select(
         *TRADE_IDENTITY,
         F.col(DELETED).alias("cancelled"),

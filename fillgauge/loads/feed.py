@@ -107,7 +107,7 @@ def merge_feed(trades: KeyedTable, feed: DataFrame) -> DataFrame:
         known.withColumn("outcome", F.when(is_same, "unchanged").otherwise("updated")),
         new.withColumns({"outcome": F.lit("inserted"), DELETED: F.lit(False)}),
     )
-    version = trades.upsert(changes.withColumns({**values, _LAST_MESSAGE: F.col("message")}).drop("message"))
+    version = trades.add(changes.withColumns({**values, _LAST_MESSAGE: F.col("message")}).drop("message"))
 
     in_this_merge = F.when(F.col(VERSION) == version.number, F.col("outcome")).otherwise("unchanged")
     current = trades.read_with_deleted().filter(~F.col(DELETED))

@@ -15,7 +15,8 @@ _TRADE = ["trade_id"]
 def _until_first_cancellation(usable: DataFrame) -> DataFrame:
     order = F.struct(*CORRECTION_ORDER)
     cancellations = usable.filter(F.col("correction_type") == CANCEL).groupBy(*_TRADE).agg(F.min(order).alias("end"))
-    return lookup_join(usable, cancellations, _TRADE).filter(F.col("end").isNull() | (order <= F.col("end"))).drop("end")
+    is_effective = F.col("end").isNull() | (order <= F.col("end"))
+    return lookup_join(usable, cancellations, _TRADE).filter(is_effective).drop("end")
 
 
 def version_history(executions: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
-"""The load and maintenance jobs, run on a folder of input tables with their outputs in scratch space."""
+"""The load and maintenance jobs, run on a folder of input tables.
+
+Their stored tables go to ``output_dir``, or to scratch space without one. A job that maintains a table
+fills it from the executions the first time, and on later runs only merges into it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.functions.numbers import nan_to_null
 from fillgauge.loads import corrections, feed, history, tape
 from fillgauge.plans.scoring import score_trades
+from fillgauge.scratch import scratch_folder
 from fillgauge.sources.schemas import EXECUTION_FEED
-from fillgauge.sources.scratch import scratch_folder
 from fillgauge.sources.tables import Tables, table_path
 
 
-def load_execution_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_execution_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the venues' messages into a typed trade table and a quarantine; return each one's status."""
-    return feed.load_feed(spark, table_path(data_dir, EXECUTION_FEED), scratch_folder(spark, "feed")).statuses()
+    folder = output_dir or scratch_folder(spark, "feed")
+    return feed.load_feed(spark, table_path(data_dir, EXECUTION_FEED), folder).statuses()
 
 
-def upsert_feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_feed_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the booked trades and merge the venues' latest messages into them."""
-    tables = Tables(spark, data_dir)
-    trades = corrections.trade_table(spark, scratch_folder(spark, "merge"))
-    trades.replace(tables.executions.withColumn("price", nan_to_null("price")))
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "merge")
+    trades = corrections.trade_table(spark, folder)
+    if not trades.exists():
+        trades.replace(tables.executions.withColumn("price", nan_to_null("price")))
     return feed.merge_feed(trades, tables.execution_feed)
 
 
@@ -29,37 +35,41 @@ def reconcile_feed_with_executions(spark: SparkSession, data_dir: str) -> DataFr
     return feed.find_breaks(tables.executions, tables.execution_feed)
 
 
-def apply_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_trade_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the booked trades, apply all amendments and cancellations, and return what remains."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "corrections")
-    corrections.trade_table(spark, folder).replace(tables.executions)
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "corrections")
+    trades = corrections.trade_table(spark, folder)
+    if not trades.exists():
+        trades.replace(tables.executions)
     return corrections.apply_corrections(tables.trade_corrections, folder)
 
 
-def restate_corrected_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_corrected_slippage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the slippage scores, restate them after corrections, and list the old and new scores."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "restatement")
-    corrections.store_scores(score_trades(*tables.report_inputs), folder)
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "restatement")
+    if not corrections.score_table(spark, folder).exists():
+        corrections.store_scores(score_trades(*tables.report_inputs), folder)
     return corrections.restate_scores(tables.trade_corrections, folder)
 
 
-def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every version of every trade, with the period in which it held."""
-    tables = Tables(spark, data_dir)
-    return history.store_version_history(tables.executions, tables.trade_corrections, scratch_folder(spark, "history"))
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "history")
+    return history.store_version_history(tables.executions, tables.trade_corrections, folder)
 
 
-def prepare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the continuous quotes with their second, instrument and matching key."""
-    tables = Tables(spark, data_dir)
-    return tape.store_prepared_quotes(tables.marketdata, tables.refdata, scratch_folder(spark, "quotes"))
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "quotes")
+    return tape.store_prepared_quotes(tables.marketdata, tables.refdata, folder)
 
 
-def quote_evidence_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_evidence_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the raw quotes behind the report's prices."""
-    return tape.store_quote_evidence(*Tables(spark, data_dir).report_inputs, scratch_folder(spark, "evidence"))
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "evidence")
+    return tape.store_quote_evidence(*tables.report_inputs, folder)
 
 
-def compact_quote_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_quote_tape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the tape with consecutive unchanged quotes collapsed into runs."""
-    return tape.store_compact_tape(Tables(spark, data_dir).marketdata, scratch_folder(spark, "tape"))
+    return tape.store_compact_tape(Tables(spark, data_dir).marketdata, output_dir or scratch_folder(spark, "tape"))

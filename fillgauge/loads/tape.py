@@ -46,7 +46,9 @@ def quote_evidence(executions: DataFrame, marketdata: DataFrame, refdata: DataFr
     )
 
 
-def store_quote_evidence(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, output_dir: str) -> DataFrame:
+def store_quote_evidence(
+    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, output_dir: str
+) -> DataFrame:
     """Replace the folder's ``quote_evidence`` table, divided by date, and return its rows."""
     dated = quote_evidence(executions, marketdata, refdata).withColumn("date", calendar_date("time"))
     return _store_by_date(dated.hint("rebalance", "date"), f"{output_dir}/quote_evidence").drop("date")

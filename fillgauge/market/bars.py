@@ -53,7 +53,9 @@ def bar_returns(marketdata: DataFrame, width: timedelta, within: Sequence[str])
 
     ``within`` chooses from ``listing_id`` and ``date``. A first bar has a null ``bar_return``.
     """
-    bars = latest_quotes(sound_quotes(marketdata), [floor_time("event_timestamp", width).alias("bar_start"), "listing_id"])
-    closes = bars.select("listing_id", "bar_start", calendar_date("bar_start").alias("date"), mid_price().alias("close"))
+    bar_start = floor_time("event_timestamp", width).alias("bar_start")
+    closes = latest_quotes(sound_quotes(marketdata), [bar_start, "listing_id"]).select(
+        "listing_id", "bar_start", calendar_date("bar_start").alias("date"), mid_price().alias("close")
+    )
     previous = F.lag("close").over(Window.partitionBy(*within).orderBy("bar_start"))
     return closes.withColumn("bar_return", F.log(F.col("close") / previous)).drop("close")

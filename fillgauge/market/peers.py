@@ -9,7 +9,7 @@ from fillgauge.operators.columns import not_null
 from fillgauge.operators.correlation import correlated_pairs
 from fillgauge.operators.graphs import connected_components
 from fillgauge.operators.joins import lookup_join
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 
 def _hourly_returns(marketdata: DataFrame) -> DataFrame:

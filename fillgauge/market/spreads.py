@@ -63,10 +63,11 @@ def busiest_listings(marketdata: DataFrame, min_share: float = 0.01) -> DataFram
     and admits none below half of it.
     """
     counters, candidates = round(40 / min_share), round(2 / min_share)
+    top = F.call_function("approx_top_k", F.col("listing_id"), F.lit(candidates), F.lit(counters))
     days = (
         not_null(marketdata, "listing_id", "event_timestamp")
         .groupBy(calendar_date("event_timestamp").alias("date"))
-        .agg(F.count("*").alias("day_quotes"), F.expr(f"approx_top_k(listing_id, {candidates}, {counters})").alias("top"))
+        .agg(F.count("*").alias("day_quotes"), top.alias("top"))
     )
     listings = days.select("date", F.inline("top").alias("listing_id", "approx_quotes"), "day_quotes")
     return listings.filter(F.col("approx_quotes") >= 0.75 * min_share * F.col("day_quotes"))

@@ -20,7 +20,10 @@ def with_cluster(points: DataFrame, features: Sequence[str], k: int, seed: int)
     """
     moments = F.array(*[F.array(F.avg(name), F.stddev_pop(name)) for name in features])
     size, scales = points.agg(F.count("*"), moments).first()
-    scaled = [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(features, scales)]
+    scaled = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(features, scales)
+    ]
     standardised = points.withColumn("standardised", F.array(*scaled))
     if not size:
         return standardised.withColumn("cluster", F.lit(0))

@@ -14,7 +14,7 @@ from fillgauge.models.holdout import Backtest, report, save_model, saved_model_p
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.scoring import CLIPPED_RANGE, clipped_scores
 from fillgauge.plans.trades import TRADE_IDENTITY
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 _CATEGORIES = ["venue_code", "strategy_code"]
 _NUMBERS = ["log_size", "log_spread", "tightness"]
@@ -60,12 +60,14 @@ def train(training: DataFrame, folder: str, penalty: float = 0.001) -> None:
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted`` to :func:`examples` with the folder's saved model. Unseen codes have no effect."""
     model = PipelineModel.load(saved_model_path(rows.sparkSession, folder))
-    return model.transform(rows).select(*TRADE_IDENTITY, "actual", clip("prediction", *CLIPPED_RANGE).alias("predicted"))
+    predicted = clip("prediction", *CLIPPED_RANGE).alias("predicted")
+    return model.transform(rows).select(*TRADE_IDENTITY, "actual", predicted)
 
 
 def backtest(trades: DataFrame, parent_orders: DataFrame, held_out_from: date, folder: str) -> Backtest:
     """Train and save the model, then compare its squared error on later trades with the training mean's."""
-    training, held_out = split_by_date(materialize(examples(trades, parent_orders), "examples"), "tradetime", held_out_from)
+    rows = materialize(examples(trades, parent_orders), "examples")
+    training, held_out = split_by_date(rows, "tradetime", held_out_from)
     train(training, folder)
     predictions = predict(held_out, folder)
     quality = predictions.withColumn("baseline", training.agg(F.avg("actual")).scalar()).agg(

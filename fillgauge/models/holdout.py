@@ -1,6 +1,5 @@
-"""Training on earlier days, keeping the model, and judging it on later days."""
+"""Training on earlier days, keeping the model, and testing it on later days."""
 
-import json
 import logging
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fillgauge.functions.times import calendar_date
-from fillgauge.sources.files import SharedPath
+from fillgauge.sources.figures import write_figures
 from fillgauge.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -25,7 +24,7 @@ class Backtest:
 
 
 def split_by_date(rows: DataFrame, time: str, held_out_from: date) -> tuple[DataFrame, DataFrame]:
-    """The rows before a date, to learn from, and the rest, to judge on."""
+    """The rows before a date, to learn from, and the rest, to test on."""
     return rows.filter(calendar_date(time) < held_out_from), rows.filter(calendar_date(time) >= held_out_from)
 
 
@@ -40,10 +39,7 @@ def saved_model_path(spark: SparkSession, folder: str) -> str:
 
 
 def report(predictions: DataFrame, quality: dict[str, float | None], folder: str) -> Backtest:
-    """Log the held-out quality and publish it as ``quality.json`` under the folder's ``quality`` output."""
-    spark = predictions.sparkSession
+    """Log the held-out quality and publish it as the folder's ``quality`` figures."""
     log.info("Held-out quality of the model in %s: %s", folder, quality)
-    Versions(spark, f"{folder}/quality").publish(
-        lambda path: (SharedPath(spark, path) / "quality.json").create(json.dumps(quality)), StructType()
-    )
+    write_figures(predictions.sparkSession, quality, f"{folder}/quality")
     return Backtest(predictions, quality)

@@ -12,7 +12,7 @@ from fillgauge.models.clustering import with_cluster
 from fillgauge.operators.percentiles import exact_percentiles
 from fillgauge.plans.quotes import sound_quotes, venue_quotes
 from fillgauge.plans.scoring import OWN_VENUE, clipped_scores
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 _BAR = [*OWN_VENUE, "bar_start"]
 _CONDITIONS = ["spread_bps", "depth", "volatility_bps"]
@@ -29,7 +29,9 @@ def _cluster_rank(clustered: DataFrame, measure: Column) -> Column:
 def tiers(marketdata: DataFrame, num_tiers: int = 4, min_quotes: int = 10, seed: int = 0) -> DataFrame:
     """Cluster listings by how often and how tightly they are quoted. Tier 1 has the tightest spreads."""
     spreads = sound_quotes(marketdata).select("listing_id", spread_bps().alias("spread"))
-    listings = exact_percentiles(spreads, ["listing_id"], "spread", {"median_spread_bps": 0.5}, {"num_quotes": F.lit(True)})
+    listings = exact_percentiles(
+        spreads, ["listing_id"], "spread", {"median_spread_bps": 0.5}, counts={"num_quotes": F.lit(True)}
+    )
     features = {"activity": F.log("num_quotes"), "width": F.log1p("median_spread_bps")}
     points = materialize(listings.filter(F.col("num_quotes") >= min_quotes).withColumns(features), "listings")
     clustered = with_cluster(points, list(features), num_tiers, seed)

@@ -14,7 +14,7 @@ from fillgauge.models.holdout import Backtest, report, save_model, saved_model_p
 from fillgauge.operators.joins import stack
 from fillgauge.operators.nearby import over_nearby_rows, with_time_slice
 from fillgauge.plans.quotes import sound_quotes
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 _QUOTE = ["listing_id", "event_timestamp"]
 _FEATURES = ["imbalance", "previous_imbalance", "last_move"]
@@ -30,7 +30,8 @@ def _unambiguous_quotes(marketdata: DataFrame) -> DataFrame:
     agreed = instants.agg(F.min(content).alias("quote"), F.max(content).alias("other")).filter("quote = other")
     bid_size, ask_size = (F.greatest(f"quote.best_{side}_size", F.lit(0.0)) for side in ("bid", "ask"))
     imbalance = F.when((bid_size > 0) & (ask_size > 0), (bid_size - ask_size) / (bid_size + ask_size)).otherwise(0.0)
-    return agreed.select(*_QUOTE, mid_price("quote.best_bid", "quote.best_ask").alias("mid"), imbalance.alias("imbalance"))
+    mid = mid_price("quote.best_bid", "quote.best_ask")
+    return agreed.select(*_QUOTE, mid.alias("mid"), imbalance.alias("imbalance"))
 
 
 def examples(marketdata: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def train(training: DataFrame, folder: str, penalty: float = 0.001) -> None:
     One featureless move in each direction acts as a prior, so that there is a model even without history.
     """
     spark = training.sparkSession
-    prior = spark.range(2, numPartitions=1).select(F.col("id").alias("label"), *[F.lit(0.0).alias(name) for name in _FEATURES])
+    prior = spark.range(2, numPartitions=1).toDF("label").withColumns(dict.fromkeys(_FEATURES, F.lit(0.0)))
     labelled = stack(training.select(F.col("went_up").cast("double").alias("label"), *_FEATURES), prior)
     save_model(spark, LogisticRegression(regParam=penalty).fit(_with_vector(labelled)), folder)
 

@@ -1,4 +1,7 @@
-"""The models, trained and judged on a folder of input tables with their outputs in scratch space."""
+"""The models, trained and tested on a folder of input tables.
+
+Saved models and their held-out quality go to ``output_dir``, or to scratch space without one.
+"""
 
 from datetime import date
 
@@ -6,29 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.models import expected_slippage, liquidity, mid_moves, spread_forecast, unusual_fills
 from fillgauge.plans.scoring import score_trades
-from fillgauge.sources.scratch import scratch_folder
+from fillgauge.scratch import scratch_folder
 from fillgauge.sources.tables import Tables
 
 HELD_OUT_FROM = date(2024, 3, 7)
 
 
-def expected_slippage_model(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def expected_slippage_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Later trades with the slippage that their venue, strategy, size and spread led one to expect."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "model")
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "model")
     trades = score_trades(*tables.report_inputs)
     return expected_slippage.backtest(trades, tables.parent_orders, held_out_from, folder).predictions
 
 
-def next_mid_move_model(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def next_mid_move_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Later quotes with the learned probability that the mid next moves up, and whether it did."""
     marketdata = Tables(spark, data_dir).marketdata
-    return mid_moves.backtest(marketdata, held_out_from, scratch_folder(spark, "model")).predictions
+    return mid_moves.backtest(marketdata, held_out_from, output_dir or scratch_folder(spark, "model")).predictions
 
 
-def intraday_spread_forecast(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def intraday_spread_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Each listing's forecast and actual spread per half-hour of the later days."""
     marketdata = Tables(spark, data_dir).marketdata
-    return spread_forecast.backtest(marketdata, held_out_from, scratch_folder(spark, "model")).predictions
+    return spread_forecast.backtest(marketdata, held_out_from, output_dir or scratch_folder(spark, "model")).predictions
 
 
 def liquidity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

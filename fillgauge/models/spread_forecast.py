@@ -10,7 +10,7 @@ from fillgauge.functions.trading import spread_bps
 from fillgauge.models.holdout import Backtest, report, split_by_date
 from fillgauge.operators.joins import lookup_join
 from fillgauge.plans.quotes import sound_quotes
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 BAR_WIDTH = 30 * MINUTE
 

@@ -1,5 +1,5 @@
 -- uses: sound_quotes
--- The quotes that the mid-move model is judged on, with the move that followed.
+-- The quotes that the mid-move model is tested on, with the move that followed.
 WITH unambiguous AS (
     SELECT * FROM (SELECT DISTINCT * FROM sound_quotes)
     QUALIFY count(*) OVER (PARTITION BY listing_id, event_timestamp) = 1

@@ -16,7 +16,7 @@ from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.running import number_and_fill, with_range_slice
 from fillgauge.plans.scoring import ANY_VENUE, second_book, with_book
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase, with_date_and_side
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 # The parts that are learned by counting: each reason, with what is given and what follows from it.
 _COUNTED_LINKS = {"venue": ("isin", "venue"), "timing": ("venue", "slot"), "missing_value": ("venue", "is_complete")}
@@ -32,8 +32,9 @@ _PRIOR_FILLS = 5
 
 def _describe(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Each continuous trade with what it paid over the mid of its second or, lacking one, of its day."""
-    mids = second_book(marketdata, refdata, ANY_VENUE).filter(is_finite_positive("best_bid") & is_finite_positive("best_ask"))
-    mids = mids.select("isin", "time", F.log(mid_price()).alias("second_level"))
+    is_priced = is_finite_positive("best_bid") & is_finite_positive("best_ask")
+    book = second_book(marketdata, refdata, ANY_VENUE).filter(is_priced)
+    mids = book.select("isin", "time", F.log(mid_price()).alias("second_level"))
     days = mids.groupBy("isin", calendar_date("time").alias("date")).agg(F.median("second_level").alias("day_level"))
     trades = lookup_join(with_book(with_date_and_side(in_phase(executions)), mids, ANY_VENUE), days, ["isin", "date"])
     premium = BASIS_POINTS * (F.log("price") - F.coalesce("second_level", "day_level"))
@@ -91,13 +92,13 @@ def _with_price_and_size_surprise(fills: DataFrame) -> DataFrame:
 def rank_unusual_fills(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Every continuous trade with its ``score``, ``main_reason`` and ``rank_in_day``, the most unusual first."""
     fills = materialize(_describe(executions, marketdata, refdata), "fills")
-    judged = _with_price_and_size_surprise(fills)
+    weighed = _with_price_and_size_surprise(fills)
     for reason, link in _COUNTED_LINKS.items():
-        judged = lookup_join(judged, _rarity(fills, *link, f"{reason}_surprise"), link)
+        weighed = lookup_join(weighed, _rarity(fills, *link, f"{reason}_surprise"), link)
 
     surprises = {reason: F.col(f"{reason}_surprise") for reason in ("price", "size", *_COUNTED_LINKS)}
     labelled = [F.struct(nats.alias("nats"), F.lit(reason).alias("reason")) for reason, nats in surprises.items()]
-    scored = judged.select(
+    scored = weighed.select(
         *TRADE_IDENTITY,
         "date",
         "quantity",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.operators.joins import lookup_join, stack
-from fillgauge.sources.scratch import materialize_counting
+from fillgauge.scratch import materialize_counting
 
 MAX_ROWS_PER_TASK = 200_000
 
@@ -31,7 +31,8 @@ def sigma_clip(
     run theirs as distributed aggregations. ``rows`` is read often, so materialize it if it is costly.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("num_rows"))
-    large, counts = materialize_counting(sizes.filter(F.col("num_rows") > max_rows_per_task), "clip", {"open": F.lit(True)})
+    too_large = sizes.filter(F.col("num_rows") > max_rows_per_task)
+    large, counts = materialize_counting(too_large, "clip", {"open": F.lit(True)})
 
     def clip_in_task(group: pd.DataFrame) -> pd.DataFrame:
         kept = group[value].to_numpy()
@@ -45,6 +46,7 @@ def sigma_clip(
     # What a group keeps is always an interval, so a pass stores two bounds and leaves the rows alone.
     bounds = large.withColumns({"low": F.lit(-inf), "high": F.lit(inf)})
     reach = sigmas * F.col("deviation") + slack
+    narrowed = {"low": F.greatest("low", F.col("mean") - reach), "high": F.least("high", F.col("mean") + reach)}
     is_open = (F.col("least") < F.col("low")) | (F.col("greatest") > F.col("high"))
     while counts["open"]:
         moments = (
@@ -58,7 +60,7 @@ def sigma_clip(
                 F.min(value).alias("least"),
                 F.max(value).alias("greatest"),
             )
-            .withColumns({"low": F.greatest("low", F.col("mean") - reach), "high": F.least("high", F.col("mean") + reach)})
+            .withColumns(narrowed)
         )
         moments, counts = materialize_counting(moments, "clip", {"open": is_open})
         finished.append(moments.filter(~is_open).select(*finished[0].columns))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.operators.joins import lookup_join, stack
-from fillgauge.sources.scratch import materialize_counting
+from fillgauge.scratch import materialize_counting
 
 
 def find_roots(links: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def count_smaller(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFram
     bands = (
         banded.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_rows"))
-        .select(*keys, "_band", rows_before(by_band).alias("_below"), F.sum("_rows").over(whole_group).alias("group_size"))
+        .withColumns({"_below": rows_before(by_band), "group_size": F.sum("_rows").over(whole_group)})
+        .drop("_rows")
     )
     num_smaller = F.col("_below") + rows_before(Window.partitionBy(*keys, "_band").orderBy(amount))
     return banded.join(bands, [*keys, "_band"]).select(*keys, amount, num_smaller.alias("num_smaller"), "group_size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.nearby import SLICE
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 
 def with_range_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,7 +18,9 @@ def with_range_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def number_and_fill(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], fill: Sequence[str] = ()) -> DataFrame:
+def number_and_fill(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], fill: Sequence[str] = ()
+) -> DataFrame:
     """Add ``position``, from 1 within each key, and carry the last non-null ``fill`` values forward.
 
     Each slice is scanned on its own and then corrected by a summary of the key's earlier slices.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.operators.nearby import SLICE, with_time_slice
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 # What a run that carries on into later slices learns from them.
 _EXTENT = ["last_time", "next_time", "weight"]

@@ -14,7 +14,7 @@ from fillgauge.functions.times import micros_between
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.operators.nearby import SLICE, with_time_slice
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 # Running totals: the area; what a decimal cannot hold of a huge or minute value's area; and the
 # microseconds during which there was a value.

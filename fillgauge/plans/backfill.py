@@ -24,7 +24,7 @@ def complete_dates(table: KeyedTable) -> set[date]:
     """The dates that have been finished, including those whose report is empty."""
     if not table.exists():
         return set()
-    return {row.date for row in table.read_with_deleted(F.col(DELETED)).select("date").collect()}
+    return {row.date for row in table.read_with_deleted().filter(DELETED).select("date").collect()}
 
 
 def _between(rows: DataFrame, time: str, first: date | None, last: date | None) -> DataFrame:
@@ -73,6 +73,6 @@ def backfill_report(
         report = execution_quality_report(trades, quotes, refdata, separate_days=True)
         markers = spark.range(1, numPartitions=1).select(F.explode(F.lit(dates)).alias("date"))
         rows = stack(report.withColumn(DELETED, F.lit(False)), markers.withColumn(DELETED, F.lit(True)))
-        table.upsert(rows.hint("rebalance", "date"))
+        table.add(rows.hint("rebalance", "date"))
         log.info("Stored the reports of %s to %s", dates[0], dates[-1])
     return pending

@@ -34,7 +34,9 @@ def uniqueness_by_phase(rows: DataFrame) -> DataFrame:
     """Per phase: its rows, how many of them repeat another in every column, and whether none does."""
     surplus = F.sum(F.col("num_copies") - 1)
     phases = count_copies(not_null(rows, "phase")).groupBy("phase")
-    return phases.agg(F.sum("num_copies").alias("num_rows"), surplus.alias("num_repeats"), (surplus == 0).alias("passes"))
+    return phases.agg(
+        F.sum("num_copies").alias("num_rows"), surplus.alias("num_repeats"), (surplus == 0).alias("passes")
+    )
 
 
 def repeated_ids_by_source(executions: DataFrame, feed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from fillgauge.plans.profile import SUMMARY_ORDER, run_statistics, venue_day_cou
 from fillgauge.plans.report import execution_quality_report, in_report_order
 from fillgauge.plans.trades import in_phase
 from fillgauge.sources.csv_files import read_csv, write_csv
+from fillgauge.sources.figures import write_figures
 from fillgauge.sources.schemas import CONTINUOUS_TRADING, EXECUTIONS, MARKETDATA, REFDATA
 from fillgauge.sources.tables import read_table
 
@@ -38,9 +39,8 @@ def export_report(
 ) -> ExportResult:
     """Profile and check the trades, score them against their quotes and publish the sorted report.
 
-    The run statistics are logged and returned. ``output_dir`` receives two CSV outputs, ``profile``
-    (trades per venue and day) and ``report``, which replace those of the run before. A run that
-    fails its checks writes neither.
+    ``output_dir`` receives the run's ``statistics`` as JSON, and ``profile`` (trades per venue and day)
+    and ``report`` as CSV. They replace those of the run before. A run that fails its checks writes nothing.
     """
     executions = read_table(spark, executions_path, EXECUTIONS, check_times=True)
     marketdata = read_table(spark, marketdata_path, MARKETDATA, check_times=True)
@@ -51,6 +51,7 @@ def export_report(
     log.info("Run statistics for phase %s: %s", phase, statistics)
     require_unique_trades(in_phase(executions, phase))
 
+    write_figures(spark, statistics, f"{output_dir}/statistics")
     profile_path, report_path = f"{output_dir}/profile", f"{output_dir}/report"
     profile_folder = write_csv(venue_day_counts(executions).orderBy(*SUMMARY_ORDER), profile_path)
     log.info("Trades per venue and day are in %s", profile_folder)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.plans import backfill, book, checks, profile, quotes, report, trades
 from fillgauge.plans.export import export_report
+from fillgauge.scratch import scratch_folder
 from fillgauge.sources.schemas import EXECUTIONS, MARKETDATA, REFDATA
-from fillgauge.sources.scratch import scratch_folder
 from fillgauge.sources.tables import Tables, table_path
 
 
-def execution_quality_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def execution_quality_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole batch job and return its CSV report, read back."""
     paths = [table_path(data_dir, schema) for schema in (EXECUTIONS, MARKETDATA, REFDATA)]
-    return export_report(spark, *paths, scratch_folder(spark, "export")).report
+    return export_report(spark, *paths, output_dir or scratch_folder(spark, "export")).report
 
 
 def execution_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def exact_neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.execution_quality_report(*Tables(spark, data_dir).report_inputs, exact_neighbours=True)
 
 
-def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a separate report for every trading date and return the stored rows."""
-    table = backfill.daily_report_table(spark, scratch_folder(spark, "backfill"))
+    table = backfill.daily_report_table(spark, output_dir or scratch_folder(spark, "backfill"))
     backfill.backfill_report(*Tables(spark, data_dir).report_inputs, table)
     return table.read()
 

@@ -8,9 +8,9 @@ from fillgauge.functions.times import SECOND, round_time
 from fillgauge.operators.columns import map_floating_columns
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans import book, checks, profile, quotes, report, trades
+from fillgauge.scratch import scratch_folder
 from fillgauge.sources.csv_files import read_csv, write_csv
 from fillgauge.sources.schemas import MARKETDATA
-from fillgauge.sources.scratch import scratch_folder
 from fillgauge.sources.tables import Tables
 
 _QUOTE_COLUMNS = list(MARKETDATA.required)

@@ -7,7 +7,7 @@ from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.percentiles import exact_percentiles
 from fillgauge.plans.scoring import OWN_VENUE, SCORE_TOLERANCE, scored_only
 from fillgauge.plans.trades import TRADE_IDENTITY
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -32,7 +32,11 @@ def rolling_trend(trades: DataFrame) -> DataFrame:
     days = (
         scored_only(trades)
         .groupBy(*OWN_VENUE, "date")
-        .agg(F.count("*").alias("num_scored"), F.avg("slippage").alias("mean_slippage"), F.sum("slippage").alias("total"))
+        .agg(
+            F.count("*").alias("num_scored"),
+            F.avg("slippage").alias("mean_slippage"),
+            F.sum("slippage").alias("total"),
+        )
         .withColumn("day_number", F.unix_date("date"))
     )
     by_day = Window.partitionBy(*OWN_VENUE).orderBy("day_number")

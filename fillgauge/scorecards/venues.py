@@ -9,7 +9,7 @@ from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.percentiles import exact_percentiles
 from fillgauge.operators.ranking import count_smaller, top_per_group
 from fillgauge.plans.scoring import scored_only
-from fillgauge.sources.scratch import materialize
+from fillgauge.scratch import materialize
 
 
 def _share_of_venue(count: str) -> Column:
@@ -59,9 +59,14 @@ def intraday_profile(trades: DataFrame) -> DataFrame:
     """Activity and median slippage per venue and half-hour of the day, with all dates pooled."""
     slots = scored_only(trades).select("venue", slot_of_day("tradetime", 30 * MINUTE).alias("slot"), "slippage")
     medians = exact_percentiles(
-        materialize(slots, "scores"), ["venue", "slot"], "slippage", {"median_slippage": 0.5}, {"num_scored": F.lit(True)}
+        materialize(slots, "scores"),
+        ["venue", "slot"],
+        "slippage",
+        {"median_slippage": 0.5},
+        counts={"num_scored": F.lit(True)},
     )
-    return medians.select("venue", "slot", "num_scored", _share_of_venue("num_scored").alias("share"), "median_slippage")
+    share = _share_of_venue("num_scored").alias("share")
+    return medians.select("venue", "slot", "num_scored", share, "median_slippage")
 
 
 def by_size_decile(trades: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.sources.files import SharedPath
+from fillgauge.files import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs replace or merge into."""
+"""Parquet tables that jobs replace, append to or merge into."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from fillgauge.files import SharedPath
 from fillgauge.operators.columns import column_named
 from fillgauge.operators.joins import lookup_join
-from fillgauge.sources.files import SharedPath
 from fillgauge.sources.versions import VERSION, Version, Versions
 
 DELETED = "is_deleted"
 
 
 class StoredTable:
-    """A Parquet table that each run replaces as a whole."""
+    """A Parquet table whose every write is all or nothing."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -28,44 +28,12 @@ class StoredTable:
         return self.versions.latest() is not None
 
     def replace(self, rows: DataFrame) -> Version:
-        """Make ``rows`` the table's content."""
+        """Make ``rows`` the table's whole content."""
         return self._publish(rows, replaces_from=0)
 
-    def read(self) -> DataFrame:
-        """The table's content."""
-        return self._scan(self.versions.live()).drop(VERSION)
-
-    def _publish(self, rows: DataFrame, replaces_from: int | None, batch_id: int | None = None) -> Version:
-        write = rows.write.partitionBy(*self.partition_by).parquet
-        return self.versions.publish(write, rows.schema, replaces_from=replaces_from, batch_id=batch_id)
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType([*versions[-1].schema, StructField(VERSION, IntegerType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[version.folder for version in versions]).select(*map(column_named, schema.names))
-
-
-class KeyedTable(StoredTable):
-    """A table that is changed key by key, at a cost that follows the change and not the table.
-
-    A change is written beside the earlier files and replaces all rows of the keys that it holds;
-    keys need not be unique, and null equals null. Readers pick each key's newest rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, partition_by)
-        self.key = list(key)
-
-    def replace(self, rows: DataFrame) -> Version:
-        """Make ``rows`` the table's content, whatever keys it had."""
-        return super().replace(_flagged(rows))
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Version:
-        """Replace the rows of every key in ``rows``; those with a true ``is_deleted`` column are deletions.
-
-        A stream passes its ``batch_id``, which is published together with the rows.
-        """
-        return self._publish(_flagged(rows), replaces_from=None, batch_id=batch_id)
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> Version:
+        """Append ``rows``. A stream passes its ``batch_id``, which is published together with them."""
+        return self._publish(rows, replaces_from=None, batch_id=batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream is stored already, as it can be when a stopped job replays it."""
@@ -73,15 +41,11 @@ class KeyedTable(StoredTable):
         return latest is not None and latest.batch_id is not None and latest.batch_id >= batch_id
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` prunes every version, so it may only test what a key never changes."""
-        return self.read_with_deleted(where).filter(~F.col(DELETED)).drop(DELETED, VERSION)
-
-    def read_with_deleted(self, where: Column | None = None) -> DataFrame:
-        """Each key's newest rows, deletions included, with ``is_deleted`` and ``table_version``."""
-        return self._newest_rows(self.versions.live(), where)
+        """The table's content, or the part of it that meets ``where``."""
+        return self._content(self.versions.live(), where).drop(VERSION)
 
     def compact(self, max_versions: int = 1) -> None:
-        """Fold the newest versions into one if readers have more than ``max_versions`` to merge.
+        """Fold the newest versions into one if readers have more than ``max_versions`` to combine.
 
         An older version joins the fold only if it is no larger than those already in it. A large
         table is thus rewritten when its changes have caught up with it, not after every few of them.
@@ -93,19 +57,50 @@ class KeyedTable(StoredTable):
         start = max_versions - 1
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        rows = self._newest_rows(versions[start:]).drop(VERSION).hint("rebalance", *self.partition_by)
+        rows = self._content(versions[start:]).drop(VERSION).hint("rebalance", *self.partition_by)
         self._publish(rows, replaces_from=versions[start].replaces_from, batch_id=versions[-1].batch_id)
 
-    def _newest_rows(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
+    def _publish(self, rows: DataFrame, replaces_from: int | None, batch_id: int | None = None) -> Version:
+        write = rows.write.partitionBy(*self.partition_by).parquet
+        return self.versions.publish(write, rows.schema, replaces_from=replaces_from, batch_id=batch_id)
+
+    def _content(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
+        """One scan over the versions. A column that only some of them have is null in the others."""
+        columns = {column.name: column for version in versions for column in version.schema}
+        schema = StructType([*columns.values(), StructField(VERSION, IntegerType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[version.folder for version in versions]).select(*map(column_named, schema.names))
+        return rows if where is None else rows.filter(where)
+
+
+class KeyedTable(StoredTable):
+    """A table in which :meth:`add` is an upsert, at a cost that follows the change and not the table.
+
+    Added rows replace all earlier rows of their keys; keys need not be unique, and null equals null.
+    Rows with a true ``is_deleted`` column are deletions. Readers pick each key's newest rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, partition_by)
+        self.key = list(key)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where`` prunes every version, so it may only test what a key never changes."""
+        return super().read(where).filter(~F.col(DELETED)).drop(DELETED)
+
+    def read_with_deleted(self) -> DataFrame:
+        """Each key's newest rows, deletions included, with ``is_deleted`` and ``table_version``."""
+        return self._content(self.versions.live())
+
+    def _publish(self, rows: DataFrame, replaces_from: int | None, batch_id: int | None = None) -> Version:
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        return super()._publish(flagged, replaces_from, batch_id)
+
+    def _content(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
         """The oldest version is usually most of the table, so it is only looked up in the later ones."""
-        rows = self._scan(versions) if where is None else self._scan(versions).filter(where)
+        rows = super()._content(versions, where)
         if len(versions) == 1:
             return rows
-        changes = rows.filter(F.col(VERSION) > versions[0].number)
-        newest = changes.groupBy(*self.key).agg(F.max(VERSION).alias("_newest"))
+        newest = super()._content(versions[1:], where).groupBy(*self.key).agg(F.max(VERSION).alias("_newest"))
         is_current = F.col(VERSION) == F.coalesce("_newest", VERSION)
         return lookup_join(rows, newest, self.key).filter(is_current).drop("_newest")
-
-
-def _flagged(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

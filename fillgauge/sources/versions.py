@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from fillgauge.sources.files import SharedPath
+from fillgauge.files import SharedPath
 
 VERSION = "table_version"
 _MANIFEST = "_manifest.json"

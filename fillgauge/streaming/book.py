@@ -11,7 +11,7 @@ from fillgauge.functions.times import calendar_date
 from fillgauge.operators.joins import stack
 from fillgauge.plans.book import best_prices
 from fillgauge.plans.quotes import keyed_quotes
-from fillgauge.sources.scratch import cached
+from fillgauge.scratch import cached
 from fillgauge.sources.stored import KeyedTable
 from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, on_dates_of, start
 
@@ -31,7 +31,7 @@ def add_to_book(book: KeyedTable, buckets: DataFrame, batch_id: int) -> None:
                 F.sum("num_quotes").alias("num_quotes"),
             )
         )
-    book.upsert(buckets.hint("rebalance", "date"), batch_id)
+    book.add(buckets.hint("rebalance", "date"), batch_id)
     book.compact(MAX_VERSIONS)
 
 

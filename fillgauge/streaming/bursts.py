@@ -14,7 +14,7 @@ from fillgauge.functions.trading import turnover, volume
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import priced_trades
-from fillgauge.sources.scratch import cached
+from fillgauge.scratch import cached
 from fillgauge.sources.stored import DELETED, KeyedTable
 from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, start
 
@@ -79,7 +79,7 @@ def maintain_trade_bursts(executions: DataFrame, output: StreamOutput, max_gap:
     def absorb(trades: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             with cached(_fragments(trades, max_gap)) as fragments:
-                table.upsert(_changes(fragments, table, max_gap).hint("rebalance", "date"), batch_id)
+                table.add(_changes(fragments, table, max_gap).hint("rebalance", "date"), batch_id)
         table.compact(MAX_VERSIONS)
 
     def bursts() -> DataFrame:

@@ -9,20 +9,20 @@ from fillgauge.functions.times import calendar_date
 from fillgauge.loads.feed import REPORTED_COLUMNS
 from fillgauge.operators.columns import not_null
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
-from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming.runtime import LiveTable, StreamOutput, keep_current, start
+from fillgauge.sources.stored import KeyedTable, StoredTable
+from fillgauge.streaming.runtime import LiveTable, StreamOutput, keep_current
 
 
 def pass_on_distinct_messages(feed: DataFrame, output: StreamOutput) -> LiveTable:
     """Append each distinct venue message once, however late it is sent again. ``received_at`` is ignored.
 
-    The state remembers every message, spread evenly over the cluster by the message's own values.
+    This is an aggregation rather than ``dropDuplicates``, which would send every copy of a message to
+    one task. A message is new if the only batch that has seen it is the current one.
     """
-    spark, path = feed.sparkSession, f"{output.folder}/messages"
-    # The state compares bytes, so adding zero turns a price of -0.0 into the 0.0 that it equals.
-    messages = feed.select("trade_id", *REPORTED_COLUMNS).withColumn("price", nan_to_null("price") + 0.0)
-    writer = messages.dropDuplicates().writeStream.format("parquet").option("path", path)
-    return LiveTable(start(spark, writer, output), lambda: spark.read.schema(messages.schema).parquet(path))
+    messages = feed.select("trade_id", *REPORTED_COLUMNS).withColumn("price", nan_to_null("price"))
+    sightings = messages.withColumn("batch_time", F.current_timestamp()).groupBy(*messages.columns)
+    new = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new").drop("is_new")
+    return keep_current(new, StoredTable(feed.sparkSession, f"{output.folder}/messages"), output)
 
 
 def maintain_venue_day_counts(executions: DataFrame, output: StreamOutput) -> LiveTable:

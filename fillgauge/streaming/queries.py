@@ -1,9 +1,13 @@
-"""The streaming jobs, run to the end of a folder of input tables with their outputs in scratch space."""
+"""The streaming jobs, run through the files that are waiting in a folder of input tables.
+
+Given the ``output_dir`` of an earlier run, a job resumes with the files that have arrived since.
+Without one, it starts afresh in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillgauge.scratch import scratch_folder
 from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA, TableSchema
-from fillgauge.sources.scratch import scratch_folder
 from fillgauge.sources.tables import Tables, table_path
 from fillgauge.streaming import book, bursts, fills, quotes, slippage
 from fillgauge.streaming.runtime import StreamOutput, read_stream
@@ -13,49 +17,54 @@ def _stream(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFram
     return read_stream(spark, table_path(data_dir, schema), schema)
 
 
-def _output(spark: SparkSession) -> StreamOutput:
-    return StreamOutput(scratch_folder(spark, "stream"))
+def _output(spark: SparkSession, output_dir: str | None) -> StreamOutput:
+    return StreamOutput(output_dir or scratch_folder(spark, "stream"))
 
 
-def stream_second_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_second_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The best bid and ask per instrument, venue and second, kept current from the quote stream."""
     marketdata, refdata = _stream(spark, data_dir, MARKETDATA), Tables(spark, data_dir).refdata
-    return book.maintain_second_book(marketdata, refdata, _output(spark)).finish()
+    return book.maintain_second_book(marketdata, refdata, _output(spark, output_dir)).finish()
 
 
-def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest usable quote of every listing, which a late quote never overwrites."""
-    return quotes.maintain_latest_quotes(_stream(spark, data_dir, MARKETDATA), _output(spark)).finish()
+    marketdata = _stream(spark, data_dir, MARKETDATA)
+    return quotes.maintain_latest_quotes(marketdata, _output(spark, output_dir)).finish()
 
 
-def stream_wide_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wide_spread_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts for listings whose spread stays wide over a sliding five-minute window."""
-    return quotes.maintain_wide_spread_alerts(_stream(spark, data_dir, MARKETDATA), _output(spark)).finish()
+    marketdata = _stream(spark, data_dir, MARKETDATA)
+    return quotes.maintain_wide_spread_alerts(marketdata, _output(spark, output_dir)).finish()
 
 
-def stream_trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_slippage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trades scored live against the quote stream, and rescored when late quotes arrive."""
     executions, marketdata = _stream(spark, data_dir, EXECUTIONS), _stream(spark, data_dir, MARKETDATA)
     refdata = Tables(spark, data_dir).refdata
-    return slippage.maintain_trade_scores(executions, marketdata, refdata, _output(spark)).finish()
+    return slippage.maintain_trade_scores(executions, marketdata, refdata, _output(spark, output_dir)).finish()
 
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each distinct venue message exactly once, however often and however late it is sent again."""
-    return fills.pass_on_distinct_messages(_stream(spark, data_dir, EXECUTION_FEED), _output(spark)).finish()
+    feed = _stream(spark, data_dir, EXECUTION_FEED)
+    return fills.pass_on_distinct_messages(feed, _output(spark, output_dir)).finish()
 
 
-def stream_venue_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_venue_day_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily execution profile of each venue, kept current as fills are booked."""
-    return fills.maintain_venue_day_counts(_stream(spark, data_dir, EXECUTIONS), _output(spark)).finish()
+    executions = _stream(spark, data_dir, EXECUTIONS)
+    return fills.maintain_venue_day_counts(executions, _output(spark, output_dir)).finish()
 
 
-def stream_order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far each order is filled, and at what price, as its fills come in."""
     executions, orders = _stream(spark, data_dir, EXECUTIONS), Tables(spark, data_dir).parent_orders
-    return fills.maintain_order_progress(executions, orders, _output(spark)).finish()
+    return fills.maintain_order_progress(executions, orders, _output(spark, output_dir)).finish()
 
 
-def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live fills grouped into bursts of trading per instrument and venue."""
-    return bursts.maintain_trade_bursts(_stream(spark, data_dir, EXECUTIONS), _output(spark)).finish()
+    executions = _stream(spark, data_dir, EXECUTIONS)
+    return bursts.maintain_trade_bursts(executions, _output(spark, output_dir)).finish()

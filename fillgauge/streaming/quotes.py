@@ -28,6 +28,7 @@ def maintain_wide_spread_alerts(
         .groupBy("listing_id", F.window("event_timestamp", "5 minutes", "1 minute").start.alias("window_start"))
         .agg(F.count("*").alias("num_quotes"), F.avg(spread_bps()).alias("mean_spread_bps"))
     )
-    judged = windows.filter(F.col("num_quotes") >= min_quotes).withColumn(DELETED, F.col("mean_spread_bps") <= threshold_bps)
+    is_narrow = F.col("mean_spread_bps") <= threshold_bps
+    alerts = windows.filter(F.col("num_quotes") >= min_quotes).withColumn(DELETED, is_narrow)
     table = KeyedTable(marketdata.sparkSession, f"{output.folder}/wide_spread_alerts", ["window_start", "listing_id"])
-    return keep_current(judged, table, output)
+    return keep_current(alerts, table, output)

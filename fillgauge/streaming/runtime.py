@@ -1,4 +1,4 @@
-"""What the streaming jobs share: the file source, starting a query, and the upsert sink."""
+"""What the streaming jobs share: the file source, starting a query, and the table sink."""
 
 import re
 from collections.abc import Callable
@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fillgauge.files import SharedPath
 from fillgauge.session import scoped_settings
-from fillgauge.sources.files import SharedPath
 from fillgauge.sources.schemas import TableSchema
-from fillgauge.sources.stored import KeyedTable
+from fillgauge.sources.stored import StoredTable
 
 # State that never expires belongs on disk, with only each batch's changes sent to the checkpoint.
 # A session that has chosen any of these keeps its own choice.
@@ -29,7 +29,8 @@ MAX_VERSIONS = 16
 
 def read_stream(spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file, with the table's declared schema."""
-    reader = spark.readStream.schema(schema.ddl)
+    # By default the source skips a new file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(schema.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
@@ -76,15 +77,15 @@ def on_dates_of(batch: DataFrame) -> Column:
     return F.col("date").isin(batch.agg(F.collect_set("date")).first()[0])
 
 
-def keep_current(aggregate: DataFrame, table: KeyedTable, output: StreamOutput) -> LiveTable:
-    """Upsert the rows of a streaming aggregate into ``table`` as they change. A replayed batch is skipped."""
+def keep_current(aggregate: DataFrame, table: StoredTable, output: StreamOutput) -> LiveTable:
+    """Add the rows of a streaming aggregate to ``table`` as they change. A replayed batch is skipped."""
 
     def store(changes: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # Spark saves a batch's state only while computing its rows, so a replay must still compute them.
             changes.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes, batch_id)
+            table.add(changes, batch_id)
         table.compact(MAX_VERSIONS)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)

@@ -15,7 +15,7 @@ from fillgauge.plans.book import best_prices
 from fillgauge.plans.quotes import keyed_quotes
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase
-from fillgauge.sources.scratch import cached
+from fillgauge.scratch import cached
 from fillgauge.sources.stored import KeyedTable
 from fillgauge.streaming.book import add_to_book
 from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, on_dates_of, start
@@ -64,7 +64,7 @@ def maintain_trade_scores(
             quoted = lookup_join(trades, book.read(on_dates_of(trades)).select(*_BUCKET, *_PRICES), _BUCKET)
             if scores.exists():
                 quoted = stack(quoted, _revised(scores.read(on_dates_of(buckets)), buckets))
-            scores.upsert(quoted.withColumn("slippage", finite_slippage()).hint("rebalance", "date"), batch_id)
+            scores.add(quoted.withColumn("slippage", finite_slippage()).hint("rebalance", "date"), batch_id)
         scores.compact(MAX_VERSIONS)
 
     both = stack(

@@ -1,6 +1,7 @@
 -- uses: priced_trades
 WITH marked AS (
-    SELECT *, tradetime > lag(tradetime) OVER (PARTITION BY isin, venue ORDER BY tradetime) + INTERVAL 30 SECOND AS opens
+    SELECT *,
+           tradetime > lag(tradetime) OVER (PARTITION BY isin, venue ORDER BY tradetime) + INTERVAL 30 SECOND AS opens
     FROM priced_trades
 )
 SELECT isin, venue, min(tradetime) AS start_time, max(tradetime) AS end_time, count(*) AS num_trades,

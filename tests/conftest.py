@@ -16,6 +16,7 @@ def spark():
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,7 +31,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """The same days with ten times the rows, enough to judge a model on."""
+    """The same days with ten times the rows, enough to test a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -55,7 +55,8 @@ def test_intervals_are_close_to_normal_theory_and_repeatable(spark, data_dir):
         scores = venues[row["venue"]]
         mean, error = scores.mean(), scores.std(ddof=0) / math.sqrt(len(scores))
         assert (row["num_scored"], row["mean_slippage"]) == pytest.approx((len(scores), mean), abs=1e-12)
-        assert (row["ci_low"], row["ci_high"]) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error / 2)
+        assert row["ci_low"] == pytest.approx(mean - 1.96 * error, abs=error / 2)
+        assert row["ci_high"] == pytest.approx(mean + 1.96 * error, abs=error / 2)
     assert_same_rows(queries.venue_slippage_intervals(spark, data_dir), found)
 
 
@@ -78,7 +79,8 @@ def test_sample_follows_the_seed_alone_and_favours_no_ids(spark, sample_dir):
     drawn = set(sample["trade_id"].to_pylist())
     assert drawn != {row.trade_id for row in stratified_sample(executions, seed=2).collect()}
 
-    trades = sql_frame("-- uses: continuous_trades\nFROM continuous_trades", sample_dir).dropna(subset=["venue", "date"])
+    sql = "-- uses: continuous_trades\nFROM continuous_trades"
+    trades = sql_frame(sql, sample_dir).dropna(subset=["venue", "date"])
     strata = trades.groupby(["venue", "date"])["trade_id"]
     places = ((strata.rank() - 0.5) / strata.transform("size"))[trades["trade_id"].isin(drawn)]
     assert np.histogram(places, bins=4, range=(0, 1))[0] / len(places) == pytest.approx([0.25] * 4, abs=0.04)
@@ -101,7 +103,9 @@ def test_sketched_profile_is_within_five_percent(spark, data_dir):
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_sample_dir"])
 def test_spread_quantiles_are_within_half_a_percent_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = "-- uses: sound_quotes\nSELECT primary_mic, date, list(spread_bps ORDER BY spread_bps) FROM sound_quotes GROUP BY ALL"
+    sql = """-- uses: sound_quotes
+        SELECT primary_mic, date, list(spread_bps ORDER BY spread_bps) FROM sound_quotes GROUP BY ALL
+    """
     exact = {(venue, day): spreads for venue, day, spreads in sql_frame(sql, data_dir).itertuples(index=False)}
     found = approx_spread_quantiles(spark, data_dir).collect()
     assert len(found) == len(exact)

@@ -12,6 +12,7 @@ from fillgauge.errors import RepeatedTradesError, SchemaError
 from fillgauge.plans.report import METRIC_COLUMNS
 from fillgauge.sources import schemas
 from fillgauge.sources.csv_files import read_csv
+from fillgauge.sources.figures import read_figures
 from tests.awkward_tables import arrow_table
 from tests.support import tuples
 from tests.worked_example import QUOTES, REFDATA, REPORT, TRADES
@@ -45,6 +46,7 @@ def test_run_writes_a_sorted_report_and_a_rerun_replaces_it(spark, tmp_path):
     assert [int(row["trade_id"]) for row in rows] == [1, 2, 3, 4, 5, 6, 7, 8, 13]
     assert [row["slippage"] for row in rows[:4]] == ["0.25", "0.75", "", "-Infinity"]
     assert list(result.statistics.values()) == [13, 4, 12, 2, 2]
+    assert read_figures(spark, f"{output}/statistics") == result.statistics
     assert tuples(result.profile, "venue", "num_trades") == [("XA", 9), ("XB", 2), ("XC", 1), ("XOFF", 1)]
 
     export_report(spark, *write_inputs(tmp_path, TRADES[:1]), output)

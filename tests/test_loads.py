@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from fillgauge import Tables
 from fillgauge.errors import SchemaError
-from fillgauge.loads import corrections, feed, tape
+from fillgauge.loads import corrections, feed, queries, tape
 from fillgauge.loads.vendor_quotes import load_vendor_quotes
 from fillgauge.plans.scoring import score_trades
 from fillgauge.sources import schemas
-from fillgauge.sources.stored import StoredTable
+from fillgauge.sources.stored import KeyedTable, StoredTable
 from fillgauge.sources.tables import table_path
 from tests.awkward_tables import arrow_table
 from tests.support import assert_matches_definition, assert_same_rows, at, table_of, tuples
@@ -42,6 +42,21 @@ def test_merging_the_same_feed_again_changes_no_trade(spark, awkward_dir, tmp_pa
     assert_same_rows(second, first.withColumn("outcome", F.lit("unchanged")))
 
 
+@pytest.mark.parametrize("job", [queries.apply_trade_corrections, queries.restate_corrected_slippage])
+def test_run_stopped_before_its_last_write_ends_in_the_same_table(spark, awkward_dir, tmp_path, monkeypatch, job):
+    add = KeyedTable.add
+
+    def stop_before_the_trades(table, rows):
+        if table.key == ["trade_id"]:
+            raise InterruptedError
+        return add(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "add", stop_before_the_trades)
+        job(spark, awkward_dir, str(tmp_path))
+    assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job.__name__, awkward_dir)
+
+
 def message(trade_id, price, received):
     return trade_id, "AAA", "XA", "2024-01-02 09:00:00", OPEN, 1, price, at(received)
 
@@ -49,15 +64,18 @@ def message(trade_id, price, received):
 def test_older_delivery_does_not_undo_a_newer_one(spark, tmp_path):
     trades = corrections.trade_table(spark, str(tmp_path))
     trades.replace(table_of(spark, schemas.EXECUTIONS, TRADES[:2]))
-    feed.merge_feed(trades, table_of(spark, schemas.EXECUTION_FEED, [message(1, 7.0, "12:00"), message(2, 7.0, "12:00")]))
+    newer = table_of(spark, schemas.EXECUTION_FEED, [message(1, 7.0, "12:00"), message(2, 7.0, "12:00")])
+    feed.merge_feed(trades, newer)
     late = table_of(spark, schemas.EXECUTION_FEED, [message(1, 6.0, "11:00"), message(2, 8.0, "13:00")])
-    assert tuples(feed.merge_feed(trades, late), "trade_id", "price", "outcome") == [(1, 7, "unchanged"), (2, 8, "updated")]
+    merged = feed.merge_feed(trades, late)
+    assert tuples(merged, "trade_id", "price", "outcome") == [(1, 7, "unchanged"), (2, 8, "updated")]
 
 
 def test_merge_does_not_bring_back_a_cancelled_trade(spark, tmp_path):
     trades = corrections.trade_table(spark, str(tmp_path))
     trades.replace(table_of(spark, schemas.EXECUTIONS, TRADES[:2]))
-    corrections.apply_corrections(table_of(spark, schemas.TRADE_CORRECTIONS, [(1, 1, "CANCEL", at("10:00"))]), str(tmp_path))
+    cancellation = table_of(spark, schemas.TRADE_CORRECTIONS, [(1, 1, "CANCEL", at("10:00"))])
+    corrections.apply_corrections(cancellation, str(tmp_path))
     merged = feed.merge_feed(trades, table_of(spark, schemas.EXECUTION_FEED, [message(1, 7.0, "12:00")]))
     assert tuples(merged, "trade_id") == [(2,)]
 
@@ -88,7 +106,7 @@ def test_unusable_corrections_are_set_aside_until_their_trade_is_booked(spark, t
     problems = [(1, "unknown_type"), (2, "unknown_trade"), (3, "unknown_trade")]
     assert tuples(set_aside.read(), "correction_id", "problem") == problems
 
-    trades.upsert(table_of(spark, schemas.EXECUTIONS, TRADES[1:2]))
+    trades.add(table_of(spark, schemas.EXECUTIONS, TRADES[1:2]))
     assert tuples(corrections.apply_corrections(delivery, folder), "trade_id", "quantity") == [(2, 5)]
     assert tuples(set_aside.read(), "correction_id") == [(1,), (3,)]
 
@@ -103,7 +121,8 @@ def test_restating_in_parts_leaves_other_scores_alone(spark, awkward_dir, tmp_pa
 
     untouched = before.join(restated, "trade_id", "left_anti").select("trade_id", "slippage")
     amended = restated.filter(~F.col("cancelled")).select("trade_id", "new_slippage")
-    assert_same_rows(corrections.score_table(spark, folder).read().select("trade_id", "slippage"), untouched.union(amended))
+    stored = corrections.score_table(spark, folder).read()
+    assert_same_rows(stored.select("trade_id", "slippage"), untouched.union(amended))
 
 
 def test_compacted_tape_accounts_for_every_quote(spark, awkward_dir, tmp_path):

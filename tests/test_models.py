@@ -1,6 +1,5 @@
-"""Models are judged on held-out days; their rows and labels are checked against SQL."""
+"""Models are tested on held-out days; their rows and labels are checked against SQL."""
 
-import json
 from datetime import timedelta
 
 import numpy as np
@@ -15,9 +14,12 @@ from fillgauge.models.queries import HELD_OUT_FROM
 from fillgauge.models.unusual_fills import rank_unusual_fills
 from fillgauge.plans.scoring import score_trades
 from fillgauge.sources import schemas
+from fillgauge.sources.figures import read_figures
 from tests.support import assert_matches_definition, assert_same_rows, at, run_sql, table_of, tuples
 from tests.worked_example import OPEN, REFDATA
 
+MODELS = [name for name, query in all_queries().items() if query.__module__ == queries.__name__]
+
 
 def test_expected_slippage_covers_every_later_trade(spark, awkward_dir):
     predictions = queries.expected_slippage_model(spark, awkward_dir)
@@ -27,11 +29,12 @@ def test_expected_slippage_covers_every_later_trade(spark, awkward_dir):
 
 def test_expected_slippage_beats_the_training_mean(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
-    result = expected_slippage.backtest(score_trades(*tables.report_inputs), tables.parent_orders, HELD_OUT_FROM, str(tmp_path))
+    trades = score_trades(*tables.report_inputs)
+    result = expected_slippage.backtest(trades, tables.parent_orders, HELD_OUT_FROM, str(tmp_path))
     rows = result.predictions.toPandas()
     assert result.quality["mean_squared_error"] == pytest.approx(((rows["actual"] - rows["predicted"]) ** 2).mean())
     assert result.quality["mean_squared_error"] <= 0.9 * result.quality["baseline_mean_squared_error"]
-    assert json.loads(next(tmp_path.rglob("quality.json")).read_text()) == result.quality
+    assert read_figures(spark, str(tmp_path / "quality")) == result.quality
 
 
 def test_mid_move_examples_and_labels(spark, awkward_dir):
@@ -60,7 +63,8 @@ def test_spread_forecast_beats_the_median_and_sees_no_later_quote(spark, sample_
     result = spread_forecast.backtest(marketdata, HELD_OUT_FROM, str(tmp_path))
     assert result.quality["mean_absolute_error"] <= 0.6 * result.quality["baseline_mean_absolute_error"]
 
-    widened = marketdata.filter(F.to_date("event_timestamp") >= HELD_OUT_FROM).filter("best_bid_price <= best_ask_price")
+    later = marketdata.filter(F.to_date("event_timestamp") >= HELD_OUT_FROM)
+    widened = later.filter("best_bid_price <= best_ask_price")
     changed = marketdata.union(widened.withColumn("best_ask_price", F.col("best_ask_price") * 2))
     again = spread_forecast.backtest(changed, HELD_OUT_FROM, str(tmp_path))
     assert_same_rows(again.predictions.drop("actual_bps"), result.predictions.drop("actual_bps"))
@@ -141,6 +145,13 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     assert top == sorted((reason, oddity[1], -1) for reason, oddity in oddities.items())
 
 
+def test_mistyped_prices_rank_near_the_top_of_their_day(spark, large_sample_dir):
+    ranked = queries.unusual_execution_scores(spark, large_sample_dir).toPandas().dropna(subset="date")
+    place = ranked["rank_in_day"] / ranked.groupby("date")["score"].transform("size")
+    mistyped = np.abs(np.log10(ranked["price"] / ranked.groupby("isin")["price"].transform("median") + 1e-9)) > 0.7
+    assert mistyped.sum() >= 20 and (place[mistyped] <= 0.03).mean() >= 0.9
+
+
 def test_every_continuous_trade_is_ranked_within_its_day(spark, awkward_dir):
     ranked = queries.unusual_execution_scores(spark, awkward_dir)
     sql = standalone("-- uses: continuous_trades\nSELECT trade_id, tradetime FROM continuous_trades")
@@ -156,6 +167,6 @@ def test_regimes_on_awkward_tables(spark, awkward_dir):
     assert summary["mean_slippage"].dropna().between(-1, 2).all()
 
 
-@pytest.mark.parametrize("name", [name for name, query in all_queries().items() if query.__module__ == queries.__name__])
+@pytest.mark.parametrize("name", MODELS)
 def test_no_rows_give_no_predictions(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).count() == 0

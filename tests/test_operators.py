@@ -85,7 +85,11 @@ def test_numbering_and_filling_a_key_that_spans_slices(spark):
 
 
 def test_time_weighted_mean_keeps_microseconds_after_long_and_absurd_steps(spark):
-    steps = [("k", at("09:00:00", "2020-01-01"), 1e200), ("k", at("09:00:00"), 1234.567), ("k", at("16:00:00"), 1234.568)]
+    steps = [
+        ("k", at("09:00:00", "2020-01-01"), 1e200),
+        ("k", at("09:00:00"), 1234.567),
+        ("k", at("16:00:00"), 1234.568),
+    ]
     intervals = [
         (1, "k", at("15:00:00"), at("15:00:00.000001")),
         (2, "k", at("15:59:59.999999"), at("16:00:00.000003")),
@@ -129,7 +133,8 @@ def test_roots_of_a_star_a_chain_and_cycles(spark):
 def test_components_of_a_scrambled_path_a_clique_and_a_hub(spark):
     path = random.Random(4).sample(range(-20, 40), 60)
     clique, spokes = range(100, 110), range(200, 260)
-    edges = [*zip(path, path[1:]), *combinations(clique, 2), *[(300, spoke) for spoke in spokes], (101, 100), (100, 100)]
+    repeats = [(101, 100), (100, 100)]
+    edges = [*zip(path, path[1:]), *combinations(clique, 2), *[(300, spoke) for spoke in spokes], *repeats]
     expected = {**dict.fromkeys(path, -20), **dict.fromkeys(clique, 100), **dict.fromkeys([*spokes, 300], 200)}
     assert tuples(connected_components(frame(spark, "a bigint, b bigint", edges))) == sorted(expected.items())
 

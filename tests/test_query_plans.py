@@ -78,7 +78,8 @@ def test_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    mostly_zero = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", mostly_zero)
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
     with scoped_settings(spark, NOTHING_IS_SMALL | tiny_tasks):
         assert "skew=true" in final_plan(lookup_join(rows, totals, ["key"]))

@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import cycle
 from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fillgauge.scratch import materialize, shared_root
 from fillgauge.session import scoped_settings
 from fillgauge.sources.csv_files import read_csv, write_csv
-from fillgauge.sources.scratch import materialize, shared_root
 from fillgauge.sources.stored import DELETED, KeyedTable, StoredTable
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, at, frame, tuples
@@ -42,8 +43,8 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
-    table.upsert(rows(("a", 6), (None, 7), ("d", 8), ("d", 8)), batch_id=0)
-    table.upsert(rows(("b", 3), ("a", 9)).withColumn(DELETED, F.col("key") == "b"), batch_id=1)
+    table.add(rows(("a", 6), (None, 7), ("d", 8), ("d", 8)), batch_id=0)
+    table.add(rows(("b", 3), ("a", 9)).withColumn(DELETED, F.col("key") == "b"), batch_id=1)
     expected = [(None, 7), ("a", 9), ("c", 5), ("d", 8), ("d", 8)]
     assert tuples(table.read()) == expected
 
@@ -58,7 +59,7 @@ def test_compaction_spares_a_large_base_and_keeps_deletions(spark, tmp_path):
     base = table.replace(spark.range(50_000).withColumn("step", F.lit(0)))
     for step in range(1, 6):
         change = spark.range(step, step + 2, numPartitions=1).withColumn("step", F.lit(step))
-        table.upsert(change.withColumn(DELETED, F.col("id") == 2))
+        table.add(change.withColumn(DELETED, F.col("id") == 2))
         table.compact(max_versions=3)
         assert table.versions.live()[0] == base and len(table.versions.live()) <= 3
     assert tuples(table.read(F.col("id") < 8)) == [(0, 0), (1, 1), (3, 3), (4, 4), (5, 5), (6, 5), (7, 0)]
@@ -66,9 +67,11 @@ def test_compaction_spares_a_large_base_and_keeps_deletions(spark, tmp_path):
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # These awkward texts are made up for the test.
-    texts = [*ODD_TEXTS[1:], None, "\r", "ends\r", "\n", " ", "\t", '"', '\\"', "null", "﻿mark", "nul\0", "x" * 20_000]
+    spaces = ["\r", "ends\r", "\n", " ", "\t"]
+    texts = [*ODD_TEXTS[1:], *spaces, None, '"', '\\"', "null", "\N{BYTE ORDER MARK}mark", "nul\0", "x" * 20_000]
     numbers = [0.1 + 0.2, -inf, inf, nan, 5e-324, 1.7976931348623157e308, None]
-    rows = [(text, numbers[n % len(numbers)], at("02:30:00.000001", "2024-03-31"), text) for n, text in enumerate(texts)]
+    skipped_in_berlin = at("02:30:00.000001", "2024-03-31")
+    rows = [(text, number, skipped_in_berlin, text) for text, number in zip(texts, cycle(numbers))]
     table = frame(spark, "first string, number double, time timestamp_ntz, last string", [*rows, (None,) * 4])
     write_csv(table, str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path)), table, tolerance=0)

@@ -1,11 +1,13 @@
 """Each streaming job ends in its defined table, although rows come late and it is stopped along the way."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fillgauge import Tables
 from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA
-from fillgauge.sources.stored import KeyedTable
+from fillgauge.sources.stored import StoredTable
 from fillgauge.streaming import book, bursts, fills, quotes, slippage
 from fillgauge.streaming.runtime import StreamOutput, read_stream
 from tests.awkward_tables import awkward_rows, write_table
@@ -28,28 +30,29 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_late_rows_restarts_and_a_crash_after_writing(spark, awkward_dir, tmp_path, monkeypatch, name):
     job, streamed, fixed = JOBS[name]
-    rows, tables, upsert = awkward_rows(), Tables(spark, awkward_dir), KeyedTable.upsert
+    rows, tables, add = awkward_rows(), Tables(spark, awkward_dir), StoredTable.add
 
     def deliver(part):
         for schema in streamed:
-            write_table(tmp_path / schema.name, schema, rows[schema][part::3], f"{part}.parquet")
+            path = write_table(tmp_path / schema.name, schema, rows[schema][part::3], f"{part}.parquet")
+            if part == 2:
+                os.utime(path, (0, 0))
 
     def run():
         streams = [read_stream(spark, str(tmp_path / schema.name), schema, files_per_batch=1) for schema in streamed]
         return job(*streams, *[getattr(tables, table) for table in fixed], StreamOutput(str(tmp_path / "out"))).finish()
 
-    def upsert_then_crash(table, *arguments):
-        upsert(table, *arguments)
+    def add_then_crash(table, *arguments):
+        add(table, *arguments)
         table.compact()
         raise RuntimeError("crash")
 
     deliver(0)
     run()
     deliver(1)
-    if name != "stream_feed_dedup":
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-            patch.setattr(KeyedTable, "upsert", upsert_then_crash)
-            run()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(StoredTable, "add", add_then_crash)
+        run()
     deliver(2)
     assert_matches_definition(run(), name, awkward_dir)
 

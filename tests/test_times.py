@@ -60,5 +60,7 @@ def test_parsing_accepts_iso_text_and_patterns(spark):
 # These corrupted times are made up for the test.
 @pytest.mark.parametrize("text", ["N/A", "2024-02-30 09:00:00", "2024-01-02T09:00:00+01:00"])
 def test_parsing_fails_on_anything_else_even_without_ansi_mode(spark, text):
-    with scoped_settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(PySparkException, match="Malformed"):
-        frame(spark, "text string", [(text,)]).select(times.parse_timestamp("text")).collect()
+    with scoped_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        parsed = frame(spark, "text string", [(text,)]).select(times.parse_timestamp("text"))
+        with pytest.raises(PySparkException, match="Malformed"):
+            parsed.collect()
