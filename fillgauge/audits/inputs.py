@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.functions.numbers import nan_to_null, sum_or_zero
@@ -13,6 +13,9 @@ from fillgauge.operators.columns import column_named, map_floating_columns, not_
 from fillgauge.operators.joins import stack
 from fillgauge.operators.percentiles import exact_percentiles
 
+# The text columns that the jobs compare exactly.
+CODE_COLUMNS = ["isin", "venue", "primary_mic", "phase", "market_state", "strategy", "correction_type", "currency"]
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the named tables: rows, missing values (null or NaN) and exact distinct values.
@@ -35,6 +38,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*[profile(name, table, column) for name, table in cleaned.items() for column in table.columns])
 
 
+def misspelt_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Codes that match nothing only because of their case or outer spaces, with the rows that this affects.
+
+    ``num_clean_rows`` counts the rows of the same column that spell the code properly. Where it is
+    positive, the repair is safe to make at the source.
+    """
+
+    def codes(table_name: str, table: DataFrame) -> DataFrame:
+        columns = [name for name in CODE_COLUMNS if name in table.columns]
+        return table.unpivot([], columns, "column_name", "code").withColumn("table_name", F.lit(table_name))
+
+    spellings = (
+        not_null(stack(*[codes(name, table) for name, table in tables.items()]), "code")
+        .groupBy("table_name", "column_name", "code")
+        .agg(F.upper(F.trim("code")).alias("clean_code"), F.count("*").alias("num_rows"))
+    )
+    is_clean = F.col("code") == F.col("clean_code")
+    same_code = Window.partitionBy("table_name", "column_name", "clean_code")
+    clean_rows = F.sum(F.when(is_clean, F.col("num_rows")).otherwise(0)).over(same_code)
+    return spellings.withColumn("num_clean_rows", clean_rows).filter(~is_clean)
+
+
 def feed_latency(feed: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """How long each venue's messages took to arrive on each day: count, late ones, median, 99th and maximum."""
     delays = not_null(typed_messages(feed), "tradetime").select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillgauge.audits import inputs, market_states, matching, tape_faults
+from fillgauge.audits import inputs, market_states, matching, orders, tape_faults
 from fillgauge.sources.tables import Tables
 
 
@@ -32,6 +32,19 @@ def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.column_profile({"executions": executions, "marketdata": marketdata, "refdata": refdata})
 
 
+def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument, venue, phase and other codes that are lost only to their case or outer spaces."""
+    tables = Tables(spark, data_dir)
+    names = ["executions", "marketdata", "refdata", "parent_orders", "trade_corrections"]
+    return inputs.misspelt_codes({name: getattr(tables, name) for name in names})
+
+
+def order_fill_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose fills contradict them, which makes their benchmarks unreliable."""
+    tables = Tables(spark, data_dir)
+    return orders.fill_breaks(tables.executions, tables.parent_orders)
+
+
 def feed_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each venue reports its fills, and so how long a run must wait for them."""
     return inputs.feed_latency(Tables(spark, data_dir).execution_feed)

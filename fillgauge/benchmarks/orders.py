@@ -76,3 +76,16 @@ def chain_roots(parent_orders: DataFrame) -> DataFrame:
     return lookup_join(find_roots(links), arrivals, ["root"]).select(
         F.col("node").alias("order_id"), F.col("root").alias("root_order_id"), "root_arrival_time", "depth"
     )
+
+
+def chain_shortfall(
+    executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, parent_orders: DataFrame
+) -> DataFrame:
+    """:func:`shortfall` of each original order, counting the fills of all its replacements as its own.
+
+    Replacing an order resets its arrival price and so hides the cost of having waited.
+    """
+    roots = chain_roots(parent_orders)
+    originals = parent_orders.join(roots.filter(F.col("depth") == 0), "order_id", "left_semi")
+    inherited = lookup_join(executions, roots, ["order_id"], "inner").withColumn("order_id", F.col("root_order_id"))
+    return shortfall(inherited, marketdata, refdata, originals).withColumnRenamed("order_id", "root_order_id")

@@ -68,6 +68,17 @@ def order_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.chain_roots(Tables(spark, data_dir).parent_orders)
 
 
+def order_chain_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill rate and cost of each order together with its replacements, from the first arrival."""
+    tables = Tables(spark, data_dir)
+    return orders.chain_shortfall(*tables.report_inputs, tables.parent_orders)
+
+
+def look_ahead_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the report's rounded seconds flatter or hurt each venue, compared with the prevailing quote."""
+    return timing.look_ahead_bias(*Tables(spark, data_dir).report_inputs)
+
+
 def clock_offset_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew between the trade and quote clocks: the shift at which most trades fall inside the spread."""
     return timing.clock_offset_scan(*Tables(spark, data_dir).report_inputs)

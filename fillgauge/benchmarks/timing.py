@@ -9,13 +9,13 @@ from fillgauge.benchmarks.prevailing import MAX_QUOTE_AGE
 from fillgauge.functions.numbers import sum_or_zero
 from fillgauge.functions.times import MILLISECOND, round_time
 from fillgauge.functions.trading import finite_slippage
-from fillgauge.operators.asof import latest_at
+from fillgauge.operators.asof import asof_join, latest_at
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.percentiles import exact_percentiles
 from fillgauge.plans.book import best_bid_offer
 from fillgauge.plans.quotes import in_state, quote_timeline, venue_quotes
-from fillgauge.plans.scoring import OWN_VENUE
+from fillgauge.plans.scoring import OWN_VENUE, clipped_scores, score_trades
 from fillgauge.plans.trades import in_phase, priced_trades
 from fillgauge.scratch import materialize
 
@@ -51,6 +51,33 @@ def clock_offset_scan(
     return counts.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
+def look_ahead_bias(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
+    """Per venue and day, the same trades scored against their rounded second and against the last earlier quote.
+
+    Only trades with a positive spread in both count, and both scores are clipped. ``num_reversed``
+    counts those that beat the quote by one measure but not by the other.
+    """
+    rounded = clipped_scores(score_trades(executions, marketdata, refdata)).select(
+        *OWN_VENUE, "tradetime", "date", "quantity", "price", F.col("slippage").alias("rounded")
+    )
+    quoted = asof_join(
+        materialize(rounded, "scores"),
+        quote_timeline(marketdata, refdata),
+        OWN_VENUE,
+        at="tradetime",
+        event_time="quote_time",
+        max_age=MAX_QUOTE_AGE,
+    )
+    both = clipped_scores(quoted.withColumn("slippage", finite_slippage()))
+    return both.groupBy("venue", "date").agg(
+        F.count("*").alias("num_compared"),
+        F.count_if((F.col("rounded") > 0) != (F.col("slippage") > 0)).alias("num_reversed"),
+        F.avg("rounded").alias("mean_rounded"),
+        F.avg("slippage").alias("mean_prevailing"),
+        F.avg(F.col("rounded") - F.col("slippage")).alias("bias"),
+    )
+
+
 def bucket_width_sensitivity(
     executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, widths_ms: Sequence[int] = WIDTHS_MS
 ) -> DataFrame:

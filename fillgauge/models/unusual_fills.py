@@ -1,17 +1,17 @@
 """How surprising each fill is under a learned model of normal fills.
 
-The model is a small Bayesian network. A fill's venue depends on its instrument; its half-hour, and
-whether it has a usable price and size, depend on the venue; and its price and size together follow
-a Student's t law for that venue. Every part is fitted by an aggregation, and a fill's score is the
-sum of its surprises in nats, so each score comes with its main reason.
+The model is a small Bayesian network. A fill's venue depends on its instrument. Its half-hour, its
+relative size and whether it has a usable price and size depend on the venue, and its price depends on
+the venue and the size. Every part is fitted by an aggregation. A fill's score is the sum of its
+surprises in nats, so each score comes with its main reason.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numbers import finite_or_null, is_finite_positive
+from fillgauge.functions.numbers import clip, is_finite_positive, nan_to_null
 from fillgauge.functions.times import MINUTE, calendar_date, slot_of_day
-from fillgauge.functions.trading import BASIS_POINTS, SELL, mid_price
+from fillgauge.functions.trading import SELL, change_bps, mid_price
 from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.running import number_and_fill, with_range_slice
 from fillgauge.plans.scoring import ANY_VENUE, second_book, with_book
@@ -20,31 +20,34 @@ from fillgauge.scratch import materialize
 
 # The parts that are learned by counting: each reason, with what is given and what follows from it.
 _COUNTED_LINKS = {"venue": ("isin", "venue"), "timing": ("venue", "slot"), "missing_value": ("venue", "is_complete")}
-# Premiums count in proportion up to about this size and logarithmically beyond, so that a few
-# mistyped prices do not set the scale for all.
-_USUAL_PREMIUM_BPS = 10
+# Sizes and prices follow Student's t laws with these degrees of freedom; prices have the heavier tails.
+_SIZE_TAILS, _PRICE_TAILS = 20, 4
+# An infinite price counts as this far off, which keeps its score finite.
+_MAX_PREMIUM_BPS = 1e7
+# Premiums are held within this limit while fitting, so that a few mistyped prices do not set the scale.
+_FITTED_PREMIUM_BPS = 100.0
+# Added to the fitted variances, so that a venue whose fills are all alike does not flag trifles.
+_BASE_SIZE_VARIANCE, _BASE_COST_VARIANCE = 0.25**2, 5.0**2
 # Digits beyond these depend on the order of summation and must not decide a rank.
 _SCORE_DECIMALS = 6
-_DEGREES_OF_FREEDOM = 20
-# A rarely used venue's variances are pulled towards 1 by this many imagined fills.
-_PRIOR_FILLS = 5
 
 
 def _describe(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Each continuous trade with what it paid over the mid of its second or, lacking one, of its day."""
     is_priced = is_finite_positive("best_bid") & is_finite_positive("best_ask")
     book = second_book(marketdata, refdata, ANY_VENUE).filter(is_priced)
-    mids = book.select("isin", "time", F.log(mid_price()).alias("second_level"))
-    days = mids.groupBy("isin", calendar_date("time").alias("date")).agg(F.median("second_level").alias("day_level"))
+    mids = book.select("isin", "time", mid_price().alias("mid"))
+    days = mids.groupBy("isin", calendar_date("time").alias("date")).agg(F.median("mid").alias("day_mid"))
     trades = lookup_join(with_book(with_date_and_side(in_phase(executions)), mids, ANY_VENUE), days, ["isin", "date"])
-    premium = BASIS_POINTS * (F.log("price") - F.coalesce("second_level", "day_level"))
+    above_mid = nan_to_null(change_bps("price", F.coalesce("mid", "day_mid")))
+    premium = clip(F.when(F.col("side") == SELL, -above_mid).otherwise(above_mid), -_MAX_PREMIUM_BPS, _MAX_PREMIUM_BPS)
     return trades.select(
         *TRADE_IDENTITY,
         "date",
         "quantity",
         "price",
-        finite_or_null(F.when(F.col("side") == SELL, -premium).otherwise(premium)).alias("premium_bps"),
-        F.col("second_level").isNotNull().alias("is_quoted"),
+        premium.alias("premium_bps"),
+        F.col("mid").isNotNull().alias("is_quoted"),
         F.log(F.abs("quantity")).alias("log_size"),
         slot_of_day("tradetime", 30 * MINUTE).alias("slot"),
         F.coalesce(is_finite_positive("price") & (F.col("quantity") != 0), F.lit(False)).alias("is_complete"),
@@ -61,34 +64,33 @@ def _rarity(fills: DataFrame, given: str, outcome: str, name: str) -> DataFrame:
 def _with_price_and_size_surprise(fills: DataFrame) -> DataFrame:
     """Add the surprise of the size, relative to the instrument's usual, and of the price given that size."""
     usual = fills.groupBy("isin").agg(F.avg("log_size").alias("usual_size"))
-    scaled = lookup_join(fills, usual, ["isin"]).withColumns(
-        {"size": F.col("log_size") - F.col("usual_size"), "cost": F.asinh(F.col("premium_bps") / _USUAL_PREMIUM_BPS)}
-    )
-
-    def variance(name: str) -> Column:
-        return (F.count(name) * F.var_pop(name) + _PRIOR_FILLS) / (F.count(name) + _PRIOR_FILLS)
-
-    def surprise(distance: Column, spread: Column) -> Column:
-        nats = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / spread / _DEGREES_OF_FREEDOM)
-        return F.coalesce(nats, F.lit(0.0))
+    cost = clip("premium_bps", -_FITTED_PREMIUM_BPS, _FITTED_PREMIUM_BPS)
+    size = F.col("log_size") - F.col("usual_size")
+    measured = lookup_join(fills, usual, ["isin"]).withColumns({"size": size, "cost": cost})
 
-    laws = scaled.groupBy("venue", "is_quoted").agg(
+    size_variance = F.var_pop("size") + _BASE_SIZE_VARIANCE
+    laws = measured.groupBy("venue", "is_quoted").agg(
         F.avg("size").alias("mean_size"),
         F.avg("cost").alias("mean_cost"),
-        variance("size").alias("size_variance"),
-        variance("cost").alias("cost_variance"),
-        (F.covar_pop("size", "cost") / variance("size")).alias("cost_per_size"),
+        size_variance.alias("size_variance"),
+        (F.var_pop("cost") + _BASE_COST_VARIANCE).alias("cost_variance"),
+        (F.covar_pop("size", "cost") / size_variance).alias("cost_per_size"),
     )
     extra_size = F.col("size") - F.col("mean_size")
-    extra_cost = F.col("cost") - F.col("mean_cost") - F.coalesce(F.col("cost_per_size") * extra_size, F.lit(0.0))
-    return lookup_join(scaled, laws, ["venue", "is_quoted"]).withColumns(
+    expected_cost = F.col("mean_cost") + F.coalesce(F.col("cost_per_size") * extra_size, F.lit(0.0))
+    return lookup_join(measured, laws, ["venue", "is_quoted"]).withColumns(
         {
-            "size_surprise": surprise(extra_size, F.col("size_variance")),
-            "price_surprise": surprise(extra_cost, F.col("cost_variance")),
+            "size_surprise": _surprise(extra_size, F.col("size_variance"), _SIZE_TAILS),
+            "price_surprise": _surprise(F.col("premium_bps") - expected_cost, F.col("cost_variance"), _PRICE_TAILS),
         }
     )
 
 
+def _surprise(distance: Column, variance: Column, degrees: int) -> Column:
+    """How much less likely a distance is than none under a t law, in nats; 0 if it is unknown."""
+    return F.coalesce((degrees + 1) / 2 * F.log1p(distance**2 / variance / degrees), F.lit(0.0))
+
+
 def rank_unusual_fills(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Every continuous trade with its ``score``, ``main_reason`` and ``rank_in_day``, the most unusual first."""
     fills = materialize(_describe(executions, marketdata, refdata), "fills")
