@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``unix_micros`` and ``timestampdiff`` send a zoneless ti
 session zone, which moves times that fall in a daylight-saving gap. These functions use intervals.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,6 +93,11 @@ def calendar_date(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``F.lit`` goes through a Java class that rejects or shifts the stray dates of dirty data."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def slot_of_day(time: ColumnOrName, width: timedelta) -> Column:
     """Which stretch of ``width`` since midnight holds ``time``, counting from 0."""
     _require_day_divisor(width)

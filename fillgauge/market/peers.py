@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import HOUR
+from fillgauge.functions.times import HOUR, slice_number
 from fillgauge.market.bars import bar_returns
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.correlation import correlated_pairs
@@ -13,8 +13,9 @@ from fillgauge.scratch import materialize
 
 
 def _hourly_returns(marketdata: DataFrame) -> DataFrame:
-    returns = bar_returns(marketdata, HOUR, within=["listing_id"]).select("listing_id", "bar_start", "bar_return")
-    return materialize(returns.toDF("series", "time", "value"), "returns")
+    returns = bar_returns(marketdata, HOUR, within=["listing_id"])
+    points = returns.select("listing_id", slice_number("bar_start", HOUR), "bar_return").toDF("series", "time", "value")
+    return materialize(points, "returns")
 
 
 def return_correlations(marketdata: DataFrame, min_correlation: float = 0.5, min_bars: int = 10) -> DataFrame:

@@ -30,7 +30,7 @@ def correlated_pairs(
 ) -> DataFrame:
     """The pairs ``a < b`` of series whose Pearson correlation over their common times reaches a threshold.
 
-    ``points`` has a bigint ``series``, a ``time`` and a finite ``value``, one row per series and time.
+    ``points`` has a bigint ``series`` and ``time`` and a finite ``value``, one row per series and time.
     It is read twice, so materialize it if it is costly. The result adds ``num_common`` and
     ``correlation``. A series that is constant over the common times correlates with nothing.
 

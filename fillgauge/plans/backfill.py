@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import calendar_date
+from fillgauge.functions.times import calendar_date, date_literal
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import stack
 from fillgauge.plans.report import execution_quality_report
@@ -30,13 +30,13 @@ def complete_dates(table: KeyedTable) -> set[date]:
 def _between(rows: DataFrame, time: str, first: date | None, last: date | None) -> DataFrame:
     rows = not_null(rows, time)
     if first:
-        rows = rows.filter(calendar_date(time) >= first)
-    return rows.filter(calendar_date(time) <= last) if last else rows
+        rows = rows.filter(calendar_date(time) >= date_literal(first))
+    return rows.filter(calendar_date(time) <= date_literal(last)) if last else rows
 
 
 def _on_dates(rows: DataFrame, time: str, dates: list[date]) -> DataFrame:
     """The range reaches the Parquet scan; the list then drops the complete dates inside it."""
-    return _between(rows, time, dates[0], dates[-1]).filter(calendar_date(time).isin(dates))
+    return _between(rows, time, dates[0], dates[-1]).filter(calendar_date(time).isin(*map(date_literal, dates)))
 
 
 def backfill_report(
@@ -71,7 +71,7 @@ def backfill_report(
         dates = pending[start : start + dates_per_step]
         trades, quotes = _on_dates(executions, "tradetime", dates), _on_dates(marketdata, "event_timestamp", dates)
         report = execution_quality_report(trades, quotes, refdata, separate_days=True)
-        markers = spark.range(1, numPartitions=1).select(F.explode(F.lit(dates)).alias("date"))
+        markers = spark.range(1, numPartitions=1).select(F.explode(F.array(*map(date_literal, dates))).alias("date"))
         rows = stack(report.withColumn(DELETED, F.lit(False)), markers.withColumn(DELETED, F.lit(True)))
         table.add(rows.hint("rebalance", "date"))
         log.info("Stored the reports of %s to %s", dates[0], dates[-1])

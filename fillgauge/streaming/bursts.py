@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import SECOND, calendar_date, slice_number
+from fillgauge.functions.times import SECOND, calendar_date, date_literal, slice_number
 from fillgauge.functions.trading import turnover, volume
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.scoring import OWN_VENUE
@@ -63,7 +63,7 @@ def _changes(fragments: DataFrame, table: KeyedTable, max_gap: timedelta) -> Dat
     )
     first_date = reach.agg(calendar_date(F.min("earliest"))).first()[0]
     reopened = (
-        lookup_join(table.read(F.col("date") >= F.lit(first_date)), reach, OWN_VENUE, "inner")
+        lookup_join(table.read(F.col("date") >= date_literal(first_date)), reach, OWN_VENUE, "inner")
         .filter((F.col("end_time") >= F.col("earliest")) & (F.col("start_time") <= F.col("latest")))
         .drop("earliest", "latest")
     )

@@ -74,7 +74,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: StreamOutput) -
 
 def on_dates_of(batch: DataFrame) -> Column:
     """A filter that limits a stored table to the date folders that a batch can touch."""
-    return F.col("date").isin(batch.agg(F.collect_set("date")).first()[0])
+    days = batch.agg(F.collect_set(F.unix_date("date"))).first()[0]
+    return F.unix_date("date").isin(days)
 
 
 def keep_current(aggregate: DataFrame, table: StoredTable, output: StreamOutput) -> LiveTable:

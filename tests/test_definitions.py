@@ -1,11 +1,15 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from datetime import datetime
+
 import pytest
 
 from fillgauge.catalog import all_queries
 from fillgauge.definitions import has_definition
 from fillgauge.plans import stages
 from fillgauge.session import SLICE_SECONDS, scoped_settings
+from fillgauge.sources.schemas import CONTINUOUS_TRADING, EXECUTIONS, MARKETDATA, REFDATA
+from tests.awkward_tables import awkward_rows, write_table
 from tests.support import assert_matches_definition
 
 QUERIES = all_queries()
@@ -51,6 +55,17 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_definition(QUERIES[name](spark, empty_dir), name, empty_dir)
 
 
+@pytest.mark.parametrize("name", ["daily_report_backfill", "return_correlations", "stream_trade_slippage"])
+def test_stray_dates_beyond_the_range_of_pandas_and_old_calendars(spark, tmp_path, name):
+    rows = awkward_rows()
+    for time in (datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 31)):
+        rows[EXECUTIONS].append((-time.year, "AAA", "XA", time, CONTINUOUS_TRADING, 1, 10.5))
+        rows[MARKETDATA].append((1, "XA", time, CONTINUOUS_TRADING, 10.0, 11.0))
+    for schema in (EXECUTIONS, MARKETDATA, REFDATA):
+        write_table(tmp_path, schema, rows[schema])
+    assert_matches_definition(QUERIES[name](spark, str(tmp_path)), name, str(tmp_path))
+
+
 @pytest.mark.parametrize("name", SLICED)
 def test_slice_width_does_not_change_results(spark, awkward_dir, name):
     with scoped_settings(spark, {SLICE_SECONDS: "7"}):
