@@ -1,7 +1,8 @@
 """Amendments and cancellations, which arrive repeated and out of order.
 
 Deliveries are kept in a ledger, and a trade is always corrected from its whole history there. The
-result therefore does not depend on how the corrections were split, ordered or sent again.
+result therefore does not depend on how the corrections were split, ordered or sent again. A small
+delivery is broadcast to the stored trades, which are then scanned but not shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from fillgauge.functions.trading import finite_slippage
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join
 from fillgauge.plans.trades import TRADE_IDENTITY
+from fillgauge.scratch import materialize
 from fillgauge.sources.stored import DELETED, KeyedTable
 from fillgauge.sources.versions import VERSION
 
@@ -39,6 +41,10 @@ def _has_known_type() -> Column:
     return F.coalesce(F.col("correction_type").isin(AMEND, CANCEL), F.lit(False))
 
 
+def _trade_ids(rows: DataFrame) -> DataFrame:
+    return not_null(rows, "trade_id").select("trade_id").distinct()
+
+
 def usable_corrections(corrections: DataFrame) -> DataFrame:
     """Each correction with a trade id and a known type, once. Redeliveries are exact copies."""
     usable = not_null(corrections, "trade_id").filter(_has_known_type())
@@ -60,7 +66,8 @@ def _corrected_rows(table: KeyedTable, delivery: DataFrame, folder: str) -> Data
     delivered = usable_corrections(delivery)
     ledger = KeyedTable(delivery.sparkSession, f"{folder}/corrections", key=["correction_id"])
     ledger.add(delivered)
-    net = net_corrections(ledger.read()).join(delivered.select("trade_id").distinct(), "trade_id")
+    histories = lookup_join(ledger.read(), _trade_ids(delivered), ["trade_id"], "left_semi")
+    net = materialize(net_corrections(histories), "corrections")
     stored = table.read_with_deleted().drop(DELETED, VERSION, "num_amendments")
     replaced = {name: F.coalesce(new_name, name) for name, new_name in REPLACED_BY.items()}
     return lookup_join(stored, net, ["trade_id"], "inner").withColumns(replaced).drop(*REPLACED_BY.values())
@@ -75,9 +82,10 @@ def apply_corrections(delivery: DataFrame, folder: str) -> DataFrame:
     """
     spark = delivery.sparkSession
     trades = trade_table(spark, folder)
-    booked_ids = not_null(trades.read_with_deleted(), "trade_id").select("trade_id", F.lit(True).alias("is_booked"))
+    named = lookup_join(trades.read_with_deleted(), _trade_ids(delivery), ["trade_id"], "left_semi")
+    booked_ids = _trade_ids(named).withColumn("is_booked", F.lit(True))
     problem = F.when(~_has_known_type(), "unknown_type").when(F.col("is_booked").isNull(), "unknown_trade")
-    checked = lookup_join(delivery.distinct(), booked_ids.distinct(), ["trade_id"]).withColumn("problem", problem)
+    checked = lookup_join(delivery.distinct(), booked_ids, ["trade_id"]).withColumn("problem", problem)
     set_aside_table(spark, folder).add(checked.drop("is_booked").withColumn(DELETED, F.col("problem").isNull()))
 
     trades.add(_corrected_rows(trades, delivery, folder))

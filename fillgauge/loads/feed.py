@@ -9,6 +9,7 @@ from fillgauge.functions.numbers import nan_to_null
 from fillgauge.functions.times import calendar_date
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join, stack
+from fillgauge.scratch import materialize
 from fillgauge.sources.schemas import EXECUTION_FEED, require_types
 from fillgauge.sources.stored import DELETED, KeyedTable, StoredTable
 from fillgauge.sources.tables import scan_parquet
@@ -94,12 +95,13 @@ def merge_feed(trades: KeyedTable, feed: DataFrame) -> DataFrame:
     write, so a stopped one can be rerun. Rows remember their last message, so the same or an older
     delivery changes no trade.
     """
-    reported = latest_messages(typed_messages(feed)).select("trade_id", F.struct(*PRECEDENCE).alias("message"))
+    latest = latest_messages(typed_messages(feed)).select("trade_id", F.struct(*PRECEDENCE).alias("message"))
+    reported = materialize(latest, "messages")
     booked = trades.read_with_deleted().drop(VERSION, "outcome")
     known = lookup_join(booked, reported, ["trade_id"], "inner")
+    new = reported.join(known.select("trade_id").distinct(), "trade_id", "left_anti")
     if _LAST_MESSAGE in booked.columns:
         known = known.filter(F.col(_LAST_MESSAGE).isNull() | (F.col("message") > F.col(_LAST_MESSAGE)))
-    new = reported.join(booked.select("trade_id").distinct(), "trade_id", "left_anti")
 
     values = {name: F.col(f"message.{name}") for name in REPORTED_COLUMNS}
     is_same = F.struct(*REPORTED_COLUMNS).eqNullSafe(F.struct(*values.values()))

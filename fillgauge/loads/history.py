@@ -7,6 +7,7 @@ from fillgauge.loads.corrections import CANCEL, CORRECTION_ORDER, REPLACED_BY, u
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.operators.nearby import over_nearby_rows
 from fillgauge.operators.running import number_and_fill, with_range_slice
+from fillgauge.scratch import materialize
 from fillgauge.sources.stored import StoredTable
 
 _TRADE = ["trade_id"]
@@ -37,7 +38,8 @@ def version_history(executions: DataFrame, corrections: DataFrame) -> DataFrame:
         lambda window: {"valid_to": F.lead("corrected_at").over(window)},
         after=1,
     )
-    corrected = lookup_join(executions, versions, _TRADE, "inner").select(
+    # Only an inner join can be split on this side, should one trade have most of the corrections.
+    corrected = lookup_join(executions, materialize(versions, "versions"), _TRADE, "inner").select(
         "trade_id",
         F.col("position").cast("int").alias("version"),
         "correction_id",

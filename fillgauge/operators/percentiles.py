@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.operators.joins import lookup_join
+from fillgauge.scratch import materialize_counting
 
 DEFAULT_ACCURACY = 10_000
 
@@ -62,9 +63,13 @@ def _onto_brackets(
     sketched = rows.groupBy(*keys).agg(
         F.count(value).alias("_size"), F.percentile_approx(value, bounds, accuracy).alias("_edges")
     )
-    brackets = sketched.filter(F.col("_size") > 3 * accuracy).drop("_size")
-
+    # Written out, the brackets have a known size, so Spark can send them to the rows instead of shuffling those.
+    large = sketched.filter(F.col("_size") > 3 * accuracy).drop("_size")
+    brackets, found = materialize_counting(large, "brackets", {"groups": F.lit(True)})
     original, edges = F.col(value), F.col("_edges")
+    if not found["groups"]:
+        return rows.withColumn("_value", original)
+
     moved = F.when(edges.isNull() | original.isNull(), original)
     for low in reversed(range(0, len(bounds), 2)):
         moved = moved.when(original >= edges[low], F.least(original, edges[low + 1]))

@@ -34,8 +34,8 @@ def _between(rows: DataFrame, time: str, first: date | None, last: date | None)
     return rows.filter(calendar_date(time) <= date_literal(last)) if last else rows
 
 
-def _on_dates(rows: DataFrame, time: str, dates: list[date]) -> DataFrame:
-    """The range reaches the Parquet scan; the list then drops the complete dates inside it."""
+def on_dates(rows: DataFrame, time: str, dates: list[date]) -> DataFrame:
+    """The rows whose ``time`` is on one of the sorted ``dates``. Their range reaches the Parquet scan."""
     return _between(rows, time, dates[0], dates[-1]).filter(calendar_date(time).isin(*map(date_literal, dates)))
 
 
@@ -69,7 +69,7 @@ def backfill_report(
         table.replace(execution_quality_report(executions, marketdata, refdata).limit(0))
     for start in range(0, len(pending), dates_per_step):
         dates = pending[start : start + dates_per_step]
-        trades, quotes = _on_dates(executions, "tradetime", dates), _on_dates(marketdata, "event_timestamp", dates)
+        trades, quotes = on_dates(executions, "tradetime", dates), on_dates(marketdata, "event_timestamp", dates)
         report = execution_quality_report(trades, quotes, refdata, separate_days=True)
         markers = spark.range(1, numPartitions=1).select(F.explode(F.array(*map(date_literal, dates))).alias("date"))
         rows = stack(report.withColumn(DELETED, F.lit(False)), markers.withColumn(DELETED, F.lit(True)))

@@ -102,5 +102,8 @@ class KeyedTable(StoredTable):
         if len(versions) == 1:
             return rows
         newest = super()._content(versions[1:], where).groupBy(*self.key).agg(F.max(VERSION).alias("_newest"))
+        if self.key == self.partition_by:
+            # There is one key per folder, and Spark already holds the list of those.
+            newest = F.broadcast(newest)
         is_current = F.col(VERSION) == F.coalesce("_newest", VERSION)
         return lookup_join(rows, newest, self.key).filter(is_current).drop("_newest")

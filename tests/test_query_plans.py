@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from fillgauge.catalog import all_queries
 from fillgauge.loads.tape import compact_tape
 from fillgauge.market.spreads import time_weighted_spread
 from fillgauge.operators.joins import broadcast_if_small, lookup_join
+from fillgauge.plans.backfill import on_dates
 from fillgauge.session import scoped_settings
-from tests.support import final_plan
+from fillgauge.sources.stored import KeyedTable
+from fillgauge.streaming.runtime import on_dates_of
+from tests.support import final_plan, frame
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -35,6 +39,23 @@ def test_report_filters_and_prunes_at_the_scan(plan_of):
         assert "EqualTo(market_state,CONTINUOUS_TRADING)" in scan and "best_bid_size" not in scan
 
 
+def test_backfill_dates_reach_the_scan(spark, awkward_dir):
+    quotes = on_dates(Tables(spark, awkward_dir).marketdata, "event_timestamp", [date(2024, 3, 5), date(2024, 3, 7)])
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        (scan,) = tape_scans(final_plan(quotes))
+    assert "GreaterThanOrEqual(event_timestamp,2024-03-05" in scan and "LessThan(event_timestamp,2024-03-08" in scan
+
+
+def test_stream_batch_reads_only_the_date_folders_that_it_touches(spark, tmp_path):
+    days = frame(spark, "id bigint, date date", [(1, date(2024, 3, 5)), (2, date(2024, 3, 6))])
+    table = KeyedTable(spark, str(tmp_path), ["id"], partition_by=["date"])
+    for _ in range(2):
+        table.add(days)
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        plan = final_plan(table.read(on_dates_of(days.filter("id = 1"))))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*unix_date", plan)) == plan.count("FileScan") == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
