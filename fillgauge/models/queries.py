@@ -12,6 +12,7 @@ from fillgauge.plans.scoring import score_trades
 from fillgauge.scratch import scratch_folder
 from fillgauge.sources.tables import Tables
 
+# By default, models learn from the days before this one.
 HELD_OUT_FROM = date(2024, 3, 7)
 
 

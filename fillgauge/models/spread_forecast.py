@@ -29,7 +29,7 @@ def forecast(history: DataFrame, wanted: DataFrame) -> DataFrame:
 
     On a logarithmic scale, the pattern is each half-hour's mean distance from its listing's mean, and
     a level is the median of a listing's bars with the pattern taken out. A listing without history
-    gets the mean level.
+    gets the mean level. A listing has at most 48 bars a day, so its history fits one task.
     """
     slot = slot_of_day("bar_start", BAR_WIDTH)
     logged = history.withColumns({"slot": slot, "log_spread": F.log1p("actual_bps")})

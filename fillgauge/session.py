@@ -13,6 +13,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run compiles more than the default 100 classes, so later steps would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
