@@ -17,7 +17,9 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-MICROS_PER_SECOND = SECOND // MICROSECOND
+MICROS_PER_SECOND = 1_000_000
+NANOS_PER_MICROSECOND = 1_000
+NANOS_PER_SECOND = 1_000_000_000
 
 # Before every real time, so offsets are never negative, and an even number of days before 1970,
 # so "the even multiple" of any width that divides a day is the same counted from either.
@@ -104,6 +106,20 @@ def slot_of_day(time: ColumnOrName, width: timedelta) -> Column:
     return (slice_number(time, width) % (DAY // width)).cast("int")
 
 
+def floor_nanos(nanos: ColumnOrName) -> Column:
+    """Nanoseconds since 1970 as a timestamp, floored. A double cannot hold them, so the division is integral."""
+    whole = as_column(nanos) - F.pmod(nanos, F.lit(NANOS_PER_MICROSECOND))
+    micros = F.call_function("div", whole, F.lit(NANOS_PER_MICROSECOND))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + micros * F.lit(MICROSECOND)
+
+
+def narrow_nanos(nanos: ColumnOrName) -> Column:
+    """Like :func:`floor_nanos`, but keeping the nearest second: 02.500000001 becomes 02.500001, not a false tie."""
+    past_half = F.pmod(nanos, F.lit(NANOS_PER_SECOND)) - NANOS_PER_SECOND // 2
+    nudge = F.when(past_half.between(1, NANOS_PER_MICROSECOND - 1), NANOS_PER_MICROSECOND).otherwise(0)
+    return floor_nanos(as_column(nanos) + nudge)
+
+
 def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     """Parse zoneless ISO text, or text in a Spark datetime ``pattern``, cutting it to microseconds.
 

@@ -1,25 +1,15 @@
 """Vendor quote files, whose headers come in any case and whose times are in nanoseconds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgauge.errors import SchemaError
-from fillgauge.functions.times import MICROSECOND, calendar_date, distance_to_nearest
-from fillgauge.session import scoped_settings
+from fillgauge.functions.times import NANOS_PER_SECOND, calendar_date, distance_to_nearest, floor_nanos
+from fillgauge.session import READ_NANOSECONDS, scoped_settings
 from fillgauge.sources.schemas import MARKETDATA
 from fillgauge.sources.stored import StoredTable
 from fillgauge.sources.tables import scan_parquet
 
-NANOS_PER_MICROSECOND = 1_000
-NANOS_PER_SECOND = 1_000_000_000
-
-
-def _as_timestamp(nanos: Column) -> Column:
-    """Nanoseconds since 1970, floored to microseconds. A double cannot hold them, so the division is integral."""
-    whole = nanos - F.pmod(nanos, F.lit(NANOS_PER_MICROSECOND))
-    micros = F.call_function("div", whole, F.lit(NANOS_PER_MICROSECOND))
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + micros * F.lit(MICROSECOND)
-
 
 def type_nanosecond_quotes(raw: DataFrame) -> DataFrame:
     """Turn a nanosecond ``event_timestamp`` into a timestamp and add ``time``, its nearest second.
@@ -31,7 +21,7 @@ def type_nanosecond_quotes(raw: DataFrame) -> DataFrame:
         raise SchemaError(f"event_timestamp must hold nanoseconds since 1970, but it is {found}")
     nanos = F.col("event_timestamp")
     nearest_second = nanos + distance_to_nearest(nanos, NANOS_PER_SECOND)
-    return raw.withColumns({"event_timestamp": _as_timestamp(nanos), "time": _as_timestamp(nearest_second)})
+    return raw.withColumns({"event_timestamp": floor_nanos(nanos), "time": floor_nanos(nearest_second)})
 
 
 def load_vendor_quotes(spark: SparkSession, vendor_path: str, output_dir: str) -> DataFrame:
@@ -40,7 +30,7 @@ def load_vendor_quotes(spark: SparkSession, vendor_path: str, output_dir: str) -
     The files may hold their times as plain integers or as Parquet nanosecond timestamps.
     """
     table = StoredTable(spark, f"{output_dir}/quotes", partition_by=["date"])
-    with scoped_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+    with scoped_settings(spark, READ_NANOSECONDS):
         typed = type_nanosecond_quotes(scan_parquet(spark, vendor_path, MARKETDATA))
         table.replace(typed.withColumn("date", calendar_date("event_timestamp")))
     return table.read().drop("date")

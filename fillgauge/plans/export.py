@@ -9,6 +9,7 @@ from fillgauge.plans.checks import require_unique_trades
 from fillgauge.plans.profile import SUMMARY_ORDER, run_statistics, venue_day_counts
 from fillgauge.plans.report import execution_quality_report, in_report_order
 from fillgauge.plans.trades import in_phase
+from fillgauge.session import READ_NANOSECONDS, scoped_settings
 from fillgauge.sources.csv_files import read_csv, write_csv
 from fillgauge.sources.figures import write_figures
 from fillgauge.sources.schemas import CONTINUOUS_TRADING, EXECUTIONS, MARKETDATA, REFDATA
@@ -42,9 +43,22 @@ def export_report(
     ``output_dir`` receives the run's ``statistics`` as JSON, and ``profile`` (trades per venue and day)
     and ``report`` as CSV. They replace those of the run before. A run that fails its checks writes nothing.
     """
-    executions = read_table(spark, executions_path, EXECUTIONS, check_times=True)
-    marketdata = read_table(spark, marketdata_path, MARKETDATA, check_times=True)
-    refdata = read_table(spark, refdata_path, REFDATA)
+    with scoped_settings(spark, READ_NANOSECONDS):
+        executions = read_table(spark, executions_path, EXECUTIONS, check_times=True)
+        marketdata = read_table(spark, marketdata_path, MARKETDATA, check_times=True)
+        refdata = read_table(spark, refdata_path, REFDATA)
+        return _check_and_publish(executions, marketdata, refdata, output_dir, phase, exact_neighbours)
+
+
+def _check_and_publish(
+    executions: DataFrame,
+    marketdata: DataFrame,
+    refdata: DataFrame,
+    output_dir: str,
+    phase: str,
+    exact_neighbours: bool,
+) -> ExportResult:
+    spark = executions.sparkSession
     report = execution_quality_report(executions, marketdata, refdata, phase=phase, exact_neighbours=exact_neighbours)
 
     statistics = run_statistics(executions, marketdata, refdata, phase).first().asDict()

@@ -6,10 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.errors import SchemaError
-from fillgauge.functions.times import parse_timestamp
+from fillgauge.functions.times import narrow_nanos, parse_timestamp
 from fillgauge.sources import schemas
 from fillgauge.sources.schemas import TableSchema, lowercase_columns, require_columns
 
+_TIME_READERS = {"string": parse_timestamp, "bigint": narrow_nanos}
+
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
     """Where a data folder keeps a table: ``<name>.parquet``, either a file or a folder of files."""
@@ -29,19 +31,18 @@ def scan_parquet(spark: SparkSession, path: str, schema: TableSchema) -> DataFra
 
 
 def read_table(spark: SparkSession, path: str, schema: TableSchema, check_times: bool = False) -> DataFrame:
-    """Read an input table, parsing times that came as text. Extra columns pass through.
+    """Read an input table, converting times that came as text or nanoseconds. Extra columns pass through.
 
     A malformed time fails the first job that needs it. With ``check_times``, any malformed time fails
     right here, at the cost of one scan of the text column.
     """
     table = scan_parquet(spark, path, schema)
-    as_text = [name for name, found in table.dtypes if found == "string" and schema.types.get(name) == "timestamp_ntz"]
-    if not as_text:
-        return table
-    parsed = table.withColumns({name: parse_timestamp(name) for name in as_text})
-    if check_times:
-        parsed.select(*as_text).write.format("noop").mode("append").save()
-    return parsed
+    for name, found in table.dtypes:
+        if schema.types.get(name) == "timestamp_ntz" and found in _TIME_READERS:
+            table = table.withColumn(name, _TIME_READERS[found](name))
+            if check_times and found == "string":
+                table.select(name).write.format("noop").mode("append").save()
+    return table
 
 
 class Tables:

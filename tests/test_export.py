@@ -1,6 +1,7 @@
 import csv
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from fillgauge.sources import schemas
 from fillgauge.sources.csv_files import read_csv
 from fillgauge.sources.figures import read_figures
 from tests.awkward_tables import arrow_table
-from tests.support import tuples
+from tests.support import at, tuples
 from tests.worked_example import QUOTES, REFDATA, REPORT, TRADES
 
 
@@ -61,6 +62,22 @@ def test_upper_case_names_and_text_times_give_the_same_report(spark, tmp_path):
     assert tuples(report, "trade_id", "side", "time", *METRIC_COLUMNS) == REPORT
 
 
+def test_nanosecond_inputs_round_as_they_would_at_full_precision(spark, tmp_path):
+    def reshape(table):
+        frame = table.to_pandas(coerce_temporal_nanoseconds=True)
+        if "tradetime" in frame:
+            frame["tradetime"] += pd.Timedelta(nanoseconds=1)
+        times = frame.select_dtypes("datetime").columns
+        fields = [field.with_type(pa.timestamp("ns")) if field.name in times else field for field in table.schema]
+        return pa.Table.from_pandas(frame, pa.schema(fields))
+
+    report = export_report(spark, *write_inputs(tmp_path, TRADES[:2], reshape), str(tmp_path / "out")).report
+    assert tuples(report, "tradetime", "time", "best_ask") == [
+        (at("09:00:02.300"), at("09:00:02"), 102),
+        (at("09:00:02.500001"), at("09:00:03"), 103),
+    ]
+
+
 @pytest.mark.parametrize("column", ["tradetime", "event_timestamp"])
 def test_malformed_time_fails_even_on_a_row_that_would_be_dropped(spark, tmp_path, column):
     def reshape(table):
