@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fillgauge.files import SharedPath
+from fillgauge.session import scoped_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -55,7 +56,10 @@ def materialize_counting(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows``, once computed, for the length of a block. Parts lost with an executor are recomputed."""
+    # Otherwise even a tiny cached table keeps every shuffle partition, and each use pays for as many tasks.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
