@@ -18,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark lists it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
