@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from fillgauge.llm.decontamination import find_contamination
 from fillgauge.llm.language_id import identify_language, train_language_model
+from fillgauge.llm.lm_scoring import score_texts, train_ngram_model
 from fillgauge.llm.mixing import mix_sources
 from fillgauge.llm.near_duplicates import near_duplicate_groups
+from fillgauge.llm.neighbours import nearest_neighbours
+from fillgauge.llm.repeated_spans import remove_repeated_spans
 from fillgauge.llm.secret_scan import PATTERNS, labelled_samples, scan_secrets, train_randomness_model
+from fillgauge.llm.toxicity import score_toxicity, train_toxicity_model
+from fillgauge.llm.unigrams import unigram_scores
+from fillgauge.operators.joins import lookup_join
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +44,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under exact unigrams and a bigram filter; a tenth is held out."""
+    documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 10))
+    training = documents.filter("not held_out")
+    baseline = unigram_scores(documents, training)
+    scores = score_texts(documents, train_ngram_model(training)).select("doc_id", "held_out", "score")
+    return lookup_join(baseline, scores.dropDuplicates(["doc_id"]), ["doc_id"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, 50 bytes or more at a time, and a digest of the rest."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a network that has not seen a third of them."""
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
@@ -68,3 +97,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, by a model that has not seen the labels of a fifth of them."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(documents, labels.filter(~_in_fold(0, 5)))
+    return score_toxicity(documents, model).select(
+        "doc_id", _in_fold(0, 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.filter(F.col("vec_id") % 50 == 0), embeddings, k=5)
