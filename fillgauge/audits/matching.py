@@ -10,14 +10,14 @@ from fillgauge.operators.columns import column_named, not_null
 from fillgauge.operators.joins import broadcast_if_small, lookup_join, stack
 from fillgauge.plans.book import BY_KEY, buckets_near_trades, over_adjacent_buckets
 from fillgauge.plans.quotes import in_state, keyed_quotes, quoted_keys, venue_quotes
-from fillgauge.plans.scoring import OWN_VENUE, second_book, with_book
+from fillgauge.plans.scoring import OWN_VENUE, traded_book, with_book
 from fillgauge.plans.trades import in_phase, keyed_trades
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
 
 
 def match_outcomes(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Count every execution, per venue and day, under the first thing that keeps it from being scored."""
-    book = second_book(marketdata, refdata).withColumn("has_bucket", F.lit(True))
+    book = traded_book(executions, marketdata, refdata).withColumn("has_bucket", F.lit(True))
     quoted = quoted_keys(in_state(marketdata), refdata, OWN_VENUE).withColumn("is_quoted", F.lit(True))
     listed = not_null(refdata, "isin").select("isin", F.lit(True).alias("is_listed")).distinct()
     traced = lookup_join(with_book(executions, book), quoted, OWN_VENUE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.times import calendar_date
 from fillgauge.functions.trading import SELL, average_price, change_bps, mid_price, volume
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import salted_lookup_join
 from fillgauge.plans.quotes import latest_quotes, sound_quotes, venue_quotes
 from fillgauge.plans.trades import priced_trades, with_date_and_side
 from fillgauge.scratch import materialize
@@ -29,8 +29,8 @@ def vwap_benchmark(executions: DataFrame) -> DataFrame:
 def closing_auction_deviation(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Each closing auction's price against the last sound mid of that day before its first fill.
 
-    There is one auction per instrument, venue and day. Once Spark has measured that table it can
-    send it to the tape, which is then reduced where it is read.
+    There is one auction per instrument, venue and day. While that table is small, Spark sends it to
+    the tape, which is then reduced where it is read. Beyond that, a busy day is split over many tasks.
     """
     auction = ["isin", "venue", "date"]
     fills = with_date_and_side(priced_trades(executions, CLOSING_AUCTION)).groupBy(*auction)
@@ -39,7 +39,7 @@ def closing_auction_deviation(executions: DataFrame, marketdata: DataFrame, refd
         "auctions",
     )
     quotes = venue_quotes(sound_quotes(marketdata), refdata).withColumn("date", calendar_date("event_timestamp"))
-    earlier = lookup_join(quotes, auctions, auction, "inner").filter(F.col("event_timestamp") <= F.col("start"))
+    earlier = salted_lookup_join(quotes, auctions, auction).filter(F.col("event_timestamp") <= F.col("start"))
     last_mids = latest_quotes(earlier, auction).select(*auction, mid_price().alias("last_mid"))
     compared = auctions.drop("start").join(last_mids, auction, "left")
     return compared.withColumn("deviation_bps", change_bps("auction_price", "last_mid"))

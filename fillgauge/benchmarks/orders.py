@@ -34,7 +34,7 @@ def shortfall(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame,
     """Each order's fill rate, and its cost in basis points against the day's latest mid on arrival."""
     arrived = asof_join(
         parent_orders.filter(F.col("order_quantity") != 0).withColumn("date", calendar_date("arrival_time")),
-        quote_timeline(marketdata, refdata).withColumn("date", calendar_date("quote_time")),
+        quote_timeline(marketdata, refdata, parent_orders).withColumn("date", calendar_date("quote_time")),
         [*OWN_VENUE, "date"],
         at="arrival_time",
         event_time="quote_time",
@@ -59,7 +59,7 @@ def twap_benchmark(
         .filter(F.col("last_fill_time") > F.col("arrival_time"))
         .select("order_id", *OWN_VENUE, "arrival_time", "last_fill_time", "order_quantity", "average_price")
     )
-    mids = quote_timeline(marketdata, refdata).select(
+    mids = quote_timeline(marketdata, refdata, parent_orders).select(
         *OWN_VENUE, F.col("quote_time").alias("time"), mid_price().alias("value")
     )
     compared = with_time_weighted_mean(

@@ -26,7 +26,8 @@ def prevailing_slippage(
     executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, max_age: timedelta = MAX_QUOTE_AGE
 ) -> DataFrame:
     """Every continuous trade once, scored against the last sound quote at or before it."""
-    trades, timeline = in_phase(executions), quote_timeline(marketdata, refdata)
+    trades = in_phase(executions)
+    timeline = quote_timeline(marketdata, refdata, trades, reach=(max_age, timedelta(0)))
     quoted = asof_join(trades, timeline, OWN_VENUE, at="tradetime", event_time="quote_time", max_age=max_age)
     return quoted.select(*TRADE_IDENTITY, "quote_time", "best_bid", "best_ask", finite_slippage().alias("slippage"))
 
@@ -41,8 +42,9 @@ def markouts(
     trades = priced_trades(executions)
     probes = trades.select(*_INSTANT).distinct().withColumn("horizon", F.explode(F.lit(list(horizons))))
     later = F.col("tradetime") + F.col("horizon") * F.lit(SECOND)
+    timeline = quote_timeline(marketdata, refdata, trades, reach=(MAX_QUOTE_AGE, max(horizons) * SECOND))
     mids = (
-        latest_at(probes, quote_timeline(marketdata, refdata), OWN_VENUE, at=later, event_time="quote_time")
+        latest_at(probes, timeline, OWN_VENUE, at=later, event_time="quote_time")
         .filter(F.col("quote_time") >= F.col("tradetime") - F.lit(MAX_QUOTE_AGE))
         .groupBy(*_INSTANT)
         .agg(*[F.max(F.when(F.col("horizon") == horizon, mid_price())).alias(f"mid_{horizon}") for horizon in horizons])
@@ -80,9 +82,10 @@ def trade_throughs(
     trades = priced_trades(executions)
     rivals = quoted_keys(in_state(marketdata), refdata, OWN_VENUE).withColumnRenamed("venue", "rival")
     probes = lookup_join(trades.select(*_INSTANT).distinct(), rivals, ["isin"], "inner")
+    timeline = quote_timeline(marketdata, refdata, trades, reach=(max_age, timedelta(0)), on=["isin"])
     shown = latest_at(
         probes.filter(F.col("rival") != F.col("venue")),
-        quote_timeline(marketdata, refdata).withColumnRenamed("venue", "rival"),
+        timeline.withColumnRenamed("venue", "rival"),
         ["isin", "rival"],
         at="tradetime",
         event_time="quote_time",

@@ -11,7 +11,7 @@ from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join
 from fillgauge.operators.nearby import over_nearby_rows, with_time_slice
 from fillgauge.plans.quotes import in_state, quoted_keys
-from fillgauge.plans.scoring import ANY_VENUE, OWN_VENUE, score_trades, second_book, shifted_mids, with_book
+from fillgauge.plans.scoring import ANY_VENUE, OWN_VENUE, score_trades, shifted_mids, traded_book, with_book
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase, priced_trades, with_date_and_side
 
 # A price this close to the mid does not show which side took liquidity.
@@ -30,9 +30,10 @@ def off_primary_slippage(executions: DataFrame, marketdata: DataFrame, refdata:
 
 def spread_decomposition(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Split the effective spread paid into one-second price impact and the rest, the realised spread."""
-    mids = shifted_mids(second_book(marketdata, refdata), {"mid": 0, "next_mid": 1})
+    trades, offsets = with_date_and_side(priced_trades(executions)), {"mid": 0, "next_mid": 1}
+    mids = shifted_mids(traded_book(trades, marketdata, refdata, offsets=offsets.values()), offsets)
     usable = mids.filter(is_finite_positive("mid") & is_finite_positive("next_mid"))
-    trades = with_book(with_date_and_side(priced_trades(executions)), usable, how="inner")
+    trades = with_book(trades, usable, how="inner")
 
     def round_trip_bps(price: str) -> Column:
         return weighted_mean(2 * F.signum("quantity") * change_bps(price, "mid"), F.abs("quantity"))
@@ -85,7 +86,7 @@ def liquidity_split(executions: DataFrame, marketdata: DataFrame, refdata: DataF
         .otherwise(F.col("tick_to_level"))
     )
     return (
-        with_book(ticked, second_book(marketdata, refdata))
+        with_book(ticked, traded_book(trades, marketdata, refdata))
         .withColumn("took", direction == F.signum("quantity"))
         .groupBy("venue", "date")
         .agg(

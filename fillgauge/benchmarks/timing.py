@@ -1,6 +1,7 @@
 """How much the matching of trades to quotes depends on clocks and on rounding."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,9 +32,10 @@ def clock_offset_scan(
     ``is_best`` marks the shift with the most; one away from zero points to skew between the feeds.
     """
     prints = priced_trades(executions).groupBy("tradetime", *OWN_VENUE, "price").agg(F.count("*").alias("trades"))
+    reach = MAX_QUOTE_AGE - min(offsets_ms) * MILLISECOND, max(offsets_ms) * MILLISECOND
     quoted = latest_at(
         prints.withColumn("offset_ms", F.explode(F.lit(list(offsets_ms)))),
-        quote_timeline(marketdata, refdata),
+        quote_timeline(marketdata, refdata, priced_trades(executions), reach),
         OWN_VENUE,
         at=F.col("tradetime") + F.col("offset_ms") * F.lit(MILLISECOND),
         event_time="quote_time",
@@ -60,9 +62,10 @@ def look_ahead_bias(executions: DataFrame, marketdata: DataFrame, refdata: DataF
     rounded = clipped_scores(score_trades(executions, marketdata, refdata)).select(
         *OWN_VENUE, "tradetime", "date", "quantity", "price", F.col("slippage").alias("rounded")
     )
+    rounded = materialize(rounded, "scores")
     quoted = asof_join(
-        materialize(rounded, "scores"),
-        quote_timeline(marketdata, refdata),
+        rounded,
+        quote_timeline(marketdata, refdata, rounded, reach=(MAX_QUOTE_AGE, timedelta(0))),
         OWN_VENUE,
         at="tradetime",
         event_time="quote_time",

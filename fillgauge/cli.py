@@ -12,8 +12,8 @@ from fillgauge.plans.backfill import backfill_report, daily_report_table
 from fillgauge.plans.export import export_report
 from fillgauge.session import build_session
 from fillgauge.sources.csv_files import write_csv
+from fillgauge.sources.published import write_parquet
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
-from fillgauge.sources.stored import StoredTable
 from fillgauge.sources.tables import Tables
 
 
@@ -26,6 +26,8 @@ def _report(options: argparse.Namespace) -> None:
         options.output,
         phase=options.phase,
         exact_neighbours=options.exact_neighbours,
+        trade_time_pattern=options.trade_time_pattern,
+        quote_time_pattern=options.quote_time_pattern,
     )
     print(result.report_folder)
 
@@ -45,10 +47,10 @@ def _query(options: argparse.Namespace) -> None:
     result = query(spark, options.data, options.store) if options.store else query(spark, options.data)
     if not options.output:
         result.show()
-    elif options.csv:
-        print(write_csv(result, options.output))
-    else:
-        print(StoredTable(spark, options.output).replace(result).folder)
+        return
+    path = f"{options.output}/{options.name}"
+    (write_csv if options.csv else write_parquet)(result, path)
+    print(path)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -67,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, metavar="FOLDER")
     report.add_argument("--phase", default=CONTINUOUS_TRADING)
     report.add_argument("--exact-neighbours", action="store_true", help="neighbour prices from exactly one second away")
+    for side in ("trade", "quote"):
+        report.add_argument(f"--{side}-time-pattern", metavar="PATTERN", help="for text times that are not ISO")
     report.set_defaults(run=_report)
 
     backfill = commands.add_parser("backfill", help="store one report per trading date, resuming after a stop")
@@ -80,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER")
-    query.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+    query.add_argument("--output", metavar="FOLDER", help="write Parquet to FOLDER/NAME instead of showing some rows")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     query.add_argument("--store", metavar="FOLDER", help="keep the job's own tables, model or checkpoint between runs")
     query.set_defaults(run=_query)
@@ -97,5 +101,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("fillgauge").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (RepeatedTradesError, SchemaError) as error:
+    except (FileExistsError, RepeatedTradesError, SchemaError) as error:
         parser.exit(1, f"fillgauge: {error}\n")

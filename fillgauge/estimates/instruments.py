@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numbers import is_finite_positive
 from fillgauge.functions.trading import change_bps
 from fillgauge.operators.clipping import sigma_clip
-from fillgauge.plans.scoring import OWN_VENUE, SCORE_TOLERANCE, scored_only, second_book, shifted_mids, with_book
+from fillgauge.plans.scoring import OWN_VENUE, SCORE_TOLERANCE, scored_only, shifted_mids, traded_book, with_book
 from fillgauge.plans.trades import in_phase
 from fillgauge.scratch import materialize
 
@@ -23,9 +23,10 @@ def price_impact(executions: DataFrame, marketdata: DataFrame, refdata: DataFram
 
     The move runs from the second before to the second after, in basis points in the trade's direction.
     """
-    mids = shifted_mids(second_book(marketdata, refdata), {"before": -1, "after": 1})
+    trades, offsets = in_phase(executions).filter(F.col("quantity") != 0), {"before": -1, "after": 1}
+    mids = shifted_mids(traded_book(trades, marketdata, refdata, offsets=offsets.values()), offsets)
     usable = mids.filter(is_finite_positive("before") & is_finite_positive("after"))
-    trades = with_book(in_phase(executions).filter(F.col("quantity") != 0), usable, how="inner")
+    trades = with_book(trades, usable, how="inner")
     size, move = F.sqrt(F.abs("quantity")), F.signum("quantity") * change_bps("after", "before")
     fits = trades.groupBy(*OWN_VENUE).agg(
         F.count("*").alias("num_trades"),

@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,11 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "SharedPath":
+        """The path that an escaped URI, such as one of ``DataFrame.inputFiles``, names."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._text
 
@@ -45,6 +52,11 @@ class SharedPath:
         finally:
             stream.close()
 
+    def parquet_schema(self) -> str:
+        """This file's columns with their logical types, as Parquet prints them."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), self._path).getFileMetaData().getSchema().toString()
+
     def create(self, text: str = "") -> None:
         """Write a new file, failing if it already exists."""
         stream = self._files.create(self._path, False)
@@ -53,9 +65,23 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away when this application ends, failing if it already exists."""
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a name that is not in use."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
+
+
+class TemporaryFolder(SharedPath):
+    """A new folder that goes away when this application ends, at the latest. An existing path is refused."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self._text)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -4,6 +4,7 @@ Spark's ``date_trunc``, ``unix_micros`` and ``timestampdiff`` send a zoneless ti
 session zone, which moves times that fall in a daylight-saving gap. These functions use intervals.
 """
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -27,6 +28,9 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 # ISO 8601 without a zone; the time of day, its seconds and their fraction are optional.
 _ISO_LOCAL_TIME = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
+# The same with a time of day and then Z or an offset from UTC.
+ISO_ZONED_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d+)?)? ?(Z|[+-]\d\d(:?\d\d)?)\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _elapsed(time: ColumnOrName) -> Column:
@@ -110,7 +114,7 @@ def floor_nanos(nanos: ColumnOrName) -> Column:
     """Nanoseconds since 1970 as a timestamp, floored. A double cannot hold them, so the division is integral."""
     whole = as_column(nanos) - F.pmod(nanos, F.lit(NANOS_PER_MICROSECOND))
     micros = F.call_function("div", whole, F.lit(NANOS_PER_MICROSECOND))
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + micros * F.lit(MICROSECOND)
+    return F.expr(_EPOCH) + micros * F.lit(MICROSECOND)
 
 
 def narrow_nanos(nanos: ColumnOrName) -> Column:
@@ -120,16 +124,45 @@ def narrow_nanos(nanos: ColumnOrName) -> Column:
     return floor_nanos(as_column(nanos) + nudge)
 
 
-def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
-    """Parse zoneless ISO text, or text in a Spark datetime ``pattern``, cutting it to microseconds.
+def on_utc_clock(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at a zoned time."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
 
-    Null and blank text are missing times. Any other text that does not parse fails the job, and so
-    does a zone offset, which Spark would silently throw away.
+
+def utc_instant(time: ColumnOrName) -> Column:
+    """The inverse of :func:`on_utc_clock`."""
+    return F.timestamp_micros(micros_between(F.expr(_EPOCH), time))
+
+
+def names_zone(pattern: str) -> bool:
+    """Whether a Spark datetime pattern has a field for a zone or an offset."""
+    return bool(re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)))
+
+
+def parse_timestamp(text: ColumnOrName, pattern: str | None = None, zoned: bool = False) -> Column:
+    """Parse ISO text, or text in a Spark datetime ``pattern``, cutting it to microseconds.
+
+    The result is a zoned time if the pattern has a zone or, for ISO text, if ``zoned`` is set. Null and
+    blank text are missing times. Any other text that does not parse fails the job, and so does ISO text
+    of the other kind, whose zone Spark would silently throw away or make up.
     """
     trimmed = F.trim(text)
     if pattern:
-        parsed = F.to_timestamp_ntz(trimmed, F.lit(pattern))
+        parse = F.to_timestamp_ltz if names_zone(pattern) else F.to_timestamp_ntz
+        parsed = parse(trimmed, F.lit(pattern))
+    elif zoned:
+        # Spark reads a zone only after seconds.
+        with_seconds = F.regexp_replace(trimmed, r"^(.{16})(?!:)", "$1:00")
+        parsed = F.when(trimmed.rlike(ISO_ZONED_TIME), with_seconds.try_cast("timestamp"))
     else:
         parsed = F.when(trimmed.rlike(_ISO_LOCAL_TIME), trimmed.try_cast("timestamp_ntz"))
-    malformed = F.raise_error(F.concat(F.lit("Malformed time: "), trimmed))
+    expected = pattern or f"ISO text {'with' if zoned else 'without'} a zone"
+    malformed = F.raise_error(F.concat(F.lit("Malformed time: "), trimmed, F.lit(f" is not {expected}")))
     return F.when(trimmed != "", F.coalesce(parsed, malformed))
+
+
+def written_date(text: ColumnOrName, pattern: str | None = None) -> Column:
+    """The date in text that :func:`parse_timestamp` accepts, in the text's own zone."""
+    trimmed = F.trim(text)
+    written = F.to_timestamp_ntz(trimmed, F.lit(pattern)) if pattern else F.left(trimmed, F.lit(len("yyyy-MM-dd")))
+    return F.when(trimmed != "", calendar_date(written))

@@ -14,9 +14,9 @@ from fillgauge.operators.joins import lookup_join
 from fillgauge.plans.trades import TRADE_IDENTITY
 from fillgauge.scratch import materialize
 from fillgauge.sources.stored import DELETED, KeyedTable
-from fillgauge.sources.versions import VERSION
 
 AMEND, CANCEL = "AMEND", "CANCEL"
+NUM_AMENDMENTS = "num_amendments"
 CORRECTION_ORDER = ["corrected_at", "correction_id"]
 # Each correctable column of a trade, and the column of a correction that replaces it unless null.
 REPLACED_BY = {"quantity": "new_quantity", "price": "new_price"}
@@ -32,6 +32,11 @@ def score_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/scores", key=["trade_id"])
 
 
+def ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Every usable correction that a folder has received."""
+    return KeyedTable(spark, f"{folder}/corrections", key=["correction_id"])
+
+
 def set_aside_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The corrections that could not be applied, each with its ``problem``."""
     return KeyedTable(spark, f"{folder}/corrections_set_aside", key=["correction_id"])
@@ -56,40 +61,55 @@ def net_corrections(usable: DataFrame) -> DataFrame:
     order = F.struct(*CORRECTION_ORDER)
     return usable.groupBy("trade_id").agg(
         F.bool_or(F.col("correction_type") == CANCEL).alias(DELETED),
-        F.count_if(F.col("correction_type") == AMEND).alias("num_amendments"),
+        F.count_if(F.col("correction_type") == AMEND).alias(NUM_AMENDMENTS),
         *[F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in REPLACED_BY.values()],
     )
 
 
+def with_recorded_corrections(rows: DataFrame, trade_ids: DataFrame, folder: str) -> DataFrame:
+    """Bring stored rows, all of which have one of the ``trade_ids``, in line with the folder's ledger."""
+    ledger = ledger_table(rows.sparkSession, folder)
+    if not ledger.exists():
+        return rows
+    net = materialize(net_corrections(ledger.read(among=trade_ids)), "corrections")
+    joined = lookup_join(rows.drop(NUM_AMENDMENTS), net.withColumnRenamed(DELETED, "is_cancelled"), ["trade_id"])
+    replaced = {name: F.coalesce(new_name, name) for name, new_name in {**REPLACED_BY, DELETED: "is_cancelled"}.items()}
+    return joined.withColumns(replaced).drop(*REPLACED_BY.values(), "is_cancelled")
+
+
 def _corrected_rows(table: KeyedTable, delivery: DataFrame, folder: str) -> DataFrame:
     """Enter a delivery in the ledger, and return the table's rows for its trades as they should now be."""
-    delivered = usable_corrections(delivery)
-    ledger = KeyedTable(delivery.sparkSession, f"{folder}/corrections", key=["correction_id"])
-    ledger.add(delivered)
-    histories = lookup_join(ledger.read(), _trade_ids(delivered), ["trade_id"], "left_semi")
-    net = materialize(net_corrections(histories), "corrections")
-    stored = table.read_with_deleted().drop(DELETED, VERSION, "num_amendments")
-    replaced = {name: F.coalesce(new_name, name) for name, new_name in REPLACED_BY.items()}
-    return lookup_join(stored, net, ["trade_id"], "inner").withColumns(replaced).drop(*REPLACED_BY.values())
+    delivered = materialize(usable_corrections(delivery), "corrections")
+    ledger_table(delivery.sparkSession, folder).merge(delivered)
+    trade_ids = _trade_ids(delivered)
+    return with_recorded_corrections(table.read_with_deleted(among=trade_ids), trade_ids, folder)
 
 
 def apply_corrections(delivery: DataFrame, folder: str) -> DataFrame:
     """Amend and delete trades in the folder's :func:`trade_table`, and return it with ``num_amendments``.
 
     Any cancellation removes a trade for good. Only the corrected trades are written. Corrections of
-    an unknown type or trade go to the :func:`set_aside_table`, and leave it if they are delivered
-    again once their trade is booked.
+    an unknown type or trade go to the :func:`set_aside_table`, and leave it when a merge inserts
+    their trade, or if they are delivered again once it is booked.
     """
     spark = delivery.sparkSession
     trades = trade_table(spark, folder)
-    named = lookup_join(trades.read_with_deleted(), _trade_ids(delivery), ["trade_id"], "left_semi")
+    named = trades.read_with_deleted(among=_trade_ids(delivery))
     booked_ids = _trade_ids(named).withColumn("is_booked", F.lit(True))
     problem = F.when(~_has_known_type(), "unknown_type").when(F.col("is_booked").isNull(), "unknown_trade")
     checked = lookup_join(delivery.distinct(), booked_ids, ["trade_id"]).withColumn("problem", problem)
-    set_aside_table(spark, folder).add(checked.drop("is_booked").withColumn(DELETED, F.col("problem").isNull()))
+    set_aside_table(spark, folder).merge(checked.drop("is_booked").withColumn(DELETED, F.col("problem").isNull()))
+
+    trades.merge(_corrected_rows(trades, delivery, folder))
+    return trades.read().withColumn(NUM_AMENDMENTS, F.coalesce(NUM_AMENDMENTS, F.lit(0)))
+
 
-    trades.add(_corrected_rows(trades, delivery, folder))
-    return trades.read().withColumn("num_amendments", F.coalesce("num_amendments", F.lit(0)))
+def clear_set_aside(booked_ids: DataFrame, folder: str) -> None:
+    """Take the corrections that waited for these trades out of the :func:`set_aside_table`."""
+    set_aside = set_aside_table(booked_ids.sparkSession, folder)
+    if set_aside.exists():
+        waiting = set_aside.read(among=booked_ids).filter(F.col("problem") == "unknown_trade")
+        set_aside.merge(waiting.withColumn(DELETED, F.lit(True)))
 
 
 def store_scores(scored_trades: DataFrame, folder: str) -> None:
@@ -105,8 +125,8 @@ def restate_scores(delivery: DataFrame, folder: str) -> DataFrame:
     """
     scores = score_table(delivery.sparkSession, folder)
     corrected = _corrected_rows(scores, delivery, folder)
-    scores.add(corrected.withColumn("slippage", F.when(~F.col(DELETED), finite_slippage())))
-    return not_null(scores.read_with_deleted(), "num_amendments").select(
+    scores.merge(corrected.withColumn("slippage", F.when(~F.col(DELETED), finite_slippage())))
+    return not_null(scores.read_with_deleted(), NUM_AMENDMENTS).select(
         *TRADE_IDENTITY,
         F.col(DELETED).alias("cancelled"),
         F.col("booked_slippage").alias("old_slippage"),

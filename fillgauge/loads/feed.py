@@ -1,4 +1,4 @@
-"""The venues' raw fill messages: loading them, merging them into the booked trades and comparing the two."""
+"""The venues' raw fill messages: loading them, and comparing them with the booked trades."""
 
 from dataclasses import dataclass
 
@@ -10,10 +10,9 @@ from fillgauge.functions.times import calendar_date
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.scratch import materialize
+from fillgauge.sources.published import write_parquet
 from fillgauge.sources.schemas import EXECUTION_FEED, require_types
-from fillgauge.sources.stored import DELETED, KeyedTable, StoredTable
 from fillgauge.sources.tables import scan_parquet
-from fillgauge.sources.versions import VERSION
 
 # What a venue reports about a fill.
 REPORTED_COLUMNS = ["isin", "venue", "tradetime", "phase", "quantity", "price"]
@@ -23,8 +22,6 @@ PRECEDENCE = ["received_at", "price", "quantity", "tradetime", "isin", "venue",
 ORIGIN = ["source_file", "source_row"]
 MESSAGE_COLUMNS = ["trade_id", "isin", "venue", "raw_tradetime", *REPORTED_COLUMNS[2:], "received_at"]
 
-_LAST_MESSAGE = "last_message"
-
 # yyyy-MM-dd HH:mm:ss with a space or T, and an optional fraction of one to nine digits.
 _FEED_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,9})?\z"
 
@@ -74,46 +71,20 @@ def load_feed(spark: SparkSession, feed_path: str, output_dir: str) -> FeedLoad:
     feed = scan_parquet(spark, feed_path, EXECUTION_FEED)
     require_types(feed, EXECUTION_FEED)
     origin = dict(zip(ORIGIN, (F.col("_metadata.file_path"), F.col("_metadata.row_index"))))
-    messages = typed_messages(feed.withColumns(origin)).select(*MESSAGE_COLUMNS, *ORIGIN)
+    messages = materialize(typed_messages(feed.withColumns(origin)).select(*MESSAGE_COLUMNS, *ORIGIN), "messages")
 
-    trades = StoredTable(spark, f"{output_dir}/trades", partition_by=["date"])
     latest = latest_messages(messages, "raw_tradetime", *ORIGIN).select(*messages.columns)
-    trades.replace(latest.withColumn("date", calendar_date("tradetime")).hint("rebalance", "date"))
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
-    quarantine.replace(not_null(messages.withColumn("reason", rejection_reason()), "reason"))
-
-    accepted = trades.read()
-    superseded = messages.filter(rejection_reason().isNull()).join(accepted, ORIGIN, "left_anti")
-    return FeedLoad(accepted, quarantine.read(), superseded)
-
-
-def merge_feed(trades: KeyedTable, feed: DataFrame) -> DataFrame:
-    """Merge the feed's latest messages into a table keyed by trade id, and return it with each row's ``outcome``.
+    dated = latest.withColumn("date", calendar_date("tradetime")).hint("rebalance", "date")
+    accepted = write_parquet(dated, f"{output_dir}/trades", ["date"])
+    rejected = not_null(messages.withColumn("reason", rejection_reason()), "reason")
+    quarantined = write_parquet(rejected, f"{output_dir}/quarantine")
 
-    Every row of a reported trade takes the reported values, nulls too, and keeps its other columns.
-    A trade that is not booked is inserted; one that was cancelled stays so. The merge is a single
-    write, so a stopped one can be rerun. Rows remember their last message, so the same or an older
-    delivery changes no trade.
-    """
-    latest = latest_messages(typed_messages(feed)).select("trade_id", F.struct(*PRECEDENCE).alias("message"))
-    reported = materialize(latest, "messages")
-    booked = trades.read_with_deleted().drop(VERSION, "outcome")
-    known = lookup_join(booked, reported, ["trade_id"], "inner")
-    new = reported.join(known.select("trade_id").distinct(), "trade_id", "left_anti")
-    if _LAST_MESSAGE in booked.columns:
-        known = known.filter(F.col(_LAST_MESSAGE).isNull() | (F.col("message") > F.col(_LAST_MESSAGE)))
-
-    values = {name: F.col(f"message.{name}") for name in REPORTED_COLUMNS}
-    is_same = F.struct(*REPORTED_COLUMNS).eqNullSafe(F.struct(*values.values()))
-    changes = stack(
-        known.withColumn("outcome", F.when(is_same, "unchanged").otherwise("updated")),
-        new.withColumns({"outcome": F.lit("inserted"), DELETED: F.lit(False)}),
-    )
-    version = trades.add(changes.withColumns({**values, _LAST_MESSAGE: F.col("message")}).drop("message"))
-
-    in_this_merge = F.when(F.col(VERSION) == version.number, F.col("outcome")).otherwise("unchanged")
-    current = trades.read_with_deleted().filter(~F.col(DELETED))
-    return current.withColumn("outcome", in_this_merge).drop(_LAST_MESSAGE, DELETED, VERSION)
+    # Only a trade with several messages has superseded ones, so the others are never compared.
+    usable = messages.filter(rejection_reason().isNull())
+    resent = usable.groupBy("trade_id").count().filter("count > 1")
+    winners = accepted.join(resent, "trade_id", "left_semi").select("trade_id", F.struct(*ORIGIN).alias("winner"))
+    superseded = lookup_join(usable, winners, ["trade_id"], "inner").filter(F.struct(*ORIGIN) != F.col("winner"))
+    return FeedLoad(accepted, quarantined, superseded.drop("winner"))
 
 
 def find_breaks(executions: DataFrame, feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.operators.nearby import over_nearby_rows
 from fillgauge.operators.running import number_and_fill, with_range_slice
 from fillgauge.scratch import materialize
-from fillgauge.sources.stored import StoredTable
+from fillgauge.sources.published import write_parquet
 
 _TRADE = ["trade_id"]
 
@@ -56,6 +56,4 @@ def version_history(executions: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def store_version_history(executions: DataFrame, corrections: DataFrame, output_dir: str) -> DataFrame:
     """Replace the folder's ``trade_history`` table and return its rows."""
-    table = StoredTable(executions.sparkSession, f"{output_dir}/trade_history")
-    table.replace(version_history(executions, corrections))
-    return table.read()
+    return write_parquet(version_history(executions, corrections), f"{output_dir}/trade_history")

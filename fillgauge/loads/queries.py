@@ -6,14 +6,19 @@ fills it from the executions the first time, and on later runs only merges into
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillgauge.functions.numbers import nan_to_null
-from fillgauge.loads import corrections, feed, history, tape
+from fillgauge.loads import corrections, feed, history, merge, tape
 from fillgauge.plans.scoring import score_trades
 from fillgauge.scratch import scratch_folder
 from fillgauge.sources.schemas import EXECUTION_FEED
 from fillgauge.sources.tables import Tables, table_path
 
 
+def _book_trades_once(tables: Tables, folder: str) -> None:
+    trades = corrections.trade_table(tables.spark, folder)
+    if not trades.exists():
+        trades.replace(tables.executions)
+
+
 def load_execution_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the venues' messages into a typed trade table and a quarantine; return each one's status."""
     folder = output_dir or scratch_folder(spark, "feed")
@@ -23,10 +28,8 @@ def load_execution_feed(spark: SparkSession, data_dir: str, output_dir: str | No
 def upsert_feed_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the booked trades and merge the venues' latest messages into them."""
     tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "merge")
-    trades = corrections.trade_table(spark, folder)
-    if not trades.exists():
-        trades.replace(tables.executions.withColumn("price", nan_to_null("price")))
-    return feed.merge_feed(trades, tables.execution_feed)
+    _book_trades_once(tables, folder)
+    return merge.merge_feed(tables.execution_feed, folder)
 
 
 def reconcile_feed_with_executions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,7 @@ def reconcile_feed_with_executions(spark: SparkSession, data_dir: str) -> DataFr
 def apply_trade_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the booked trades, apply all amendments and cancellations, and return what remains."""
     tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "corrections")
-    trades = corrections.trade_table(spark, folder)
-    if not trades.exists():
-        trades.replace(tables.executions)
+    _book_trades_once(tables, folder)
     return corrections.apply_corrections(tables.trade_corrections, folder)
 
 

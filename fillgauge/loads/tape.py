@@ -6,36 +6,32 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numbers import nan_to_null
 from fillgauge.functions.times import calendar_date
 from fillgauge.operators.columns import map_floating_columns, not_null
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import SALT, salted_lookup_join
 from fillgauge.operators.runs import collapse_runs
 from fillgauge.plans.book import probe_seconds
 from fillgauge.plans.quotes import keyed_quotes, prepare_quotes
 from fillgauge.plans.trades import keyed_trades
-from fillgauge.sources.stored import StoredTable
+from fillgauge.sources.published import write_parquet
 
 # A run of the compacted tape lasts as long as these stay the same.
 RUN_VALUES = ["primary_mic", "market_state", "best_bid_price", "best_ask_price"]
 
 
-def _store_by_date(rows: DataFrame, path: str) -> DataFrame:
-    table = StoredTable(rows.sparkSession, path, partition_by=["date"])
-    table.replace(rows)
-    return table.read()
-
-
 def store_prepared_quotes(marketdata: DataFrame, refdata: DataFrame, output_dir: str) -> DataFrame:
     """Replace the folder's ``prepared_quotes`` table, divided by date, and return its rows.
 
     The tape arrives nearly in time order, so each input split feeds few dates and needs no shuffle.
     """
     dated = prepare_quotes(marketdata, refdata).withColumn("date", calendar_date("event_timestamp"))
-    return _store_by_date(dated, f"{output_dir}/prepared_quotes").drop("date")
+    return write_parquet(dated, f"{output_dir}/prepared_quotes", ["date"]).drop("date")
 
 
 def quote_evidence(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """The raw quotes that the report's prices come from: those in or next to the second of a trade."""
     probes = probe_seconds(keyed_trades(executions))
-    return lookup_join(keyed_quotes(marketdata, refdata), probes, ["time", "isin_venue"], "inner").select(
+    near = salted_lookup_join(keyed_quotes(marketdata, refdata), probes, ["time", "isin_venue"])
+    # A date's rows are gathered into few files, but a flood of quotes stays split.
+    return near.withColumn("date", calendar_date("time")).hint("rebalance", "date", SALT).select(
         "isin_venue",
         "time",
         "listing_id",
@@ -51,7 +47,7 @@ def store_quote_evidence(
 ) -> DataFrame:
     """Replace the folder's ``quote_evidence`` table, divided by date, and return its rows."""
     dated = quote_evidence(executions, marketdata, refdata).withColumn("date", calendar_date("time"))
-    return _store_by_date(dated.hint("rebalance", "date"), f"{output_dir}/quote_evidence").drop("date")
+    return write_parquet(dated, f"{output_dir}/quote_evidence", ["date"]).drop("date")
 
 
 def compact_tape(marketdata: DataFrame) -> DataFrame:
@@ -69,5 +65,5 @@ def store_compact_tape(marketdata: DataFrame, output_dir: str) -> DataFrame:
     Quotes without a listing or a time belong to no run; they are kept whole in ``quotes_set_aside``.
     """
     unplaced = marketdata.filter(F.col("listing_id").isNull() | F.col("event_timestamp").isNull())
-    StoredTable(marketdata.sparkSession, f"{output_dir}/quotes_set_aside").replace(unplaced)
-    return _store_by_date(compact_tape(marketdata).hint("rebalance", "date"), f"{output_dir}/compact_tape")
+    write_parquet(unplaced, f"{output_dir}/quotes_set_aside")
+    return write_parquet(compact_tape(marketdata).hint("rebalance", "date"), f"{output_dir}/compact_tape", ["date"])

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fillgauge.errors import SchemaError
 from fillgauge.functions.times import NANOS_PER_SECOND, calendar_date, distance_to_nearest, floor_nanos
-from fillgauge.session import READ_NANOSECONDS, scoped_settings
+from fillgauge.sources.published import write_parquet
 from fillgauge.sources.schemas import MARKETDATA
-from fillgauge.sources.stored import StoredTable
 from fillgauge.sources.tables import scan_parquet
 
 
@@ -29,8 +28,6 @@ def load_vendor_quotes(spark: SparkSession, vendor_path: str, output_dir: str) -
 
     The files may hold their times as plain integers or as Parquet nanosecond timestamps.
     """
-    table = StoredTable(spark, f"{output_dir}/quotes", partition_by=["date"])
-    with scoped_settings(spark, READ_NANOSECONDS):
-        typed = type_nanosecond_quotes(scan_parquet(spark, vendor_path, MARKETDATA))
-        table.replace(typed.withColumn("date", calendar_date("event_timestamp")))
-    return table.read().drop("date")
+    typed = type_nanosecond_quotes(scan_parquet(spark, vendor_path, MARKETDATA))
+    dated = typed.withColumn("date", calendar_date("event_timestamp"))
+    return write_parquet(dated, f"{output_dir}/quotes", ["date"]).drop("date")

@@ -59,7 +59,7 @@ def train(training: DataFrame, folder: str, penalty: float = 0.001) -> None:
 
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted`` to :func:`examples` with the folder's saved model. Unseen codes have no effect."""
-    model = PipelineModel.load(saved_model_path(rows.sparkSession, folder))
+    model = PipelineModel.load(saved_model_path(folder))
     predicted = clip("prediction", *CLIPPED_RANGE).alias("predicted")
     return model.transform(rows).select(*TRADE_IDENTITY, "actual", predicted)
 

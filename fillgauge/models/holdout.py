@@ -6,11 +6,10 @@ from datetime import date
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fillgauge.functions.times import calendar_date
 from fillgauge.sources.figures import write_figures
-from fillgauge.sources.versions import Versions
+from fillgauge.sources.published import publish
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +29,12 @@ def split_by_date(rows: DataFrame, time: str, held_out_from: date) -> tuple[Data
 
 def save_model(spark: SparkSession, model: MLWritable, folder: str) -> None:
     """Publish a model in place of the folder's earlier one, which stays usable if saving stops halfway."""
-    Versions(spark, f"{folder}/model").publish(model.save, StructType())
+    publish(spark, saved_model_path(folder), model.save)
 
 
-def saved_model_path(spark: SparkSession, folder: str) -> str:
+def saved_model_path(folder: str) -> str:
     """Where to load the folder's current model from."""
-    return Versions(spark, f"{folder}/model").live()[0].folder
+    return f"{folder}/model"
 
 
 def report(predictions: DataFrame, quality: dict[str, float | None], folder: str) -> Backtest:

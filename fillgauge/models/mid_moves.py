@@ -72,7 +72,7 @@ def train(training: DataFrame, folder: str, penalty: float = 0.001) -> None:
 
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``up_probability`` to :func:`examples` with the folder's saved model."""
-    model = LogisticRegressionModel.load(saved_model_path(rows.sparkSession, folder))
+    model = LogisticRegressionModel.load(saved_model_path(folder))
     up_probability = vector_to_array(F.col("probability"))[1]
     return model.transform(_with_vector(rows)).select(*_QUOTE, "went_up", up_probability.alias("up_probability"))
 

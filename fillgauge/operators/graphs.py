@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.operators.joins import lookup_join, stack
-from fillgauge.scratch import materialize_counting
+from fillgauge.scratch import materialize_counting, release
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     nodes = links.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
     is_root = F.col("has_parent").isNull()
-    start = lookup_join(links, nodes, ["parent"]).select(
+    # Most nodes have no parent, and a join would send all of those to one task.
+    looked_up = lookup_join(links.filter("parent is not null"), nodes, ["parent"])
+    start = stack(looked_up, links.filter("parent is null")).select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("target"),
         (~is_root).cast("long").alias("depth"),
@@ -50,11 +52,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which never add edges, until every component is a star.
     """
     stars = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).filter("high > low")
-    while True:
-        neighbours, counts = materialize_counting(_with_least_neighbour(stars), "components", {"open": _breaks_star()})
-        if not counts["open"]:
-            return neighbours.select("node", F.col("least").alias("component")).distinct()
-        stars = _small_star(_large_star(neighbours))
+    tally = {"open": _breaks_star()}
+    neighbours, counts = materialize_counting(_with_least_neighbour(stars), "components", tally)
+    while counts["open"]:
+        earlier, stars = neighbours, _small_star(_large_star(neighbours))
+        neighbours, counts = materialize_counting(_with_least_neighbour(stars), "components", tally)
+        release(earlier)
+    return neighbours.select("node", F.col("least").alias("component")).distinct()
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:

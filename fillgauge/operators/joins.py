@@ -3,10 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillgauge.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+SALT = "_salt"
+
+_KEY_SLOTS = BROADCAST_LIMIT_BYTES // 8
+_HOT_KEY_SAMPLE = 0.01
+_PARTS_PER_TASK = 4
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -30,6 +37,39 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup_join` that splits hot keys itself, for ``rows`` that come straight from files.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a flood of near-identical rows.
+    Here a sample finds the keys that hold over a quarter of one task's share. There are fewer of those
+    than four for each task, so they can be broadcast. Their rows are dealt out in turn, and only their
+    lookup rows are copied. The column ``SALT`` is added, so that a later shuffle can keep the parts apart.
+    """
+    parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
+    shares = with_totals(counts, counts.agg(F.sum("_rows").alias("_all_rows")))
+    sized = shares.select(*on, F.ceil(parts * F.col("_rows") / F.col("_all_rows")).alias("_parts"))
+    hot = F.broadcast(materialize(sized.filter("_parts > 1"), "hot-keys"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup_join(side, hot, on).fillna({"_parts": 1}).withColumn(SALT, salt).drop("_parts")
+
+    dealt = salted(rows.withColumn("_row", F.monotonically_increasing_id()), F.col("_row") % F.col("_parts"))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return lookup_join(dealt, copied, [*on, SALT], "inner").drop("_row")
+
+
+def thin_to_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, where they are read, most rows whose key is not in ``wanted``. None that is wanted is lost.
+
+    What is broadcast is the set of the keys' slots in a table of fixed size, so it is bounded however
+    many keys there are; with very many, it merely lets more rows through.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.join(slots, slot == F.col("_slot"), "left_semi")
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of the one-row table ``totals`` on every row, through a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()

@@ -6,10 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import calendar_date, date_literal
+from fillgauge.functions.times import calendar_date, date_literal, round_time
 from fillgauge.operators.columns import not_null
 from fillgauge.operators.joins import stack
+from fillgauge.plans.book import best_prices
+from fillgauge.plans.quotes import PRICE_NAMES, in_state
 from fillgauge.plans.report import execution_quality_report
+from fillgauge.scratch import materialize, release
 from fillgauge.sources.stored import DELETED, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -39,6 +42,15 @@ def on_dates(rows: DataFrame, time: str, dates: list[date]) -> DataFrame:
     return _between(rows, time, dates[0], dates[-1]).filter(calendar_date(time).isin(*map(date_literal, dates)))
 
 
+def _one_quote_a_second(marketdata: DataFrame) -> DataFrame:
+    """A tape that gives the same daily reports: the best continuous prices of each listing, date and second."""
+    time = "event_timestamp"
+    second = [calendar_date(time).alias("date"), round_time(time).alias("second")]
+    seconds = in_state(marketdata).groupBy("listing_id", "primary_mic", "market_state", *second)
+    reduced = seconds.agg(F.min(time).alias(time), *best_prices()).drop("second")
+    return reduced.withColumnsRenamed({short: name for name, short in PRICE_NAMES.items()})
+
+
 def backfill_report(
     executions: DataFrame,
     marketdata: DataFrame,
@@ -48,16 +60,16 @@ def backfill_report(
     first_date: date | None = None,
     last_date: date | None = None,
     redo: bool = False,
-    dates_per_step: int = 20,
+    dates_per_scan: int = 20,
 ) -> list[date]:
     """Store the report of each trading date in a range, by default of all, and return the dates run.
 
     Each date is computed from its own trades and quotes alone. Complete dates are skipped unless
     ``redo`` is set, in which case their rows are replaced.
 
-    A step runs ``dates_per_step`` dates side by side, so that they share one scan of the tape. It
-    also writes one deletion marker per date, which clears that date's earlier rows even if it has
-    none now and, being published with the rows, is the record that the date is complete.
+    Up to ``dates_per_scan`` dates share one scan of the tape, but each is published by itself, so a stop
+    loses at most one. A date's rows come with a deletion marker, which clears its earlier rows even if it
+    has none now and is the record that the date is complete.
     """
     spark = executions.sparkSession
     traded = _between(executions, "tradetime", first_date, last_date).select(calendar_date("tradetime").alias("date"))
@@ -67,12 +79,14 @@ def backfill_report(
 
     if not pending and not table.exists():
         table.replace(execution_quality_report(executions, marketdata, refdata).limit(0))
-    for start in range(0, len(pending), dates_per_step):
-        dates = pending[start : start + dates_per_step]
-        trades, quotes = on_dates(executions, "tradetime", dates), on_dates(marketdata, "event_timestamp", dates)
-        report = execution_quality_report(trades, quotes, refdata, separate_days=True)
-        markers = spark.range(1, numPartitions=1).select(F.explode(F.array(*map(date_literal, dates))).alias("date"))
-        rows = stack(report.withColumn(DELETED, F.lit(False)), markers.withColumn(DELETED, F.lit(True)))
-        table.add(rows.hint("rebalance", "date"))
-        log.info("Stored the reports of %s to %s", dates[0], dates[-1])
+    for start in range(0, len(pending), dates_per_scan):
+        dates = pending[start : start + dates_per_scan]
+        tape = materialize(_one_quote_a_second(on_dates(marketdata, "event_timestamp", dates)), "tape", ["date"])
+        for day in dates:
+            quotes = tape.filter(F.col("date") == date_literal(day))
+            report = execution_quality_report(on_dates(executions, "tradetime", [day]), quotes, refdata)
+            marker = spark.range(1, numPartitions=1).select(date_literal(day).alias("date"), F.lit(True).alias(DELETED))
+            table.add(stack(report.withColumn(DELETED, F.lit(False)), marker))
+            log.info("Stored the report of %s", day)
+        release(tape)
     return pending

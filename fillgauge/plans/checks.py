@@ -1,6 +1,6 @@
 """Checks that stop a run, each with a way to list what is wrong."""
 
-from collections.abc import Iterable
+from collections.abc import Container
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +78,8 @@ def time_coverage(executions: DataFrame, marketdata: DataFrame) -> DataFrame:
     return stack(coverage("executions", executions, "tradetime"), coverage("marketdata", marketdata, "event_timestamp"))
 
 
-def require_free_names(executions: DataFrame, names: Iterable[str]) -> None:
+def require_free_names(executions: DataFrame, names: Container[str]) -> None:
     """Fail if the executions already use a name that a job is about to add."""
-    taken = [name for name in names if name in executions.columns]
+    taken = [name for name in executions.columns if name.lower() in names]
     if taken:
         raise SchemaError(f"Rename these execution columns, which the report adds itself: {', '.join(taken)}")

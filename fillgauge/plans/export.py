@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillgauge.plans.checks import require_unique_trades
-from fillgauge.plans.profile import SUMMARY_ORDER, run_statistics, venue_day_counts
-from fillgauge.plans.report import execution_quality_report, in_report_order
+from fillgauge.plans.book import BY_KEY
+from fillgauge.plans.checks import require_free_names, require_same_time_type, require_unique_trades
+from fillgauge.plans.profile import census, census_statistics, census_summary
+from fillgauge.plans.quotes import in_state, quoted_keys
+from fillgauge.plans.report import ADDED_COLUMNS, execution_quality_report, in_report_order
 from fillgauge.plans.trades import in_phase
-from fillgauge.session import READ_NANOSECONDS, scoped_settings
+from fillgauge.scratch import materialize
 from fillgauge.sources.csv_files import read_csv, write_csv
 from fillgauge.sources.figures import write_figures
 from fillgauge.sources.schemas import CONTINUOUS_TRADING, EXECUTIONS, MARKETDATA, REFDATA
@@ -37,38 +39,35 @@ def export_report(
     *,
     phase: str = CONTINUOUS_TRADING,
     exact_neighbours: bool = False,
+    trade_time_pattern: str | None = None,
+    quote_time_pattern: str | None = None,
 ) -> ExportResult:
     """Profile and check the trades, score them against their quotes and publish the sorted report.
 
     ``output_dir`` receives the run's ``statistics`` as JSON, and ``profile`` (trades per venue and day)
     and ``report`` as CSV. They replace those of the run before. A run that fails its checks writes nothing.
-    """
-    with scoped_settings(spark, READ_NANOSECONDS):
-        executions = read_table(spark, executions_path, EXECUTIONS, check_times=True)
-        marketdata = read_table(spark, marketdata_path, MARKETDATA, check_times=True)
-        refdata = read_table(spark, refdata_path, REFDATA)
-        return _check_and_publish(executions, marketdata, refdata, output_dir, phase, exact_neighbours)
-
 
-def _check_and_publish(
-    executions: DataFrame,
-    marketdata: DataFrame,
-    refdata: DataFrame,
-    output_dir: str,
-    phase: str,
-    exact_neighbours: bool,
-) -> ExportResult:
-    spark = executions.sparkSession
-    report = execution_quality_report(executions, marketdata, refdata, phase=phase, exact_neighbours=exact_neighbours)
+    Times given as text are ISO unless a Spark datetime pattern is named. Either both inputs have zones or
+    neither has; zoned times are dated and written in the session's time zone.
+    """
+    executions = read_table(spark, executions_path, EXECUTIONS, trade_time_pattern, check_times=True)
+    require_free_names(executions, ADDED_COLUMNS)
+    require_unique_trades(in_phase(executions, phase))
+    marketdata = read_table(spark, marketdata_path, MARKETDATA, quote_time_pattern, check_times=True)
+    require_same_time_type(executions, marketdata)
+    refdata = read_table(spark, refdata_path, REFDATA)
 
-    statistics = run_statistics(executions, marketdata, refdata, phase).first().asDict()
+    keys = materialize(quoted_keys(in_state(marketdata), refdata, BY_KEY), "keys")
+    counts = materialize(census(executions, phase), "census")
+    statistics = census_statistics(executions, counts, keys).first().asDict()
     log.info("Run statistics for phase %s: %s", phase, statistics)
-    require_unique_trades(in_phase(executions, phase))
 
-    write_figures(spark, statistics, f"{output_dir}/statistics")
     profile_path, report_path = f"{output_dir}/profile", f"{output_dir}/report"
-    profile_folder = write_csv(venue_day_counts(executions).orderBy(*SUMMARY_ORDER), profile_path)
-    log.info("Trades per venue and day are in %s", profile_folder)
-    report_folder = write_csv(in_report_order(report), report_path)
-    log.info("The report is in %s", report_folder)
-    return ExportResult(report_folder, read_csv(spark, report_path), read_csv(spark, profile_path), statistics)
+    report = execution_quality_report(
+        executions, marketdata, refdata, phase=phase, exact_neighbours=exact_neighbours, keys=keys
+    )
+    write_csv(in_report_order(report), report_path)
+    write_csv(census_summary(counts), profile_path)
+    write_figures(spark, statistics, f"{output_dir}/statistics")
+    log.info("The report is in %s, and trades per venue and day are in %s", report_path, profile_path)
+    return ExportResult(report_path, read_csv(spark, report_path), read_csv(spark, profile_path), statistics)

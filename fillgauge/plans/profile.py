@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillgauge.functions.numbers import sum_or_zero
 from fillgauge.functions.times import calendar_date
 from fillgauge.functions.trading import instrument_venue_key
 from fillgauge.operators.columns import not_null
@@ -42,20 +43,35 @@ def traded_keys(trades: DataFrame) -> DataFrame:
     return not_null(trades, "isin", "venue").select(instrument_venue_key().alias("isin_venue")).distinct()
 
 
-def key_match_counts(trades: DataFrame, quotes: DataFrame, refdata: DataFrame) -> DataFrame:
-    """One row: how many keys are quoted, and how many of those are also traded."""
-    traded = traded_keys(trades).withColumn("is_traded", F.lit(True))
-    quoted = quoted_keys(quotes, refdata, ["isin_venue"]).join(traded, "isin_venue", "left")
-    return quoted.agg(F.count("is_traded").alias("matched_keys"), F.count("*").alias("quoted_keys"))
+def census(executions: DataFrame, phase: str = CONTINUOUS_TRADING) -> DataFrame:
+    """The counts that a run reports, in one pass: by venue, date and, for trades of the phase, key."""
+    is_in_phase = F.col("phase") == phase
+    key = F.when(is_in_phase, instrument_venue_key()).alias("isin_venue")
+    groups = executions.groupBy("venue", calendar_date("tradetime").alias("date"), key)
+    return groups.agg(F.count("trade_id").alias("num_trades"), F.count_if(is_in_phase).alias("num_continuous"))
+
+
+def census_summary(counts: DataFrame) -> DataFrame:
+    """The :func:`venue_day_counts` of a :func:`census`, sorted."""
+    days = not_null(counts, *SUMMARY_ORDER).groupBy(*SUMMARY_ORDER)
+    return days.agg(F.sum("num_trades").alias("num_trades")).orderBy(*SUMMARY_ORDER)
+
+
+def census_statistics(executions: DataFrame, counts: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`run_statistics` from a :func:`census` and the quoted ``keys``."""
+    by_key = stack(counts, keys.withColumn("is_quoted", F.lit(True))).groupBy("isin_venue")
+    matches = by_key.agg(F.max("is_quoted").alias("is_quoted"), F.sum("num_continuous").alias("trades")).agg(
+        sum_or_zero("trades").alias("num_continuous"),
+        F.count_if(F.col("is_quoted") & (F.col("trades") > 0)).alias("matched_keys"),
+        F.count("is_quoted").alias("quoted_keys"),
+    )
+    figures = stack(execution_totals(executions), matches)
+    return figures.agg(*[F.max(name).alias(name) for name in figures.columns])
 
 
 def run_statistics(
     executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, phase: str = CONTINUOUS_TRADING
 ) -> DataFrame:
     """One row with the figures that a run reports, from all executions down to the keys it could match."""
-    figures = stack(
-        execution_totals(executions),
-        phase_count(executions, phase),
-        key_match_counts(in_phase(executions, phase), in_state(marketdata), refdata),
-    )
-    return figures.agg(*[F.max(name).alias(name) for name in figures.columns])
+    keys = quoted_keys(in_state(marketdata), refdata, ["isin_venue"])
+    return census_statistics(executions, census(executions, phase), keys)

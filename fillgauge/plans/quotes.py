@@ -1,16 +1,17 @@
 """Selecting quotes and giving them their instrument, second and matching key."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions import ColumnOrName
 from fillgauge.functions.numbers import is_finite_positive, nan_to_null
-from fillgauge.functions.times import round_time
+from fillgauge.functions.times import MINUTE, round_time, slice_number
 from fillgauge.functions.trading import instrument_venue_key
 from fillgauge.operators.columns import map_floating_columns, not_null
-from fillgauge.operators.joins import broadcast_if_small, lookup_join
+from fillgauge.operators.joins import broadcast_if_small, lookup_join, thin_to_keys
 from fillgauge.sources.schemas import CONTINUOUS_TRADING, MARKETDATA
 
 PRICE_NAMES = {"best_bid_price": "best_bid", "best_ask_price": "best_ask"}
@@ -76,24 +77,48 @@ def keyed_quotes(marketdata: DataFrame, refdata: DataFrame, market_state: str =
     return with_second(venue_quotes(in_state(marketdata, market_state), refdata))
 
 
-def quoted_keys(quotes: DataFrame, refdata: DataFrame, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The distinct values of ``key`` that have any quote, timed or not, within each value of ``per``.
+def quoted_keys(quotes: DataFrame, refdata: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct values of ``key`` that have any quote, timed or not.
 
     The tape is reduced to its listings first, so the lookup handles one row for each of them.
     """
-    listings = quotes.select("listing_id", "primary_mic", *per).distinct()
-    return venue_quotes(listings, refdata).select(*key, *per).distinct()
+    listings = quotes.select("listing_id", "primary_mic").distinct()
+    return venue_quotes(listings, refdata).select(*key).distinct()
 
 
-def quote_timeline(marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
-    """For each ``isin`` and ``venue``, the one sound quote that stands after each instant of the tape."""
+def _near(quotes: DataFrame, trades: DataFrame, on: Sequence[str], before: timedelta, after: timedelta) -> DataFrame:
+    """Drop, before any shuffle, most quotes that are not within reach of a trade with the same ``on`` columns."""
+    first, last = (slice_number(F.col("tradetime") + F.lit(shift), MINUTE) for shift in (-before, after))
+    minutes = trades.select(*on, F.explode(F.sequence(first, last)).alias("minute"))
+    timed = thin_to_keys(quotes, trades, on).withColumn("minute", slice_number("event_timestamp", MINUTE))
+    return thin_to_keys(timed, minutes, minutes.columns).drop("minute")
+
+
+def quote_timeline(
+    marketdata: DataFrame,
+    refdata: DataFrame,
+    probes: DataFrame,
+    reach: tuple[timedelta, timedelta] | None = None,
+    on: Sequence[str] = ("isin", "venue"),
+) -> DataFrame:
+    """For each ``isin`` and ``venue``, the one sound quote that stands after each instant of the tape.
+
+    Quotes that none of the ``probes`` can need may be left out: those that differ from all in the ``on``
+    columns and, given a ``reach``, those further before or after every ``tradetime`` than that.
+    """
     quotes = venue_quotes(sound_quotes(marketdata), refdata)
-    return latest_quotes(quotes, ["event_timestamp", "isin", "venue"]).drop("event_timestamp")
+    needed = _near(quotes, probes, on, *reach) if reach else thin_to_keys(quotes, probes, on)
+    return latest_quotes(needed, ["event_timestamp", "isin", "venue"]).drop("event_timestamp")
+
+
+def listing_details(refdata: DataFrame) -> DataFrame:
+    """The listing columns that quotes receive, by ``id``. Quotes have a ``primary_mic`` of their own."""
+    return refdata.select("isin", "id", "currency", "primary_ticker")
 
 
 def with_listing_details(quotes: DataFrame, refdata: DataFrame) -> DataFrame:
     """Add every listing row with the quote's id: a repeated id gives two rows, an unknown one nulls."""
-    details = broadcast_if_small(refdata.select("isin", "id", "currency", "primary_ticker"))
+    details = broadcast_if_small(listing_details(refdata))
     return quotes.join(details, F.col("listing_id").eqNullSafe(F.col("id")), "left")
 
 

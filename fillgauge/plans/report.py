@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fillgauge.functions.numbers import null_positive_infinity
-from fillgauge.functions.times import calendar_date
 from fillgauge.functions.trading import report_slippage
-from fillgauge.operators.columns import column_named, map_floating_columns, not_null
-from fillgauge.operators.joins import lookup_join
-from fillgauge.plans.book import CONTEXT_COLUMNS, quote_context
+from fillgauge.operators.columns import column_named, map_floating_columns
+from fillgauge.operators.joins import lookup_join, thin_to_keys
+from fillgauge.plans.book import BY_KEY, CONTEXT_COLUMNS, quote_context
 from fillgauge.plans.checks import require_free_names, require_same_time_type
 from fillgauge.plans.quotes import in_state, keyed_quotes, quoted_keys
 from fillgauge.plans.trades import LISTING_COLUMNS, keyed_trades, with_listing
@@ -28,34 +27,32 @@ def execution_quality_report(
     phase: str = CONTINUOUS_TRADING,
     market_state: str = CONTINUOUS_TRADING,
     exact_neighbours: bool = False,
-    separate_days: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Attach bid, ask and mid in and around its second to each trade, and score its slippage.
 
     There is one row per trade and listing of its instrument, with every execution column. A trade
     whose instrument is never quoted on its venue is left out. One without a quote in its own second
     stays, with null metrics: nothing is filled forward. NaN and +Infinity come out as null.
+    Executions that already have a column which the report adds are refused.
 
     Args:
         phase: the trading phase of the trades to report.
         market_state: the state of the quotes to compare them with.
         exact_neighbours: take the ``_min_1s`` and ``_1s`` prices from exactly one second away,
             rather than from the nearest quoted second that lies next to some trade.
-        separate_days: treat each calendar date as a run of its own that sees no other date's rows.
+        keys: the :func:`quoted_keys` of the tape, if the caller has them already.
     """
     require_same_time_type(executions, marketdata)
-    require_free_names(executions, METRIC_COLUMNS)
-    per_day = ["date"] if separate_days else []
-    if separate_days:
-        marketdata = not_null(marketdata, "event_timestamp").withColumn("date", calendar_date("event_timestamp"))
-    series = ["isin_venue", *per_day]
-
+    require_free_names(executions, ADDED_COLUMNS)
     trades = keyed_trades(executions, phase)
-    keys = quoted_keys(in_state(marketdata, market_state), refdata, ["isin_venue"], per_day)
-    context = quote_context(trades, keyed_quotes(marketdata, refdata, market_state), series, exact_neighbours)
+    if keys is None:
+        keys = quoted_keys(in_state(marketdata, market_state), refdata, BY_KEY)
+    quotes = thin_to_keys(keyed_quotes(marketdata, refdata, market_state), trades, BY_KEY)
+    context = quote_context(trades, quotes, BY_KEY, exact_neighbours)
     # The quoted keys are joined last: by then Spark has measured them and need not shuffle the trades again.
-    quoted = lookup_join(with_context(trades, context, series), keys, series, "inner")
-    names = dict.fromkeys([*executions.columns, *ADDED_COLUMNS])
+    quoted = lookup_join(with_context(trades, context, BY_KEY), keys, BY_KEY, "inner")
+    names = [*executions.columns, *ADDED_COLUMNS]
     return map_floating_columns(with_listing(quoted, refdata).select(*map(column_named, names)), null_positive_infinity)
 
 

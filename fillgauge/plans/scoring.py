@@ -4,7 +4,7 @@ Unlike the report, these tables never repeat a trade for its listings, and a sco
 finite number or null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from fillgauge.functions.numbers import clip
 from fillgauge.functions.times import SECOND, round_time
 from fillgauge.functions.trading import finite_slippage, mid_price
 from fillgauge.operators.columns import not_null
-from fillgauge.operators.joins import lookup_join
-from fillgauge.plans.book import best_bid_offer
+from fillgauge.operators.joins import lookup_join, stack
+from fillgauge.plans.book import best_bid_offer, best_prices
 from fillgauge.plans.checks import require_same_time_type
 from fillgauge.plans.quotes import in_state, with_instrument, with_second
 from fillgauge.plans.trades import in_phase, with_date_and_side
@@ -30,10 +30,34 @@ CLIPPED_RANGE = (-1.0, 2.0)
 SCORE_TOLERANCE = 1e-6
 
 
+def _book_quotes(marketdata: DataFrame, refdata: DataFrame, series: Sequence[str]) -> DataFrame:
+    return not_null(with_instrument(with_second(in_state(marketdata)), refdata), *series)
+
+
 def second_book(marketdata: DataFrame, refdata: DataFrame, series: Sequence[str] = OWN_VENUE) -> DataFrame:
     """The best continuous bid and ask of every quoted second of each series."""
-    quotes = not_null(with_instrument(with_second(in_state(marketdata)), refdata), *series)
-    return best_bid_offer(quotes, series)
+    return best_bid_offer(_book_quotes(marketdata, refdata, series), series)
+
+
+def traded_book(
+    trades: DataFrame,
+    marketdata: DataFrame,
+    refdata: DataFrame,
+    series: Sequence[str] = OWN_VENUE,
+    offsets: Iterable[int] = (0,),
+) -> DataFrame:
+    """The part of :func:`second_book` that lies one of the ``offsets``, in seconds, after a trade's second.
+
+    The trades take part in the book's own aggregation, so the other seconds, which are most of them, are
+    dropped there and never shuffled again.
+    """
+    offset = F.explode(F.lit(list(offsets))).alias("offset")
+    seconds = not_null(trades, "tradetime", *series).select(*series, round_time("tradetime").alias("time"), offset)
+    wanted = seconds.withColumn("time", F.col("time") + F.col("offset") * F.lit(SECOND))
+    quotes = _book_quotes(marketdata, refdata, series).select(*series, "time", "best_bid_price", "best_ask_price")
+    has_both = F.count("offset").between(1, F.count("*") - 1)
+    buckets = stack(quotes, wanted).groupBy(*series, "time").agg(*best_prices(), has_both.alias("has_both"))
+    return buckets.filter("has_both").drop("has_both")
 
 
 def with_book(trades: DataFrame, book: DataFrame, series: Sequence[str] = OWN_VENUE, how: str = "left") -> DataFrame:
@@ -47,7 +71,8 @@ def score_trades(
     """Every continuous trade once, with ``date``, ``side``, ``time``, bid, ask and ``slippage``."""
     require_same_time_type(executions, marketdata)
     trades = with_date_and_side(in_phase(executions))
-    return with_book(trades, second_book(marketdata, refdata, series), series).withColumn("slippage", finite_slippage())
+    book = traded_book(trades, marketdata, refdata, series)
+    return with_book(trades, book, series).withColumn("slippage", finite_slippage())
 
 
 def scored_only(trades: DataFrame) -> DataFrame:

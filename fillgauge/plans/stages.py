@@ -102,6 +102,13 @@ def trade_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.with_date_and_side(Tables(spark, data_dir).executions).select("trade_id", "quantity", "side")
 
 
+def project_refdata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing row twice: with the columns that quotes look up, and with those that trades look up."""
+    refdata = Tables(spark, data_dir).refdata
+    lookups = {"quotes": quotes.listing_details(refdata), "trades": trades.listing_lookup(refdata)}
+    return stack(*[columns.select(F.lit(name).alias("lookup"), "*") for name, columns in lookups.items()])
+
+
 def enrich_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous trades with the ticker and venue of each listing of their instrument."""
     tables = Tables(spark, data_dir)

@@ -54,6 +54,7 @@ def with_listing(trades: DataFrame, refdata: DataFrame) -> DataFrame:
 
 def prepare_trades(executions: DataFrame, refdata: DataFrame, phase: str = CONTINUOUS_TRADING) -> DataFrame:
     """The trades of one phase with date, side and listing data. Fails at once if they are not unique."""
+    require_free_names(executions, ["date", "side", *LISTING_COLUMNS])
     trades = in_phase(executions, phase)
     require_unique_trades(trades)
     return with_listing(with_date_and_side(map_floating_columns(trades, nan_to_null)), refdata)

@@ -1,18 +1,22 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.files import SharedPath
+from fillgauge.files import TemporaryFolder
 from fillgauge.session import scoped_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folder that this run made for each table that it materialized.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -25,23 +29,31 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_root(spark)}/fillgauge-{purpose}-{uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared space. It lasts until this application ends."""
-    folder = SharedPath(spark, f"{shared_root(spark)}/fillgauge-{purpose}-{uuid4().hex}")
-    folder.create_temporary_folder()
-    return str(folder)
+    return str(_new_folder(spark, purpose))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and continue from those.
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer a true size and
     prunable columns for the steps that follow.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _OWN_FOLDERS[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the space of a table that :func:`materialize` returned, once all that needs it has been stored."""
+    _OWN_FOLDERS.pop(table).discard()
 
 
 def materialize_counting(

@@ -10,10 +10,10 @@ SLICE_SECONDS = "spark.fillgauge.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
 
 # Spark has no nanosecond timestamps, which pandas writes by default. This reads them as integers.
-READ_NANOSECONDS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
+READ_NANOSECONDS = "spark.sql.legacy.parquet.nanosAsLong"
 
 _SESSION_DEFAULTS = {
-    **READ_NANOSECONDS,
+    READ_NANOSECONDS: "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillgauge.sources.versions import Versions
+from fillgauge.sources.published import publish, published_schema
 
 # RFC 4180 quoting, untrimmed text and microsecond times. Spark's defaults escape with a backslash,
 # trim on writing and stop at milliseconds.
@@ -19,15 +19,15 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> str:
-    """Publish ``rows`` in place of any earlier output, and return the folder that holds the files.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Publish ``rows`` as the files of the folder ``path``, in place of any earlier output.
 
     Every file has a header. Sorted rows stay sorted when the files are taken in order of name.
     """
-    return Versions(rows.sparkSession, path).publish(rows.write.options(**_DIALECT).csv, rows.schema).folder
+    publish(rows.sparkSession, path, rows.write.options(**_DIALECT).csv, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_csv` last published, with its types. Empty text comes back as null."""
-    (version,) = Versions(spark, path).live()
-    return spark.read.schema(version.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(version.folder)
+    reader = spark.read.schema(published_schema(spark, path))
+    return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)

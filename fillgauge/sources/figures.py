@@ -4,10 +4,9 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from fillgauge.files import SharedPath
-from fillgauge.sources.versions import Versions
+from fillgauge.sources.published import publish
 
 _FILE = "figures.json"
 
@@ -18,10 +17,9 @@ def write_figures(spark: SparkSession, figures: Mapping[str, float | None], path
     def write(folder: str) -> None:
         (SharedPath(spark, folder) / _FILE).create(json.dumps(dict(figures), indent=2))
 
-    Versions(spark, path).publish(write, StructType())
+    publish(spark, path, write)
 
 
 def read_figures(spark: SparkSession, path: str) -> dict[str, float | None]:
     """Read what :func:`write_figures` last published."""
-    (version,) = Versions(spark, path).live()
-    return json.loads((SharedPath(spark, version.folder) / _FILE).read_text())
+    return json.loads((SharedPath(spark, path) / _FILE).read_text())

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs replace, append to or merge into."""
+"""Parquet tables that jobs append to or merge into."""
 
 from collections.abc import Sequence
 
@@ -8,19 +8,23 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fillgauge.files import SharedPath
 from fillgauge.operators.columns import column_named
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import broadcast_if_small, lookup_join
 from fillgauge.sources.versions import VERSION, Version, Versions
 
 DELETED = "is_deleted"
 
+# How many changes a table may gather before the newest are folded together.
+MAX_VERSIONS = 16
+
 
 class StoredTable:
-    """A Parquet table whose every write is all or nothing."""
+    """A Parquet table whose every write is all or nothing. Its files are sorted by ``sort_by``, if given."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -61,6 +65,8 @@ class StoredTable:
         self._publish(rows, replaces_from=versions[start].replaces_from, batch_id=versions[-1].batch_id)
 
     def _publish(self, rows: DataFrame, replaces_from: int | None, batch_id: int | None = None) -> Version:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         write = rows.write.partitionBy(*self.partition_by).parquet
         return self.versions.publish(write, rows.schema, replaces_from=replaces_from, batch_id=batch_id)
 
@@ -68,7 +74,7 @@ class StoredTable:
         """One scan over the versions. A column that only some of them have is null in the others."""
         columns = {column.name: column for version in versions for column in version.schema}
         schema = StructType([*columns.values(), StructField(VERSION, IntegerType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.versions.root))
         rows = reader.parquet(*[version.folder for version in versions]).select(*map(column_named, schema.names))
         return rows if where is None else rows.filter(where)
 
@@ -80,30 +86,49 @@ class KeyedTable(StoredTable):
     Rows with a true ``is_deleted`` column are deletions. Readers pick each key's newest rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, partition_by, sort_by)
         self.key = list(key)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` prunes every version, so it may only test what a key never changes."""
-        return super().read(where).filter(~F.col(DELETED)).drop(DELETED)
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that meet ``where`` and agree with a row of ``among`` in its columns.
+
+        Both narrow every version before the newest rows are picked, so they may only test what a key never
+        changes. If ``among`` is small, and stored or cached, other rows are dropped where they are read.
+        """
+        return self.read_with_deleted(where, among).filter(~F.col(DELETED)).drop(DELETED)
 
-    def read_with_deleted(self) -> DataFrame:
-        """Each key's newest rows, deletions included, with ``is_deleted`` and ``table_version``."""
-        return self._content(self.versions.live())
+    def read_with_deleted(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the deletions and ``is_deleted``."""
+        return self._content(self.versions.live(), where, among).drop(VERSION)
+
+    def merge(self, rows: DataFrame) -> None:
+        """:meth:`add` the rows of a delivery, and compact the table when its time has come."""
+        self.add(rows)
+        self.compact(MAX_VERSIONS)
 
     def _publish(self, rows: DataFrame, replaces_from: int | None, batch_id: int | None = None) -> Version:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         return super()._publish(flagged, replaces_from, batch_id)
 
-    def _content(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
+    def _content(
+        self, versions: Sequence[Version], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The oldest version is usually most of the table, so it is only looked up in the later ones."""
-        rows = super()._content(versions, where)
+
+        def scan(chosen: Sequence[Version]) -> DataFrame:
+            rows = StoredTable._content(self, chosen, where)
+            return rows if among is None else lookup_join(rows, broadcast_if_small(among), among.columns, "left_semi")
+
         if len(versions) == 1:
-            return rows
-        newest = super()._content(versions[1:], where).groupBy(*self.key).agg(F.max(VERSION).alias("_newest"))
-        if self.key == self.partition_by:
-            # There is one key per folder, and Spark already holds the list of those.
-            newest = F.broadcast(newest)
+            return scan(versions)
+        newest = scan(versions[1:]).groupBy(*self.key).agg(F.max(VERSION).alias("_newest"))
         is_current = F.col(VERSION) == F.coalesce("_newest", VERSION)
-        return lookup_join(rows, newest, self.key).filter(is_current).drop("_newest")
+        return lookup_join(scan(versions), newest, self.key).filter(is_current).drop("_newest")

@@ -3,15 +3,16 @@
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillgauge.errors import SchemaError
-from fillgauge.functions.times import narrow_nanos, parse_timestamp
+from fillgauge.files import SharedPath
+from fillgauge.functions.times import ISO_ZONED_TIME, narrow_nanos, parse_timestamp, utc_instant
+from fillgauge.session import READ_NANOSECONDS
 from fillgauge.sources import schemas
 from fillgauge.sources.schemas import TableSchema, lowercase_columns, require_columns
 
-_TIME_READERS = {"string": parse_timestamp, "bigint": narrow_nanos}
-
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
     """Where a data folder keeps a table: ``<name>.parquet``, either a file or a folder of files."""
@@ -19,7 +20,11 @@ def table_path(data_dir: str, schema: TableSchema) -> str:
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read Parquet as it is typed, with lower-case names, and check that the required columns exist."""
+    """Read Parquet as it is typed, with lower-case names, and check that the required columns exist.
+
+    Nanosecond times come as integers. The session keeps the setting for that, since the rows are read later.
+    """
+    spark.conf.set(READ_NANOSECONDS, "true")
     try:
         table = lowercase_columns(spark.read.parquet(path))
     except AnalysisException as error:
@@ -30,21 +35,48 @@ def scan_parquet(spark: SparkSession, path: str, schema: TableSchema) -> DataFra
     return table
 
 
-def read_table(spark: SparkSession, path: str, schema: TableSchema, check_times: bool = False) -> DataFrame:
-    """Read an input table, converting times that came as text or nanoseconds. Extra columns pass through.
+def _from_nanoseconds(table: DataFrame, name: str) -> Column:
+    """Spark reads zoned and zoneless nanoseconds alike, so a file's footer has to tell them apart."""
+    footers = [SharedPath.of_uri(table.sparkSession, uri).parquet_schema() for uri in table.inputFiles()[:1]]
+    is_zoned = f" {name} (timestamp(nanos,true))" in "".join(footers).lower()
+    return utc_instant(narrow_nanos(name)) if is_zoned else narrow_nanos(name)
+
+
+def _from_text(table: DataFrame, name: str, pattern: str | None) -> Column:
+    """Without a pattern, the first time decides whether all must have a zone or none may."""
+    if pattern:
+        return parse_timestamp(name, pattern)
+    first = table.filter(F.trim(name) != "").select(F.trim(name).rlike(ISO_ZONED_TIME)).first()
+    return parse_timestamp(name, zoned=bool(first and first[0]))
 
-    A malformed time fails the first job that needs it. With ``check_times``, any malformed time fails
-    right here, at the cost of one scan of the text column.
+
+def with_typed_times(
+    table: DataFrame, schema: TableSchema, time_pattern: str | None = None, check_times: bool = False
+) -> DataFrame:
+    """Convert times that came as text or nanoseconds: to ``timestamp`` if zoned, else to ``timestamp_ntz``.
+
+    Text is ISO unless a Spark datetime ``time_pattern`` is given. A malformed time fails the first job that
+    needs it. With ``check_times``, any malformed time fails right here, at the cost of a scan of the column.
     """
-    table = scan_parquet(spark, path, schema)
     for name, found in table.dtypes:
-        if schema.types.get(name) == "timestamp_ntz" and found in _TIME_READERS:
-            table = table.withColumn(name, _TIME_READERS[found](name))
-            if check_times and found == "string":
+        if schema.types.get(name) != "timestamp_ntz":
+            continue
+        if found == "bigint":
+            table = table.withColumn(name, _from_nanoseconds(table, name))
+        elif found == "string":
+            table = table.withColumn(name, _from_text(table, name, time_pattern))
+            if check_times:
                 table.select(name).write.format("noop").mode("append").save()
     return table
 
 
+def read_table(
+    spark: SparkSession, path: str, schema: TableSchema, time_pattern: str | None = None, check_times: bool = False
+) -> DataFrame:
+    """Read an input table :func:`with_typed_times`. Extra columns pass through."""
+    return with_typed_times(scan_parquet(spark, path, schema), schema, time_pattern, check_times)
+
+
 class Tables:
     """The input tables of one data folder, each opened on first use."""
 

@@ -1,12 +1,12 @@
-"""All-or-nothing publication of a job's output.
+"""The versions of a table that jobs change bit by bit.
 
-Each write goes to a new folder ``table_version=N`` and counts only once its marker file exists. A
-job that stops halfway therefore leaves the earlier output readable, and no write deletes anything.
-An output has one writer at a time.
+Each write goes to a new folder ``_versions/table_version=N`` and counts only once its marker file exists.
+A job that stops halfway therefore leaves the earlier content readable, and no write deletes anything.
+The leading underscore keeps plain readers from taking the versions for parts of one table. A table has
+one writer at a time.
 """
 
 import json
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,17 +32,28 @@ class Version:
 
 
 class Versions:
-    """The version folders under one output path."""
+    """The version folders of one table.
+
+    A writer remembers its last version and those that it has read, so the work of a stream's batch does not
+    grow with the number of batches before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = SharedPath(spark, path)
+        self.root = SharedPath(spark, path) / "_versions"
+        self._last_written: int | None = None
+        self._known: dict[int, Version] = {}
 
     def _numbers(self) -> list[int]:
         prefix = f"{VERSION}="
-        return sorted(int(name.removeprefix(prefix)) for name in self._root.child_names() if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in self.root.child_names() if name.startswith(prefix))
+
+    def _last_number(self) -> int:
+        if self._last_written and not self._folder(self._last_written + 1).exists():
+            return self._last_written
+        return max(self._numbers(), default=0)
 
     def _folder(self, number: int) -> SharedPath:
-        return self._root / f"{VERSION}={number}"
+        return self.root / f"{VERSION}={number}"
 
     def _finished(self, number: int) -> Version | None:
         folder = self._folder(number)
@@ -53,11 +64,12 @@ class Versions:
         return Version(number, str(folder), schema, manifest["replaces_from"], manifest["batch_id"])
 
     def _live_newest_first(self) -> Iterator[Version]:
-        replaced_from = math.inf
-        for number in reversed(self._numbers()):
-            if number < replaced_from and (version := self._finished(number)):
+        number = self._last_number()
+        while number > 0:
+            if version := self._known.get(number) or self._finished(number):
                 yield version
-                replaced_from = version.replaces_from
+                number = version.replaces_from
+            number -= 1
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
@@ -67,7 +79,8 @@ class Versions:
         """The versions that make up the current content, oldest first."""
         versions = list(self._live_newest_first())
         if not versions:
-            raise FileNotFoundError(f"Nothing has been published under {self._root}")
+            raise FileNotFoundError(f"Nothing has been published under {self.root}")
+        self._known = {version.number: version for version in versions}
         return versions[::-1]
 
     def superseded(self) -> list[str]:
@@ -87,11 +100,12 @@ class Versions:
 
         By default it replaces all earlier versions, and with ``replaces_from=None`` none of them.
         """
-        number = max(self._numbers(), default=0) + 1
+        number = self._last_number() + 1
         replaces_from = number if replaces_from is None else replaces_from
         folder = self._folder(number)
         write(str(folder))
         manifest = {"schema": schema.jsonValue(), "replaces_from": replaces_from, "batch_id": batch_id}
         (folder / _MANIFEST).create(json.dumps(manifest))
         (folder / _COMMITTED).create()
+        self._last_written = number
         return Version(number, str(folder), schema, replaces_from, batch_id)

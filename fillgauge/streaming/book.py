@@ -1,49 +1,57 @@
 """The one-second book, kept current from the quote stream.
 
 A late quote can change any second, so Spark's state store would have to keep every second for ever.
-Here the stored table is the state, and a batch reads back only the dates that it touches.
+Here the stored table is the state, and a batch reads back only the seconds that it touches.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import calendar_date
 from fillgauge.operators.joins import stack
 from fillgauge.plans.book import best_prices
 from fillgauge.plans.quotes import keyed_quotes
 from fillgauge.scratch import cached
-from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, on_dates_of, start
+from fillgauge.sources.stored import MAX_VERSIONS, KeyedTable
+from fillgauge.streaming.pruning import in_minutes_of, with_date_and_minute
+from fillgauge.streaming.runtime import LiveTable, StreamOutput, start
+
+
+def table_by_minute(spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTable:
+    """A table for rows :func:`with_date_and_minute`, laid out so that a few minutes can be read by themselves."""
+    return KeyedTable(spark, path, key, partition_by=["date"], sort_by=["minute"])
 
 
-def add_to_book(book: KeyedTable, buckets: DataFrame, batch_id: int) -> None:
-    """Combine one batch's buckets with the stored ones of the same seconds. A replayed batch is skipped."""
-    if book.has_batch(batch_id):
-        return
+def with_stored_quotes(book: KeyedTable, buckets: DataFrame) -> DataFrame:
+    """Combine a batch's buckets with the stored ones of the same seconds. ``num_new`` counts the batch's quotes."""
+    parts = [buckets.withColumn("num_new", F.col("num_quotes"))]
     if book.exists():
-        touched = book.read(on_dates_of(buckets)).join(buckets, book.key, "left_semi")
-        buckets = (
-            stack(buckets, touched)
-            .groupBy(*book.key, "date")
-            .agg(
-                F.max("best_bid").alias("best_bid"),
-                F.min("best_ask").alias("best_ask"),
-                F.sum("num_quotes").alias("num_quotes"),
-            )
-        )
-    book.add(buckets.hint("rebalance", "date"), batch_id)
+        parts.append(book.read(in_minutes_of(buckets), among=buckets.select(*book.key)))
+    return stack(*parts).groupBy(*book.key, "date", "minute").agg(
+        F.max("best_bid").alias("best_bid"),
+        F.min("best_ask").alias("best_ask"),
+        *[F.sum(name).alias(name) for name in ("num_quotes", "num_new")],
+    )
+
+
+def add_to_book(book: KeyedTable, combined: DataFrame, batch_id: int) -> None:
+    """Store those buckets :func:`with_stored_quotes` that have new quotes. A replayed batch is skipped."""
+    if not book.has_batch(batch_id):
+        book.add(combined.filter("num_new > 0").drop("num_new").hint("rebalance", "date"), batch_id)
     book.compact(MAX_VERSIONS)
 
 
 def maintain_second_book(marketdata: DataFrame, refdata: DataFrame, output: StreamOutput) -> LiveTable:
     """Keep the best bid, best ask and number of quotes of every instrument, venue and second."""
     spark = marketdata.sparkSession
-    book = KeyedTable(spark, f"{output.folder}/second_book", ["isin_venue", "time"], partition_by=["date"])
+    book = table_by_minute(spark, f"{output.folder}/second_book", ["isin_venue", "time"])
 
     def absorb(quotes: DataFrame, batch_id: int) -> None:
         seconds = quotes.groupBy(*book.key).agg(*best_prices(), F.count("*").alias("num_quotes"))
-        with cached(seconds.withColumn("date", calendar_date("time"))) as buckets:
-            add_to_book(book, buckets, batch_id)
+        with cached(with_date_and_minute(seconds, "time")) as buckets:
+            add_to_book(book, with_stored_quotes(book, buckets), batch_id)
 
     quotes = keyed_quotes(marketdata, refdata).select(*book.key, "best_bid_price", "best_ask_price")
-    return LiveTable(start(spark, quotes.writeStream.foreachBatch(absorb), output), lambda: book.read().drop("date"))
+    query = start(spark, quotes.writeStream.foreachBatch(absorb), output)
+    return LiveTable(query, lambda: book.read().drop("date", "minute"))

@@ -1,25 +1,26 @@
 """Bursts of trading per instrument and venue, revised as late fills arrive.
 
 Spark's session windows either drop late rows or rewrite every session in every batch. Here the stored
-table is the state: a batch reopens only the bursts that its fills could touch.
+table is the state: a batch reopens only the bursts that its fills touch.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import SECOND, calendar_date, date_literal, slice_number
+from fillgauge.functions.times import SECOND, calendar_date, slice_number
 from fillgauge.functions.trading import turnover, volume
-from fillgauge.operators.joins import lookup_join, stack
+from fillgauge.operators.joins import stack
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import priced_trades
 from fillgauge.scratch import cached
-from fillgauge.sources.stored import DELETED, KeyedTable
-from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, start
+from fillgauge.sources.stored import DELETED, MAX_VERSIONS, KeyedTable
+from fillgauge.streaming.pruning import covering_ranges, date_of_minute, minute_number, overlaps
+from fillgauge.streaming.runtime import LiveTable, StreamOutput, start
 
 # A burst that grows becomes a new row, so a row never leaves the folder of the date on which it ends.
-_KEY = ["end_time", *OWN_VENUE]
+_KEY = ["end_time", "start_time", *OWN_VENUE]
 _TOTALS = ["num_trades", "net_quantity", "volume", "turnover"]
 
 
@@ -36,55 +37,59 @@ def _fragments(trades: DataFrame, max_gap: timedelta) -> DataFrame:
     ).drop("cell")
 
 
-def _joined_up(fragments: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Merge fragments and bursts that overlap or lie at most ``max_gap`` apart."""
-    by_start = Window.partitionBy(*OWN_VENUE).orderBy("start_time")
-    reached = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fragments.withColumn("opens", F.col("start_time") > reached + F.lit(max_gap))
-        .withColumn("burst", F.count_if("opens").over(by_start))
-        .groupBy(*OWN_VENUE, "burst")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            *[F.sum(name).alias(name) for name in _TOTALS],
-        )
-        .drop("burst")
-        .withColumn("date", calendar_date("end_time"))
-    )
+def _placement() -> dict[str, Column]:
+    """The columns by which stored bursts are found."""
+    minutes = {"first_minute": minute_number("start_time"), "last_minute": minute_number("end_time")}
+    return {"date": calendar_date("end_time"), **minutes}
+
+
+def _nearby_bursts(fragments: DataFrame, table: KeyedTable, max_gap: timedelta) -> DataFrame:
+    """The stored bursts of the batch's instruments that reach into the minutes around its fragments."""
+    first, last = F.col("start_time") - F.lit(max_gap), F.col("end_time") + F.lit(max_gap)
+    minutes = covering_ranges(fragments, F.explode(F.sequence(minute_number(first), minute_number(last))))
+    near = overlaps(minutes, "first_minute", "last_minute")
+    if minutes:
+        near &= F.col("date") >= date_of_minute(minutes[0][0])
+    return table.read(near, among=fragments.select(*OWN_VENUE).distinct()).select(*fragments.columns)
 
 
 def _changes(fragments: DataFrame, table: KeyedTable, max_gap: timedelta) -> DataFrame:
-    """Deletions of the stored bursts near the new fragments, and the bursts that take their place."""
-    if not table.exists():
-        return _joined_up(fragments, max_gap)
-    reach = fragments.groupBy(*OWN_VENUE).agg(
-        (F.min("start_time") - F.lit(max_gap)).alias("earliest"), (F.max("end_time") + F.lit(max_gap)).alias("latest")
+    """The bursts that hold a new fragment, and deletions of the stored bursts that they take the place of."""
+    pieces = fragments.withColumn("is_new", F.lit(True))
+    if table.exists():
+        pieces = stack(pieces, _nearby_bursts(fragments, table, max_gap).withColumn("is_new", F.lit(False)))
+    by_start = Window.partitionBy(*OWN_VENUE).orderBy("start_time")
+    reached = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    touched = (
+        pieces.withColumn("opens", F.col("start_time") > reached + F.lit(max_gap))
+        .withColumn("burst", F.count_if("opens").over(by_start))
+        .withColumn("is_touched", F.max("is_new").over(Window.partitionBy(*OWN_VENUE, "burst")))
+        .filter("is_touched")
     )
-    first_date = reach.agg(calendar_date(F.min("earliest"))).first()[0]
-    reopened = (
-        lookup_join(table.read(F.col("date") >= date_literal(first_date)), reach, OWN_VENUE, "inner")
-        .filter((F.col("end_time") >= F.col("earliest")) & (F.col("start_time") <= F.col("latest")))
-        .drop("earliest", "latest")
+    joined_up = touched.groupBy(*OWN_VENUE, "burst").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        *[F.sum(name).alias(name) for name in _TOTALS],
     )
-    revised = _joined_up(stack(reopened, fragments), max_gap)
-    return stack(revised.withColumn(DELETED, F.lit(False)), reopened.withColumn(DELETED, F.lit(True)))
+    replaced = touched.filter("not is_new").select(*fragments.columns)
+    return stack(joined_up.drop("burst").withColumn(DELETED, F.lit(False)), replaced.withColumn(DELETED, F.lit(True)))
 
 
 def maintain_trade_bursts(executions: DataFrame, output: StreamOutput, max_gap: timedelta = 30 * SECOND) -> LiveTable:
     """Keep one row per burst: a run of priced continuous trades with no pause longer than ``max_gap``."""
     spark = executions.sparkSession
-    table = KeyedTable(spark, f"{output.folder}/trade_bursts", _KEY, partition_by=["date"])
+    table = KeyedTable(spark, f"{output.folder}/trade_bursts", _KEY, partition_by=["date"], sort_by=["last_minute"])
 
     def absorb(trades: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             with cached(_fragments(trades, max_gap)) as fragments:
-                table.add(_changes(fragments, table, max_gap).hint("rebalance", "date"), batch_id)
+                changes = _changes(fragments, table, max_gap).withColumns(_placement())
+                table.add(changes.hint("rebalance", "date"), batch_id)
         table.compact(MAX_VERSIONS)
 
     def bursts() -> DataFrame:
         priced = table.read().withColumn("average_price", F.col("turnover") / F.col("volume"))
-        return priced.drop("volume", "turnover", "date")
+        return priced.drop("volume", "turnover", *_placement())
 
     trades = priced_trades(executions).select(*OWN_VENUE, "tradetime", "quantity", "price")
     return LiveTable(start(spark, trades.writeStream.foreachBatch(absorb), output), bursts)

@@ -8,8 +8,10 @@ from fillgauge.functions.numbers import nan_to_null, sum_or_zero
 from fillgauge.functions.times import calendar_date
 from fillgauge.loads.feed import REPORTED_COLUMNS
 from fillgauge.operators.columns import not_null
+from fillgauge.operators.joins import broadcast_if_small
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
 from fillgauge.sources.stored import KeyedTable, StoredTable
+from fillgauge.streaming.pruning import covering_ranges, overlaps
 from fillgauge.streaming.runtime import LiveTable, StreamOutput, keep_current
 
 
@@ -43,14 +45,19 @@ def maintain_venue_day_counts(executions: DataFrame, output: StreamOutput) -> Li
 
 
 def maintain_order_progress(executions: DataFrame, parent_orders: DataFrame, output: StreamOutput) -> LiveTable:
-    """Keep how far each order is filled, and at what price. Only orders that change are looked up."""
+    """Keep how far each order is filled, and at what price.
+
+    A batch reads only the ranges of ``parent_orders`` that hold its orders, which is little if the ids
+    rise through the files, and shuffles only those orders.
+    """
     filled, wanted = F.col("filled_quantity"), F.abs("order_quantity")
     status = F.when(filled < wanted, "partial").when(filled == wanted, "filled").when(filled > wanted, "overfilled")
-    progress = (
-        fills_per_order(executions)
-        .join(parent_orders.select("order_id", "order_quantity"), "order_id", "left")
-        .withColumn("status", status.otherwise("unknown"))
-        .drop("order_quantity")
-    )
+
+    def with_status(changed: DataFrame) -> DataFrame:
+        nearby = parent_orders.filter(overlaps(covering_ranges(changed, "order_id"), "order_id"))
+        orders = nearby.join(broadcast_if_small(changed.select("order_id")), "order_id", "left_semi")
+        compared = changed.join(orders.select("order_id", "order_quantity"), "order_id", "left")
+        return compared.withColumn("status", status.otherwise("unknown")).drop("order_quantity")
+
     table = KeyedTable(executions.sparkSession, f"{output.folder}/order_progress", ["order_id"])
-    return keep_current(progress, table, output)
+    return keep_current(fills_per_order(executions), table, output, with_status)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.trading import mid_price, spread_bps
+from fillgauge.operators.joins import stack
 from fillgauge.plans.quotes import latest_quotes, sound_quotes
 from fillgauge.sources.stored import DELETED, KeyedTable
+from fillgauge.streaming.pruning import covering_ranges, minute_number, overlaps
 from fillgauge.streaming.runtime import LiveTable, StreamOutput, keep_current
 
 
@@ -21,14 +23,24 @@ def maintain_wide_spread_alerts(
 ) -> LiveTable:
     """Keep an alert for each listing and sliding five minutes whose mean spread exceeds the threshold.
 
-    An alert is deleted when late quotes bring the mean back down.
+    An alert is deleted when late quotes bring the mean back down. Other narrow windows leave no trace.
     """
     windows = (
         sound_quotes(marketdata)
         .groupBy("listing_id", F.window("event_timestamp", "5 minutes", "1 minute").start.alias("window_start"))
         .agg(F.count("*").alias("num_quotes"), F.avg(spread_bps()).alias("mean_spread_bps"))
     )
-    is_narrow = F.col("mean_spread_bps") <= threshold_bps
-    alerts = windows.filter(F.col("num_quotes") >= min_quotes).withColumn(DELETED, is_narrow)
-    table = KeyedTable(marketdata.sparkSession, f"{output.folder}/wide_spread_alerts", ["window_start", "listing_id"])
-    return keep_current(alerts, table, output)
+    key = ["window_start", "listing_id"]
+    table = KeyedTable(marketdata.sparkSession, f"{output.folder}/wide_spread_alerts", key, sort_by=["minute"])
+
+    def raised_and_withdrawn(changed: DataFrame) -> DataFrame:
+        is_narrow = F.col("mean_spread_bps") <= threshold_bps
+        judged = changed.withColumns({DELETED: is_narrow, "minute": minute_number("window_start")})
+        wide, narrow = judged.filter(~F.col(DELETED)), judged.filter(DELETED)
+        if not table.exists():
+            return wide
+        stale = table.read(overlaps(covering_ranges(narrow, "minute"), "minute"), among=narrow.select(*key))
+        return stack(wide, stale.withColumn(DELETED, F.lit(True)))
+
+    live = keep_current(windows.filter(F.col("num_quotes") >= min_quotes), table, output, raised_and_withdrawn)
+    return LiveTable(live.query, lambda: live.read().drop("minute"))

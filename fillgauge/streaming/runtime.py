@@ -4,14 +4,14 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fillgauge.files import SharedPath
+from fillgauge.scratch import cached
 from fillgauge.session import scoped_settings
 from fillgauge.sources.schemas import TableSchema
-from fillgauge.sources.stored import StoredTable
+from fillgauge.sources.stored import MAX_VERSIONS, StoredTable
 
 # State that never expires belongs on disk, with only each batch's changes sent to the checkpoint.
 # A session that has chosen any of these keeps its own choice.
@@ -23,9 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# How many batches of changes a table may gather before the newest are folded together.
-MAX_VERSIONS = 16
-
 
 def read_stream(spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file, with the table's declared schema."""
@@ -72,19 +69,25 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: StreamOutput) -
         return writer.option("checkpointLocation", f"{output.folder}/checkpoint").trigger(**trigger).start()
 
 
-def on_dates_of(batch: DataFrame) -> Column:
-    """A filter that limits a stored table to the date folders that a batch can touch."""
-    days = batch.agg(F.collect_set(F.unix_date("date"))).first()[0]
-    return F.unix_date("date").isin(days)
-
+def keep_current(
+    aggregate: DataFrame,
+    table: StoredTable,
+    output: StreamOutput,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> LiveTable:
+    """Add the rows of a streaming aggregate to ``table`` as they change. A replayed batch is skipped.
 
-def keep_current(aggregate: DataFrame, table: StoredTable, output: StreamOutput) -> LiveTable:
-    """Add the rows of a streaming aggregate to ``table`` as they change. A replayed batch is skipped."""
+    ``prepare`` turns a batch's changes, which it may read several times, into the rows to add.
+    """
 
     def store(changes: DataFrame, batch_id: int) -> None:
+        # Spark saves a batch's state only while computing its rows, so all must be computed, even in a replay.
         if table.has_batch(batch_id):
-            # Spark saves a batch's state only while computing its rows, so a replay must still compute them.
             changes.write.format("noop").mode("append").save()
+        elif prepare:
+            with cached(changes):
+                changes.count()
+                table.add(prepare(changes), batch_id)
         else:
             table.add(changes, batch_id)
         table.compact(MAX_VERSIONS)

@@ -8,7 +8,7 @@ new trades to the book, and changed seconds to the scores.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.functions.times import calendar_date, round_time
+from fillgauge.functions.times import round_time
 from fillgauge.functions.trading import finite_slippage
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.plans.book import best_prices
@@ -16,9 +16,10 @@ from fillgauge.plans.quotes import keyed_quotes
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase
 from fillgauge.scratch import cached
-from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming.book import add_to_book
-from fillgauge.streaming.runtime import MAX_VERSIONS, LiveTable, StreamOutput, on_dates_of, start
+from fillgauge.sources.stored import MAX_VERSIONS
+from fillgauge.streaming.book import add_to_book, table_by_minute, with_stored_quotes
+from fillgauge.streaming.pruning import in_minutes_of, with_date_and_minute
+from fillgauge.streaming.runtime import LiveTable, StreamOutput, start
 
 _BUCKET = ["time", *OWN_VENUE]
 _PRICES = ["best_bid", "best_ask"]
@@ -31,7 +32,8 @@ def _reduced(batch: DataFrame) -> DataFrame:
     """One pass over both streams: every trade stays, with a non-null ``arrival_row``, and quotes become buckets."""
     numbered = batch.withColumn("arrival_row", F.when(F.col("is_trade"), F.monotonically_increasing_id()))
     groups = numbered.groupBy(*_BUCKET, *_FILL, "arrival_row")
-    return groups.agg(*best_prices(), F.count("*").alias("num_quotes")).withColumn("date", calendar_date("time"))
+    quotes = F.count_if(F.col("is_trade").isNull()).alias("num_quotes")
+    return with_date_and_minute(groups.agg(*best_prices(), quotes), "time")
 
 
 def _revised(scores: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -48,22 +50,24 @@ def maintain_trade_scores(
 ) -> LiveTable:
     """Keep one row per continuous trade, quoted or not, with the bid, ask and slippage of its second."""
     spark = executions.sparkSession
-    book = KeyedTable(spark, f"{output.folder}/book", _BUCKET, partition_by=["date"])
-    scores = KeyedTable(spark, f"{output.folder}/scores", _ARRIVAL, partition_by=["date"])
+    book = table_by_minute(spark, f"{output.folder}/book", _BUCKET)
+    scores = table_by_minute(spark, f"{output.folder}/scores", _ARRIVAL)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if scores.has_batch(batch_id):
             return
-        with cached(_reduced(batch)) as news:
+        # A trade counts as a bucket without quotes, so one read of the book serves trades and quotes.
+        with cached(_reduced(batch)) as news, cached(with_stored_quotes(book, news)) as seconds:
             is_trade = F.col("arrival_row").isNotNull()
-            buckets = news.filter(~is_trade).select(*_BUCKET, *_PRICES, "num_quotes", "date")
             arrival = F.lit(batch_id).cast("long").alias("arrival_batch")
-            trades = news.filter(is_trade).select(*_BUCKET, *_FILL, "arrival_row", arrival, "date")
+            trades = news.filter(is_trade).select(*_BUCKET, *_FILL, "arrival_row", arrival, "date", "minute")
 
-            add_to_book(book, buckets, batch_id)
-            quoted = lookup_join(trades, book.read(on_dates_of(trades)).select(*_BUCKET, *_PRICES), _BUCKET)
+            add_to_book(book, seconds, batch_id)
+            quoted = lookup_join(trades, seconds.select(*_BUCKET, *_PRICES), _BUCKET)
             if scores.exists():
-                quoted = stack(quoted, _revised(scores.read(on_dates_of(buckets)), buckets))
+                buckets = news.filter(~is_trade)
+                affected = scores.read(in_minutes_of(buckets), among=buckets.select(*_BUCKET))
+                quoted = stack(quoted, _revised(affected, buckets))
             scores.add(quoted.withColumn("slippage", finite_slippage()).hint("rebalance", "date"), batch_id)
         scores.compact(MAX_VERSIONS)
 

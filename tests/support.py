@@ -1,6 +1,8 @@
 """Comparing tables, and running SQL definitions on a data folder."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -97,3 +99,24 @@ def clipped(values: np.ndarray) -> np.ndarray:
 def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
     """The result of SQL that may name definitions in a ``-- uses:`` line."""
     return run_sql(standalone(sql), data_dir).to_pandas()
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[dict]]:
+    """Collect the ``stage`` of each task run in a block, and the rows that it read from ``files`` and ``shuffles``."""
+    context, tasks = spark.sparkContext._jsc.sc(), []
+
+    def stages() -> set[tuple[int, int]]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+        return {(stage.stageId(), stage.attemptId()) for stage in map(listed.apply, range(listed.size()))}
+
+    last = max(stages(), default=(-1, 0))
+    yield tasks
+    for stage in (stage for stage in stages() if stage > last):
+        listed = context.statusStore().taskList(*stage, 10_000)
+        for task in (task for task in map(listed.apply, range(listed.size())) if task.taskMetrics().isDefined()):
+            metrics = task.taskMetrics().get()
+            read = metrics.inputMetrics().recordsRead(), metrics.shuffleReadMetrics().recordsRead()
+            tasks.append({"stage": stage, **dict(zip(("files", "shuffles"), read))})

@@ -16,12 +16,13 @@ def test_stopped_backfill_resumes_without_redoing_complete_dates(spark, awkward_
     failing = executions.withColumn("remark", F.when(on_last_date, F.raise_error("stop")).otherwise(F.col("remark")))
 
     with pytest.raises(PySparkException, match="stop"):
-        backfill_report(failing, marketdata, refdata, table, dates_per_step=4)
+        backfill_report(failing, marketdata, refdata, table)
     done = complete_dates(table)
-    assert len(done) == 4
+    traded = {day for (day,) in executions.select(F.to_date("tradetime")).dropna().distinct().collect()}
+    assert done == {day for day in traded if day < date(2024, 3, 31)} and len(done) > 4
 
     resumed = backfill_report(executions, marketdata, refdata, table)
-    assert resumed and done.isdisjoint(resumed)
+    assert resumed == [date(2024, 3, 31)]
     assert backfill_report(executions, marketdata, refdata, table) == []
     assert_matches_definition(table.read(), "daily_report_backfill", awkward_dir)
 

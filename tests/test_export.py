@@ -3,19 +3,23 @@ from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from fillgauge import export_report
+from fillgauge import Tables, export_report
 from fillgauge.cli import main
 from fillgauge.errors import RepeatedTradesError, SchemaError
+from fillgauge.plans import stages
 from fillgauge.plans.report import METRIC_COLUMNS
+from fillgauge.session import READ_NANOSECONDS, scoped_settings
 from fillgauge.sources import schemas
 from fillgauge.sources.csv_files import read_csv
 from fillgauge.sources.figures import read_figures
 from tests.awkward_tables import arrow_table
-from tests.support import at, tuples
+from tests.support import at, recorded_tasks, tuples
 from tests.worked_example import QUOTES, REFDATA, REPORT, TRADES
 
 
@@ -52,6 +56,66 @@ def test_run_writes_a_sorted_report_and_a_rerun_replaces_it(spark, tmp_path):
 
     export_report(spark, *write_inputs(tmp_path, TRADES[:1]), output)
     assert tuples(read_csv(spark, f"{output}/report"), "trade_id") == [(1,)]
+    plain = spark.read.csv(f"{output}/report", header=True)
+    assert plain.columns == list(rows[0]) and tuples(plain, "trade_id") == [("1",)]
+
+
+def with_times(convert, *columns):
+    def reshape(table):
+        for name in set(columns) & set(table.column_names):
+            table = table.set_column(table.column_names.index(name), name, convert(table[name]))
+        return table
+
+    return reshape
+
+
+def in_berlin(times):
+    return pc.assume_timezone(times, "Europe/Berlin")
+
+
+BOTH_TIMES = "tradetime", "event_timestamp"
+# Each way of writing times, without and with a zone.
+TIME_FORMS = {
+    "microseconds": (lambda times: times, in_berlin),
+    "nanoseconds": (lambda times: times.cast("timestamp[ns]"), lambda times: in_berlin(times.cast("timestamp[ns]"))),
+    "text": (lambda times: times.cast("string"), lambda times: pc.strftime(in_berlin(times), "%Y-%m-%dT%H:%M:%S%Ez")),
+}
+
+
+@pytest.mark.parametrize("form", TIME_FORMS)
+@pytest.mark.parametrize("columns", [BOTH_TIMES, BOTH_TIMES[::-1]])
+def test_zones_on_one_side_only_fail(spark, tmp_path, form, columns):
+    first, second = (with_times(convert, name) for convert, name in zip(TIME_FORMS[form], columns))
+    paths = write_inputs(tmp_path, reshape=lambda table: first(second(table)))
+    with pytest.raises(SchemaError, match="Trade times are"):
+        export_report(spark, *paths, str(tmp_path / "out"))
+    with pytest.raises(SchemaError, match="Trade times are"):
+        stages.check_time_types(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("form", TIME_FORMS)
+def test_zones_on_both_sides_give_the_same_scores(spark, tmp_path, form):
+    paths = write_inputs(tmp_path, reshape=with_times(TIME_FORMS[form][1], *BOTH_TIMES))
+    report = export_report(spark, *paths, str(tmp_path / "out")).report
+    local = report.withColumn("time", F.col("time").cast("timestamp_ntz"))
+    assert tuples(local, "trade_id", "side", "time", *METRIC_COLUMNS) == REPORT
+
+
+def test_nanosecond_files_need_no_session_setting(spark, tmp_path):
+    write_inputs(tmp_path, reshape=with_times(TIME_FORMS["nanoseconds"][0], *BOTH_TIMES))
+    with scoped_settings(spark, {READ_NANOSECONDS: "false"}):
+        assert tuples(Tables(spark, str(tmp_path)).executions, "tradetime") == sorted(row[3:4] for row in TRADES)
+
+
+def test_run_reads_the_tape_twice_and_not_at_all_if_the_trades_fail(spark, tmp_path):
+    def long_tape(table):
+        return pa.concat_tables([table] * 1000) if "market_state" in table.column_names else table
+
+    with recorded_tasks(spark) as passing:
+        export_report(spark, *write_inputs(tmp_path, reshape=long_tape), str(tmp_path / "out"))
+    with recorded_tasks(spark) as failing, pytest.raises(RepeatedTradesError):
+        export_report(spark, *write_inputs(tmp_path, TRADES * 2, long_tape), str(tmp_path / "out"))
+    assert [sum(task["files"] for task in tasks) // (1000 * len(QUOTES)) for tasks in (passing, failing)] == [2, 0]
 
 
 def test_upper_case_names_and_text_times_give_the_same_report(spark, tmp_path):
@@ -115,6 +179,15 @@ def test_command_line_prints_the_report_folder(spark, tmp_path, capsys):
     assert len(file_rows(capsys.readouterr().out.strip())) == len(REPORT)
 
 
+def test_command_line_takes_time_patterns(spark, tmp_path, capsys):
+    command = report_command(tmp_path, TRADES)
+    write_inputs(tmp_path, reshape=with_times(lambda times: pc.strftime(times, "%d.%m.%Y %H:%M:%S"), *BOTH_TIMES))
+    pattern = "dd.MM.yyyy HH:mm:ss.SSSSSS"
+    main([*command, "--trade-time-pattern", pattern, "--quote-time-pattern", pattern])
+    report = read_csv(spark, capsys.readouterr().out.strip())
+    assert tuples(report, "trade_id", "side", "time", *METRIC_COLUMNS) == REPORT
+
+
 def test_command_line_explains_a_failed_check(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(report_command(tmp_path, TRADES + TRADES[:1]))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from fillgauge import Tables
 from fillgauge.errors import SchemaError
 from fillgauge.loads import corrections, feed, queries, tape
+from fillgauge.loads.merge import last_message_table, merge_feed
 from fillgauge.loads.vendor_quotes import load_vendor_quotes
 from fillgauge.plans.scoring import score_trades
-from fillgauge.sources import schemas
-from fillgauge.sources.stored import KeyedTable, StoredTable
+from fillgauge.sources import schemas, stored
+from fillgauge.sources.stored import KeyedTable
 from fillgauge.sources.tables import table_path
 from tests.awkward_tables import arrow_table
 from tests.support import assert_matches_definition, assert_same_rows, at, table_of, tuples
@@ -21,9 +22,12 @@ from tests.worked_example import OPEN, TRADES
 
 def test_feed_load_stores_trades_and_quarantine_and_can_be_rerun(spark, awkward_dir, tmp_path):
     path = table_path(awkward_dir, schemas.EXECUTION_FEED)
-    first, second = (feed.load_feed(spark, path, str(tmp_path)) for _ in range(2))
-    assert_same_rows(second.accepted, first.accepted)
-    assert_same_rows(second.quarantined, first.quarantined)
+    first = feed.load_feed(spark, path, str(tmp_path))
+    accepted, quarantined = first.accepted.toArrow(), first.quarantined.toArrow()
+    second = feed.load_feed(spark, path, str(tmp_path))
+    assert_same_rows(second.accepted, accepted)
+    assert_same_rows(second.quarantined, quarantined)
+    assert spark.read.parquet(str(tmp_path / "trades")).count() == len(accepted)
     assert set(tuples(second.quarantined, "reason")) == {("no_id",), ("bad_time",)}
     assert all(Path(file).parent.name.startswith("date=") for file in second.accepted.inputFiles())
 
@@ -38,7 +42,7 @@ def test_feed_of_the_wrong_type_is_refused(spark, tmp_path):
 def test_merging_the_same_feed_again_changes_no_trade(spark, awkward_dir, tmp_path):
     tables, trades = Tables(spark, awkward_dir), corrections.trade_table(spark, str(tmp_path))
     trades.replace(tables.executions)
-    first, second = (feed.merge_feed(trades, tables.execution_feed) for _ in range(2))
+    first, second = (merge_feed(tables.execution_feed, str(tmp_path)) for _ in range(2))
     assert_same_rows(second, first.withColumn("outcome", F.lit("unchanged")))
 
 
@@ -65,9 +69,9 @@ def test_older_delivery_does_not_undo_a_newer_one(spark, tmp_path):
     trades = corrections.trade_table(spark, str(tmp_path))
     trades.replace(table_of(spark, schemas.EXECUTIONS, TRADES[:2]))
     newer = table_of(spark, schemas.EXECUTION_FEED, [message(1, 7.0, "12:00"), message(2, 7.0, "12:00")])
-    feed.merge_feed(trades, newer)
+    merge_feed(newer, str(tmp_path))
     late = table_of(spark, schemas.EXECUTION_FEED, [message(1, 6.0, "11:00"), message(2, 8.0, "13:00")])
-    merged = feed.merge_feed(trades, late)
+    merged = merge_feed(late, str(tmp_path))
     assert tuples(merged, "trade_id", "price", "outcome") == [(1, 7, "unchanged"), (2, 8, "updated")]
 
 
@@ -76,10 +80,67 @@ def test_merge_does_not_bring_back_a_cancelled_trade(spark, tmp_path):
     trades.replace(table_of(spark, schemas.EXECUTIONS, TRADES[:2]))
     cancellation = table_of(spark, schemas.TRADE_CORRECTIONS, [(1, 1, "CANCEL", at("10:00"))])
     corrections.apply_corrections(cancellation, str(tmp_path))
-    merged = feed.merge_feed(trades, table_of(spark, schemas.EXECUTION_FEED, [message(1, 7.0, "12:00")]))
+    merged = merge_feed(table_of(spark, schemas.EXECUTION_FEED, [message(1, 7.0, "12:00")]), str(tmp_path))
     assert tuples(merged, "trade_id") == [(2,)]
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_merges_and_corrections_give_the_same_trades_in_either_order(spark, request, tmp_path, folder):
+    data_dir, jobs = request.getfixturevalue(folder), [queries.upsert_feed_trades, queries.apply_trade_corrections]
+    own_column = dict(zip(jobs, ["outcome", "num_amendments"]))
+    stores = {str(tmp_path / "merge_first"): jobs, str(tmp_path / "corrections_first"): jobs[::-1]}
+    for store, in_order in stores.items():
+        for job in in_order:
+            assert job(spark, data_dir, store).columns == [*schemas.EXECUTIONS.types, own_column[job]]
+    for table in (corrections.trade_table, corrections.set_aside_table):
+        assert_same_rows(*[table(spark, store).read() for store in stores])
+
+
+def test_merge_keeps_amendments_and_applies_those_that_came_before_their_trade(spark, tmp_path):
+    folder, noon = str(tmp_path), at("12:00")
+    corrections.trade_table(spark, folder).replace(table_of(spark, schemas.EXECUTIONS, TRADES[:1]))
+    early = [(1, 1, "AMEND", noon, None, 5.0), (2, 2, "AMEND", noon, 9), (3, 3, "CANCEL", noon)]
+    corrections.apply_corrections(table_of(spark, schemas.TRADE_CORRECTIONS, early), folder)
+    messages = table_of(spark, schemas.EXECUTION_FEED, [message(trade_id, 7.0, "13:00") for trade_id in (1, 2, 3)])
+    merged = merge_feed(messages, folder)
+    assert tuples(merged, "trade_id", "quantity", "price", "outcome") == [(1, 1, 5, "updated"), (2, 9, 7, "inserted")]
+    assert corrections.set_aside_table(spark, folder).read().count() == 0
+
+
+def test_merge_writes_little_more_than_the_trades_that_change(spark, sample_dir, tmp_path):
+    changed = queries.upsert_feed_trades(spark, sample_dir, str(tmp_path)).filter("outcome != 'unchanged'").count()
+    written = spark.read.parquet(corrections.trade_table(spark, str(tmp_path)).versions.latest().folder).count()
+    assert 0 < changed <= written <= 1.1 * changed
+
+
+def test_merge_stopped_before_it_records_its_messages_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch):
+    add = KeyedTable.add
+
+    def stop_before_the_messages(table, rows):
+        if "message" in rows.columns:
+            raise InterruptedError
+        return add(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "add", stop_before_the_messages)
+        queries.upsert_feed_trades(spark, awkward_dir, str(tmp_path))
+    resumed, unbroken = (queries.upsert_feed_trades(spark, awkward_dir, store) for store in (str(tmp_path), None))
+    assert_same_rows(resumed.drop("outcome"), unbroken.drop("outcome"))
+
+
+def test_deliveries_do_not_pile_up_versions(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    monkeypatch.setattr(stored, "MAX_VERSIONS", 2)
+    corrections.trade_table(spark, folder).replace(table_of(spark, schemas.EXECUTIONS, TRADES[:1]))
+    for step in (1, 2, 3):
+        amendment = table_of(spark, schemas.TRADE_CORRECTIONS, [(step, 1, "AMEND", at("12:00"), step)])
+        corrections.apply_corrections(amendment, folder)
+        merged = merge_feed(table_of(spark, schemas.EXECUTION_FEED, [message(1, step / 2, f"1{step}:00")]), folder)
+    assert tuples(merged, "quantity", "price", "outcome") == [(3, 1.5, "updated")]
+    for table in (corrections.trade_table, corrections.ledger_table, corrections.set_aside_table, last_message_table):
+        assert len(table(spark, folder).versions.live()) <= 2
+
+
 def overlapping_deliveries(all_corrections):
     """The later corrections first, then the earlier ones together with some repeats."""
     return [
@@ -128,7 +189,7 @@ def test_restating_in_parts_leaves_other_scores_alone(spark, awkward_dir, tmp_pa
 def test_compacted_tape_accounts_for_every_quote(spark, awkward_dir, tmp_path):
     marketdata = Tables(spark, awkward_dir).marketdata
     in_runs = tape.store_compact_tape(marketdata, str(tmp_path)).agg(F.sum("num_quotes")).first()[0]
-    set_aside = StoredTable(spark, str(tmp_path / "quotes_set_aside")).read().count()
+    set_aside = spark.read.parquet(str(tmp_path / "quotes_set_aside")).count()
     assert set_aside > 0 and in_runs + set_aside == marketdata.count()
 
 

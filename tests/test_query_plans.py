@@ -10,14 +10,20 @@ from fillgauge import Tables
 from fillgauge.audits.market_states import state_spells
 from fillgauge.audits.tape_faults import spikes
 from fillgauge.catalog import all_queries
+from fillgauge.functions.times import SECOND
 from fillgauge.loads.tape import compact_tape
 from fillgauge.market.spreads import time_weighted_spread
+from fillgauge.operators.graphs import find_roots
 from fillgauge.operators.joins import broadcast_if_small, lookup_join
 from fillgauge.plans.backfill import on_dates
+from fillgauge.plans.scoring import score_trades, second_book
 from fillgauge.session import scoped_settings
-from fillgauge.sources.stored import KeyedTable
-from fillgauge.streaming.runtime import on_dates_of
-from tests.support import final_plan, frame
+from fillgauge.sources.schemas import CLOSING_AUCTION, EXECUTIONS, MARKETDATA, REFDATA
+from fillgauge.streaming.book import table_by_minute
+from fillgauge.streaming.pruning import in_minutes_of, with_date_and_minute
+from tests.awkward_tables import awkward_rows, write_table
+from tests.support import assert_matches_definition, at, final_plan, frame, recorded_tasks
+from tests.worked_example import OPEN
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -46,14 +52,56 @@ def test_backfill_dates_reach_the_scan(spark, awkward_dir):
     assert "GreaterThanOrEqual(event_timestamp,2024-03-05" in scan and "LessThan(event_timestamp,2024-03-08" in scan
 
 
-def test_stream_batch_reads_only_the_date_folders_that_it_touches(spark, tmp_path):
-    days = frame(spark, "id bigint, date date", [(1, date(2024, 3, 5)), (2, date(2024, 3, 6))])
-    table = KeyedTable(spark, str(tmp_path), ["id"], partition_by=["date"])
+def test_stream_batch_reads_only_the_date_folders_and_minutes_that_it_touches(spark, tmp_path):
+    rows = frame(spark, "id bigint, time timestamp_ntz", [(1, at("09:00")), (2, at("09:00", "2024-01-03"))])
+    days, table = with_date_and_minute(rows, "time"), table_by_minute(spark, str(tmp_path), ["id"])
     for _ in range(2):
         table.add(days)
     with scoped_settings(spark, NOTHING_IS_SMALL):
-        plan = final_plan(table.read(on_dates_of(days.filter("id = 1"))))
-    assert len(re.findall(r"PartitionFilters: \[[^]]*unix_date", plan)) == plan.count("FileScan") == 2
+        plan = final_plan(table.read(in_minutes_of(days.filter("id = 1"))))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*<= 2024-01-02", plan)) == plan.count("FileScan") == 2
+    assert plan.count("LessThanOrEqual(minute,") == 2
+
+
+@pytest.mark.parametrize("name", ["execution_quality_report", "prevailing_quote_slippage", "order_shortfall"])
+def test_quotes_of_other_instruments_are_not_shuffled(spark, awkward_dir, tmp_path, name):
+    rows = awkward_rows()
+    rows[REFDATA].append((99, "UNTRADED", "EUR", "TU", "XA"))
+    rows[MARKETDATA] += [(99, "XA", at("00:00") + second * SECOND, OPEN, 1.0, 2.0) for second in range(80_000)]
+    for schema in rows:
+        write_table(tmp_path, schema, rows[schema])
+    with scoped_settings(spark, NOTHING_IS_SMALL), recorded_tasks(spark) as tasks:
+        all_queries()[name](spark, str(tmp_path)).toArrow()
+    assert sum(task["shuffles"] for task in tasks) < 40_000
+
+
+def test_only_traded_seconds_of_the_book_are_shuffled_twice(spark, sample_dir):
+    executions, marketdata, refdata = Tables(spark, sample_dir).report_inputs
+    with scoped_settings(spark, NOTHING_IS_SMALL), recorded_tasks(spark) as tasks:
+        score_trades(executions, marketdata, refdata).toArrow()
+    assert sum(task["shuffles"] for task in tasks) < second_book(marketdata, refdata).count() + 3 * executions.count()
+
+
+@pytest.mark.parametrize("name", ["quote_evidence_extract", "closing_auction_deviation"])
+def test_flood_of_quotes_at_one_instant_is_split_over_tasks(spark, tmp_path, name):
+    rows, flood, time = awkward_rows(), 60_000, at("10:00", "2024-03-05")
+    rows[MARKETDATA] += [(1, "XA", time, OPEN, 10.0, 11.0)] * flood
+    rows[EXECUTIONS] += [(-1, "AAA", "XA", time, phase, 1, 10.5) for phase in (OPEN, CLOSING_AUCTION)]
+    for schema in rows:
+        write_table(tmp_path, schema, rows[schema])
+    settings = NOTHING_IS_SMALL | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, settings), recorded_tasks(spark) as tasks:
+        result = all_queries()[name](spark, str(tmp_path)).toArrow()
+    assert_matches_definition(result, name, str(tmp_path))
+    assert sum(task["shuffles"] for task in tasks) > flood > 2 * max(task["shuffles"] for task in tasks)
+
+
+def test_orders_without_a_parent_do_not_meet_in_one_task(spark):
+    links = spark.range(20_000).select(F.col("id").alias("node"), F.when(F.col("id") == 1, 0).alias("parent"))
+    settings = NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, settings), recorded_tasks(spark) as tasks:
+        assert find_roots(links).filter("depth = 0").count() == 19_999
+    assert max(task["shuffles"] for task in tasks) < 10_000
 
 
 @pytest.mark.parametrize(

@@ -91,13 +91,20 @@ def test_extra_columns_pass_through_or_are_ignored(inputs):
     assert set(tuples(report, "`desk.name`", "`fee.bps`", "offset")) == {("cash", None, 3)}
 
 
-@pytest.mark.parametrize("name", ["best_bid", "primary_mic"])
+@pytest.mark.parametrize("name", [*ADDED_COLUMNS, "SIDE"])
 def test_clashing_execution_column_is_refused(inputs, name):
     executions, marketdata, refdata = inputs()
     with pytest.raises(SchemaError, match=name):
         execution_quality_report(executions.withColumn(name, F.lit(1)), marketdata, refdata)
 
 
+@pytest.mark.parametrize("name", ["date", "side", "primary_ticker"])
+def test_preparation_refuses_a_clashing_column_too(inputs, name):
+    executions, _, refdata = inputs()
+    with pytest.raises(SchemaError, match=name):
+        prepare_trades(executions.withColumn(name, F.lit(1)), refdata)
+
+
 def test_mixed_time_types_are_refused(inputs):
     executions, marketdata, refdata = inputs()
     zoned = executions.withColumn("tradetime", F.col("tradetime").cast("timestamp"))

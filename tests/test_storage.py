@@ -5,11 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fillgauge.scratch import materialize, shared_root
+from fillgauge.files import SharedPath
+from fillgauge.scratch import materialize, release, shared_root
 from fillgauge.session import scoped_settings
 from fillgauge.sources.csv_files import read_csv, write_csv
+from fillgauge.sources.published import HISTORY, write_parquet
 from fillgauge.sources.stored import DELETED, KeyedTable, StoredTable
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, at, frame, tuples
@@ -21,12 +24,12 @@ def test_unfinished_write_leaves_the_earlier_table_readable(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     first = table.replace(spark.range(3))
-    spark.range(100).write.parquet(str(tmp_path / "table_version=2"))
+    spark.range(100).write.parquet(str(tmp_path / "_versions/table_version=2"))
     assert table.read().count() == 3
 
     table.replace(spark.range(5))
     assert table.read().count() == 5
-    assert table.versions.superseded() == [first.folder, str(tmp_path / "table_version=2")]
+    assert table.versions.superseded() == [first.folder, str(tmp_path / "_versions/table_version=2")]
     assert Path(first.folder).exists() and (tmp_path / "notes.txt").exists()
 
 
@@ -73,8 +76,54 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     skipped_in_berlin = at("02:30:00.000001", "2024-03-31")
     rows = [(text, number, skipped_in_berlin, text) for text, number in zip(texts, cycle(numbers))]
     table = frame(spark, "first string, number double, time timestamp_ntz, last string", [*rows, (None,) * 4])
-    write_csv(table, str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path)), table, tolerance=0)
+    write_csv(table, str(tmp_path / "out"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "out")), table, tolerance=0)
+
+
+def test_plain_reader_sees_only_the_last_finished_run_and_earlier_ones_are_kept(spark, tmp_path):
+    path = str(tmp_path / "out")
+    write_parquet(spark.range(3), path)
+    write_parquet(spark.range(10, 12), path)
+    with pytest.raises(PySparkException, match="stop"):
+        write_parquet(spark.range(5).filter(F.raise_error("stop").isNull()), path)
+    assert tuples(spark.read.parquet(path)) == [(10,), (11,)]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 2
+    (earlier,) = (tmp_path / HISTORY / "out").glob("replaced-*")
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
+def test_folder_with_other_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(3), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_plain_reader_cannot_merge_the_versions_of_a_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for _ in range(2):
+        table.add(spark.range(3))
+    assert spark.read.schema("id bigint").parquet(str(tmp_path)).count() == 0
+
+
+def test_writer_stops_listing_its_versions_but_notices_those_of_others(spark, tmp_path, monkeypatch):
+    table, other = (StoredTable(spark, str(tmp_path)) for _ in range(2))
+    table.add(spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.delattr(SharedPath, "child_names")
+        table.add(spark.range(1))
+        assert table.read().count() == 2
+    other.add(spark.range(1))
+    assert table.read().count() == 3
+
+
+def test_released_table_frees_its_folder_and_no_other_can_be_released(spark, awkward_dir):
+    table = materialize(spark.range(3), "test")
+    stored = SharedPath.of_uri(spark, table.inputFiles()[0])
+    release(table)
+    assert not stored.exists()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{awkward_dir}/refdata.parquet"))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fillgauge import Tables
-from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA
-from fillgauge.sources.stored import StoredTable
-from fillgauge.streaming import book, bursts, fills, quotes, slippage
+from fillgauge.functions.times import MINUTE, SECOND
+from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA, PARENT_ORDERS, REFDATA
+from fillgauge.sources.stored import DELETED, KeyedTable, StoredTable
+from fillgauge.streaming import book, bursts, fills, queries, quotes, slippage
+from fillgauge.streaming.pruning import covering_ranges
 from fillgauge.streaming.runtime import StreamOutput, read_stream
 from tests.awkward_tables import awkward_rows, write_table
-from tests.support import assert_matches_definition, at, tuples
+from tests.support import assert_matches_definition, at, recorded_tasks, tuples
 from tests.worked_example import OPEN
 
 # Each job with the tables that it streams and the fixed tables that it looks up.
@@ -73,3 +75,46 @@ def test_running_job_joins_two_bursts_when_the_trade_between_them_arrives(spark,
         assert deliver("late.parquet", "09:00:30") == [(at("09:00:00"), 3)]
     finally:
         live.query.stop()
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_order_progress", "stream_second_book", "stream_trade_bursts", "stream_trade_slippage"]
+)
+def test_small_late_batch_reads_far_less_than_its_date_holds(spark, tmp_path, name):
+    def deliver(file, events):
+        trades = [(number, f"I{listing}", "XA", time, OPEN, 1, 10.5, number) for number, listing, time in events]
+        write_table(tmp_path / "executions.parquet", EXECUTIONS, trades, file)
+        quoted = [(listing, "XA", time, OPEN, 10.0, 11.0) for _, listing, time in events]
+        write_table(tmp_path / "marketdata.parquet", MARKETDATA, quoted, file)
+        return getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "out"))
+
+    listings = 150
+    day = [(number, number % listings, at("00:00") + number // listings * MINUTE) for number in range(1440 * listings)]
+    write_table(tmp_path, REFDATA, [(listing, f"I{listing}", "EUR", "T", "XA") for listing in range(listings)])
+    for first in range(0, len(day), 10_000):
+        orders = [(number,) for number in range(first, first + 10_000)]
+        write_table(tmp_path / "parent_orders.parquet", PARENT_ORDERS, orders, f"{first}.parquet")
+    deliver("day.parquet", day)
+    late = [(number, listing, time + SECOND / 4) for number, listing, time in day[900:905]]
+    with recorded_tasks(spark) as tasks:
+        table = deliver("late.parquet", late)
+    assert table.count() == len(day) + 5 * (name == "stream_trade_slippage")
+    assert sum(task["files"] for task in tasks) < len(day) / 4 and sum(task["shuffles"] for task in tasks) < 200
+
+
+def test_only_a_stored_alert_is_ever_deleted(spark, tmp_path):
+    def deliver(file, listing, ask, count):
+        rows = [(listing, "XA", at("09:00"), OPEN, 10.0, ask)] * count
+        write_table(tmp_path / "marketdata.parquet", MARKETDATA, rows, f"{file}.parquet")
+        return queries.stream_wide_spread_alerts(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    alerts = [deliver("wide", 1, 10.1, 5), deliver("narrow", 2, 10.0, 5), deliver("late", 1, 10.0, 50)]
+    stored = KeyedTable(spark, str(tmp_path / "out" / "wide_spread_alerts"), ["window_start", "listing_id"])
+    assert alerts == [5, 5, 0] and tuples(stored.read_with_deleted(), "listing_id", DELETED) == [(1, True)] * 5
+
+
+@pytest.mark.parametrize("size", [0, 3, 20_000])
+def test_ranges_are_few_and_cover_every_value(spark, size):
+    ranges = covering_ranges(spark.range(size).selectExpr("id * id * id - 5 as value"), "value")
+    assert len(ranges) <= 64 and (size != 3 or ranges == [(-5, -4), (3, 3)])
+    assert all(any(low <= number**3 - 5 <= high for low, high in ranges) for number in range(size))

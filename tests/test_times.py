@@ -64,3 +64,15 @@ def test_parsing_fails_on_anything_else_even_without_ansi_mode(spark, text):
         parsed = frame(spark, "text string", [(text,)]).select(times.parse_timestamp("text"))
         with pytest.raises(PySparkException, match="Malformed"):
             parsed.collect()
+
+
+def test_zoned_iso_text_names_one_instant_however_its_offset_is_written(spark):
+    endings = ["T09:00:00Z", "T09:00Z", " 10:00:00.000+01:00", "T14:30+0530", "T04:00:00-05", " 10:00:00 +01:00"]
+    texts = frame(spark, "text string", [(f"2024-01-02{ending}",) for ending in endings])
+    in_utc = times.on_utc_clock(times.parse_timestamp("text", zoned=True))
+    assert tuples(texts.select(in_utc.alias("t"))) == [(at("09:00:00"),)] * len(endings)
+
+
+def test_zoneless_text_among_zoned_text_fails(spark):
+    with pytest.raises(PySparkException, match="Malformed"):
+        frame(spark, "text string", [("2024-01-02 09:00",)]).select(times.parse_timestamp("text", zoned=True)).collect()
