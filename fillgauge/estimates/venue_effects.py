@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillgauge.errors import SchemaError
 from fillgauge.operators.columns import not_null
 from fillgauge.plans.scoring import clipped_scores
 from fillgauge.scratch import cached
 
 _TOLERANCE = 1e-7
+# Several times all market identifier codes in use. More distinct values mean that the column holds something else.
+_MAX_VENUES = 10_000
 _RESULT = pa.schema(
     {"venue": pa.string(), "num_scored": pa.int64(), "raw_effect": pa.float64(), "adjusted_effect": pa.float64()}
 )
@@ -38,7 +41,9 @@ def adjusted_effects(trades: DataFrame, penalty: float = 10.0) -> DataFrame:
     with cached(cells):
         unexplained = {f"{name}_left": _unexplained(F.col(name), penalty) for name in ("trades", "total")}
         sums = [F.sum(name).alias(name) for name in ("trades", "total", *unexplained)]
-        venues = cells.withColumns(unexplained).groupBy("venue").agg(*sums).toPandas()
+        venues = cells.withColumns(unexplained).groupBy("venue").agg(*sums).limit(_MAX_VENUES + 1).toPandas()
+        if len(venues) > _MAX_VENUES:
+            raise SchemaError(f"The trades name over {_MAX_VENUES} venues; clean the venue column first")
         mean = venues["total"].sum() / max(venues["trades"].sum(), 1)
 
         def apply_system(effects: np.ndarray) -> np.ndarray:

@@ -1,23 +1,14 @@
-"""Liquidity classes: tiers of listings, and calm or stressed spells within each instrument's trading."""
+"""Liquidity tiers of listings."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.functions.numbers import clip, sum_or_zero
-from fillgauge.functions.times import MINUTE, floor_time
-from fillgauge.functions.trading import BASIS_POINTS, mid_price, spread_bps
+from fillgauge.functions.trading import spread_bps
 from fillgauge.models.clustering import with_cluster
 from fillgauge.operators.percentiles import exact_percentiles
-from fillgauge.plans.quotes import sound_quotes, venue_quotes
-from fillgauge.plans.scoring import OWN_VENUE, clipped_scores
+from fillgauge.plans.quotes import sound_quotes
 from fillgauge.scratch import materialize
 
-_BAR = [*OWN_VENUE, "bar_start"]
-_CONDITIONS = ["spread_bps", "depth", "volatility_bps"]
-_MAX_LOG_RATIO = 1.5
-
 
 def _cluster_rank(clustered: DataFrame, measure: Column) -> Column:
     """Renumber ``cluster`` from 1 by its rising mean of ``measure``; one row per cluster is collected."""
@@ -36,60 +27,3 @@ def tiers(marketdata: DataFrame, num_tiers: int = 4, min_quotes: int = 10, seed:
     points = materialize(listings.filter(F.col("num_quotes") >= min_quotes).withColumns(features), "listings")
     clustered = with_cluster(points, list(features), num_tiers, seed)
     return clustered.select(*listings.columns, _cluster_rank(clustered, F.col("median_spread_bps")).alias("tier"))
-
-
-def regime_bars(
-    marketdata: DataFrame, refdata: DataFrame, width: timedelta = 30 * MINUTE, min_quotes: int = 3, seed: int = 0
-) -> DataFrame:
-    """Label each instrument's quoted bars on a venue as ``calm`` or ``stressed``.
-
-    Spread, depth and volatility are measured against the instrument's own usual level, so that the
-    two clusters separate times rather than instruments. The stressed one is wider, thinner and jumpier.
-    """
-    bars = (
-        venue_quotes(sound_quotes(marketdata), refdata)
-        .groupBy(*OWN_VENUE, floor_time("event_timestamp", width).alias("bar_start"))
-        .agg(
-            F.count("*").alias("num_quotes"),
-            F.avg(spread_bps()).alias("spread_bps"),
-            F.avg(F.col("best_bid_size").cast("double") + F.col("best_ask_size")).alias("depth"),
-            (BASIS_POINTS * F.stddev_pop(F.log(mid_price()))).alias("volatility_bps"),
-        )
-        .filter(F.col("num_quotes") >= min_quotes)
-    )
-
-    def against_usual(name: str) -> Column:
-        """The log ratio to the instrument's median bar, limited so that one bad tick cannot form a cluster."""
-        level = F.log1p(name)
-        ratio = level - F.median(level).over(Window.partitionBy(*OWN_VENUE))
-        return F.coalesce(clip(ratio, -_MAX_LOG_RATIO, _MAX_LOG_RATIO), F.lit(0.0))
-
-    features = {f"relative_{name}": against_usual(name) for name in _CONDITIONS}
-    clustered = with_cluster(materialize(bars.withColumns(features), "bars"), list(features), 2, seed)
-    spread, depth, volatility = (F.col(name) for name in features)
-    regime = F.when(_cluster_rank(clustered, spread - depth + volatility) == 2, "stressed").otherwise("calm")
-    return clustered.select(*bars.columns, regime.alias("regime"))
-
-
-def slippage_by_regime(trades: DataFrame, bars: DataFrame, width: timedelta = 30 * MINUTE) -> DataFrame:
-    """Per venue and regime of :func:`regime_bars`: typical conditions, and the clipped slippage of its trades."""
-    traded = (
-        clipped_scores(trades)
-        .groupBy(*OWN_VENUE, floor_time("tradetime", width).alias("bar_start"))
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("slippage").alias("total"),
-            F.count_if(F.col("slippage") > 0).alias("improved"),
-        )
-    )
-    return (
-        bars.join(traded, _BAR, "left")
-        .groupBy("venue", "regime")
-        .agg(
-            F.count("*").alias("num_bars"),
-            *[F.expm1(F.avg(F.log1p(name))).alias(f"typical_{name}") for name in _CONDITIONS],
-            sum_or_zero("trades").alias("num_scored"),
-            (F.sum("total") / F.sum("trades")).alias("mean_slippage"),
-            (F.sum("improved") / F.sum("trades")).alias("improved_share"),
-        )
-    )

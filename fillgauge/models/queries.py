@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillgauge.models import expected_slippage, liquidity, mid_moves, spread_forecast, unusual_fills
+from fillgauge.models import expected_slippage, liquidity, mid_moves, regimes, spread_forecast, unusual_fills
 from fillgauge.plans.scoring import score_trades
 from fillgauge.scratch import scratch_folder
 from fillgauge.sources.tables import Tables
@@ -49,10 +49,10 @@ def liquidity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquidity_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's market conditions and slippage in learned calm and stressed regimes."""
     tables = Tables(spark, data_dir)
-    bars = liquidity.regime_bars(tables.marketdata, tables.refdata)
-    return liquidity.slippage_by_regime(score_trades(*tables.report_inputs), bars)
+    bars = regimes.regime_bars(tables.marketdata, tables.refdata)
+    return regimes.slippage_by_regime(score_trades(*tables.report_inputs), bars)
 
 
 def unusual_execution_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's trades ranked by how unusual their price, size, timing and venue are together."""
+    """Each day's executions ranked by how unusual their price, size, timing and venue are together."""
     return unusual_fills.rank_unusual_fills(*Tables(spark, data_dir).report_inputs)

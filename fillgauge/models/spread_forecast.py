@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fillgauge.functions.times import MINUTE, floor_time, slot_of_day
 from fillgauge.functions.trading import spread_bps
 from fillgauge.models.holdout import Backtest, report, split_by_date
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import broadcast_if_small, lookup_join
 from fillgauge.plans.quotes import sound_quotes
 from fillgauge.scratch import materialize
 
@@ -38,6 +38,7 @@ def forecast(history: DataFrame, wanted: DataFrame) -> DataFrame:
         .groupBy("slot")
         .agg((F.sum("excess") / (F.count("*") + _PRIOR_BARS)).alias("pattern"))
     )
+    pattern = broadcast_if_small(materialize(pattern, "pattern"))
     levels = (
         lookup_join(logged, pattern, ["slot"])
         .groupBy("listing_id")

@@ -1,9 +1,9 @@
 """How surprising each fill is under a learned model of normal fills.
 
-The model is a small Bayesian network. A fill's venue depends on its instrument. Its half-hour, its
-relative size and whether it has a usable price and size depend on the venue, and its price depends on
-the venue and the size. Every part is fitted by an aggregation. A fill's score is the sum of its
-surprises in nats, so each score comes with its main reason.
+The model is a small Bayesian network. A fill's venue depends on its instrument, and its phase on the
+venue. Its half-hour, its relative size and whether it has a usable price and size depend on venue and
+phase, and its price on those and the size. Every part is fitted by an aggregation. A fill's score is the
+sum of its surprises in nats, so each score comes with its main reason.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from fillgauge.functions.numbers import clip, is_finite_positive, nan_to_null
 from fillgauge.functions.times import MINUTE, calendar_date, slot_of_day
 from fillgauge.functions.trading import SELL, change_bps, mid_price
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import broadcast_if_small, lookup_join
 from fillgauge.operators.running import number_and_fill, with_range_slice
 from fillgauge.plans.scoring import ANY_VENUE, second_book, with_book
-from fillgauge.plans.trades import TRADE_IDENTITY, in_phase, with_date_and_side
+from fillgauge.plans.trades import TRADE_IDENTITY, with_date_and_side
 from fillgauge.scratch import materialize
 
 # The parts that are learned by counting: each reason, with what is given and what follows from it.
-_COUNTED_LINKS = {"venue": ("isin", "venue"), "timing": ("venue", "slot"), "missing_value": ("venue", "is_complete")}
+_COUNTED_LINKS = {
+    "venue": (["isin"], "venue"),
+    "phase": (["venue"], "phase"),
+    "timing": (["venue", "phase"], "slot"),
+    "missing_value": (["venue", "phase"], "is_complete"),
+}
 # Sizes and prices follow Student's t laws with these degrees of freedom; prices have the heavier tails.
 _SIZE_TAILS, _PRICE_TAILS = 20, 4
 # An infinite price counts as this far off, which keeps its score finite.
@@ -33,17 +38,18 @@ _SCORE_DECIMALS = 6
 
 
 def _describe(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
-    """Each continuous trade with what it paid over the mid of its second or, lacking one, of its day."""
+    """Each execution with what it paid over the mid of its second or, lacking one, of its day."""
     is_priced = is_finite_positive("best_bid") & is_finite_positive("best_ask")
     book = second_book(marketdata, refdata, ANY_VENUE).filter(is_priced)
     mids = book.select("isin", "time", mid_price().alias("mid"))
     days = mids.groupBy("isin", calendar_date("time").alias("date")).agg(F.median("mid").alias("day_mid"))
-    trades = lookup_join(with_book(with_date_and_side(in_phase(executions)), mids, ANY_VENUE), days, ["isin", "date"])
+    trades = lookup_join(with_book(with_date_and_side(executions), mids, ANY_VENUE), days, ["isin", "date"])
     above_mid = nan_to_null(change_bps("price", F.coalesce("mid", "day_mid")))
-    premium = clip(F.when(F.col("side") == SELL, -above_mid).otherwise(above_mid), -_MAX_PREMIUM_BPS, _MAX_PREMIUM_BPS)
+    premium = F.when(F.col("side") == SELL, -above_mid).otherwise(above_mid)
     return trades.select(
         *TRADE_IDENTITY,
         "date",
+        "phase",
         "quantity",
         "price",
         premium.alias("premium_bps"),
@@ -54,11 +60,16 @@ def _describe(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame)
     )
 
 
-def _rarity(fills: DataFrame, given: str, outcome: str, name: str) -> DataFrame:
+def _with_fitted(fills: DataFrame, fitted: DataFrame, on: list[str]) -> DataFrame:
+    """A fitted table is stored first, so that its size is known and the fills need not be shuffled on a few keys."""
+    return lookup_join(fills, broadcast_if_small(materialize(fitted, "fitted")), on)
+
+
+def _rarity(fills: DataFrame, given: list[str], outcome: str, name: str) -> DataFrame:
     """How much rarer each ``outcome`` is than the commonest one with the same ``given``, in nats."""
-    counts = fills.groupBy(given, outcome).agg(F.count("*").alias("fills"))
-    rarity = F.log(F.max("fills").over(Window.partitionBy(given)) / F.col("fills"))
-    return counts.select(given, outcome, rarity.alias(name))
+    counts = fills.groupBy(*given, outcome).agg(F.count("*").alias("fills"))
+    rarity = F.log(F.max("fills").over(Window.partitionBy(*given)) / F.col("fills"))
+    return counts.select(*given, outcome, rarity.alias(name))
 
 
 def _with_price_and_size_surprise(fills: DataFrame) -> DataFrame:
@@ -66,10 +77,11 @@ def _with_price_and_size_surprise(fills: DataFrame) -> DataFrame:
     usual = fills.groupBy("isin").agg(F.avg("log_size").alias("usual_size"))
     cost = clip("premium_bps", -_FITTED_PREMIUM_BPS, _FITTED_PREMIUM_BPS)
     size = F.col("log_size") - F.col("usual_size")
-    measured = lookup_join(fills, usual, ["isin"]).withColumns({"size": size, "cost": cost})
+    measured = _with_fitted(fills, usual, ["isin"]).withColumns({"size": size, "cost": cost})
 
     size_variance = F.var_pop("size") + _BASE_SIZE_VARIANCE
-    laws = measured.groupBy("venue", "is_quoted").agg(
+    market = ["venue", "phase", "is_quoted"]
+    laws = measured.groupBy(*market).agg(
         F.avg("size").alias("mean_size"),
         F.avg("cost").alias("mean_cost"),
         size_variance.alias("size_variance"),
@@ -78,10 +90,11 @@ def _with_price_and_size_surprise(fills: DataFrame) -> DataFrame:
     )
     extra_size = F.col("size") - F.col("mean_size")
     expected_cost = F.col("mean_cost") + F.coalesce(F.col("cost_per_size") * extra_size, F.lit(0.0))
-    return lookup_join(measured, laws, ["venue", "is_quoted"]).withColumns(
+    premium = clip("premium_bps", -_MAX_PREMIUM_BPS, _MAX_PREMIUM_BPS)
+    return _with_fitted(measured, laws, market).withColumns(
         {
             "size_surprise": _surprise(extra_size, F.col("size_variance"), _SIZE_TAILS),
-            "price_surprise": _surprise(F.col("premium_bps") - expected_cost, F.col("cost_variance"), _PRICE_TAILS),
+            "price_surprise": _surprise(premium - expected_cost, F.col("cost_variance"), _PRICE_TAILS),
         }
     )
 
@@ -92,23 +105,24 @@ def _surprise(distance: Column, variance: Column, degrees: int) -> Column:
 
 
 def rank_unusual_fills(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
-    """Every continuous trade with its ``score``, ``main_reason`` and ``rank_in_day``, the most unusual first."""
+    """Every execution with its ``score``, ``main_reason`` and ``rank_in_day``, the most unusual first."""
     fills = materialize(_describe(executions, marketdata, refdata), "fills")
     weighed = _with_price_and_size_surprise(fills)
-    for reason, link in _COUNTED_LINKS.items():
-        weighed = lookup_join(weighed, _rarity(fills, *link, f"{reason}_surprise"), link)
+    for reason, (given, outcome) in _COUNTED_LINKS.items():
+        weighed = _with_fitted(weighed, _rarity(fills, given, outcome, f"{reason}_surprise"), [*given, outcome])
 
     surprises = {reason: F.col(f"{reason}_surprise") for reason in ("price", "size", *_COUNTED_LINKS)}
     labelled = [F.struct(nats.alias("nats"), F.lit(reason).alias("reason")) for reason, nats in surprises.items()]
     scored = weighed.select(
         *TRADE_IDENTITY,
         "date",
+        "phase",
         "quantity",
         "price",
         "premium_bps",
         F.round(sum(surprises.values()), _SCORE_DECIMALS).alias("score"),
         F.greatest(*labelled)["reason"].alias("main_reason"),
     )
-    order = ["ordinariness", *TRADE_IDENTITY, "quantity", "price"]
+    order = ["ordinariness", *TRADE_IDENTITY, "phase", "quantity", "price"]
     sliced = with_range_slice(scored.withColumn("ordinariness", -F.col("score")), ["date"], order)
     return number_and_fill(sliced, ["date"], order).select(*scored.columns, F.col("position").alias("rank_in_day"))

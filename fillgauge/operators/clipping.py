@@ -1,68 +1,37 @@
 """Sigma clipping: dropping each group's extreme values again and again until none is left to drop."""
 
 from collections.abc import Sequence
-from math import inf
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.operators.joins import lookup_join, stack
+from fillgauge.operators.joins import broadcast_if_small, lookup_join, stack
 from fillgauge.scratch import materialize_counting
 
-MAX_ROWS_PER_TASK = 200_000
 
-_RESULT = "num_rows bigint, num_kept bigint, mean double, deviation double"
-
-
-def sigma_clip(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    *,
-    sigmas: float,
-    slack: float,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, *, sigmas: float, slack: float) -> DataFrame:
     """Per group: ``num_rows``, and the ``num_kept``, ``mean`` and population ``deviation`` that remain.
 
-    Each pass drops for good the values further than ``sigmas * deviation + slack`` from the mean.
-    A group of at most ``max_rows_per_task`` rows runs all its passes inside one task; larger groups
-    run theirs as distributed aggregations. ``rows`` is read often, so materialize it if it is costly.
+    Each pass drops for good the values further than ``sigmas * deviation + slack`` from the mean. What a
+    group keeps is always an interval, so a pass is one aggregation that stores two bounds and leaves the
+    rows alone. Finished groups take no part in later passes. ``rows`` is read often, so materialize it.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("num_rows"))
-    too_large = sizes.filter(F.col("num_rows") > max_rows_per_task)
-    large, counts = materialize_counting(too_large, "clip", {"open": F.lit(True)})
-
-    def clip_in_task(group: pd.DataFrame) -> pd.DataFrame:
-        kept = group[value].to_numpy()
-        while not (stays := abs(kept - kept.mean()) <= sigmas * kept.std() + slack).all():
-            kept = kept[stays]
-        return pd.DataFrame([(*(group[key].iat[0] for key in keys), len(group), len(kept), kept.mean(), kept.std())])
-
-    small = lookup_join(rows.select(*keys, value), large, keys, "left_anti")
-    finished = [small.groupBy(*keys).applyInPandas(clip_in_task, f"{rows.select(*keys).schema.toDDL()}, {_RESULT}")]
-
-    # What a group keeps is always an interval, so a pass stores two bounds and leaves the rows alone.
-    bounds = large.withColumns({"low": F.lit(-inf), "high": F.lit(inf)})
-    reach = sigmas * F.col("deviation") + slack
-    narrowed = {"low": F.greatest("low", F.col("mean") - reach), "high": F.least("high", F.col("mean") + reach)}
-    is_open = (F.col("least") < F.col("low")) | (F.col("greatest") > F.col("high"))
-    while counts["open"]:
-        moments = (
-            lookup_join(rows, bounds, keys, "inner")
-            .filter(F.col(value).between(F.col("low"), F.col("high")))
-            .groupBy(*bounds.columns)
-            .agg(
-                F.count("*").alias("num_kept"),
-                F.avg(value).alias("mean"),
-                F.stddev_pop(value).alias("deviation"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
-            )
-            .withColumns(narrowed)
-        )
-        moments, counts = materialize_counting(moments, "clip", {"open": is_open})
-        finished.append(moments.filter(~is_open).select(*finished[0].columns))
-        bounds = moments.filter(is_open).select(*bounds.columns)
-    return stack(*finished)
+    mean, reach = F.avg(value), sigmas * F.stddev_pop(value) + slack
+    low, high = F.greatest(F.min(value), mean - reach), F.least(F.max(value), mean + reach)
+    figures = {
+        "num_rows": F.coalesce(F.max("num_rows"), F.count("*")),
+        "num_kept": F.count("*"),
+        "mean": mean,
+        "deviation": F.stddev_pop(value),
+    }
+    state = {**figures, "low": low, "high": high, "is_open": (F.min(value) < low) | (F.max(value) > high)}
+
+    remaining, finished = rows.withColumn("num_rows", F.lit(None).cast("long")), []
+    while True:
+        groups = remaining.groupBy(*keys).agg(*[figure.alias(name) for name, figure in state.items()])
+        groups, counts = materialize_counting(groups, "clip", {"open": F.col("is_open")})
+        finished.append(groups.filter("not is_open").select(*keys, *figures))
+        if not counts["open"]:
+            return stack(*finished)
+        bounds = broadcast_if_small(groups.filter("is_open").select(*keys, "num_rows", "low", "high"))
+        remaining = lookup_join(rows, bounds, keys, "inner").filter(F.col(value).between(F.col("low"), F.col("high")))

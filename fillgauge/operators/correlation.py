@@ -81,11 +81,18 @@ def _pairwise_correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _spanning_forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Mark the edges that join two nodes which no earlier edges connect."""
+    """Mark edges that connect all that the given ones do, without a cycle.
+
+    In each pass, every group that has an edge to a lower-numbered group joins the lowest such.
+    """
     nodes, ends = np.unique([a, b], return_inverse=True)
-    group, needed = np.arange(len(nodes)), np.zeros(len(a), dtype=bool)
-    for edge, (one, other) in enumerate(ends.reshape(2, -1).T):
-        if group[one] != group[other]:
-            group[group == group[other]] = group[one]
-            needed[edge] = True
+    group, needed, edges = np.arange(len(nodes)), np.zeros(len(a), dtype=bool), np.arange(len(a))
+    while len(edges):
+        low, high = np.sort(group[ends.reshape(2, -1)[:, edges]], axis=0)
+        apart = np.flatnonzero(low < high)
+        lowest_first = apart[np.argsort(low[apart], kind="stable")]
+        chosen = lowest_first[np.unique(high[lowest_first], return_index=True)[1]]
+        group[high[chosen]], needed[edges[chosen]], edges = low[chosen], True, edges[apart]
+        while (group[group] != group).any():
+            group = group[group]
     return needed

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from fillgauge import Tables
 from fillgauge.catalog import all_queries
-from fillgauge.definitions import standalone
-from fillgauge.models import expected_slippage, liquidity, mid_moves, queries, spread_forecast
+from fillgauge.models import expected_slippage, liquidity, mid_moves, queries, regimes, spread_forecast
 from fillgauge.models.queries import HELD_OUT_FROM
 from fillgauge.models.unusual_fills import rank_unusual_fills
-from fillgauge.plans.scoring import score_trades
+from fillgauge.plans.scoring import clipped_scores, score_trades
 from fillgauge.sources import schemas
 from fillgauge.sources.figures import read_figures
 from tests.support import assert_matches_definition, assert_same_rows, at, run_sql, table_of, tuples
@@ -37,6 +36,33 @@ def test_expected_slippage_beats_the_training_mean(spark, sample_dir, tmp_path):
     assert read_figures(spark, str(tmp_path / "quality")) == result.quality
 
 
+def test_expected_slippage_sees_no_held_out_price(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    is_later = F.to_date("tradetime") >= HELD_OUT_FROM
+    dearer = tables.executions.withColumn("price", F.col("price") * F.when(is_later, 1.001).otherwise(1))
+
+    def backtest(executions):
+        trades = score_trades(executions, tables.marketdata, tables.refdata)
+        return expected_slippage.backtest(trades, tables.parent_orders, HELD_OUT_FROM, str(tmp_path))
+
+    first, second = backtest(tables.executions), backtest(dearer)
+    assert first.quality != second.quality
+    assert_same_rows(first.predictions.drop("actual"), second.predictions.drop("actual"))
+
+
+def test_mid_move_prediction_sees_no_later_quote(spark, sample_dir, tmp_path):
+    def predictions(marketdata):
+        return mid_moves.backtest(marketdata, HELD_OUT_FROM, str(tmp_path)).predictions.filter("listing_id < 0")
+
+    history, day = Tables(spark, sample_dir).marketdata, HELD_OUT_FROM.isoformat()
+    start = [(at("09:00:00.1", day), OPEN, 10.0, 11.0, 300, 100), (at("09:00:00.2", day), OPEN, 10.5, 11.5, 100, 200)]
+    endings = {-1: (at("09:00:00.3", day), OPEN, 12.0, 13.0, 90, 1), -2: (at("09:00:00.9", day), OPEN, 8.0, 9.0, 1, 90)}
+    quotes = [(listing, "XA", *quote) for listing, ending in endings.items() for quote in (*start, ending)]
+    both = predictions(history.union(table_of(spark, schemas.MARKETDATA, quotes)))
+    falls, rises = tuples(both, "event_timestamp", "went_up", "up_probability")[2:]
+    assert (falls[1], rises[1]) == (False, True) and falls[2] == rises[2]
+
+
 def test_mid_move_examples_and_labels(spark, awkward_dir):
     predictions = queries.next_mid_move_model(spark, awkward_dir)
     assert_matches_definition(predictions.drop("up_probability"), "held_out_moves", awkward_dir)
@@ -113,16 +139,43 @@ def test_regimes_recover_planted_stress(spark):
                 trades.append((len(trades), isin, venue, time, OPEN, 1, mid + half if stressed else mid))
     marketdata, refdata = table_of(spark, schemas.MARKETDATA, quotes), table_of(spark, schemas.REFDATA, REFDATA)
 
-    bars = liquidity.regime_bars(marketdata, refdata)
+    bars = regimes.regime_bars(marketdata, refdata)
     assert all((row.regime == "stressed") == (row.bar_start in stressed_starts) for row in bars.collect())
     scored = score_trades(table_of(spark, schemas.EXECUTIONS, trades), marketdata, refdata)
-    summary = liquidity.slippage_by_regime(scored, bars).collect()
+    summary = regimes.slippage_by_regime(scored, bars).collect()
     assert len(summary) == 6
     for row in summary:
         expected = (12, 120, 0.0) if row.regime == "stressed" else (48, 480, 0.5)
         assert (row.num_bars, row.num_scored, row.mean_slippage) == pytest.approx(expected)
 
 
+def test_daily_pattern_alone_is_not_stress(spark):
+    rng, quotes = np.random.default_rng(4), []
+    for minute in range(0, 5 * 24 * 60, 6):
+        time, mid = at("00:00:00") + timedelta(minutes=minute), 100 + rng.normal() * 0.05
+        half, size = (0.3, 100) if time.hour in (9, 21, 22) else (0.1, 500)
+        half *= rng.uniform(0.8, 1.2)
+        quotes += [(listing, venue, time, OPEN, mid - half, mid + half, size, size) for listing, *_, venue in REFDATA]
+    bars = regimes.regime_bars(table_of(spark, schemas.MARKETDATA, quotes), table_of(spark, schemas.REFDATA, REFDATA))
+    assert set(tuples(bars, "regime")) == {("calm",)}
+
+
+def test_only_the_week_with_spells_of_stress_has_stressed_bars(spark, large_sample_dir):
+    tables = Tables(spark, large_sample_dir)
+    three_weeks = tables.marketdata.union(spark.read.parquet(f"{large_sample_dir}/marketdata_week3.parquet"))
+    calm, mixed = (regimes.regime_bars(tape, tables.refdata).toPandas() for tape in (tables.marketdata, three_weeks))
+    shares = (mixed["regime"] == "stressed").groupby(mixed["bar_start"] >= "2024-03-11").mean()
+    assert (calm["regime"] == "stressed").mean() < 0.002 and shares[False] < 0.002 and 0.05 < shares[True] < 0.25
+
+
+def test_premium_is_returned_uncapped(spark):
+    trades = [(1, "AAA", "XA", at("09:00:00"), "OFF_BOOK", 1, 1e9), (2, "AAA", "XA", at("09:00:00"), OPEN, 1, np.inf)]
+    quotes = [(1, "XA", at("09:00:00"), OPEN, 0.5, 1.5)]
+    tables = (schemas.EXECUTIONS, trades), (schemas.MARKETDATA, quotes), (schemas.REFDATA, REFDATA)
+    ranked = rank_unusual_fills(*[table_of(spark, schema, rows) for schema, rows in tables])
+    assert tuples(ranked, "premium_bps") == [(1e13 - 1e4,), (np.inf,)]
+
+
 def test_planted_oddities_rank_first_with_their_reason(spark):
     rng = np.random.default_rng(3)
     times = [at("09:00:00") + timedelta(seconds=7 * number) for number in range(2000)]
@@ -138,7 +191,8 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
         "venue": ("XOFF", times[7], OPEN, 100, 100.0),
         "missing_value": ("XA", times[8], OPEN, 100, None),
     }
-    trades += [(-1, "AAA", *oddity) for oddity in oddities.values()]
+    auction = [(2000 + number, "AAA", "XA", at("17:35:00"), "CLOSING_AUCTION", 50_000, 100.0) for number in range(200)]
+    trades += auction + [(-1, "AAA", *oddity) for oddity in oddities.values()]
     tables = (schemas.EXECUTIONS, trades), (schemas.MARKETDATA, quotes), (schemas.REFDATA, REFDATA)
     ranked = rank_unusual_fills(*[table_of(spark, schema, rows) for schema, rows in tables])
     top = tuples(ranked.filter("rank_in_day <= 5"), "main_reason", "tradetime", "trade_id")
@@ -152,18 +206,21 @@ def test_mistyped_prices_rank_near_the_top_of_their_day(spark, large_sample_dir)
     assert mistyped.sum() >= 20 and (place[mistyped] <= 0.03).mean() >= 0.9
 
 
-def test_every_continuous_trade_is_ranked_within_its_day(spark, awkward_dir):
+def test_every_execution_is_ranked_within_its_day(spark, awkward_dir):
     ranked = queries.unusual_execution_scores(spark, awkward_dir)
-    sql = standalone("-- uses: continuous_trades\nSELECT trade_id, tradetime FROM continuous_trades")
+    sql = "SELECT trade_id, tradetime FROM executions"
     assert_same_rows(ranked.select("trade_id", "tradetime"), run_sql(sql, awkward_dir))
     for _, day in ranked.toPandas().sort_values("rank_in_day").groupby("date", dropna=False):
         assert list(day["rank_in_day"]) == list(range(1, len(day) + 1))
         assert day["score"].is_monotonic_decreasing and np.isfinite(day["score"]).all()
 
 
-def test_regimes_on_awkward_tables(spark, awkward_dir):
-    summary = queries.liquidity_regimes(spark, awkward_dir).toPandas()
-    assert set(summary["regime"]) == {"calm", "stressed"}
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_regimes_account_for_every_scored_trade(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    summary = queries.liquidity_regimes(spark, data_dir).toPandas()
+    assert summary["num_scored"].sum() == clipped_scores(score_trades(*Tables(spark, data_dir).report_inputs)).count()
+    assert {"calm"} <= set(summary["regime"]) <= {"calm", "stressed", "unquoted"}
     assert summary["mean_slippage"].dropna().between(-1, 2).all()
 
 

@@ -170,7 +170,7 @@ def test_connecting_pairs_of_one_large_group_are_few(spark):
     assert tuples(connected_components(links)) == [(series, 1) for series in range(1, 201)]
 
 
-def test_clipping_gives_the_same_in_a_task_and_distributed(spark):
+def test_clipping_agrees_with_brute_force(spark):
     rng = np.random.default_rng(9)
     groups = {
         "large": np.r_[rng.normal(size=600), 1e12, -40, 9],
@@ -179,7 +179,7 @@ def test_clipping_gives_the_same_in_a_task_and_distributed(spark):
         "single": np.array([4.0]),
     }
     rows = frame(spark, "key string, value double", [(key, value) for key in groups for value in groups[key]])
-    found = sigma_clip(rows, ["key"], "value", sigmas=3, slack=1e-6, max_rows_per_task=100).collect()
+    found = sigma_clip(rows, ["key"], "value", sigmas=3, slack=1e-6).collect()
     assert len(found) == len(groups)
     for key, *figures in found:
         kept = clipped(groups[key])
