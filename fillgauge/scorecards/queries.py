@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.plans.scoring import score_trades
-from fillgauge.scorecards import accounts, instruments, money, venues
+from fillgauge.scorecards import accounts, instruments, money, positions, venues
 from fillgauge.sources.tables import Tables
 
 
@@ -67,3 +67,9 @@ def spread_cost_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value and cost against the mid, in euros, per venue and day."""
     tables = Tables(spark, data_dir)
     return money.spread_cost(score_trades(*tables.report_inputs), tables.refdata, tables.fx_rates)
+
+
+def daily_position_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's position per instrument at the end of every trading day, with its profit or loss."""
+    tables = Tables(spark, data_dir)
+    return positions.daily_positions(*tables.report_inputs, tables.parent_orders)

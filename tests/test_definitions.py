@@ -29,6 +29,8 @@ WITH_STORAGE_OR_LOOPS = [
     "apply_trade_corrections",
     "comovement_groups",
     "compact_quote_tape",
+    "closing_auction_deviation",
+    "daily_position_pnl",
     "daily_report_backfill",
     "execution_quality_export",
     "input_column_profile",
@@ -36,7 +38,9 @@ WITH_STORAGE_OR_LOOPS = [
     "order_chain_roots",
     "run_statistics",
     "stream_feed_dedup",
+    "stream_order_progress",
     "stream_trade_slippage",
+    "upsert_feed_trades",
 ]
 
 
