@@ -65,6 +65,10 @@ class SharedPath:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Make this folder and those above it, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def move_to(self, target: "SharedPath") -> None:
         """Give this file or folder a name that is not in use."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -78,7 +82,7 @@ class TemporaryFolder(SharedPath):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self._text)
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
