@@ -3,6 +3,9 @@
 Texts are cut into windows of fixed length. Filters of several widths slide over each window's byte
 embeddings, their strongest responses are pooled, and a softmax layer turns those into language
 probabilities. A text's probabilities are the mean over all its windows, weighted by their letters.
+
+One more class is trained on random characters. It is never predicted, but it takes probability from
+gibberish and foreign scripts, which a softmax over the languages alone would label with confidence.
 """
 
 from dataclasses import dataclass
@@ -27,7 +30,9 @@ _FILTER_WIDTHS = np.repeat([2, 3, 5], 16)
 _WIDEST = int(_FILTER_WIDTHS.max())
 _EMBEDDING = 8
 _BATCH = 128
+_NOISE_IN_BATCH = 16
 _EXCERPT_CHARACTERS = 1024
+_LETTER = r"\p{L}"
 _IS_LETTER_BYTE = np.array([byte >= 128 or bytes([byte]).isalpha() for byte in range(256)])
 
 
@@ -60,8 +65,8 @@ class ByteConvNet:
             return random.normal(0, scale, shape).astype(np.float32)
 
         filters = normal(0.2, _WIDEST * _EMBEDDING, len(_FILTER_WIDTHS)) * cls._filter_mask()
-        output = normal(0.1, len(_FILTER_WIDTHS), len(languages))
-        return cls(languages, normal(0.3, 256, _EMBEDDING), filters, output, normal(0, len(languages)))
+        output = normal(0.1, len(_FILTER_WIDTHS), len(languages) + 1)
+        return cls(languages, normal(0.3, 256, _EMBEDDING), filters, output, normal(0, len(languages) + 1))
 
     @staticmethod
     def _filter_mask() -> np.ndarray:
@@ -83,7 +88,7 @@ class ByteConvNet:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def window_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """One row of language probabilities for each window."""
+        """For each window, the probability of every language and, last, of noise."""
         batches = (windows[start : start + _BATCH] for start in range(0, len(windows), _BATCH))
         return self._softmax(np.concatenate([(self._patches(batch) @ self.filters).max(axis=0) for batch in batches]))
 
@@ -92,7 +97,7 @@ class ByteConvNet:
         patches = self._patches(windows)
         responses = patches @ self.filters
         strongest, pooled = responses.argmax(axis=0), responses.max(axis=0)
-        errors = (self._softmax(pooled) - (labels[:, None] == np.arange(len(self.languages)))) / len(labels)
+        errors = (self._softmax(pooled) - (labels[:, None] == np.arange(len(self.bias)))) / len(labels)
         pooled_errors = errors @ self.output.T
         rows = np.arange(len(windows))[:, None]
         filters = np.einsum("nfp,nf->pf", patches[strongest, rows], pooled_errors) * self._filter_mask()
@@ -110,7 +115,7 @@ class ByteConvNet:
         windows = _windows(packed.data, starts, packed.offsets[owners + 1])
         letters = np.maximum(_IS_LETTER_BYTE.take(windows).sum(axis=1, keepdims=True), 1e-6)
         totals = np.add.reduceat(self.window_probabilities(windows) * letters, offsets_of(counts)[:-1])
-        return totals / totals.sum(axis=1, keepdims=True)
+        return totals[:, :-1] / totals.sum(axis=1, keepdims=True)
 
 
 def _excerpts(labelled: DataFrame, max_examples: int) -> pa.Table:
@@ -122,7 +127,13 @@ def _excerpts(labelled: DataFrame, max_examples: int) -> pa.Table:
     slack = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
     excerpt = F.substring("text", (lot("text", "lang") * slack).cast("int") + 1, _EXCERPT_CHARACTERS)
     excerpts = chosen.select("lang", excerpt.alias("text")).distinct()
-    return excerpts.orderBy(lot("lang", "text")).limit(max_examples).filter(F.col("text").rlike(r"\p{L}")).toArrow()
+    return excerpts.orderBy(lot("lang", "text")).limit(max_examples).filter(F.col("text").rlike(_LETTER)).toArrow()
+
+
+def _as_noise(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The windows with their letters replaced by random ones, or by random bytes beyond ASCII."""
+    low, high = np.array([[ord("a"), ord("z") + 1], [128, 256]])[random.integers(2, size=len(windows))].T[..., None]
+    return np.where(_IS_LETTER_BYTE.take(windows), random.integers(low, high, windows.shape), windows)
 
 
 def train_language_model(
@@ -136,7 +147,7 @@ def train_language_model(
     examples, random = _excerpts(labelled, max_examples), np.random.default_rng(seed)
     languages, labels, sizes = np.unique(examples["lang"].to_numpy(), return_inverse=True, return_counts=True)
     network = ByteConvNet.untrained(languages.tolist(), random)
-    if len(languages) < 2:
+    if not len(languages):
         return network
     packed = _lower_case_bytes(examples["text"].combine_chunks())
     batches = random.choice(len(labels), (steps, _BATCH), p=1 / (sizes[labels] * len(languages)))
@@ -145,7 +156,10 @@ def train_language_model(
         starts = packed.offsets[batch] + random.integers(np.maximum(packed.lengths[batch] - _WINDOW, 0) + 1)
         # Some windows are cut short, like those of short texts.
         ends = np.minimum(packed.offsets[batch + 1], starts + random.integers(8, 4 * _WINDOW, _BATCH))
-        gradients = network.gradients(_windows(packed.data, starts, ends), labels[batch])
+        windows, classes = _windows(packed.data, starts, ends), labels[batch]
+        windows[:_NOISE_IN_BATCH] = _as_noise(windows[:_NOISE_IN_BATCH], random)
+        classes[:_NOISE_IN_BATCH] = len(languages)
+        gradients = network.gradients(windows, classes)
         rate = 0.02 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network.weights, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -158,7 +172,7 @@ def _predictions(network: ByteConvNet) -> Column:
     def predict(texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if network.languages:
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+            lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             probabilities = network.text_probabilities(texts)[lettered]
             names[lettered] = np.array(network.languages, object)[probabilities.argmax(axis=1)]
             scores[lettered] = probabilities.max(axis=1)
@@ -180,8 +194,11 @@ def identify_language(documents: DataFrame, network: ByteConvNet) -> DataFrame:
 def keep_identified(documents: DataFrame, network: ByteConvNet, min_score: float = 0.35) -> DataFrame:
     """The rows, unchanged, whose language :func:`identify_language` determines with at least ``min_score``.
 
-    The default keeps texts that mix two languages. Null texts and those without a letter always go.
+    The default keeps texts that mix two languages. Null texts and those without a letter always go; a
+    network that knows no language rejects only those.
     """
+    if not network.languages:
+        return documents.filter(F.col("text").rlike(_LETTER))
     judged = documents.select(F.struct("*").alias("row"), _predictions(network).alias("found"))
     accepted = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
     return judged.filter(accepted).select("row.*")
