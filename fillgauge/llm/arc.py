@@ -14,7 +14,7 @@ from typing import BinaryIO
 from fillgauge.llm.archive_files import read_up_to
 
 # The fields of a header line. Version 2 adds five between the content type and the length.
-_COMMON = rb"(?P<url>[A-Za-z][A-Za-z0-9+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<content_type>\S+(?: \S+=\S+)*) "
+_COMMON = rb"(?P<url>[A-Za-z][A-Za-z0-9+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<type>\S+(?: \S+=\S+)*) "
 _ADDED = rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+|-) (?P<filename>\S+) "
 _LENGTH = rb"(?P<length>\d{1,18})\r?\n?"
 _HEADER_LINES = {1: re.compile(_COMMON + _LENGTH), 2: re.compile(_COMMON + _ADDED + _LENGTH)}
@@ -71,7 +71,7 @@ class ArcReader:
             if header := self._header(line):
                 version, fields = header
                 block = read_up_to(self._stream, declared := int(fields["length"]))
-                url, ip, kind = (fields[name].decode(errors="surrogateescape") for name in ("url", "ip", "content_type"))
+                url, ip, kind = (value.decode(errors="surrogateescape") for value in fields.group("url", "ip", "type"))
                 record = ArcRecord(offset, version, url, ip, _date(fields["date"]), kind, block, len(block) < declared)
                 if record.describes_file:
                     self._version = {b"1 ": 1, b"2 ": 2}.get(block[:2], version)

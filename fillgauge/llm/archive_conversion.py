@@ -175,6 +175,7 @@ def convert_archives(
     source, output = SharedPath(spark, arc_folder), SharedPath(spark, output_folder)
     if output.child_names():
         raise FileExistsError(f"{output_folder} is not empty")
+    output.make_folder()
     prefix, target = f"{source.qualified()}/", output.qualified()
 
     def catalogue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from fillgauge.llm.texts import Words, map_texts, text_bytes, text_or_empty
 from fillgauge.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, distance: int>>"
-_MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "distance": pa.int32()})
+_MATCH = pa.struct({"item_id": "int64", "similarity": "double", "first_word": "int64", "distance": "int32"})
 _FULL_WEIGHT = 256
 _WINDOWS_AT_ONCE = 1 << 15
 

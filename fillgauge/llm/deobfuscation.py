@@ -120,7 +120,9 @@ class CharacterModel:
         lowered = pc.replace_substring(pc.utf8_lower(texts), _MARK, " ")
         marked = pc.replace_substring_regex(lowered, f"{_SPACED_OUT}|{_DISGUISED_WORD}", rf"{_MARK}\0{_MARK}")
         pieces = [text.split(_MARK) for text in marked.to_pylist()]
-        decoded = {stretch: self.decode(stretch) for stretch in {part for parts in pieces for part in parts[1::2]}}
+        stretches = {part for parts in pieces for part in parts[1::2]}
+        # Spaced-out digits without any letter are a list of numbers.
+        decoded = {part: self.decode(part) if any(map(str.isalpha, part)) else part for part in stretches}
         for parts in pieces:
             parts[1::2] = map(decoded.get, parts[1::2])
         return pa.array(map("".join, pieces), pa.string())

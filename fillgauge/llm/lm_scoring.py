@@ -58,6 +58,24 @@ class NgramModel:
     size_bytes: int
 
 
+def _parcel(segment: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """One task's counts for one segment. Most n-grams occur once; they go last, and their counts are not sent."""
+    repeated = counts > 1
+    keys = np.concatenate([keys[repeated], keys[~repeated]])
+    return {"segment": segment, "keys": keys.tobytes(), "counts": counts[repeated].astype(np.int32).tobytes()}
+
+
+def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a segment's parcels, and their total counts."""
+    keys = [np.frombuffer(part, np.uint64) for part in parcels["keys"].to_pylist()]
+    sent = [np.frombuffer(part, np.int32) for part in parcels["counts"].to_pylist()]
+    counts = [np.append(some, np.ones(len(part) - len(some), np.int64)) for part, some in zip(keys, sent)]
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    by_key = np.argsort(keys)
+    starts = run_starts(keys[by_key])
+    return keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
+
+
 def train_ngram_model(
     documents: DataFrame, order: int = 2, base: float = 1.5, bits_per_entry: int = 10, segment_bytes: int = 4 << 20
 ) -> NgramModel:
@@ -75,25 +93,12 @@ def train_ngram_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in partial_counts(batches, order):
             segments = segment_of(keys, segment_count)
-            parts = list(runs(segments))
-            # Most n-grams occur once. They go last, and their counts are not sent.
-            repeated = [counts[part] > 1 for part in parts]
-            yield pa.record_batch(
-                {
-                    "segment": [segments[part.start] for part in parts],
-                    "keys": [keys[part][np.argsort(~more, stable=True)].tobytes() for part, more in zip(parts, repeated)],
-                    "counts": [counts[part][more].astype(np.int32).tobytes() for part, more in zip(parts, repeated)],
-                }
+            yield pa.RecordBatch.from_pylist(
+                [_parcel(segments[part.start], keys[part], counts[part]) for part in runs(segments)]
             )
 
     def build(parts: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(part, np.uint64) for part in parts["keys"].to_pylist()]
-        sent = [np.frombuffer(part, np.int32) for part in parts["counts"].to_pylist()]
-        counts = [np.append(some, np.ones(len(part) - len(some), np.int64)) for part, some in zip(keys, sent)]
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        by_key = np.argsort(keys)
-        starts = run_starts(keys[by_key])
-        keys, counts = keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
+        keys, counts = _add_up(parts)
         words, tokens = build_segment(keys, quantiser.levels(counts), bits_per_entry), counts[is_unigram(keys)]
         row = {"words": words.tobytes(), "size": len(words), "tokens": tokens.sum(), "vocabulary": len(tokens)}
         return pa.Table.from_pylist([{"segment": parts["segment"][0].as_py(), **row}])

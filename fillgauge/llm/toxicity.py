@@ -54,7 +54,8 @@ def _cue_uses(texts: pa.Array, index: KeyIndex) -> pa.RecordBatch:
     found, numbers = index.find(keys)
     owners, cues, uses = _count_pairs(owners[found], numbers)
     lengths = np.bincount(owners, minlength=len(texts))
-    return pa.record_batch({"n_words": words.counts, "cues": list_array(cues, lengths), "uses": list_array(uses, lengths)})
+    lists = {"cues": list_array(cues, lengths), "uses": list_array(uses, lengths)}
+    return pa.record_batch({"n_words": words.counts, **lists})
 
 
 def _flattened(found: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
