@@ -14,8 +14,8 @@ from fillgauge.llm.language_id import keep_identified, train_language_model
 from fillgauge.llm.mixing import mix_sources
 from fillgauge.llm.near_duplicates import drop_near_duplicates
 from fillgauge.llm.queries import read_corpus_table
-from fillgauge.llm.secret_scan import labelled_samples, redact_secrets, train_randomness_model
-from fillgauge.scratch import materialize
+from fillgauge.llm.secret_scan import PLACEHOLDER, labelled_samples, redact_secrets, train_randomness_model
+from fillgauge.scratch import materialize, release
 from fillgauge.session import build_session
 
 
@@ -35,9 +35,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact secrets, keeping every row, and count ``n_chars`` anew; it is null for a null text."""
+    """Redact secrets, keeping every row, and update the ``n_chars`` of redacted texts. Null texts stay null."""
     redacted = redact_secrets(docs, train_randomness_model(labelled_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    new_length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to shared Parquet files and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        if number:
+            release(earlier)
     return docs
 
 

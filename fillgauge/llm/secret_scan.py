@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fillgauge.llm.sampling import bounded_sample
 
 RANDOM = "random"
+PLACEHOLDER = "[REDACTED]"
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,8 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     a ``random`` one is left out if the span before it covers it. A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
-    tokens = SecretPattern(RANDOM, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}", model.min_length)
+    long_token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}"
+    tokens = SecretPattern(RANDOM, long_token, model.min_length)
     random = _locate(text, tokens, lambda token: model.log_ratio(token) >= model.min_log_ratio)
     found = F.sort_array(F.concat(*[_locate(text, pattern) for pattern in PATTERNS], random))
 
@@ -211,7 +213,7 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 
-def redact_secrets(documents: DataFrame, model: RandomnessModel, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(documents: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Replace every secret in ``text`` by ``placeholder``, once for spans that overlap or touch.
 
     All rows and other columns stay as they are, and so do null, empty and clean texts.
