@@ -6,7 +6,7 @@ Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009)
 
 import numpy as np
 
-from fillgauge.llm.arrays import offsets_of, ranges, run_starts
+from fillgauge.llm.arrays import offsets_of, run_starts
 from fillgauge.llm.texts import PackedBytes
 
 
@@ -17,67 +17,88 @@ def _is_smaller(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(values[:-1] < values[1:], True), np.diff(starts, append=len(symbols)))
 
 
-def _scan(symbols: np.ndarray, seeds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Put the seeds at the ends of their buckets and induce the order of the wanted suffixes from the fronts.
-
-    The scan takes in one step everything up to the next empty slot, since nothing it places can land earlier.
-    """
-    alphabet, seed_symbols = int(symbols.max()) + 1, symbols[seeds]
-    vacancies = np.bincount(symbols[wanted], minlength=alphabet)
-    fronts = offsets_of(vacancies + np.bincount(seed_symbols, minlength=alphabet))
-    order = np.full(fronts[-1], -1, np.int32)
-    order[np.arange(len(seeds)) + np.cumsum(vacancies)[seed_symbols]] = seeds
-    bucket_before = np.roll(np.where(wanted, symbols, -1), 1)
-    cursor, reach = 0, 1024
-    while cursor < len(order):
-        placed = order[cursor : cursor + reach]
-        if placed[gap := placed.argmin()] < 0:
-            placed = placed[:gap]
-        cursor, reach = cursor + len(placed), 2 * len(placed) + 1024
-        buckets = bucket_before.take(placed)
-        (sources,) = (buckets >= 0).nonzero()
-        queue = buckets[sources].astype(np.int64) << 32 | sources
-        queue.sort()
-        buckets = queue >> 32
-        slots = fronts[buckets] + np.arange(len(queue)) - buckets.searchsorted(buckets)
-        order[slots] = placed[queue & 0xFFFFFFFF] - 1
-        np.add.at(fronts, buckets, 1)
-    return order
-
-
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order all suffixes from the leftmost-smaller ones: L-types left to right, then S-types right to left."""
-    larger = _scan(symbols, seeds, ~smaller)
-    pending = smaller.copy()
-    pending[-1] = False
-    return _scan(symbols.max() - symbols, larger[~pending[larger]][::-1], pending)[::-1]
+class _Scan:
+    """One left-to-right scan of induced sorting, which finds the order of the ``wanted`` suffixes."""
+
+    def __init__(self, symbols: np.ndarray, wanted: np.ndarray):
+        self._symbols = symbols
+        # For every suffix, the bucket of the one that starts a symbol earlier, or -1 if that is not wanted.
+        self._bucket_before = np.roll((symbols + 1) * wanted - 1, 1)
+        self._vacancies = np.bincount(self._bucket_before + 1, minlength=int(symbols.max()) + 2)[1:]
+
+    def __call__(self, seeds: np.ndarray) -> np.ndarray:
+        """Put the seeds at the ends of their buckets, and fill the buckets from their fronts.
+
+        One step takes everything up to the next empty slot, since nothing that it places can land earlier.
+        """
+        seed_symbols = self._symbols.take(seeds)
+        fronts = offsets_of(self._vacancies + np.bincount(seed_symbols, minlength=len(self._vacancies)))
+        order = np.full(fronts[-1], -1, np.int32)
+        order[np.arange(len(seeds)) + np.cumsum(self._vacancies).take(seed_symbols)] = seeds
+        cursor, reach = 0, 1024
+        while cursor < len(order):
+            placed = order[cursor : cursor + reach]
+            if placed[gap := placed.argmin()] < 0:
+                placed = placed[:gap]
+            cursor, reach = cursor + len(placed), 2 * len(placed) + 1024
+            buckets = self._bucket_before.take(placed)
+            (sources,) = (buckets >= 0).nonzero()
+            queue = buckets.take(sources).astype(np.int64) << 32 | sources
+            queue.sort()
+            buckets = queue >> 32
+            slots = fronts.take(buckets) + np.arange(len(queue)) - buckets.searchsorted(buckets)
+            order[slots] = placed.take(queue & 0xFFFFFFFF) - 1
+            # Of several values for one bucket, the last and greatest stays.
+            fronts[buckets] = slots + 1
+        return order
 
 
 def _names(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Number substrings, given in sorted order, so that equal ones share a number."""
     differs = lengths[1:] != lengths[:-1]
-    alike = np.flatnonzero(~differs)
-    here, pair = ranges(starts[alike], lengths[alike]), np.repeat(alike, lengths[alike])
-    differs[pair[symbols[here] != symbols[here + np.diff(starts)[pair]]]] = True
+    alike, skip = np.flatnonzero(~differs), 0
+    while len(alike):
+        same = symbols[skip:].take(starts.take(alike)) == symbols[skip:].take(starts[1:].take(alike))
+        differs[alike.compress(~same)], skip = True, skip + 1
+        alike = alike.compress(same & (lengths.take(alike) > skip))
     return offsets_of(differs)
 
 
+def _break_ties(ranked: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Finish the order of the leftmost-smaller suffixes by sorting the string of their substrings' names.
+
+    A unique name has its place already and ends any comparison, so it is needed only right after a shared one.
+    """
+    tied = np.bincount(names).take(names) > 1
+    if not tied.any():
+        return ranked
+    in_text, is_shared = np.empty_like(names), np.empty_like(tied)
+    in_text[ranked], is_shared[ranked] = names, tied
+    needed = np.flatnonzero(is_shared | np.roll(is_shared, 1) | (in_text == 0))
+    dense_names = (np.cumsum(np.bincount(in_text[needed]) > 0) - 1).astype(np.int32)
+    ordered = needed.take(_sort_suffixes(dense_names.take(in_text[needed])))
+    ranked[tied] = ordered.compress(is_shared.take(ordered))
+    return ranked
+
+
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of symbols that end with their only 0."""
     smaller = _is_smaller(symbols)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     number = np.full(len(symbols), -1, np.int32)
     number[leftmost] = np.arange(len(leftmost))
+    unplaced = smaller & (symbols > 0)
+    forwards, backwards = _Scan(symbols, ~smaller), _Scan(symbols.max() - symbols, unplaced)
+
+    def induce(seeds: np.ndarray) -> np.ndarray:
+        """Order all suffixes from the leftmost-smaller ones: the L-types, and from those the S-types."""
+        larger = forwards(seeds)
+        return backwards(larger.compress(~unplaced.take(larger))[::-1])[::-1]
 
-    by_first_symbol = np.sort(symbols[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF
-    ranked = number[_induce(symbols, smaller, by_first_symbol)]
-    ranked = ranked[ranked >= 0]
-    names = _names(symbols, leftmost[ranked], np.diff(leftmost, append=len(symbols) - 1)[ranked] + 1)
-    if names[-1] + 1 < len(names):
-        reduced = np.empty(len(names), np.int32)
-        reduced[ranked] = names
-        ranked = _sort_suffixes(reduced)
-    return _induce(symbols, smaller, leftmost[ranked])
+    ranked = number.take(induce(np.sort(symbols[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF))
+    ranked = ranked.compress(ranked >= 0)
+    names = _names(symbols, leftmost.take(ranked), np.diff(leftmost, append=len(symbols) - 1).take(ranked) + 1)
+    return induce(leftmost.take(_break_ties(ranked, names)))
 
 
 def suffix_array(shard: PackedBytes) -> np.ndarray:
@@ -99,7 +120,7 @@ def _match_lengths(shard: PackedBytes, left: np.ndarray, right: np.ndarray) -> n
         difference = lanes[left[unsettled] + so_far] ^ lanes[right[unsettled] + so_far]
         so_far += np.bitwise_count(~difference & (difference - 1)) >> 3
         lengths[unsettled] = so_far
-        unsettled = unsettled[(difference == 0) & (so_far < room[unsettled])]
+        unsettled = unsettled.compress((difference == 0) & (so_far < room[unsettled]))
     return np.minimum(lengths, room)
 
 
@@ -113,7 +134,7 @@ def permuted_common_prefixes(shard: PackedBytes, suffixes: np.ndarray) -> np.nda
     before = np.full(size, size, np.int32)
     before[suffixes[1:]] = suffixes[:-1]
     follows = np.zeros(size, bool)
-    follows[1:] = (before[1:] == before[:-1] + 1) & (shard.data[before[:-1]] == shard.data[:size][:-1])
+    follows[1:] = (before[1:] == before[:-1] + 1) & (shard.data.take(before[:-1]) == shard.data[:size][:-1])
     compared = np.flatnonzero(~follows)
     match_ends = np.zeros(size, np.int32)
     match_ends[compared] = compared + _match_lengths(shard, compared, before[compared])
