@@ -19,6 +19,8 @@ from fillgauge.llm.fragments import FragmentCutter
 from fillgauge.llm.sampling import lot
 from fillgauge.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from fillgauge.llm.texts import PackedBytes, list_array, map_texts, text_blocks, text_bytes, text_or_empty
+from fillgauge.scratch import materialize
+from fillgauge.session import scoped_settings
 
 _BUFFER_BYTES = 32 << 20
 _ZSTD_LEVEL = 2
@@ -203,6 +205,9 @@ def remove_repeated_spans(
     cutter = FragmentCutter(min_bytes, min(anchor_bytes, min_bytes))
     marks = _find_marks(texts.filter("doc_id is not null"), cutter, shard_bytes)
     by_document = marks.groupBy("doc_id").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+    # Once the marks are stored, the fragments' shuffle files can go, before the texts add their own.
+    with scoped_settings(documents.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        by_document = materialize(by_document, "repeats")
 
     def compressed(block: pa.Array) -> pa.Array:
         """Prose shrinks to half of what Spark's default shuffle codec leaves of it."""
