@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.llm.texts import WORD_PATTERN
+from fillgauge.operators.columns import column_named
 from fillgauge.operators.joins import broadcast_if_small, lookup_join
 from fillgauge.scratch import materialize
 
@@ -130,8 +131,10 @@ def mix_sources(
     # With this many blocks, neither a block's documents nor a source's blocks outgrow the root of the corpus.
     block_count = math.isqrt(documents.count()) + 1
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    carried = F.struct(*[documents[place] for place, name in enumerate(documents.columns) if _is_carried(name)])
-    rows = documents.select(carried.alias("row"), "source", draw.alias("draw"), count.cast("long").alias("n_tokens"))
+    # The caller's columns travel under numbers, so that they can neither clash with these nor escape pruning.
+    names = [name for name in documents.columns if name.lower() not in _ADDED_COLUMNS]
+    carried = [column_named(name).alias(str(number)) for number, name in enumerate(names)]
+    rows = documents.select(*carried, "source", draw.alias("draw"), count.cast("long").alias("n_tokens"))
     rows = rows.withColumn("block", F.pmod("draw", block_count))
 
     blocks = rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens")).filter("block_tokens > 0")
@@ -140,8 +143,4 @@ def mix_sources(
     used = lookup_join(placed, broadcast_if_small(visits), ["source", "block"], "inner").select("*", F.inline("visits"))
     start = F.when(F.col("n_tokens") > 0, F.col("spent") + F.col("offset"))
     in_budget = used.filter(start < F.col("budget")).withColumn("position", start / F.col("budget"))
-    return in_budget.select("row.*", *_ADDED_COLUMNS)
-
-
-def _is_carried(name: str) -> bool:
-    return name.lower() not in _ADDED_COLUMNS
+    return in_budget.select(*map(str, range(len(names))), *_ADDED_COLUMNS).toDF(*names, *_ADDED_COLUMNS)
