@@ -123,8 +123,8 @@ def group_fingerprints(fingerprints: DataFrame, radius: int = 3, max_per_route:
         "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component")
     )
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = materialize(lookup_join(members, least, ["component"]).select("fingerprint", "component_id"), "simhash")
-    return lookup_join(fingerprints.select("doc_id", "fingerprint"), broadcast_if_small(named), ["fingerprint"])
+    named = lookup_join(members, least, ["component"]).select("fingerprint", "component_id")
+    return lookup_join(fingerprints.select("doc_id", "fingerprint"), named, ["fingerprint"])
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
