@@ -100,23 +100,21 @@ def _visits(probes: pa.ChunkedArray, keys: np.ndarray, dimensions: int) -> Itera
             yield visitors[start : start + step], members
 
 
-def _search_cells(probes: DataFrame, entries: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Rank, for the queries of ``probes`` (``cell``, ``keys``), the rows of ``entries`` (``cell``, ``key``)."""
+def _search_tiles(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """Rank, for the queries of ``probes`` (``cell``, ``keys``), the rows of ``entries`` (``cell``, ``key``).
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+    On both sides, ``query_part`` and ``row_part`` say into how many parts each side of the cell is split.
+    """
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         """A vector is in one part of its own side and meets every part of the other."""
-        sized = side.join(broadcast_if_small(tiles.alias(own)), "cell")
-        placed = sized.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
+        placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return placed.groupBy("cell", "query_part", "row_part")
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         return _search_tile(queries, rows, k)
 
-    tiles = materialize(parts(probes, "query_part").join(parts(entries, "row_part"), "cell"), "neighbours")
     met = tiled(probes, "query_part", "row_part").cogroup(tiled(entries, "row_part", "query_part"))
     candidates = met.applyInArrow(search, "query_id long, vec_id long, score double")
     # A row that several tables found has one dense rank.
@@ -124,10 +122,20 @@ def _search_cells(probes: DataFrame, entries: DataFrame, k: int, tile_rows: int)
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k).distinct()
 
 
+def _search_cells(probes: DataFrame, entries: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    sizes = materialize(parts(probes, "query_part").join(parts(entries, "row_part"), "cell"), "neighbours")
+    return _search_tiles(*[side.join(broadcast_if_small(sizes), "cell") for side in (probes, entries)], k)
+
+
 def _search_everything(queries: DataFrame, rows: DataFrame, k: int, tile_rows: int) -> DataFrame:
     only = F.lit(0).cast("long")
-    probes = queries.withColumns({"cell": only, "keys": F.array(only)})
-    return _search_cells(probes, rows.withColumns({"cell": only, "key": only}), k, tile_rows)
+    query_parts, row_parts = (F.lit(side.count() // tile_rows + 1).cast("long") for side in (queries, rows))
+    one_cell = {"cell": only, "query_part": query_parts, "row_part": row_parts}
+    probes, entries = queries.withColumn("keys", F.array(only)), rows.withColumn("key", only)
+    return _search_tiles(probes.withColumns(one_cell), entries.withColumns(one_cell), k)
 
 
 def _bucket_keys(hashes: StableHashes) -> Column:
@@ -155,7 +163,7 @@ def _probes_by_cell(hashes: StableHashes) -> Column:
 
 
 def exact_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, tile_bytes: int = _TILE_BYTES) -> DataFrame:
-    """What :func:`nearest_neighbours` approximates, by brute force: every block of queries meets every block of rows."""
+    """What :func:`nearest_neighbours` approximates, by brute force: each block of queries meets all of the rows."""
     queries, rows, dimensions = _usable(queries, rows, k)
     return _search_everything(queries, rows, k, tile_bytes // (8 * dimensions) + 1)
 
@@ -181,7 +189,8 @@ def nearest_neighbours(
     sample = materialize(bounded_sample(queries, sample_queries, "vec_id", "embedding"), "neighbours")
     truth = materialize(_search_everything(sample, rows, k, tile_rows), "neighbours")
     asked = truth.join(broadcast_if_small(sample.toDF("query_id", "query")), "query_id")
-    pairs = rows.join(F.broadcast(asked), "vec_id").toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    # The sample has at most k neighbours for each of its queries.
+    pairs = rows.join(F.broadcast(asked), "vec_id").toArrow().sort_by("rank").sort_by("query_id")
     if not len(pairs):
         return _search_everything(queries, rows, k, tile_rows)
     known = (_unit(_matrix(pairs[name])) for name in ("query", "embedding"))
