@@ -1,8 +1,9 @@
 """Removing passages that an earlier document already holds, with one suffix array for each shard.
 
-Texts are cut into fragments such that equal windows meet in one shard (see :mod:`fragments`). There the
-suffix array and its common prefixes line up the equal windows, and all but those of the least
-``doc_id`` are marked. The result is exact over the whole corpus, however many shards there are.
+Texts are cut into fragments such that equal windows meet in one shard (see :mod:`fragments` and
+:mod:`parcels`). A shard drops the fragments that cannot match and sorts the suffixes of the distinct others.
+Common prefixes then line up the equal windows, and all but those of the least ``doc_id`` are marked. The
+result is exact over the whole corpus, however many shards there are.
 """
 
 from collections.abc import Iterator
@@ -14,21 +15,26 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillgauge.llm.arrays import KeyIndex, offsets_of, owners_of, ranges, runs, scramble
+from fillgauge.llm.arrays import KeyIndex, owners_of, ranges
 from fillgauge.llm.fragments import FragmentCutter
+from fillgauge.llm.parcels import (
+    NO_OWNER,
+    ZSTD_LEVEL,
+    deal_fragments,
+    distinct_fragments,
+    is_settled,
+    later_copies,
+    unpack,
+)
 from fillgauge.llm.sampling import lot
 from fillgauge.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from fillgauge.llm.texts import PackedBytes, list_array, map_texts, text_blocks, text_bytes, text_or_empty
 from fillgauge.scratch import materialize
 from fillgauge.session import scoped_settings
 
-_BUFFER_BYTES = 32 << 20
-_ZSTD_LEVEL = 2
 _MAX_CROWDED_ROUTES = 1 << 20
 _SAMPLED_USES = 128
-_NUMBERS = {"doc_id": np.int64, "start": np.int32, "length": np.int32, "pivot": np.int32}
-_SETTLED = -1
-_NO_OWNER = np.iinfo(np.int64).max
+_MAX_TASKS = 200_000
 
 
 def _crowded_routes(texts: DataFrame, cutter: FragmentCutter, max_uses: int) -> KeyIndex:
@@ -47,53 +53,6 @@ def _crowded_routes(texts: DataFrame, cutter: FragmentCutter, max_uses: int) ->
     return KeyIndex(crowded.limit(_MAX_CROWDED_ROUTES).toArrow()["route"].to_numpy().view(np.uint64))
 
 
-def _distinct(fragments: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct byte strings, the least document of each, and which of them every fragment is."""
-    encoded = fragments["bytes"].combine_chunks().dictionary_encode()
-    owners, which = np.full(len(encoded.dictionary), _NO_OWNER), encoded.indices.to_numpy()
-    np.minimum.at(owners, which, fragments["doc_id"].to_numpy())
-    return encoded.dictionary, owners, which
-
-
-def _later_copies(fragments: pa.Table) -> np.ndarray:
-    """Which fragments an earlier document has byte for byte. One copy of a passage is enough to judge others by."""
-    _, owners, which = _distinct(fragments)
-    return fragments["doc_id"].to_numpy() > owners[which]
-
-
-def _pack(fragments: pa.Table, shards: int) -> pa.RecordBatch:
-    """One compressed parcel for each shard. Later copies go without their bytes, and to any shard."""
-    settled, numbers = _later_copies(fragments), {name: fragments[name].to_numpy() for name in _NUMBERS}
-    numbers["pivot"] = np.where(settled, _SETTLED, numbers["pivot"])
-    routes = np.where(settled, scramble(numbers["doc_id"].view(np.uint64)), fragments["route"].to_numpy())
-    targets = (routes % shards).astype(np.int64)
-    order = np.sort(targets << 32 | np.arange(len(targets))) & 0xFFFFFFFF
-    # Byte planes of the numbers compress far better than the numbers themselves.
-    planes = np.hstack([numbers[name][order, None].view(np.uint8) for name in _NUMBERS]).T
-    data = fragments["bytes"].combine_chunks().take(order[~settled[order]]).buffers()[2]
-    offsets = offsets_of(np.where(settled, 0, numbers["length"])[order])
-    parts, compress = list(runs(targets[order])), zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
-    return pa.record_batch(
-        {
-            "shard": [targets[order[part.start]] for part in parts],
-            "numbers": [compress(planes[:, part].tobytes()) for part in parts],
-            "bytes": [compress(data[offsets[part.start] : offsets[part.stop]]) for part in parts],
-        }
-    )
-
-
-def _unpack(parcels: pa.RecordBatch) -> Iterator[pa.Table]:
-    widths = [np.dtype(kind).itemsize for kind in _NUMBERS.values()]
-    decompress = zstandard.ZstdDecompressor().decompress
-    for parcel in parcels.to_pylist():
-        planes = np.frombuffer(decompress(parcel["numbers"]), np.uint8).reshape(sum(widths), -1)
-        columns = np.split(planes.T, np.cumsum(widths)[:-1], axis=1)
-        numbers = {name: column.copy().view(kind)[:, 0] for (name, kind), column in zip(_NUMBERS.items(), columns)}
-        offsets = offsets_of(np.where(numbers["pivot"] == _SETTLED, 0, numbers["length"]))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(decompress(parcel["bytes"]))]
-        yield pa.table({"bytes": pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), **numbers})
-
-
 def _marks(documents: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": documents, "mark": starts.astype(np.int64) << 32 | ends})
 
@@ -106,7 +65,7 @@ def _whole_marks(fragments: pa.Table) -> pa.RecordBatch:
 def _first_owners(shard: PackedBytes, owners: np.ndarray, window: int) -> np.ndarray:
     """For the window at every position, the least owner of a fragment that holds the same bytes."""
     windows = shard.lengths - window + 1
-    owner_at = np.full(shard.offsets[-1], _NO_OWNER)
+    owner_at = np.full(shard.offsets[-1], NO_OWNER)
     owner_at[ranges(shard.offsets[:-1], windows)] = np.repeat(owners, windows)
     suffixes = suffix_array(shard)
     groups = np.flatnonzero(permuted_common_prefixes(shard, suffixes)[suffixes] < window)
@@ -117,7 +76,7 @@ def _first_owners(shard: PackedBytes, owners: np.ndarray, window: int) -> np.nda
 
 def _repeated_windows(fragments: pa.Table, window: int) -> pa.RecordBatch:
     """Marks for the runs of windows that a fragment of an earlier document holds too."""
-    strings, owners, which = _distinct(fragments)
+    strings, owners, which = distinct_fragments(fragments)
     shard = PackedBytes.of(strings)
     documents, windows = fragments["doc_id"].to_numpy(), shard.lengths[which] - window + 1
     fragment, skips = owners_of(windows), ranges(0, windows)
@@ -128,35 +87,23 @@ def _repeated_windows(fragments: pa.Table, window: int) -> pa.RecordBatch:
     return _marks(documents[fragment[first]], starts + skips[first], starts + skips[last] + window)
 
 
-def _find_marks(texts: DataFrame, cutter: FragmentCutter, shard_bytes: int) -> DataFrame:
+def _find_marks(texts: DataFrame, cutter: FragmentCutter, shard_bytes: int, fan_out: int) -> DataFrame:
     """Stretches of repeated bytes, which may overlap: ``doc_id`` and a ``mark`` that holds start and end."""
     windows_per_fragment = (cutter.window - cutter.anchor) / 2 + 1
     fragment_bytes = windows_per_fragment + cutter.window - 1
     shards = int(text_bytes(texts) / windows_per_fragment * fragment_bytes / shard_bytes) + 1
     cutter = replace(cutter, crowded=_crowded_routes(texts, cutter, int(shard_bytes / fragment_bytes / 2) + 1))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for block in text_blocks(batches):
-            for fragments in cutter.cut(block):
-                waiting.append(fragments)
-                size += fragments.nbytes
-                if size > _BUFFER_BYTES:
-                    full, waiting, size = pa.concat_tables(waiting).combine_chunks(), [], 0
-                    yield _pack(full, shards)
-        if any(map(len, waiting)):
-            yield _pack(pa.concat_tables(waiting).combine_chunks(), shards)
-
-    def judge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, limit = [], 0, 3 * shard_bytes
-        for arrived in (fragments for batch in parcels for fragments in _unpack(batch)):
-            settled = arrived["pivot"].to_numpy() == _SETTLED
+        for arrived in unpack(parcels):
+            settled = is_settled(arrived)
             yield _whole_marks(arrived.filter(settled))
             held.append(arrived.filter(~settled))
             size += held[-1].nbytes
             if size > limit:
                 fragments = pa.concat_tables(held)
-                settled = _later_copies(fragments)
+                settled = later_copies(fragments)
                 yield _whole_marks(fragments.filter(settled))
                 held = [fragments.filter(~settled)]
                 size, limit = held[0].nbytes, max(limit, 2 * held[0].nbytes)
@@ -164,8 +111,8 @@ def _find_marks(texts: DataFrame, cutter: FragmentCutter, shard_bytes: int) -> D
         if len(fragments := fragments.filter(cutter.may_repeat(fragments))):
             yield _repeated_windows(fragments, cutter.window)
 
-    parcels = texts.mapInArrow(deal, "shard long, numbers binary, bytes binary")
-    return parcels.repartition(shards, "shard").groupBy("shard").applyInArrow(judge, "doc_id long, mark long")
+    parcels = deal_fragments(texts, cutter, shards, fan_out).repartition(min(shards, _MAX_TASKS), "shard")
+    return parcels.groupBy("shard").applyInArrow(search_shard, "doc_id long, mark long")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +132,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = 50, anchor_bytes: int = 12, shard_bytes: int = 8 << 20
+    documents: DataFrame, min_bytes: int = 50, anchor_bytes: int = 12, shard_bytes: int = 8 << 20, fan_out: int = 1024
 ) -> DataFrame:
     """Remove every byte that is covered by ``min_bytes`` bytes which a document with a smaller id holds too.
 
@@ -196,14 +143,16 @@ def remove_repeated_spans(
 
     Texts of any length are read whole, and null is the empty text. Rows that share an id are taken for
     copies of one document, and a row with a null id neither loses bytes nor causes a loss. Other columns
-    are ignored. ``anchor_bytes`` and ``shard_bytes`` trade shuffled bytes and task size against balance;
-    they never change the result.
+    are ignored.
+
+    The other arguments never change the result. Longer anchors shuffle more bytes but spread them more
+    evenly. A shard holds about ``shard_bytes`` of fragments, and a task sends to at most ``fan_out`` others.
     """
-    if min(min_bytes, anchor_bytes, shard_bytes) < 1:
-        raise ValueError("All sizes must be positive")
+    if min(min_bytes, anchor_bytes, shard_bytes, fan_out - 1) < 1:
+        raise ValueError("All sizes must be positive, and the fan-out at least 2")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     cutter = FragmentCutter(min_bytes, min(anchor_bytes, min_bytes))
-    marks = _find_marks(texts.filter("doc_id is not null"), cutter, shard_bytes)
+    marks = _find_marks(texts.filter("doc_id is not null"), cutter, shard_bytes, fan_out)
     by_document = marks.groupBy("doc_id").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
     # Once the marks are stored, the fragments' shuffle files can go, before the texts add their own.
     with scoped_settings(documents.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
@@ -211,7 +160,7 @@ def remove_repeated_spans(
 
     def compressed(block: pa.Array) -> pa.Array:
         """Prose shrinks to half of what Spark's default shuffle codec leaves of it."""
-        return pa.array(map(zstandard.ZstdCompressor(_ZSTD_LEVEL).compress, block.cast(pa.binary()).to_pylist()))
+        return pa.array(map(zstandard.ZstdCompressor(ZSTD_LEVEL).compress, block.cast(pa.binary()).to_pylist()))
 
     joined = texts.select("doc_id", map_texts(compressed, "binary").alias("text")).join(by_document, "doc_id", "left")
     result = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
