@@ -111,7 +111,7 @@ def _as_capture(record: ArcRecord, original: dict | None, warcinfo_id: str | Non
     }
     if not original:
         return headers, record.block
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Truncated": "length",
@@ -119,7 +119,7 @@ def _as_capture(record: ArcRecord, original: dict | None, warcinfo_id: str | Non
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return headers | reference, head
+    return headers | revisit, head
 
 
 def _convert_file(path: str, name: str, output_folder: str, originals: dict[int, dict], level: int) -> dict:

@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import KeyIndex, chain, offsets_of, owners_of, ranges
 from fillgauge.llm.hamming import ball, distance, pack_bits, unpack_bits
-from fillgauge.llm.texts import Words, map_texts, text_bytes, text_or_empty
+from fillgauge.llm.texts import Words, map_texts, text_or_empty
 from fillgauge.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, distance: int>>"
 _MATCH = pa.struct({"item_id": "int64", "similarity": "double", "first_word": "int64", "distance": "int32"})
 _FULL_WEIGHT = 256
 _WINDOWS_AT_ONCE = 1 << 15
+# However short an item is, its fingerprint's index entries count like this much text.
+_BYTES_PER_ITEM = 256
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a window counts as a copy of an item. Words ignore case, ASCII punctuation and symbols."""
+    """When a window counts as a copy of an item. Words ignore case and punctuation."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
@@ -162,7 +164,8 @@ def _matches_with(items: pa.Table, rule: MatchRule) -> Column:
 
 def _rows_with_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule, part_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    parts = -(-text_bytes(items) // part_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
+    parts = -(-size // part_bytes)
     rows = documents.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
     for part in range(parts):
         found = _matches_with(items.filter(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow(), rule)

@@ -17,6 +17,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Which bytes belong to a word: all but white space, or only letters, digits and anything beyond ASCII.
 _UNSPACED = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _ALPHANUMERIC = np.array([byte >= 128 or bytes([byte]).isalnum() for byte in range(256)])
+# The punctuation and spaces of the Latin-1, General Punctuation and CJK blocks.
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -114,8 +116,8 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> "Words":
-        """Lower-cased runs of anything but ASCII white space, punctuation and symbols."""
-        return cls._split(pc.utf8_lower(texts), _ALPHANUMERIC)
+        """Lower-cased runs of anything but white space, punctuation and ASCII symbols."""
+        return cls._split(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _ALPHANUMERIC)
 
     @classmethod
     def _split(cls, texts: pa.Array, is_word_byte: np.ndarray) -> "Words":
