@@ -27,6 +27,7 @@ from fillgauge.scratch import materialize
 _TILE_BYTES = 16 << 20
 _NUMBERS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-12
+_CANDIDATES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,34 +58,42 @@ def _usable(queries: DataFrame, rows: DataFrame, k: int) -> tuple[DataFrame, Dat
     return materialize(queries, "neighbours"), materialize(rows, "neighbours"), dimensions
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row. Unlike a matrix product, this rounds a pair's score the same way wherever it is computed."""
+    return (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+
+
+def _best(found: list[pa.Table], k: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    ranked = pa.concat_tables([_CANDIDATES.empty_table(), *found]).sort_by(order)
+    starts = run_starts(ranked["query_id"].to_numpy())
+    return ranked.filter(ranges(0, np.diff(starts, append=len(ranked))) < k)
+
+
+def _contenders(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Exact scores for the pairs that a matrix product puts, up to rounding, among a query's ``k`` best so far."""
+    query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+    left, right = _matrix(queries["embedding"]), _matrix(rows["embedding"])
+    unit_left, unit_right, to_beat = _unit(left), _unit(right), np.full(len(left), -2.0)
+    for visitors, members in _visits(queries["keys"], rows["key"].to_numpy(), left.shape[1]):
+        rough = unit_left[visitors] @ unit_right[members].T
+        rough[query_ids[visitors, None] == row_ids[members]] = -np.inf
+        if len(members) >= k:
+            to_beat[visitors] = np.maximum(to_beat[visitors], np.partition(rough, -k, axis=1)[:, -k])
+        close = np.argwhere(rough >= to_beat[visitors, None] - _ROUNDING)
+        for part in bounded_slices(np.full(len(close), left.shape[1]), _NUMBERS_AT_ONCE):
+            asked, met = visitors[close[part, 0]], members[close[part, 1]]
+            yield pa.table([query_ids[asked], row_ids[met], _cosines(left[asked], right[met])], schema=_CANDIDATES)
+
+
 def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best among the rows whose ``key`` is one of its ``keys``."""
-    query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-
-    def best() -> tuple[np.ndarray, ...]:
-        asked, met, scores = map(np.concatenate, zip(*found))
-        order = np.lexsort((row_ids[met], -scores, asked))
-        places = ranges(0, np.diff(run_starts(asked[order]), append=len(order)))
-        return asked[order[places < k]], met[order[places < k]], scores[order[places < k]]
-
-    if len(queries) and len(rows):
-        left, right = _matrix(queries["embedding"]), _matrix(rows["embedding"])
-        left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
-        to_beat, held = np.full(len(left), -2.0), 0
-        for visitors, members in _visits(queries["keys"], rows["key"].to_numpy(), left.shape[1]):
-            rough = left[visitors] @ right[members].T / right_norms[members] / left_norms[visitors, None]
-            rough[query_ids[visitors, None] == row_ids[members]] = -np.inf
-            if len(members) >= k:
-                to_beat[visitors] = np.maximum(to_beat[visitors], np.partition(rough, -k, axis=1)[:, -k])
-            asked, met = np.nonzero(rough >= to_beat[visitors, None] - _ROUNDING)
-            asked, met = visitors[asked], members[met]
-            # The rounding of a matrix product depends on its shape, but a pair must score the same everywhere.
-            found.append((asked, met, (left[asked] * right[met]).sum(axis=1) / (left_norms[asked] * right_norms[met])))
-            if (held := held + len(asked)) > _NUMBERS_AT_ONCE:
-                found, held = [best()], 0
-    asked, met, scores = best()
-    return pa.table({"query_id": query_ids[asked], "vec_id": row_ids[met], "score": scores})
+    found, held = [], 0
+    for contenders in _contenders(queries, rows, k) if len(queries) and len(rows) else []:
+        found.append(contenders)
+        if (held := held + len(contenders)) > _NUMBERS_AT_ONCE:
+            found, held = [_best(found, k)], 0
+    return _best(found, k)
 
 
 def _visits(probes: pa.ChunkedArray, keys: np.ndarray, dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -12,9 +12,9 @@ def lot(*columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key`` and so not by the layout of the table.
+    """At most ``limit`` distinct rows, chosen by a hash of ``key`` and so not by the layout of the table.
 
     The rows are thinned out where they are read, so that only about twice the limit are ever ranked.
     """
     share = 2 * limit / max(rows.count(), 1)
-    return rows.filter(lot(*key) < share).orderBy(lot(*key)).limit(limit)
+    return rows.filter(lot(*key) < share).distinct().orderBy(lot(*key)).limit(limit)
