@@ -45,6 +45,15 @@ def test_report_filters_and_prunes_at_the_scan(plan_of):
         assert "EqualTo(market_state,CONTINUOUS_TRADING)" in scan and "best_bid_size" not in scan
 
 
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [("execution_quality_report", 2, 11), ("prevailing_quote_slippage", 1, 8), ("venue_daily_scorecard", 1, 5)],
+)
+def test_tape_scans_and_shuffles_do_not_multiply(plan_of, name, scans, shuffles):
+    plan = plan_of(name)
+    assert len(tape_scans(plan)) == scans and plan.count("- Exchange ") <= shuffles
+
+
 def test_backfill_dates_reach_the_scan(spark, awkward_dir):
     quotes = on_dates(Tables(spark, awkward_dir).marketdata, "event_timestamp", [date(2024, 3, 5), date(2024, 3, 7)])
     with scoped_settings(spark, NOTHING_IS_SMALL):
