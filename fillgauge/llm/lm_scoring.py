@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from fillgauge.llm.arrays import offsets_of, run_starts, runs
 from fillgauge.llm.bloom import Quantiser, build_segment, read_levels, segment_of
 from fillgauge.llm.ngrams import NO_NGRAM, Tokens, is_unigram, partial_counts, sum_by_text
-from fillgauge.llm.texts import list_array, map_texts, text_bytes, text_or_empty
+from fillgauge.llm.texts import BLOCK_BYTES, list_array, map_texts, text_bytes, text_or_empty
 from fillgauge.llm.unigrams import UnigramSmoothing
 from fillgauge.operators.joins import lookup_join
 from fillgauge.scratch import materialize
 
+_MAX_TASKS = 200_000
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -103,7 +105,8 @@ def train_ngram_model(
         row = {"words": words.tobytes(), "size": len(words), "tokens": tokens.sum(), "vocabulary": len(tokens)}
         return pa.Table.from_pylist([{"segment": parts["segment"][0].as_py(), **row}])
 
-    parts = texts.mapInArrow(count, "segment long, keys binary, counts binary").groupBy("segment")
+    parcels = texts.mapInArrow(count, "segment long, keys binary, counts binary")
+    parts = parcels.repartition(min(segment_count, _MAX_TASKS), "segment").groupBy("segment")
     built = parts.applyInArrow(build, "segment long, words binary, size long, tokens long, vocabulary long")
     segments = materialize(built, "ngrams")
     size, tokens, vocabulary = (total or 0 for total in segments.groupBy().sum("size", "tokens", "vocabulary").first())
@@ -128,7 +131,8 @@ def _broadcast_scores(model: NgramModel) -> Column:
         levels = np.where(keys == NO_NGRAM, -1, read_levels(shared.value, offsets, keys, max_level))
         return pa.array(sum_by_text(smoothing.log10_probabilities(levels[which].reshape(order, -1)), tokens.counts))
 
-    return map_texts(score, "double")
+    # Every worker holds the filter, so its working arrays are kept small.
+    return map_texts(score, "double", BLOCK_BYTES // 2)
 
 
 def _routed_scores(texts: DataFrame, model: NgramModel) -> DataFrame:

@@ -15,7 +15,7 @@ from fillgauge.llm.texts import Words, text_blocks
 
 NO_NGRAM = 0
 _END_TOKEN = 1
-_KEYS_AT_ONCE = 1 << 22
+_KEYS_AT_ONCE = 1 << 21
 
 
 def is_unigram(keys: np.ndarray) -> np.ndarray:
@@ -65,5 +65,6 @@ def partial_counts(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[tu
         waiting.append(keys[keys != NO_NGRAM])
         if sum(map(len, waiting)) > _KEYS_AT_ONCE:
             yield counted(waiting)
+            pa.default_memory_pool().release_unused()
     if waiting:
         yield counted(waiting)

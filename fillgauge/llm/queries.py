@@ -14,6 +14,8 @@ from fillgauge.llm.secret_scan import PATTERNS, labelled_samples, scan_secrets,
 from fillgauge.llm.toxicity import score_toxicity, train_toxicity_model
 from fillgauge.llm.unigrams import unigram_scores
 from fillgauge.operators.joins import lookup_join
+from fillgauge.scratch import materialize
+from fillgauge.session import scoped_settings
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,8 +50,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under exact unigrams and a bigram filter; a tenth is held out."""
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 10))
     training = documents.filter("not held_out")
-    baseline = unigram_scores(documents, training)
-    scores = score_texts(documents, train_ngram_model(training)).select("doc_id", "held_out", "score")
+    # Workers hold the filter, so they get small batches, and are done with it before the joins begin.
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}):
+        scores = score_texts(documents, train_ngram_model(training)).select("doc_id", "held_out", "score")
+        scores = materialize(scores, "scores")
+        baseline = unigram_scores(documents, training)
     return lookup_join(baseline, scores.dropDuplicates(["doc_id"]), ["doc_id"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -44,11 +44,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
             yield batch[part]
 
 
-def map_texts(convert: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(convert: Callable[[pa.Array], pa.Array], result_type: str, limit: int = BLOCK_BYTES) -> Column:
     """A column computed from blocks of the ``text`` column, in which null counts as the empty text."""
 
     def convert_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(texts[part]) for part in block_slices(texts)])
+        return pa.concat_arrays([convert(texts[part]) for part in block_slices(texts, limit)])
 
     # The flag only stops the optimizer from copying the call into filters, which would run it twice.
     return F.arrow_udf(convert_batch, result_type).asNondeterministic()(text_or_empty())
