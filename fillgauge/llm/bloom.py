@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fillgauge.llm.arrays import GOLDEN, scramble
+from fillgauge.llm.arrays import GOLDEN, run_starts, scramble
 
 _BITS_PER_PROBE = 5
 
@@ -43,6 +43,13 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> 32) * segments >> 32).view(np.int64)
 
 
+def segment_runs(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that sorted keys fall into, and how many fall into each."""
+    owners = segment_of(keys, segments)
+    starts = run_starts(owners)
+    return owners[starts], np.diff(starts, append=len(keys))
+
+
 def _probe(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Which of a segment's words holds each key at this level, and the bits that it sets there."""
     hashes = scramble(keys + level * int(GOLDEN) % (1 << 64))

@@ -4,24 +4,26 @@ Every n-gram of the training texts is counted; nothing is pruned. Each task coun
 frequent n-gram is shuffled once for every few million tokens and not once for each use.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import offsets_of, run_starts, runs
-from fillgauge.llm.bloom import Quantiser, build_segment, read_levels, segment_of
+from fillgauge.llm.bloom import Quantiser, build_segment, read_levels, segment_runs
 from fillgauge.llm.ngrams import NO_NGRAM, Tokens, is_unigram, partial_counts, sum_by_text
-from fillgauge.llm.texts import BLOCK_BYTES, list_array, map_texts, text_bytes, text_or_empty
+from fillgauge.llm.texts import BLOCK_BYTES, map_texts, pack_numbers, text_bytes, text_or_empty, unpack_numbers
 from fillgauge.llm.unigrams import UnigramSmoothing
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.scratch import materialize
 
 _MAX_TASKS = 200_000
+_BLOCKS_PER_TASK = 4
+_DIGEST_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,25 @@ class NgramModel:
     size_bytes: int
 
 
-def _parcel(segment: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    """One task's counts for one segment. Most n-grams occur once; they go last, and their counts are not sent."""
-    repeated = counts > 1
-    keys = np.concatenate([keys[repeated], keys[~repeated]])
-    return {"segment": segment, "keys": keys.tobytes(), "counts": counts[repeated].astype(np.int32).tobytes()}
+def _parcels(keys: np.ndarray, counts: np.ndarray, segment_count: int) -> pa.RecordBatch:
+    """One task's sorted counts as a row for each segment. Most n-grams occur once, and their counts are not sent."""
+    (segments, lengths), repeated = segment_runs(keys, segment_count), counts > 1
+    repeats = np.add.reduceat(repeated, offsets_of(lengths)[:-1])
+    return pa.record_batch(
+        {
+            "segment": segments,
+            "singles": pack_numbers(keys[~repeated], lengths - repeats),
+            "repeated": pack_numbers(keys[repeated], repeats),
+            "counts": pack_numbers(counts[repeated].astype(np.int32), repeats),
+        }
+    )
 
 
 def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a segment's parcels, and their total counts."""
-    keys = [np.frombuffer(part, np.uint64) for part in parcels["keys"].to_pylist()]
-    sent = [np.frombuffer(part, np.int32) for part in parcels["counts"].to_pylist()]
-    counts = [np.append(some, np.ones(len(part) - len(some), np.int64)) for part, some in zip(keys, sent)]
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    keys = np.concatenate([unpack_numbers(parcels[name], np.uint64) for name in ("repeated", "singles")])
+    sent = unpack_numbers(parcels["counts"], np.int32)
+    counts = np.append(sent, np.ones(len(keys) - len(sent), np.int64))
     by_key = np.argsort(keys)
     starts = run_starts(keys[by_key])
     return keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
@@ -94,10 +102,7 @@ def train_ngram_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in partial_counts(batches, order):
-            segments = segment_of(keys, segment_count)
-            yield pa.RecordBatch.from_pylist(
-                [_parcel(segments[part.start], keys[part], counts[part]) for part in runs(segments)]
-            )
+            yield _parcels(keys, counts, segment_count)
 
     def build(parts: pa.Table) -> pa.Table:
         keys, counts = _add_up(parts)
@@ -105,7 +110,7 @@ def train_ngram_model(
         row = {"words": words.tobytes(), "size": len(words), "tokens": tokens.sum(), "vocabulary": len(tokens)}
         return pa.Table.from_pylist([{"segment": parts["segment"][0].as_py(), **row}])
 
-    parcels = texts.mapInArrow(count, "segment long, keys binary, counts binary")
+    parcels = texts.mapInArrow(count, "segment long, singles binary, repeated binary, counts binary")
     parts = parcels.repartition(min(segment_count, _MAX_TASKS), "segment").groupBy("segment")
     built = parts.applyInArrow(build, "segment long, words binary, size long, tokens long, vocabulary long")
     segments = materialize(built, "ngrams")
@@ -114,6 +119,14 @@ def train_ngram_model(
     return NgramModel(order, smoothing, segments.select("segment", "words", "size"), segment_count, 8 * size)
 
 
+def _scores(texts: pa.Array, order: int, smoothing: Smoothing, read: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    """The score of each text. ``read`` gives the levels of the texts' distinct n-grams, in order of key."""
+    tokens = Tokens.of(texts)
+    keys, which = np.unique(tokens.ngrams(order).ravel(), return_inverse=True)
+    levels = np.where(keys == NO_NGRAM, -1, read(keys))
+    return pa.array(sum_by_text(smoothing.log10_probabilities(levels[which].reshape(order, -1)), tokens.counts))
+
+
 def _broadcast_scores(model: NgramModel) -> Column:
     sizes = np.ones(model.segment_count, np.int64)
     for segment, size in model.segments.select("segment", "size").collect():
@@ -126,55 +139,82 @@ def _broadcast_scores(model: NgramModel) -> Column:
     order, smoothing, max_level = model.order, model.smoothing, len(model.smoothing.quantiser.bounds)
 
     def score(texts: pa.Array) -> pa.Array:
-        tokens = Tokens.of(texts)
-        keys, which = np.unique(tokens.ngrams(order).ravel(), return_inverse=True)
-        levels = np.where(keys == NO_NGRAM, -1, read_levels(shared.value, offsets, keys, max_level))
-        return pa.array(sum_by_text(smoothing.log10_probabilities(levels[which].reshape(order, -1)), tokens.counts))
+        return _scores(texts, order, smoothing, lambda keys: read_levels(shared.value, offsets, keys, max_level))
 
     # Every worker holds the filter, so its working arrays are kept small.
     return map_texts(score, "double", BLOCK_BYTES // 2)
 
 
-def _routed_scores(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """The ``score`` of each ``digest`` and ``text``, sending each distinct n-gram to its segment of the filter."""
-    order, smoothing, max_level = model.order, model.smoothing, len(model.smoothing.quantiser.bounds)
+def _probe_segments(requests: DataFrame, model: NgramModel, tasks: int) -> DataFrame:
+    """Turn the ``keys`` that each ``block`` asks of a ``segment`` into their ``levels``.
+
+    A segment is sorted in front of its requests, which then stream past it. A task therefore holds one
+    segment and one batch, even where every block asks for the same frequent n-gram.
+    """
+    max_level = len(model.smoothing.quantiser.bounds)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, empty = {}, np.zeros(1, np.uint64)
+        for rows in (batch[part] for batch in batches for part in runs(batch["segment"].to_numpy())):
+            segment = rows["segment"][0].as_py()
+            if not rows["block"][0].is_valid:
+                held, rows = {segment: unpack_numbers(rows["words"][:1], np.uint64)}, rows[1:]
+            words, keys = held.get(segment, empty), unpack_numbers(rows["keys"], np.uint64)
+            levels = read_levels(words, np.array([0, len(words)]), keys, max_level)
+            lengths = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
+            yield rows.select(["block", "segment"]).append_column("levels", pack_numbers(levels, lengths))
+
+    met = stack(requests, model.segments.select("segment", "words")).repartition(tasks, "segment")
+    met = met.sortWithinPartitions("segment", F.asc_nulls_first("block"))
+    return met.mapInArrow(probe, "block long, segment long, levels binary")
+
+
+def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+    """The ``score`` of each distinct ``digest`` and ``text``, with a filter that stays where it is.
+
+    Texts are dealt into blocks by their digests. A block sends each segment one row with its distinct
+    n-grams there, sorted, and gets back only their levels, in the same order. Nothing depends on the order
+    or placement of rows, so any task can be run again.
+    """
+    order, smoothing, segment_count = model.order, model.smoothing, model.segment_count
+    block_count = text_bytes(texts, per_row=_DIGEST_BYTES) // block_bytes + 1
+    tasks = min(max(block_count, segment_count) // _BLOCKS_PER_TASK + 1, _MAX_TASKS)
 
-    def ngram_keys(block: pa.Array) -> pa.Array:
-        tokens = Tokens.of(block)
-        return list_array(tokens.ngrams(order).T.ravel().view(np.int64), order * tokens.counts)
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(Tokens.of(block["text"].combine_chunks()).ngrams(order), axis=None)
+        keys = keys[run_starts(keys)]
+        segments, lengths = segment_runs(keys, segment_count)
+        sender = pa.repeat(block["block"][0], len(segments))
+        return pa.table({"block": sender, "segment": segments, "keys": pack_numbers(keys, lengths)})
 
-    def probe(wanted: pa.Table, segment: pa.Table) -> pa.Table:
-        keys = wanted["key"].to_numpy().view(np.uint64)
-        words = np.frombuffer(segment["words"][0].as_py() if len(segment) else bytes(8), np.uint64)
-        levels = read_levels(words, np.array([0, len(words)]), keys, max_level)
-        return pa.table({"key": wanted["key"], "level": np.where(keys == NO_NGRAM, -1, levels)})
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        levels = unpack_numbers(answers.sort_by("segment")["levels"], np.int16)
+        scores = _scores(block["text"].combine_chunks(), order, smoothing, lambda keys: levels)
+        return pa.table({"digest": block["digest"], "score": scores})
 
-    def score(levels: pa.Array) -> pa.Array:
-        by_token = smoothing.log10_probabilities(levels.flatten().to_numpy().reshape(-1, order).T)
-        return pa.array(sum_by_text(by_token, pc.list_value_length(levels).to_numpy() // order))
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "block").groupBy("block")
 
-    uses = texts.select("digest", map_texts(ngram_keys, "array<long>").alias("keys"))
-    uses = materialize(uses, "ngrams").select("digest", F.posexplode("keys").alias("place", "key"))
-    segment = F.shiftright(F.shiftrightunsigned("key", 32) * model.segment_count, 32).alias("segment")
-    wanted = uses.select("key").distinct().select(segment, "key").groupBy("segment")
-    levels = wanted.cogroup(model.segments.groupBy("segment")).applyInArrow(probe, "key long, level short")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
-    by_text = lookup_join(uses, levels, ["key"]).groupBy("digest").agg(in_order.alias("levels"))
-    return by_text.select("digest", F.arrow_udf(score, "double")("levels").alias("score"))
+    blocks = by_block(texts.distinct().withColumn("block", F.pmod(F.xxhash64("digest"), block_count)))
+    answers = _probe_segments(blocks.applyInArrow(ask, "block long, segment long, keys binary"), model, tasks)
+    return blocks.cogroup(by_block(answers)).applyInArrow(score, "digest binary, score double")
 
 
-def score_texts(documents: DataFrame, model: NgramModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(
+    documents: DataFrame, model: NgramModel, max_broadcast_bytes: int = 256 << 20, block_bytes: int = 2 << 20
+) -> DataFrame:
     """Add ``score``: the model's log10 probability of each whole ``text``, its end token included.
 
     Null is the empty text, and a model trained on nothing gives every text the score 0. Every row is
     kept, repeated ones too, and other columns pass through unless one is named ``score``.
 
     A filter of up to ``max_broadcast_bytes`` is broadcast, and nothing is shuffled. A larger one stays
-    where it is and the n-grams travel to it, which gives the same scores.
+    where it is, and the distinct n-grams of about ``block_bytes`` of text at a time travel to it. The
+    scores are the same to the last bit.
     """
     if model.size_bytes <= max_broadcast_bytes:
         return documents.withColumn("score", _broadcast_scores(model))
-    digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
-    scores = _routed_scores(documents.select(digest, "text").dropDuplicates(["digest"]), model)
+    digest = F.unhex(F.sha2(text_or_empty(), 8 * _DIGEST_BYTES)).alias("digest")
+    scores = _routed_scores(documents.select(digest, text_or_empty().alias("text")), model, block_bytes)
     rows = documents.drop("score").select(F.struct("*").alias("row"), digest)
     return lookup_join(rows, scores, ["digest"]).select("row.*", "score")

@@ -27,9 +27,9 @@ def text_or_empty() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts together."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def text_bytes(documents: DataFrame, per_row: int = 0) -> int:
+    """The size of all texts together, with ``per_row`` more for each that is not null."""
+    return documents.agg(F.sum(F.octet_length("text") + per_row)).first()[0] or 0
 
 
 def block_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -65,6 +65,18 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def pack_numbers(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut ``values`` into byte strings of this many numbers each. Spark moves those faster than lists."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpack_numbers(strings: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of :func:`pack_numbers`, one string after another."""
+    strings = strings.combine_chunks() if isinstance(strings, pa.ChunkedArray) else strings
+    return PackedBytes.of(strings).data[:-8].view(dtype)
+
+
 @dataclass(frozen=True)
 class PackedBytes:
     """Byte strings laid end to end: string ``i`` is ``data[offsets[i]:offsets[i + 1]]``. Eight zeros follow."""

@@ -8,8 +8,9 @@ import pytest
 from fillgauge.llm.bloom import Quantiser, build_segment, read_levels
 from fillgauge.llm.lm_scoring import score_texts, train_ngram_model
 from fillgauge.llm.unigrams import unigram_scores
-from tests.llm.corpora import documents, prose
-from tests.support import tuples
+from fillgauge.session import scoped_settings
+from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose, with_clashing_columns
+from tests.support import frame, tuples
 
 RNG = random.Random(4)
 PHRASES = [prose(RNG, 4) for _ in range(30)]
@@ -70,9 +71,21 @@ def test_roomy_filter_gives_the_scores_of_exact_lookups(spark, order):
     assert scores(score_texts(documents(spark, TEXTS), model)) == pytest.approx(expected)
 
 
-def test_filter_that_is_too_large_to_broadcast_gives_the_same_scores(spark):
-    model, texts = train_ngram_model(documents(spark, TRAINING), 3, segment_bytes=100), documents(spark, TEXTS * 2)
-    assert scores(score_texts(texts, model, max_broadcast_bytes=0)) == pytest.approx(scores(score_texts(texts, model)))
+@pytest.mark.parametrize("segment_bytes, block_bytes", [(100, 2 << 20), (20_000, 200)])
+def test_filter_that_is_too_large_to_broadcast_gives_the_same_scores(spark, segment_bytes, block_bytes):
+    model = train_ngram_model(documents(spark, TRAINING), 3, segment_bytes=segment_bytes)
+    texts = documents(spark, TEXTS * 2)
+    # Batches this small part a segment from most of its requests.
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert scores(score_texts(texts, model, 0, block_bytes)) == scores(score_texts(texts, model))
+
+
+def test_unbroadcast_filter_copes_with_empty_segments_odd_rows_and_no_rows(spark):
+    model = train_ngram_model(documents(spark, ["sk ul " * 50]), segment_bytes=10)
+    assert model.segments.count() < model.segment_count
+    rows = with_clashing_columns(frame(spark, DOCUMENTS, odd_rows()))
+    assert Counter(score_texts(rows, model, 0).collect()) == Counter(score_texts(rows, model).collect())
+    assert score_texts(rows.limit(0), model, 0).collect() == []
 
 
 def test_familiar_word_order_scores_higher(spark):
