@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import KeyIndex, chain, offsets_of, owners_of, ranges
 from fillgauge.llm.hamming import ball, distance, pack_bits, unpack_bits
-from fillgauge.llm.texts import Words, map_texts, text_or_empty
-from fillgauge.scratch import materialize
+from fillgauge.llm.texts import Words, list_array, map_texts, text_bytes, text_or_empty
+from fillgauge.scratch import materialize, release
 
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, distance: int>>"
 _MATCH = pa.struct({"item_id": "int64", "similarity": "double", "first_word": "int64", "distance": "int32"})
@@ -34,15 +34,21 @@ _BYTES_PER_ITEM = 256
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a window counts as a copy of an item. Words ignore case and punctuation."""
+    """When a window counts as a copy of an item. Words ignore case and punctuation.
+
+    A shingle weighs less if several items share it and it makes up one in ``common_one_in`` or more of
+    all items' shingles. There cannot be more such shingles than that, so every task can hold their weights.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
+    common_one_in: int = 1 << 20
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0 or not 1 <= self.blocks <= 64:
+        positive = min(self.shingle_words, self.blocks, self.common_one_in) >= 1
+        if not positive or not 0 < self.min_similarity <= 1 or self.radius < 0 or self.blocks > 64:
             raise ValueError(f"Impossible rule: {self}")
 
 
@@ -54,6 +60,45 @@ def _shingles(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, width:
     return shingles[ranges(starts, sizes)], sizes
 
 
+def _item_shingles(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each width of shingle: the items that have it, their shingles, and how many each has."""
+    words = Words.without_punctuation(texts)
+    hashes, starts, widths = words.hashes(), offsets_of(words.counts)[:-1], np.minimum(words.counts, shingle_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen = np.flatnonzero(widths == width)
+        yield width, chosen, *_shingles(hashes, starts[chosen], words.counts[chosen], width)
+
+
+@dataclass(frozen=True)
+class _ShingleWeights:
+    """The weights of the shingles that are common in the whole benchmark. All others have full weight."""
+
+    common: KeyIndex
+    weights: np.ndarray
+
+    @classmethod
+    def count(cls, items: DataFrame, rule: MatchRule) -> "_ShingleWeights":
+        def distinct_shingles(texts: pa.Array) -> pa.Array:
+            by_item = [np.zeros(0, np.uint64)] * len(texts)
+            for _, chosen, shingles, sizes in _item_shingles(texts, rule.shingle_words):
+                for item, own in zip(chosen, np.split(shingles, offsets_of(sizes)[1:-1])):
+                    by_item[item] = np.unique(own)
+            return list_array(np.concatenate(by_item).view(np.int64), np.array([len(own) for own in by_item]))
+
+        shingles = items.select(map_texts(distinct_shingles, "array<long>").alias("keys"))
+        uses = materialize(shingles.select(F.explode("keys").alias("key")).groupBy("key").count(), "contamination")
+        total = uses.agg(F.sum("count")).first()[0] or 0
+        common = uses.filter(F.col("count") >= max(2, total / rule.common_one_in)).toArrow()
+        release(uses)
+        weights = np.ceil(_FULL_WEIGHT / (1 + np.log(common["count"].to_numpy()))).astype(np.int32)
+        return cls(KeyIndex(common["key"].to_numpy().view(np.uint64)), weights)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        weights, (found, places) = np.full(len(shingles), _FULL_WEIGHT, np.int32), self.common.find(shingles)
+        weights[found] = self.weights[places]
+        return weights
+
+
 def _running_votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Row ``i`` sums the weighted votes of the first ``i`` shingles, so any window's are a difference of two rows."""
     votes = np.zeros((len(shingles) + 1, 64), np.int32)
@@ -87,20 +132,21 @@ class HammingIndex:
 class _ItemIndex:
     """The benchmark items that have shingles of one width. Sizes of items and windows count shingles."""
 
-    def __init__(self, item_ids: list[int | None], shingles: np.ndarray, sizes: np.ndarray, rule: MatchRule):
-        self._item_ids, self._min_similarity, self._window_sizes = item_ids, rule.min_similarity, np.unique(sizes)
+    def __init__(
+        self, ids: list[int | None], shingles: np.ndarray, sizes: np.ndarray, weights: _ShingleWeights, rule: MatchRule
+    ):
+        self._item_ids, self._min_similarity, self._window_sizes = ids, rule.min_similarity, np.unique(sizes)
         self._items = np.split(shingles, offsets_of(sizes)[1:-1])
-        known, uses = np.unique(np.concatenate([np.unique(item) for item in self._items]), return_counts=True)
-        self._known, self._weights = KeyIndex(known), np.ceil(_FULL_WEIGHT / (1 + np.log(uses))).astype(np.int32)
-        votes = np.array([_running_votes(item, self._weigh(item)[0])[-1] > 0 for item in self._items])
+        self._known, self._weights = KeyIndex(np.unique(shingles)), weights
+        votes = np.array([_running_votes(item, weights.of(item))[-1] > 0 for item in self._items])
         self._fingerprints = HammingIndex(pack_bits(votes), sizes, rule.radius, rule.blocks)
 
     def _weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle's weight, and the same with 0 for those that no item has."""
-        found, places = self._known.find(shingles)
-        known = np.zeros(len(shingles), np.int32)
-        known[found] = self._weights[places]
-        return np.where(known > 0, known, _FULL_WEIGHT), known
+        """Each shingle's weight, and the same with 0 for those that none of these items has."""
+        weights, found = self._weights.of(shingles), self._known.find(shingles)[0]
+        known = np.zeros_like(weights)
+        known[found] = weights[found]
+        return weights, known
 
     def _promising_windows(self, weights: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Start, end and item size of every window of one text that could reach the threshold."""
@@ -116,7 +162,7 @@ class _ItemIndex:
 
     def _weighted_bag(self, shingles: np.ndarray) -> Counter:
         distinct, repeats = np.unique(shingles, return_counts=True)
-        return Counter(dict(zip(distinct.tolist(), (repeats * self._weigh(distinct)[0]).tolist())))
+        return Counter(dict(zip(distinct.tolist(), (repeats * self._weights.of(distinct)).tolist())))
 
     def _search_text(self, shingles: np.ndarray) -> list[tuple]:
         weights, known = self._weigh(shingles)
@@ -142,14 +188,11 @@ class _ItemIndex:
             yield text, self._search_text(shingles[offsets[text] : offsets[text + 1]])
 
 
-def _matches_with(items: pa.Table, rule: MatchRule) -> Column:
-    words = Words.without_punctuation(items["text"].combine_chunks())
-    hashes, starts, widths = words.hashes(), offsets_of(words.counts)[:-1], np.minimum(words.counts, rule.shingle_words)
-    indexes = {}
-    for width in np.unique(widths[widths > 0]).tolist():
-        chosen = widths == width
-        shingles, sizes = _shingles(hashes, starts[chosen], words.counts[chosen], width)
-        indexes[width] = _ItemIndex(items["item_id"].filter(chosen).to_pylist(), shingles, sizes, rule)
+def _matches_with(items: pa.Table, weights: _ShingleWeights, rule: MatchRule) -> Column:
+    indexes = {
+        width: _ItemIndex(items["item_id"].take(chosen).to_pylist(), shingles, sizes, weights, rule)
+        for width, chosen, shingles, sizes in _item_shingles(items["text"].combine_chunks(), rule.shingle_words)
+    }
 
     def search(texts: pa.Array) -> pa.Array:
         block, matches = Words.without_punctuation(texts), [[] for _ in range(len(texts))]
@@ -164,14 +207,18 @@ def _matches_with(items: pa.Table, rule: MatchRule) -> Column:
 
 def _rows_with_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule, part_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-    parts = -(-size // part_bytes)
-    rows = documents.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
+    parts, weights = -(-text_bytes(items, _BYTES_PER_ITEM) // part_bytes), _ShingleWeights.count(items, rule)
+    rows, stored = documents.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches")), None
     for part in range(parts):
-        found = _matches_with(items.filter(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow(), rule)
-        # A stored table between the passes keeps a task from holding the indexes of all parts at once.
-        rows = (materialize(rows, "contamination") if part else rows).select("*", "row.text")
-        rows = rows.select("row", F.sort_array(F.concat("matches", found)).alias("matches"))
+        if part:
+            # A stored table between the passes keeps a task from holding the indexes of all parts at once.
+            earlier, stored = stored, materialize(rows, "contamination")
+            rows = stored
+            if earlier is not None:
+                release(earlier)
+        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
+        matches = F.sort_array(F.concat("matches", _matches_with(chosen, weights, rule)))
+        rows = rows.select("*", "row.text").select("row", matches.alias("matches"))
     return rows
 
 
@@ -188,8 +235,8 @@ def find_contamination(
     is reported as null. Every document row is kept, and its other columns pass through unless one is
     named ``matches``.
 
-    Nothing is shuffled. Tasks receive the index of about ``part_bytes`` of benchmark text; a larger
-    benchmark takes one pass for each such part, with shingle weights from that part.
+    No document is shuffled. Tasks receive the index of about ``part_bytes`` of benchmark text; a larger
+    benchmark takes one pass for each such part. Weights come from all of it, so parts never change a match.
     """
     rows = _rows_with_matches(documents.drop("matches"), benchmark, rule, part_bytes)
     return rows.select("row.*", "matches")

@@ -85,6 +85,23 @@ def test_default_radius_misses_little_and_invents_nothing(spark, planted):
     assert len(found) >= 0.9 * len(expected)
 
 
+def test_splitting_the_benchmark_changes_no_match(spark, planted):
+    corpus, items = documents(spark, planted[0]), benchmark(spark, planted[1])
+    whole, split = (
+        tuples(find_contamination(corpus, items, part_bytes=size).selectExpr("doc_id", "inline(matches)"))
+        for size in (1 << 20, 1500)
+    )
+    assert len(whole) > 20 and split == whole
+
+
+def test_shingles_below_the_common_share_have_full_weight(spark, planted):
+    texts, items, weighted = planted
+    rule = MatchRule(radius=31, blocks=16, common_one_in=2)
+    alone = {(doc, n): value for n, item in enumerate(items) for (doc, _), value in brute_force(texts, [item]).items()}
+    result = find_contamination(documents(spark, texts), benchmark(spark, items), rule)
+    assert alone != weighted and similarities(result) == pytest.approx(alone)
+
+
 @pytest.mark.parametrize("part_bytes", [700, 1 << 20])
 def test_copies_are_found_under_decoration_and_at_the_end_of_a_long_text(spark, part_bytes):
     rng = random.Random(2)
