@@ -10,16 +10,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import offsets_of, run_starts, runs
 from fillgauge.llm.bloom import Quantiser, build_segment, read_levels, segment_runs
 from fillgauge.llm.ngrams import NO_NGRAM, Tokens, is_unigram, partial_counts, sum_by_text
-from fillgauge.llm.texts import BLOCK_BYTES, map_texts, pack_numbers, text_bytes, text_or_empty, unpack_numbers
+from fillgauge.llm.texts import (
+    BLOCK_BYTES,
+    compressed_text,
+    map_texts,
+    pack_numbers,
+    text_bytes,
+    text_or_empty,
+    unpack_numbers,
+)
 from fillgauge.llm.unigrams import UnigramSmoothing
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.scratch import materialize
+from fillgauge.session import scoped_settings
 
 _MAX_TASKS = 200_000
 _BLOCKS_PER_TASK = 4
@@ -62,6 +72,12 @@ class NgramModel:
     size_bytes: int
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and free the shuffle files behind them, before the next step adds its own."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, "ngrams")
+
+
 def _parcels(keys: np.ndarray, counts: np.ndarray, segment_count: int) -> pa.RecordBatch:
     """One task's sorted counts as a row for each segment. Most n-grams occur once, and their counts are not sent."""
     (segments, lengths), repeated = segment_runs(keys, segment_count), counts > 1
@@ -113,7 +129,7 @@ def train_ngram_model(
     parcels = texts.mapInArrow(count, "segment long, singles binary, repeated binary, counts binary")
     parts = parcels.repartition(min(segment_count, _MAX_TASKS), "segment").groupBy("segment")
     built = parts.applyInArrow(build, "segment long, words binary, size long, tokens long, vocabulary long")
-    segments = materialize(built, "ngrams")
+    segments = _store(built)
     size, tokens, vocabulary = (total or 0 for total in segments.groupBy().sum("size", "tokens", "vocabulary").first())
     smoothing = Smoothing(quantiser, UnigramSmoothing(tokens, vocabulary))
     return NgramModel(order, smoothing, segments.select("segment", "words", "size"), segment_count, 8 * size)
@@ -180,8 +196,11 @@ def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> Dat
     block_count = text_bytes(texts, per_row=_DIGEST_BYTES) // block_bytes + 1
     tasks = min(max(block_count, segment_count) // _BLOCKS_PER_TASK + 1, _MAX_TASKS)
 
+    def texts_of(block: pa.Table) -> pa.Array:
+        return pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())).cast(pa.string())
+
     def ask(block: pa.Table) -> pa.Table:
-        keys = np.sort(Tokens.of(block["text"].combine_chunks()).ngrams(order), axis=None)
+        keys = np.sort(Tokens.of(texts_of(block)).ngrams(order), axis=None)
         keys = keys[run_starts(keys)]
         segments, lengths = segment_runs(keys, segment_count)
         sender = pa.repeat(block["block"][0], len(segments))
@@ -189,13 +208,14 @@ def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> Dat
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         levels = unpack_numbers(answers.sort_by("segment")["levels"], np.int16)
-        scores = _scores(block["text"].combine_chunks(), order, smoothing, lambda keys: levels)
+        scores = _scores(texts_of(block), order, smoothing, lambda keys: levels)
         return pa.table({"digest": block["digest"], "score": scores})
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartition(tasks, "block").groupBy("block")
 
-    blocks = by_block(texts.distinct().withColumn("block", F.pmod(F.xxhash64("digest"), block_count)))
+    distinct = _store(texts.select("digest", compressed_text().alias("text")).distinct())
+    blocks = by_block(distinct.withColumn("block", F.pmod(F.xxhash64("digest"), block_count)))
     answers = _probe_segments(blocks.applyInArrow(ask, "block long, segment long, keys binary"), model, tasks)
     return blocks.cogroup(by_block(answers)).applyInArrow(score, "digest binary, score double")
 

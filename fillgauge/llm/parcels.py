@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 
 from fillgauge.llm.arrays import offsets_of, runs, scramble
 from fillgauge.llm.fragments import FragmentCutter
-from fillgauge.llm.texts import text_blocks
+from fillgauge.llm.texts import ZSTD_LEVEL, text_blocks
 
 NO_OWNER = np.iinfo(np.int64).max
-ZSTD_LEVEL = 2
 
 _PARCELS = "shard long, numbers binary, bytes binary"
 _BUFFER_BYTES = 16 << 20

@@ -17,18 +17,10 @@ from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import KeyIndex, owners_of, ranges
 from fillgauge.llm.fragments import FragmentCutter
-from fillgauge.llm.parcels import (
-    NO_OWNER,
-    ZSTD_LEVEL,
-    deal_fragments,
-    distinct_fragments,
-    is_settled,
-    later_copies,
-    unpack,
-)
+from fillgauge.llm.parcels import NO_OWNER, deal_fragments, distinct_fragments, is_settled, later_copies, unpack
 from fillgauge.llm.sampling import lot
 from fillgauge.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from fillgauge.llm.texts import PackedBytes, list_array, map_texts, text_blocks, text_bytes, text_or_empty
+from fillgauge.llm.texts import PackedBytes, compressed_text, list_array, text_blocks, text_bytes, text_or_empty
 from fillgauge.scratch import materialize
 from fillgauge.session import scoped_settings
 
@@ -158,10 +150,6 @@ def remove_repeated_spans(
     with scoped_settings(documents.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         by_document = materialize(by_document, "repeats")
 
-    def compressed(block: pa.Array) -> pa.Array:
-        """Prose shrinks to half of what Spark's default shuffle codec leaves of it."""
-        return pa.array(map(zstandard.ZstdCompressor(ZSTD_LEVEL).compress, block.cast(pa.binary()).to_pylist()))
-
-    joined = texts.select("doc_id", map_texts(compressed, "binary").alias("text")).join(by_document, "doc_id", "left")
+    joined = texts.select("doc_id", compressed_text().alias("text")).join(by_document, "doc_id", "left")
     result = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return joined.withColumn("marks", F.coalesce("marks", F.array())).mapInArrow(_cut_out, result)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import GOLDEN, bounded_slices, offsets_of, owners_of, ranges, scramble
 
 BLOCK_BYTES = 1 << 20
+ZSTD_LEVEL = 2
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Which bytes belong to a word: all but white space, or only letters, digits and anything beyond ASCII.
@@ -54,6 +56,15 @@ def map_texts(convert: Callable[[pa.Array], pa.Array], result_type: str, limit:
     return F.arrow_udf(convert_batch, result_type).asNondeterministic()(text_or_empty())
 
 
+def compressed_text() -> Column:
+    """``text`` as a Zstandard frame. Prose shrinks to half of what Spark's default shuffle codec leaves of it."""
+
+    def compress(block: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor(ZSTD_LEVEL).compress, block.cast(pa.binary()).to_pylist()))
+
+    return map_texts(compress, "binary")
+
+
 def with_fields(rows: DataFrame, fields: Column, *names: str) -> DataFrame:
     """Add the named fields of a struct as columns, in place of any columns that have those names."""
     packed = rows.drop(*names).withColumn(names[0], fields)
