@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgauge.models import expected_slippage, liquidity, mid_moves, regimes, spread_forecast, unusual_fills
+from fillgauge.operators.joins import stack
 from fillgauge.plans.scoring import score_trades
 from fillgauge.scratch import scratch_folder
 from fillgauge.sources.tables import Tables
@@ -53,6 +54,15 @@ def liquidity_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.slippage_by_regime(score_trades(*tables.report_inputs), bars)
 
 
+def three_week_liquidity_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The liquidity regimes with the third week added, to show what its spells of stress cost on each venue."""
+    tables = Tables(spark, data_dir)
+    executions = stack(tables.executions, tables.executions_week3)
+    marketdata = stack(tables.marketdata, tables.marketdata_week3)
+    bars = regimes.regime_bars(marketdata, tables.refdata)
+    return regimes.slippage_by_regime(score_trades(executions, marketdata, tables.refdata), bars)
+
+
 def unusual_execution_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's executions ranked by how unusual their price, size, timing and venue are together."""
     return unusual_fills.rank_unusual_fills(*Tables(spark, data_dir).report_inputs)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +57,8 @@ MARKETDATA = TableSchema(
     },
     optional={"best_bid_size": "bigint", "best_ask_size": "bigint"},
 )
+EXECUTIONS_WEEK3 = replace(EXECUTIONS, name="executions_week3", optional={})
+MARKETDATA_WEEK3 = replace(MARKETDATA, name="marketdata_week3")
 REFDATA = TableSchema(
     "refdata",
     required={

@@ -97,6 +97,16 @@ class Tables:
         """The tape: one row per top-of-book quote."""
         return self._read(schemas.MARKETDATA)
 
+    @cached_property
+    def executions_week3(self) -> DataFrame:
+        """The fills of the week that follows ``executions``."""
+        return self._read(schemas.EXECUTIONS_WEEK3)
+
+    @cached_property
+    def marketdata_week3(self) -> DataFrame:
+        """The tape of the week that follows ``marketdata``."""
+        return self._read(schemas.MARKETDATA_WEEK3)
+
     @cached_property
     def refdata(self) -> DataFrame:
         """One row per listing of an instrument on a venue."""

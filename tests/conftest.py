@@ -3,7 +3,8 @@ import os
 import pytest
 
 from fillgauge.session import build_session
-from tests.awkward_tables import write_awkward_tables
+from fillgauge.sources.schemas import EXECUTIONS_WEEK3, MARKETDATA_WEEK3
+from tests.awkward_tables import write_awkward_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -44,4 +45,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Every table with its columns and no rows."""
-    return write_awkward_tables(tmp_path_factory.mktemp("empty"), keep_rows=False)
+    folder = tmp_path_factory.mktemp("empty")
+    for schema in (EXECUTIONS_WEEK3, MARKETDATA_WEEK3):
+        write_table(folder, schema, [])
+    return write_awkward_tables(folder, keep_rows=False)

@@ -224,6 +224,16 @@ def test_regimes_account_for_every_scored_trade(spark, request, folder):
     assert summary["mean_slippage"].dropna().between(-1, 2).all()
 
 
+def test_third_week_adds_its_trades_and_a_regime_with_wider_spreads(spark, large_sample_dir):
+    tables = Tables(spark, large_sample_dir)
+    summary = queries.three_week_liquidity_regimes(spark, large_sample_dir).toPandas()
+    periods = (tables.executions, tables.marketdata), (tables.executions_week3, tables.marketdata_week3)
+    scored = [clipped_scores(score_trades(*period, tables.refdata)).count() for period in periods]
+    assert min(scored) > 0 and summary["num_scored"].sum() == sum(scored)
+    spreads = summary.pivot(index="venue", columns="regime", values="typical_spread_bps").dropna(subset="stressed")
+    assert len(spreads) >= 4 and (spreads["stressed"] > spreads["calm"]).all()
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_no_rows_give_no_predictions(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).count() == 0
