@@ -72,12 +72,6 @@ class NgramModel:
     size_bytes: int
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` and free the shuffle files behind them, before the next step adds its own."""
-    with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows, "ngrams")
-
-
 def _parcels(keys: np.ndarray, counts: np.ndarray, segment_count: int) -> pa.RecordBatch:
     """One task's sorted counts as a row for each segment. Most n-grams occur once, and their counts are not sent."""
     (segments, lengths), repeated = segment_runs(keys, segment_count), counts > 1
@@ -129,7 +123,7 @@ def train_ngram_model(
     parcels = texts.mapInArrow(count, "segment long, singles binary, repeated binary, counts binary")
     parts = parcels.repartition(min(segment_count, _MAX_TASKS), "segment").groupBy("segment")
     built = parts.applyInArrow(build, "segment long, words binary, size long, tokens long, vocabulary long")
-    segments = _store(built)
+    segments = materialize(built, "ngrams")
     size, tokens, vocabulary = (total or 0 for total in segments.groupBy().sum("size", "tokens", "vocabulary").first())
     smoothing = Smoothing(quantiser, UnigramSmoothing(tokens, vocabulary))
     return NgramModel(order, smoothing, segments.select("segment", "words", "size"), segment_count, 8 * size)
@@ -214,7 +208,9 @@ def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> Dat
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartition(tasks, "block").groupBy("block")
 
-    distinct = _store(texts.select("digest", compressed_text().alias("text")).distinct())
+    # Once the distinct texts are stored, their shuffle files can go, before the n-grams add their own.
+    with scoped_settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        distinct = materialize(texts.select("digest", compressed_text().alias("text")).distinct(), "ngrams")
     blocks = by_block(distinct.withColumn("block", F.pmod(F.xxhash64("digest"), block_count)))
     answers = _probe_segments(blocks.applyInArrow(ask, "block long, segment long, keys binary"), model, tasks)
     return blocks.cogroup(by_block(answers)).applyInArrow(score, "digest binary, score double")
