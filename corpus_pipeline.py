@@ -25,7 +25,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, once. Null and empty texts are one such group."""
+    """Keep one row of each group of near copies: the least id, nulls last. Null and empty texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 

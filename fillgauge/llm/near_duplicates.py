@@ -14,7 +14,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import KeyIndex, bounded_slices
@@ -22,8 +22,9 @@ from fillgauge.llm.hamming import ball, distance, pack_bits, unpack_bits
 from fillgauge.llm.texts import map_texts
 from fillgauge.operators.graphs import connected_components
 from fillgauge.operators.joins import broadcast_if_small, lookup_join
-from fillgauge.scratch import materialize
+from fillgauge.scratch import materialize, materialize_counting
 
+_MAX_PER_ROUTE = 8192
 _VARIANTS_AT_ONCE = 1 << 18
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
@@ -111,20 +112,29 @@ def _links(distinct: DataFrame, radius: int, max_per_route: int) -> DataFrame:
     return routed.groupBy("route").applyInArrow(collide, "a long, b long").distinct()
 
 
-def group_fingerprints(fingerprints: DataFrame, radius: int = 3, max_per_route: int = 8192) -> DataFrame:
-    """Give rows of ``doc_id`` and ``fingerprint`` a ``component_id``: the least id that links reach.
-
-    Fingerprints link at ``radius`` or fewer differing bits. ``max_per_route`` bounds the work of a task
-    and never changes the result. The input is read twice, so it should be a stored table.
-    """
+def _groups(fingerprints: DataFrame, radius: int, max_per_route: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its group's key, ``component``, and least id, ``component_id``."""
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "simhash")
     components = connected_components(materialize(_links(distinct, radius, max_per_route), "simhash"))
     members = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component")
     )
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = lookup_join(members, least, ["component"]).select("fingerprint", "component_id")
-    return lookup_join(fingerprints.select("doc_id", "fingerprint"), named, ["fingerprint"])
+    return lookup_join(members, least, ["component"]).select("fingerprint", "component", "component_id")
+
+
+def group_fingerprints(fingerprints: DataFrame, radius: int = 3, max_per_route: int = _MAX_PER_ROUTE) -> DataFrame:
+    """Give rows of ``doc_id`` and ``fingerprint`` a ``component_id``: the least id that links reach.
+
+    Fingerprints link at ``radius`` or fewer differing bits. ``max_per_route`` bounds the work of a task
+    and never changes the result. The input is read twice, so it should be a stored table.
+    """
+    groups = _groups(fingerprints, radius, max_per_route).drop("component")
+    return lookup_join(fingerprints.select("doc_id", "fingerprint"), groups, ["fingerprint"])
+
+
+def _stored_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(documents.select("doc_id", simhash(shingle_words).alias("fingerprint")), "simhash")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -133,16 +143,36 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius:
     Texts of any length are read whole. Null and empty texts share the fingerprint 0 and link like any
     others. Repeated rows each get a row, a null id names no group, and other columns are ignored.
     """
-    fingerprints = documents.select("doc_id", simhash(shingle_words).alias("fingerprint"))
-    return group_fingerprints(materialize(fingerprints, "simhash"), radius)
+    return group_fingerprints(_stored_fingerprints(documents, shingle_words), radius)
+
+
+def _first_of_each_group(documents: DataFrame, ids: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
+    """Judge the rows with these ``ids`` by their own fingerprints, since an id does not tell them apart."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    rows = lookup_join(rows, broadcast_if_small(ids), ["doc_id"], "left_semi").select("row", "row.text")
+    rows = lookup_join(rows.select("row", simhash(shingle_words).alias("fingerprint")), groups, ["fingerprint"])
+    place = F.row_number().over(Window.partitionBy("component").orderBy("row.text", F.xxhash64(F.to_json("row"))))
+    return rows.filter("row.doc_id <=> component_id").withColumn("place", place).filter("place = 1").select("row.*")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Keep, with all its columns, the document with the least id of each of :func:`near_duplicate_groups`.
+    """Keep, with all its columns, exactly one row of each group of near copies: that with the least id.
+
+    A null id comes last, and among rows with one id the least text wins. Rows that share only an id are
+    different documents. Null and empty texts are one group.
 
-    Rows that repeat an id and a text stay once. Rows with a null id are dropped only as such repeats.
+    Texts are not shuffled if their id is unique and the ids of the rows to drop are few enough to broadcast.
     """
-    groups = near_duplicate_groups(documents, shingle_words, radius)
-    copies = materialize(groups.filter("doc_id != component_id").select("doc_id"), "simhash")
-    kept = documents.join(broadcast_if_small(copies), documents["doc_id"] == copies["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    fingerprints = _stored_fingerprints(documents, shingle_words)
+    groups = _groups(fingerprints, radius, _MAX_PER_ROUTE)
+    by_id = lookup_join(fingerprints, groups, ["fingerprint"]).groupBy("doc_id")
+    ids = by_id.agg((F.count("doc_id") != 1).alias("ambiguous"), F.min("component_id").alias("component_id"))
+    ids = ids.filter("ambiguous or doc_id != component_id").drop("component_id")
+    ids, counts = materialize_counting(ids, "simhash", {"ambiguous": F.col("ambiguous")})
+
+    identified = documents.filter("doc_id is not null")
+    kept = identified.join(broadcast_if_small(ids), identified["doc_id"] == ids["doc_id"], "left_anti")
+    if not counts["ambiguous"]:
+        return kept
+    ambiguous = materialize(ids.filter("ambiguous").select("doc_id"), "simhash")
+    return kept.union(_first_of_each_group(documents, ambiguous, groups, shingle_words))

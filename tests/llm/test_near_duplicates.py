@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fillgauge.llm.hamming import ball
 from fillgauge.llm.near_duplicates import drop_near_duplicates, group_fingerprints, near_duplicate_groups, simhash
 from tests.llm.corpora import documents, prose
-from tests.support import frame, recorded_tasks, tuples
+from tests.support import final_plan, frame, recorded_tasks, tuples
 
 
 def brute_force_components(fingerprints, radius):
@@ -65,3 +65,17 @@ def test_least_id_of_each_group_stays(spark):
     corpus = documents(spark, [other, f"{text} more", text, text.replace(" ", "\n"), None, ""])
     assert [group for _, group in tuples(near_duplicate_groups(corpus), "doc_id", "component_id")] == [0, 1, 1, 1, 4, 4]
     assert tuples(drop_near_duplicates(corpus), "doc_id") == [(0,), (1,), (4,)]
+
+
+def test_exactly_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark):
+    rng = random.Random(13)
+    first, second, third, fourth, fifth = (prose(rng, 50) for _ in range(5))
+    kept = [(1, first), (2, second), (3, third), (3, fourth), (None, fifth)]
+    copies = [(2, first), (None, second), (3, f"{third} "), (3, fourth), (4, fourth), (None, f"{fifth}\n")]
+    corpus = frame(spark, "doc_id bigint, text string", copies + kept).repartition(3)
+    assert tuples(drop_near_duplicates(corpus)) == tuples(frame(spark, "doc_id bigint, text string", kept))
+
+
+def test_texts_with_unique_ids_are_not_shuffled(spark):
+    corpus = frame(spark, "doc_id bigint, text string", [(1, "sk ul"), (2, "sk ul"), (3, "la mi")])
+    assert "hashpartitioning" not in final_plan(drop_near_duplicates(corpus))

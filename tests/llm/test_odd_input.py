@@ -48,7 +48,7 @@ SUMMARISERS = {
 # The ids that each filtering stage drops.
 DROPPED = {
     "language_id": [*WORDLESS, 107],
-    "simhash_near_dedup": [103, 104, 106, 1],
+    "simhash_near_dedup": [None, 103, 104, 106, 1],
     "decontamination": [],
     "secret_scan": [],
 }
