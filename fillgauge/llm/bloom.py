@@ -4,8 +4,10 @@ A count is quantised to a logarithmic *level*, and the key is inserted once for
 It is read back by probing level after level until one is missing, so a level is never read too low and
 an excess of ``d`` levels takes ``d`` false positives in a row.
 
-The key space is cut into *segments* that are built independently. All bits of one probe lie in one 64-bit
-word, so that it costs one memory access.
+The key space is cut into *segments* that are built independently. The upper half of a key picks its segment,
+which knows it only by the lower half, its *tag*, so only tags are ever shuffled. In a segment of a million keys,
+one in 4,000 shares its tag and so reads too high, which is far rarer than a false positive. All bits of one probe
+lie in one 64-bit word, so that it costs one memory access.
 """
 
 import math
@@ -43,6 +45,16 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> 32) * segments >> 32).view(np.int64)
 
 
+def tags_of(keys: np.ndarray) -> np.ndarray:
+    """What tells the keys of one segment apart."""
+    return keys.astype(np.uint32)
+
+
+def level_type(max_level: int) -> np.dtype:
+    """The narrowest signed integers that hold every level."""
+    return np.min_scalar_type(-max_level - 1)
+
+
 def segment_runs(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
     """The segments that sorted keys fall into, and how many fall into each."""
     owners = segment_of(keys, segments)
@@ -52,7 +64,7 @@ def segment_runs(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarra
 
 def _probe(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Which of a segment's words holds each key at this level, and the bits that it sets there."""
-    hashes = scramble(keys + level * int(GOLDEN) % (1 << 64))
+    hashes = scramble(tags_of(keys) + np.uint64(level * int(GOLDEN) % (1 << 64)))
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_PER_PROBE):
         masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
@@ -60,7 +72,7 @@ def _probe(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.nd
 
 
 def build_segment(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
-    """The words of a segment that holds these distinct keys."""
+    """The words of a segment that holds these distinct keys, or their tags."""
     words = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
@@ -69,10 +81,13 @@ def build_segment(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) ->
 
 
 def read_levels(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray, max_level: int) -> np.ndarray:
-    """The level of each key, in a filter whose segment ``i`` is ``words[offsets[i]:offsets[i + 1]]``."""
+    """The level of each key, in a filter whose segment ``i`` is ``words[offsets[i]:offsets[i + 1]]``.
+
+    A single segment can be read with tags in place of keys.
+    """
     segments = segment_of(keys, len(offsets) - 1)
     starts, sizes = offsets[segments], np.diff(offsets).view(np.uint64)[segments]
-    levels, present = np.zeros(len(keys), np.int16), np.arange(len(keys))
+    levels, present = np.zeros(len(keys), level_type(max_level)), np.arange(len(keys))
     for level in range(1, max_level + 1):
         places, masks = _probe(keys[present], level, sizes[present])
         present = present[words.take(starts[present] + places) & masks == masks]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import offsets_of, run_starts, runs
-from fillgauge.llm.bloom import Quantiser, build_segment, read_levels, segment_runs
+from fillgauge.llm.bloom import Quantiser, build_segment, level_type, read_levels, segment_runs, tags_of
 from fillgauge.llm.ngrams import NO_NGRAM, Tokens, is_unigram, partial_counts, sum_by_text
 from fillgauge.llm.texts import (
     BLOCK_BYTES,
@@ -79,21 +79,21 @@ def _parcels(keys: np.ndarray, counts: np.ndarray, segment_count: int) -> pa.Rec
     return pa.record_batch(
         {
             "segment": segments,
-            "singles": pack_numbers(keys[~repeated], lengths - repeats),
-            "repeated": pack_numbers(keys[repeated], repeats),
+            "singles": pack_numbers(tags_of(keys[~repeated]), lengths - repeats),
+            "repeated": pack_numbers(tags_of(keys[repeated]), repeats),
             "counts": pack_numbers(counts[repeated].astype(np.int32), repeats),
         }
     )
 
 
 def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of a segment's parcels, and their total counts."""
-    keys = np.concatenate([unpack_numbers(parcels[name], np.uint64) for name in ("repeated", "singles")])
+    """The distinct tags of a segment's parcels, and their total counts."""
+    tags = np.concatenate([unpack_numbers(parcels[name], np.uint32) for name in ("repeated", "singles")])
     sent = unpack_numbers(parcels["counts"], np.int32)
-    counts = np.append(sent, np.ones(len(keys) - len(sent), np.int64))
-    by_key = np.argsort(keys)
-    starts = run_starts(keys[by_key])
-    return keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
+    counts = np.append(sent, np.ones(len(tags) - len(sent), np.int64))
+    by_tag = np.argsort(tags)
+    starts = run_starts(tags[by_tag])
+    return tags[by_tag[starts]], np.add.reduceat(counts[by_tag], starts)
 
 
 def train_ngram_model(
@@ -115,8 +115,8 @@ def train_ngram_model(
             yield _parcels(keys, counts, segment_count)
 
     def build(parts: pa.Table) -> pa.Table:
-        keys, counts = _add_up(parts)
-        words, tokens = build_segment(keys, quantiser.levels(counts), bits_per_entry), counts[is_unigram(keys)]
+        tags, counts = _add_up(parts)
+        words, tokens = build_segment(tags, quantiser.levels(counts), bits_per_entry), counts[is_unigram(tags)]
         row = {"words": words.tobytes(), "size": len(words), "tokens": tokens.sum(), "vocabulary": len(tokens)}
         return pa.Table.from_pylist([{"segment": parts["segment"][0].as_py(), **row}])
 
@@ -156,7 +156,7 @@ def _broadcast_scores(model: NgramModel) -> Column:
 
 
 def _probe_segments(requests: DataFrame, model: NgramModel, tasks: int) -> DataFrame:
-    """Turn the ``keys`` that each ``block`` asks of a ``segment`` into their ``levels``.
+    """Turn the ``tags`` that each ``block`` asks of a ``segment`` into their ``levels``.
 
     A segment is sorted in front of its requests, which then stream past it. A task therefore holds one
     segment and one batch, even where every block asks for the same frequent n-gram.
@@ -169,9 +169,9 @@ def _probe_segments(requests: DataFrame, model: NgramModel, tasks: int) -> DataF
             segment = rows["segment"][0].as_py()
             if not rows["block"][0].is_valid:
                 held, rows = {segment: unpack_numbers(rows["words"][:1], np.uint64)}, rows[1:]
-            words, keys = held.get(segment, empty), unpack_numbers(rows["keys"], np.uint64)
-            levels = read_levels(words, np.array([0, len(words)]), keys, max_level)
-            lengths = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
+            words, tags = held.get(segment, empty), unpack_numbers(rows["tags"], np.uint32)
+            levels = read_levels(words, np.array([0, len(words)]), tags.astype(np.uint64), max_level)
+            lengths = pc.binary_length(rows["tags"]).to_numpy() // tags.itemsize
             yield rows.select(["block", "segment"]).append_column("levels", pack_numbers(levels, lengths))
 
     met = stack(requests, model.segments.select("segment", "words")).repartition(tasks, "segment")
@@ -182,8 +182,8 @@ def _probe_segments(requests: DataFrame, model: NgramModel, tasks: int) -> DataF
 def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
     """The ``score`` of each distinct ``digest`` and ``text``, with a filter that stays where it is.
 
-    Texts are dealt into blocks by their digests. A block sends each segment one row with its distinct
-    n-grams there, sorted, and gets back only their levels, in the same order. Nothing depends on the order
+    Texts are dealt into blocks by their digests. A block sends each segment one row with the tags of its
+    distinct n-grams there, and gets back only their levels, in the same order. Nothing depends on the order
     or placement of rows, so any task can be run again.
     """
     order, smoothing, segment_count = model.order, model.smoothing, model.segment_count
@@ -198,10 +198,10 @@ def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> Dat
         keys = keys[run_starts(keys)]
         segments, lengths = segment_runs(keys, segment_count)
         sender = pa.repeat(block["block"][0], len(segments))
-        return pa.table({"block": sender, "segment": segments, "keys": pack_numbers(keys, lengths)})
+        return pa.table({"block": sender, "segment": segments, "tags": pack_numbers(tags_of(keys), lengths)})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = unpack_numbers(answers.sort_by("segment")["levels"], np.int16)
+        levels = unpack_numbers(answers.sort_by("segment")["levels"], level_type(len(smoothing.quantiser.bounds)))
         scores = _scores(texts_of(block), order, smoothing, lambda keys: levels)
         return pa.table({"digest": block["digest"], "score": scores})
 
@@ -212,7 +212,7 @@ def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> Dat
     with scoped_settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         distinct = materialize(texts.select("digest", compressed_text().alias("text")).distinct(), "ngrams")
     blocks = by_block(distinct.withColumn("block", F.pmod(F.xxhash64("digest"), block_count)))
-    answers = _probe_segments(blocks.applyInArrow(ask, "block long, segment long, keys binary"), model, tasks)
+    answers = _probe_segments(blocks.applyInArrow(ask, "block long, segment long, tags binary"), model, tasks)
     return blocks.cogroup(by_block(answers)).applyInArrow(score, "digest binary, score double")
 
 

@@ -80,6 +80,14 @@ def test_filter_that_is_too_large_to_broadcast_gives_the_same_scores(spark, segm
         assert scores(score_texts(texts, model, 0, block_bytes)) == scores(score_texts(texts, model))
 
 
+def test_levels_beyond_one_byte_survive_the_shuffle(spark):
+    model = train_ngram_model(documents(spark, ["sk " * 5000 + "ul"]), order=1, base=1.01)
+    assert model.smoothing.quantiser.levels(5000) > 255
+    expected = math.log10(5000.1 / 5002.4) + math.log10(1.1 / 5002.4)
+    for limit in (0, 1 << 20):
+        assert scores(score_texts(documents(spark, ["sk"]), model, limit)) == pytest.approx([expected], abs=0.01)
+
+
 def test_unbroadcast_filter_copes_with_empty_segments_odd_rows_and_no_rows(spark):
     model = train_ngram_model(documents(spark, ["sk ul " * 50]), segment_bytes=10)
     assert model.segments.count() < model.segment_count
