@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.llm.arrays import offsets_of, run_starts, runs
@@ -29,7 +29,6 @@ from fillgauge.llm.texts import (
 from fillgauge.llm.unigrams import UnigramSmoothing
 from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.scratch import materialize
-from fillgauge.session import scoped_settings
 
 _MAX_TASKS = 200_000
 _BLOCKS_PER_TASK = 4
@@ -205,15 +204,12 @@ def _routed_scores(texts: DataFrame, model: NgramModel, block_bytes: int) -> Dat
         scores = _scores(texts_of(block), order, smoothing, lambda keys: levels)
         return pa.table({"digest": block["digest"], "score": scores})
 
-    def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartition(tasks, "block").groupBy("block")
-
-    # Once the distinct texts are stored, their shuffle files can go, before the n-grams add their own.
-    with scoped_settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        distinct = materialize(texts.select("digest", compressed_text().alias("text")).distinct(), "ngrams")
-    blocks = by_block(distinct.withColumn("block", F.pmod(F.xxhash64("digest"), block_count)))
+    dealt = texts.withColumns({"block": F.pmod(F.xxhash64("digest"), block_count), "text": compressed_text()})
+    # A set drops copies before the shuffle and after it, so a block stays small however often a text recurs.
+    distinct = dealt.groupBy("block").agg(F.collect_set(F.struct("digest", "text")).alias("texts"))
+    blocks = distinct.select("block", F.inline("texts")).groupBy("block")
     answers = _probe_segments(blocks.applyInArrow(ask, "block long, segment long, tags binary"), model, tasks)
-    return blocks.cogroup(by_block(answers)).applyInArrow(score, "digest binary, score double")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, "digest binary, score double")
 
 
 def score_texts(
