@@ -86,7 +86,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of those with a known shape, and the spans of all."""
+    """Every document's secrets: counts and a digest of those with a known shape, and the spans of all.
+
+    A span covers the whole match of its pattern, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -96,7 +99,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     documents = read_corpus_table(spark, data_dir, "documents")
     known = [pattern.kind for pattern in PATTERNS]
-    return scan_secrets(documents, train_randomness_model(labelled_samples(documents))).select(
+    return scan_secrets(documents, train_randomness_model(labelled_samples(documents)), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known],
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

@@ -140,13 +140,15 @@ def labelled_samples(documents: DataFrame, max_documents: int = 1000) -> DataFra
     return texts.select(phrase.alias("words")).select(F.inline(F.array(ordinary, random)))
 
 
-def _locate(text: Column, pattern: SecretPattern, accept: Callable[[Column], Column] | None = None) -> Column:
+def _locate(
+    text: Column, pattern: SecretPattern, whole_matches: bool, accept: Callable[[Column], Column] | None = None
+) -> Column:
     """The spans of one pattern. A match ends where the lengths of all matches and gaps so far add up to."""
 
-    def secret_length(match: Column) -> Column:
+    def span_length(match: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
         passes = F.length(secret) >= pattern.min_length
-        return F.when(passes & accept(secret) if accept else passes, F.length(secret))
+        return F.when(passes & accept(secret) if accept else passes, F.length(match if whole_matches else secret))
 
     def span(end: Column, length: Column) -> Column:
         rank = F.lit(_KINDS.index(pattern.kind))
@@ -159,21 +161,24 @@ def _locate(text: Column, pattern: SecretPattern, accept: Callable[[Column], Col
 
     return _let(
         F.regexp_extract_all(text, F.lit(pattern.regex), 0),
-        lambda matches: _let(F.transform(matches, secret_length), lambda lengths: spans(matches, lengths)),
+        lambda matches: _let(F.transform(matches, span_length), lambda lengths: spans(matches, lengths)),
     )
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """The secrets of a text as ``kind``, ``start`` and ``end``, in order of start and then of kind.
 
     Offsets count code points from 0, and the end is exclusive. Spans of different kinds may overlap, but
     a ``random`` one is left out if the span before it covers it. A null text has no spans.
+
+    The span of an assignment is its value, which is what redaction needs. With ``whole_matches`` it starts
+    at the name, so that a report shows what was assigned.
     """
     text = F.coalesce(text, F.lit(""))
     long_token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}"
     tokens = SecretPattern(RANDOM, long_token, model.min_length)
-    random = _locate(text, tokens, lambda token: model.log_ratio(token) >= model.min_log_ratio)
-    found = F.sort_array(F.concat(*[_locate(text, pattern) for pattern in PATTERNS], random))
+    random = _locate(text, tokens, whole_matches, lambda token: model.log_ratio(token) >= model.min_log_ratio)
+    found = F.sort_array(F.concat(*[_locate(text, pattern, whole_matches) for pattern in PATTERNS], random))
 
     def without_covered(spans: Column) -> Column:
         def adds_something(span: Column, place: Column) -> Column:
@@ -188,13 +193,13 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return F.transform(_let(found, without_covered), named)
 
 
-def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, the :func:`secret_spans` of each whole ``text``; null and empty texts have none.
 
     Every row is kept, repeated ones too, and other columns pass through unless one is named ``secrets``.
     """
     # A generator is computed once for a row. A plain column could be copied into each later use of it.
-    return documents.withColumn("secrets", F.explode(F.array(secret_spans(F.col("text"), model))))
+    return documents.withColumn("secrets", F.explode(F.array(secret_spans(F.col("text"), model, whole_matches))))
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:

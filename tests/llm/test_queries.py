@@ -66,13 +66,32 @@ def test_simhash_groups(run):
 
 def test_secret_digests(run, corpus):
     found = run(queries.document_secrets)
-    for row, spans in zip(found.itertuples(), map(test_secret_scan.brute_force, corpus["text"]), strict=True):
+    expected = [test_secret_scan.brute_force(text, whole_matches=True) for text in corpus["text"]]
+    for row, spans in zip(found.itertuples(), expected, strict=True):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(listed) <= set(row.spans.split(","))
     assert found["n_hex"].any() and found["spans"].str.contains("random").mean() < 0.005
 
 
+def test_reported_assignments_start_at_their_name_and_are_judged_by_their_value(run, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "🙂 PassWord' : 'aaaa.aaa'": "assign:2:23",
+        f'token = "{test_secret_scan.HEX}"': "assign:0:41,hex:9:41",
+        "my_apikey=AKIA000000000000": "assign:3:26,access:10:26",
+        "password = aaa.aaa": "",
+        "token=secret='aaaa.aaa'": "",
+        None: "",
+    }
+    pd.DataFrame({"doc_id": range(len(expected)), "text": list(expected)}).to_parquet(tmp_path / "documents.parquet")
+    found = run(queries.document_secrets, str(tmp_path))
+    assert list(found["spans"]) == list(expected.values())
+    assert list(found["base_sha256"]) == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected.values()]
+    for kind in ("assign", "access", "hex"):
+        assert list(found[f"n_{kind}"]) == [spans.count(kind) for spans in expected.values()]
+
+
 def test_held_out_toxicity(run, large_sample_dir):
     labels = pd.read_parquet(f"{large_sample_dir}/labels.parquet").set_index("doc_id")
     found = run(queries.toxicity_scores, large_sample_dir)
