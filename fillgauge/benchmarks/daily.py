@@ -29,8 +29,8 @@ def vwap_benchmark(executions: DataFrame) -> DataFrame:
 def closing_auction_deviation(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Each closing auction's price against the last sound mid of that day before its first fill.
 
-    There is one auction per instrument, venue and day. While that table is small, Spark sends it to
-    the tape, which is then reduced where it is read. Beyond that, a busy day is split over many tasks.
+    There is one auction per instrument, venue and day. The tape is dealt out to tasks of a fixed size, each
+    of which reduces its share to the latest quotes. A busy day is split over many of them.
     """
     auction = ["isin", "venue", "date"]
     fills = with_date_and_side(priced_trades(executions, CLOSING_AUCTION)).groupBy(*auction)

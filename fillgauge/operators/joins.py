@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.scratch import materialize
+from fillgauge.session import task_count
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALT = "_salt"
@@ -44,19 +45,26 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
     Here a sample finds the keys that hold over a quarter of one task's share. There are fewer of those
     than four for each task, so they can be broadcast. Their rows are dealt out in turn, and only their
     lookup rows are copied. The column ``SALT`` is added, so that a later shuffle can keep the parts apart.
+
+    The same sample sets the number of tasks, so that what one of them sorts does not grow with ``rows``.
     """
-    parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
-    shares = with_totals(counts, counts.agg(F.sum("_rows").alias("_all_rows")))
-    sized = shares.select(*on, F.ceil(parts * F.col("_rows") / F.col("_all_rows")).alias("_parts"))
-    hot = F.broadcast(materialize(sized.filter("_parts > 1"), "hot-keys"))
+    spark, sample = rows.sparkSession, rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy(*on).agg(F.count("*").alias("_rows")), "key-sizes")
+    sampled = counts.agg(F.sum("_rows")).first()[0] or 1
+    # Spark would shuffle the two sides anew if they had fewer partitions than the session asks for.
+    tasks = max(task_count(spark, sampled / _HOT_KEY_SAMPLE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sized = counts.select(*on, F.ceil(_PARTS_PER_TASK * tasks * F.col("_rows") / sampled).alias("_parts"))
+    hot = F.broadcast(sized.filter("_parts > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return lookup_join(side, hot, on).fillna({"_parts": 1}).withColumn(SALT, salt).drop("_parts")
+        split = lookup_join(side, hot, on).fillna({"_parts": 1}).withColumn(SALT, salt)
+        # Inside a struct null equals null, and a join on it keeps this shuffle, as a null-safe one would not.
+        packed = split.withColumn("_key", F.struct(*on, SALT)).drop(*on, SALT, "_parts", "_row")
+        return packed.repartition(tasks, "_key")
 
     dealt = salted(rows.withColumn("_row", F.monotonically_increasing_id()), F.col("_row") % F.col("_parts"))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    return lookup_join(dealt, copied, [*on, SALT], "inner").drop("_row")
+    return dealt.join(copied, "_key").select("_key.*", "*").drop("_key")
 
 
 def thin_to_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

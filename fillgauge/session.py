@@ -1,5 +1,6 @@
 """Spark session set-up and the library's own settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -8,6 +9,10 @@ from pyspark.sql import SparkSession
 
 SLICE_SECONDS = "spark.fillgauge.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
+ROWS_PER_TASK = "spark.fillgauge.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+# A session that is still acquiring its executors reports only two cores.
+_MIN_TASKS = 8
 
 # Spark has no nanosecond timestamps, which pandas writes by default. This reads them as integers.
 READ_NANOSECONDS = "spark.sql.legacy.parquet.nanosAsLong"
@@ -38,6 +43,19 @@ def slice_width(spark: SparkSession) -> timedelta:
     return timedelta(seconds=int(spark.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS))))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows of the raw tape one task sorts. It never changes a result."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def task_count(spark: SparkSession, num_rows: float) -> int:
+    """How many tasks keep every core busy and give each about :func:`rows_per_task` at most.
+
+    Spark itself sizes tasks by compressed bytes, which hides how much memory the sorting of a tape takes.
+    """
+    return max(math.ceil(num_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism, _MIN_TASKS)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block, then put the earlier ones back."""

@@ -14,15 +14,15 @@ from fillgauge.functions.times import SECOND
 from fillgauge.loads.tape import compact_tape
 from fillgauge.market.spreads import time_weighted_spread
 from fillgauge.operators.graphs import find_roots
-from fillgauge.operators.joins import broadcast_if_small, lookup_join
+from fillgauge.operators.joins import SALT, broadcast_if_small, lookup_join, salted_lookup_join
 from fillgauge.plans.backfill import on_dates
 from fillgauge.plans.scoring import score_trades, second_book
-from fillgauge.session import scoped_settings
+from fillgauge.session import ROWS_PER_TASK, scoped_settings
 from fillgauge.sources.schemas import CLOSING_AUCTION, EXECUTIONS, MARKETDATA, REFDATA
 from fillgauge.streaming.book import table_by_minute
 from fillgauge.streaming.pruning import in_minutes_of, with_date_and_minute
 from tests.awkward_tables import awkward_rows, write_table
-from tests.support import assert_matches_definition, at, final_plan, frame, recorded_tasks
+from tests.support import assert_matches_definition, assert_same_rows, at, final_plan, frame, recorded_tasks
 from tests.worked_example import OPEN
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -105,6 +105,27 @@ def test_flood_of_quotes_at_one_instant_is_split_over_tasks(spark, tmp_path, nam
     assert sum(task["shuffles"] for task in tasks) > flood > 2 * max(task["shuffles"] for task in tasks)
 
 
+@pytest.mark.parametrize("name", ["quote_evidence_extract", "closing_auction_deviation"])
+def test_long_tape_is_joined_in_small_tasks(spark, tmp_path, name):
+    rows = awkward_rows()
+    rows[MARKETDATA] += [(1, "XA", at("00:00") + step * SECOND, OPEN, 1.0, 2.0 + step) for step in range(80_000)]
+    rows[EXECUTIONS] += [(-1, "AAA", "XA", at("22:00"), phase, 1, 10.5) for phase in (OPEN, CLOSING_AUCTION)]
+    for schema in rows:
+        write_table(tmp_path, schema, rows[schema])
+    with scoped_settings(spark, NOTHING_IS_SMALL | {ROWS_PER_TASK: "2000"}), recorded_tasks(spark) as tasks:
+        result = all_queries()[name](spark, str(tmp_path)).toArrow()
+    assert_matches_definition(result, name, str(tmp_path))
+    assert max(task["shuffles"] for task in tasks) < 10_000
+
+
+def test_salted_join_matches_null_and_repeated_keys_like_a_plain_lookup(spark):
+    rows = frame(spark, "key string, value bigint", [(key, value) for key in (None, "", "a") for value in range(500)])
+    lookup = frame(spark, "key string, label bigint", [(None, 1), ("a", 2), ("a", 3), ("b", 4)])
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        salted = salted_lookup_join(rows, lookup, ["key"])
+        assert_same_rows(salted.drop(SALT), lookup_join(rows, lookup, ["key"], "inner"))
+
+
 def test_orders_without_a_parent_do_not_meet_in_one_task(spark):
     links = spark.range(20_000).select(F.col("id").alias("node"), F.when(F.col("id") == 1, 0).alias("parent"))
     settings = NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}
