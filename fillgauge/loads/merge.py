@@ -4,7 +4,7 @@ Merges and corrections share one table. A trade always shows its latest message
 on top, so it does not matter in which order the two jobs run.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgauge.functions.numbers import nan_to_null
@@ -33,19 +33,40 @@ def _news(feed: DataFrame, merged: KeyedTable) -> DataFrame:
     return materialize(newer.drop("earlier"), "messages")
 
 
+def _values() -> Column:
+    """What a merge compares to tell whether a row changes."""
+    return F.struct(*REPORTED_COLUMNS, DELETED)
+
+
+def _as_reported(rows: DataFrame, news: DataFrame, folder: str) -> DataFrame:
+    """Give rows the values of their ``message``, which is one of ``news``, with the recorded corrections on top."""
+    reported = rows.withColumns({name: F.col("message")[name] for name in REPORTED_COLUMNS})
+    return with_recorded_corrections(reported.drop("message"), news.select(*_TRADE), folder)
+
+
+def _effective(stored: DataFrame, news: DataFrame, folder: str) -> DataFrame:
+    """The news that change any row of their trade, or insert it; for the latter ``_differs`` is null."""
+    known = _as_reported(lookup_join(stored, news, _TRADE, "inner"), news, folder)
+    booked = known.groupBy(*_TRADE).agg(F.bool_or(~F.col("before").eqNullSafe(_values())).alias("_differs"))
+    return news.join(booked, _TRADE, "left").filter("_differs is null or _differs")
+
+
 def _changes(trades: KeyedTable, news: DataFrame, folder: str) -> DataFrame:
-    """The rows to write, with their ``outcome``: all those of each trade of which any row differs."""
-    stored = trades.read_with_deleted().withColumn("before", F.struct(*REPORTED_COLUMNS, DELETED))
-    known = lookup_join(stored, news, _TRADE, "inner")
-    unbooked = news.join(known.select(*_TRADE).distinct(), _TRADE, "left_anti").withColumn(DELETED, F.lit(False))
-    reported = stack(known, unbooked).withColumns({name: F.col("message")[name] for name in REPORTED_COLUMNS})
-    corrected = with_recorded_corrections(reported.drop("message"), news.select(*_TRADE), folder)
-
-    before, after = F.col("before"), F.struct(*REPORTED_COLUMNS, DELETED)
-    old, new = (values.withField("price", nan_to_null(values["price"])) for values in (before, after))
+    """The rows to write, with their ``outcome``: all those of each trade of which any row differs.
+
+    The whole delivery is compared once, in a job of its own. Under a union, Spark would share out tasks
+    by compressed bytes, and leave a branch of bare trade ids to a single one.
+    """
+    stored = trades.read_with_deleted().withColumn("before", _values())
+    effective = materialize(_effective(stored, news, folder), "messages")
+    known = lookup_join(stored, effective.filter("_differs"), _TRADE, "inner")
+    unbooked = effective.filter("_differs is null").withColumn(DELETED, F.lit(False))
+    corrected = _as_reported(stack(known, unbooked).drop("_differs"), effective, folder)
+
+    before = F.col("before")
+    old, new = (values.withField("price", nan_to_null(values["price"])) for values in (before, _values()))
     outcome = F.when(before.isNull(), "inserted").when(old.eqNullSafe(new), "unchanged").otherwise("updated")
-    differing = corrected.filter(~before.eqNullSafe(after)).select(*_TRADE).distinct()
-    return lookup_join(corrected, differing, _TRADE, "left_semi").withColumn("outcome", outcome).drop("before")
+    return corrected.withColumn("outcome", outcome).drop("before")
 
 
 def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
