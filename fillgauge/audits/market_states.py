@@ -1,27 +1,30 @@
 """Continuous trading, auctions and halts as the tape shows them, and trades that disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgauge.functions.times import calendar_date
 from fillgauge.operators.asof import asof_join
 from fillgauge.operators.columns import not_null
-from fillgauge.operators.runs import collapse_runs
+from fillgauge.operators.runs import collapse_runs, merge_by_slice
 from fillgauge.plans.quotes import venue_quotes
 from fillgauge.plans.trades import TRADE_IDENTITY
 from fillgauge.sources.schemas import CONTINUOUS_TRADING
 
 
-def _instants(quotes: DataFrame, *keys: str) -> DataFrame:
-    """One state per key and timestamp; where quotes disagree, the least by code point."""
-    stated = not_null(quotes, "listing_id", "event_timestamp", "market_state")
-    return stated.groupBy("event_timestamp", *keys).agg(F.min("market_state").alias("market_state"))
+def _stated(quotes: DataFrame) -> DataFrame:
+    return not_null(quotes, "listing_id", "event_timestamp", "market_state")
+
+
+def _state_of_instant() -> Column:
+    """Where the quotes of one timestamp disagree, the least state by code point counts."""
+    return F.min("market_state").alias("market_state")
 
 
 def state_spells(marketdata: DataFrame) -> DataFrame:
     """Each unbroken period of one state per listing. ``end_time`` is the next one's start, days later if need be."""
-    instants = _instants(marketdata, "listing_id").withColumn("weight", F.lit(1))
-    runs = collapse_runs(instants, ["listing_id"], "event_timestamp", ["market_state"])
+    instants = merge_by_slice(_stated(marketdata), ["listing_id"], "event_timestamp", [], _state_of_instant())
+    runs = collapse_runs(instants.withColumn("weight", F.lit(1)), ["listing_id"], "event_timestamp", ["market_state"])
     return runs.select(
         "listing_id",
         F.col("first_time").alias("start_time"),
@@ -34,7 +37,8 @@ def state_spells(marketdata: DataFrame) -> DataFrame:
 
 def phase_mismatches(executions: DataFrame, marketdata: DataFrame, refdata: DataFrame) -> DataFrame:
     """Trades booked as continuous while the day's latest quote showed another state, and the reverse."""
-    states = _instants(venue_quotes(marketdata, refdata), "isin", "venue")
+    quotes = _stated(venue_quotes(marketdata, refdata))
+    states = quotes.groupBy("event_timestamp", "isin", "venue").agg(_state_of_instant())
     trades = not_null(executions, "isin", "venue", "tradetime", "phase").select(*TRADE_IDENTITY, "phase")
     compared = asof_join(
         trades.withColumn("date", calendar_date("tradetime")),

@@ -7,7 +7,7 @@ from fillgauge.functions.numbers import nan_to_null
 from fillgauge.functions.times import calendar_date
 from fillgauge.operators.columns import map_floating_columns, not_null
 from fillgauge.operators.joins import SALT, salted_lookup_join
-from fillgauge.operators.runs import collapse_runs
+from fillgauge.operators.runs import collapse_runs, merge_by_slice
 from fillgauge.plans.book import probe_seconds
 from fillgauge.plans.quotes import keyed_quotes, prepare_quotes
 from fillgauge.plans.trades import keyed_trades
@@ -53,9 +53,10 @@ def store_quote_evidence(
 def compact_tape(marketdata: DataFrame) -> DataFrame:
     """One row per stretch of a listing's day in which venue, state and prices stay the same."""
     placed = map_floating_columns(not_null(marketdata, "listing_id", "event_timestamp"), nan_to_null)
-    copies = placed.groupBy("listing_id", "event_timestamp", *RUN_VALUES).agg(F.count("*").alias("weight"))
-    dated = copies.withColumn("date", calendar_date("event_timestamp"))
-    runs = collapse_runs(dated, ["listing_id", "date"], "event_timestamp", RUN_VALUES)
+    dated = placed.withColumns({"date": calendar_date("event_timestamp"), "weight": F.lit(1)})
+    day = ["listing_id", "date"]
+    copies = merge_by_slice(dated, day, "event_timestamp", RUN_VALUES, F.sum("weight").alias("weight"))
+    runs = collapse_runs(copies, day, "event_timestamp", RUN_VALUES)
     return runs.drop("next_time").withColumnRenamed("weight", "num_quotes")
 
 

@@ -2,14 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillgauge.operators.joins import lookup_join, stack
 from fillgauge.operators.nearby import SLICE, with_time_slice
 from fillgauge.scratch import materialize
+from fillgauge.session import rows_per_task, task_count
 
 # What a run that carries on into later slices learns from them.
 _EXTENT = ["last_time", "next_time", "weight"]
+_SIZING_SAMPLE = 0.01
+
+
+def merge_by_slice(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], merged: Column) -> DataFrame:
+    """One row per key, ``time`` and ``values``, dealt out so that :func:`collapse_runs` need not shuffle it again.
+
+    ``merged`` aggregates a column under its own name and must be applicable in steps, as a sum or a minimum is.
+
+    The number of tasks follows the number of rows, estimated from a sample. A slice that would overfill a task
+    is first merged where it is read, so that a flood of copies never meets in one task.
+    """
+    spark, in_slice = rows.sparkSession, [SLICE, *keys]
+    sliced, sampled_per_task = with_time_slice(rows, time), _SIZING_SAMPLE * rows_per_task(spark)
+
+    def merge(part: DataFrame) -> DataFrame:
+        return part.groupBy(*in_slice, time, *values).agg(merged)
+
+    sample = sliced.select(*in_slice).sample(_SIZING_SAMPLE, seed=0)
+    sizes = materialize(sample.groupBy(*in_slice).agg(F.count("*").alias("_rows")), "slice-sizes")
+    total, largest = (size or 0 for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
+    if largest > sampled_per_task:
+        # There are fewer of these than tasks.
+        crowded = F.broadcast(sizes.filter(F.col("_rows") > sampled_per_task))
+        floods, others = (lookup_join(sliced, crowded, in_slice, how) for how in ("left_semi", "left_anti"))
+        sliced = stack(others, merge(floods))
+    return merge(sliced.repartition(task_count(spark, total / _SIZING_SAMPLE), *in_slice))
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -18,11 +46,13 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Seque
     Rows are taken in order of ``time`` and then ``values``. They must be distinct in those, and have a
     ``weight``. The result has the keys, ``run_number`` from 1, the values, ``first_time``,
     ``last_time``, ``next_time`` (the start of the following run) and the summed ``weight``.
+    A long series should come from :func:`merge_by_slice`, which keeps the tasks small.
 
     Each time slice is cut into pieces on its own. Only its first and last piece go on to a window
     over the whole key, which finds the runs that cross slices and how many runs precede each slice.
     """
-    pieces = materialize(_pieces(with_time_slice(rows, time), keys, time, values), "runs")
+    sliced = rows if SLICE in rows.columns else with_time_slice(rows, time)
+    pieces = materialize(_pieces(sliced, keys, time, values), "runs")
     stitched = pieces.join(materialize(_seams(pieces, keys, values), "runs"), [SLICE, *keys])
     extent = F.when(F.col("_closes_slice"), F.col("_closing")).otherwise(F.struct(*_EXTENT))
     return stitched.filter((F.col("_piece") > 1) | ~F.col("_carries_on")).select(
