Aggregate only traded buckets in bucket_width_sensitivity

Symptom: bucket_width_sensitivity spills on a long tape, because each scan task holds every quoted bucket of all four widths.
Evidence: On 0.08 GB the scan's aggregate wrote 10.2 million buckets and held 151 MB in a task; 10.1 million were shuffled again and sorted to score 1.3 million matches.
Fix: Quotes first stream past the traded times of their instrument, venue and minute, and only buckets at those times are aggregated. The lookup is a hash join while its partitions are small. Results do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 796 s, shuffle 4.74 -> 2.36 GB, spill 1.35 -> 0.00 GB, read 0.76 -> 0.81 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 911 -> 336 MB; at 6 GB of input CPU 5758 -> 2913 s, shuffle 24.02 -> 13.23 GB, spill 8.15 -> 0.00 GB, read 4.59 -> 4.87 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 1322 -> 760 s, shuffle 4.83 -> 2.30 GB, spill 1.50 -> 0.00 GB, read 0.75 -> 0.79 GB, longest task 67 -> 13 s, peak JVM execution memory of a task 911 -> 319 MB.

@@ -12,7 +12,7 @@ from fillgauge.functions.times import MILLISECOND, round_time
 from fillgauge.functions.trading import finite_slippage
 from fillgauge.operators.asof import asof_join, latest_at
 from fillgauge.operators.columns import not_null
-from fillgauge.operators.joins import lookup_join
+from fillgauge.operators.joins import hash_if_small, lookup_join
 from fillgauge.operators.percentiles import exact_percentiles
 from fillgauge.plans.book import best_bid_offer
 from fillgauge.plans.quotes import in_state, quote_timeline, venue_quotes
@@ -81,12 +81,36 @@ def look_ahead_bias(executions: DataFrame, marketdata: DataFrame, refdata: DataF
     )
 
 
+def _with_traded_times(quotes: DataFrame, trades: DataFrame, widths_ms: Sequence[int]) -> DataFrame:
+    """The quotes near trades of their instrument and venue, with ``_traded``: those trades' times at every width.
+
+    The two meet in spans, which are the buckets of the greatest width. A narrower bucket can straddle two
+    spans, so a trade near an edge is listed in both. The clock bounds a span's list, however many trades it has.
+    """
+    widths = [width * MILLISECOND for width in sorted(set(widths_ms))]
+    widest, reach = widths[-1], max(widths[:-1], default=timedelta(0))
+    in_span = ["_span", *OWN_VENUE]
+
+    times = F.array(*[round_time("tradetime", width) for width in widths])
+    spans = F.array(*[round_time(F.col("tradetime") + F.lit(step * reach), widest) for step in (-1, 0, 1)])
+    traded = (
+        not_null(trades, "tradetime", *OWN_VENUE)
+        .withColumn("_times", times)
+        .withColumn("_span", F.explode_outer(F.array_distinct(spans)))
+        .groupBy(*in_span)
+        .agg(F.array_distinct(F.flatten(F.collect_set("_times"))).alias("_traded"))
+    )
+    timed = not_null(quotes, "event_timestamp").withColumn("_span", round_time("event_timestamp", widest))
+    return lookup_join(timed, hash_if_small(traded), in_span, "inner")
+
+
 def bucket_width_sensitivity(
     executions: DataFrame, marketdata: DataFrame, refdata: DataFrame, widths_ms: Sequence[int] = WIDTHS_MS
 ) -> DataFrame:
     """Matches, crossed books and median slippage per venue if times were rounded to other widths.
 
-    All widths share one scan of the tape.
+    All widths share one scan of the tape. Its buckets can outnumber its quotes, so only those at a traded
+    time are aggregated.
     """
 
     def in_buckets(rows: DataFrame, time: str) -> DataFrame:
@@ -95,7 +119,8 @@ def bucket_width_sensitivity(
         # The outer form keeps Spark from adding a test for emptiness, which would do all the rounding twice.
         return timed.select(*rows.columns, F.inline_outer("buckets").alias("width_ms", "time"))
 
-    quotes = in_buckets(venue_quotes(in_state(marketdata), refdata), "event_timestamp")
+    near = _with_traded_times(venue_quotes(in_state(marketdata), refdata), in_phase(executions), widths_ms)
+    quotes = in_buckets(near, "event_timestamp").filter(F.array_contains("_traded", F.col("time")))
     book = not_null(best_bid_offer(quotes, ["width_ms", *OWN_VENUE]), "best_bid", "best_ask")
     trades = in_buckets(in_phase(executions), "tradetime")
     matched = lookup_join(trades, book, ["time", "width_ms", *OWN_VENUE], "inner").select(

@@ -23,6 +23,18 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if int(size) <= limit_bytes else table
 
 
+def hash_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Ask for a hash join only if the table's files show each shuffle partition's share of it to be small.
+
+    The other side then streams past without being sorted. A hash join cannot spill, so a larger table is
+    merged instead. One that Spark would broadcast by itself is still broadcast.
+    """
+    settings = table.sparkSession._jconf
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    suits = settings.autoBroadcastJoinThreshold() < size <= limit_bytes * settings.numShufflePartitions()
+    return table.hint("shuffle_hash") if suits else table
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, however many of those share one key.
 
