@@ -32,6 +32,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def nearest_existing(self) -> str:
+        """This path if it exists, otherwise the closest folder above it that does, without a closing slash."""
+        path = self._files.makeQualified(self._path)
+        while not path.isRoot() and not self._files.exists(path):
+            path = path.getParent()
+        return path.toString().rstrip("/")
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

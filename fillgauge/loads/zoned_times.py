@@ -9,7 +9,7 @@ from fillgauge.errors import SchemaError
 from fillgauge.functions.times import on_utc_clock, round_time, written_date
 from fillgauge.operators.joins import stack
 from fillgauge.plans.checks import require_same_time_type
-from fillgauge.sources.published import write_parquet
+from fillgauge.sources.published import write_parquet_together
 from fillgauge.sources.schemas import EXECUTIONS, MARKETDATA, TableSchema
 from fillgauge.sources.tables import scan_parquet, with_typed_times
 
@@ -43,14 +43,16 @@ class ZonedLoad:
         )
 
 
-def _read(spark: SparkSession, path: str, schema: TableSchema, time: str, pattern: str | None) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, schema: TableSchema, time: str, pattern: str | None, check_times: bool
+) -> DataFrame:
     table = scan_parquet(spark, path, schema)
     if (found := dict(table.dtypes)[time]) != "string":
         raise SchemaError(f"{time} of {schema.name} must be text, but it is {found}")
     if taken := [name for name in (RAW_TIME, WRITTEN_DATE) if name in table.columns]:
         raise SchemaError(f"Rename these columns of {schema.name}, which the load adds itself: {', '.join(taken)}")
     described = table.withColumns({RAW_TIME: F.col(time), WRITTEN_DATE: written_date(time, pattern)})
-    return with_typed_times(described, schema, pattern, check_times=True)
+    return with_typed_times(described, schema, pattern, check_times)
 
 
 def load_zoned_times(
@@ -65,15 +67,30 @@ def load_zoned_times(
     """Publish both inputs in ``output_dir``, as in a data folder, with zoneless times on the UTC clock.
 
     Times are ISO text unless a Spark datetime pattern is given. If neither input has zones, both are taken
-    to be in UTC already. A malformed time, or zones in only one input, fails before anything is written.
+    to be in UTC already. A malformed time, or zones in only one input, fails and leaves ``output_dir`` as it was.
+    Times are checked as they are written, so each input is read through once.
     """
-    executions = _read(spark, executions_path, EXECUTIONS, "tradetime", trade_time_pattern)
-    marketdata = _read(spark, marketdata_path, MARKETDATA, "event_timestamp", quote_time_pattern)
-    if not any(table.filter(F.trim(RAW_TIME) != "").isEmpty() for table in (executions, marketdata)):
-        require_same_time_type(executions, marketdata)
 
-    def store(table: DataFrame, schema: TableSchema, time: str) -> DataFrame:
-        in_utc = table.withColumn(time, on_utc_clock(time)) if (time, "timestamp") in table.dtypes else table
-        return write_parquet(in_utc, f"{output_dir}/{schema.name}.parquet")
+    def read(check_times: bool) -> tuple[DataFrame, DataFrame]:
+        return (
+            _read(spark, executions_path, EXECUTIONS, "tradetime", trade_time_pattern, check_times),
+            _read(spark, marketdata_path, MARKETDATA, "event_timestamp", quote_time_pattern, check_times),
+        )
+
+    def in_utc(table: DataFrame, time: str) -> DataFrame:
+        return table.withColumn(time, on_utc_clock(time)) if (time, "timestamp") in table.dtypes else table
 
-    return ZonedLoad(store(executions, EXECUTIONS, "tradetime"), store(marketdata, MARKETDATA, "event_timestamp"))
+    executions, marketdata = read(check_times=False)
+    try:
+        require_same_time_type(executions, marketdata)
+    except SchemaError:
+        if not any(table.filter(F.trim(RAW_TIME) != "").isEmpty() for table in (executions, marketdata)):
+            # A malformed first time passes for one without a zone, and is then the fault to report.
+            read(check_times=True)
+            raise
+
+    tables = {
+        f"{EXECUTIONS.name}.parquet": in_utc(executions, "tradetime"),
+        f"{MARKETDATA.name}.parquet": in_utc(marketdata, "event_timestamp"),
+    }
+    return ZonedLoad(*write_parquet_together(spark, tables, output_dir))

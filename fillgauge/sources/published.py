@@ -6,14 +6,15 @@ which readers skip because of its leading underscore. An output has one writer a
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fillgauge.files import SharedPath
+from fillgauge.files import SharedPath, TemporaryFolder
 from fillgauge.operators.columns import column_named
 
 HISTORY = "_history"
@@ -46,3 +47,27 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     spark = rows.sparkSession
     publish(spark, path, rows.write.partitionBy(*partition_by).parquet, rows.schema)
     return spark.read.schema(rows.schema).parquet(path).select(*map(column_named, rows.columns))
+
+
+def write_parquet_together(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """:func:`write_parquet` each table under its name in ``folder``, but publish none until all are written.
+
+    Meanwhile their files wait in a hidden, temporary folder from which they can be renamed into place:
+    inside ``folder`` or, if that does not exist yet, above it.
+    """
+    waiting = TemporaryFolder(spark, f"{SharedPath(spark, folder).nearest_existing()}/_unfinished-{uuid4().hex}")
+
+    def move_files(source: SharedPath, path: str) -> None:
+        target = SharedPath(spark, path)
+        target.make_folder()
+        for file in set(source.child_names()) - {_SCHEMA}:
+            (source / file).move_to(target / file)
+
+    try:
+        for name, rows in tables.items():
+            write_parquet(rows, str(waiting / name))
+        for name, rows in tables.items():
+            publish(spark, f"{folder}/{name}", partial(move_files, waiting / name), rows.schema)
+    finally:
+        waiting.discard()
+    return [spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()]

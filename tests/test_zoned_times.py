@@ -9,10 +9,11 @@ from fillgauge.errors import SchemaError
 from fillgauge.loads.zoned_times import load_zoned_times
 from fillgauge.sources import schemas
 from tests.awkward_tables import arrow_table
-from tests.support import at, table_of, tuples
+from tests.support import at, recorded_tasks, table_of, tuples
 from tests.worked_example import OPEN, REFDATA
 
 DAY_FIRST = "dd/MM/yyyy HH:mm:ss.SSSSSS xx"
+TRADE_TIME, QUOTE_TIME = "2024-01-02T09:00:00Z", "02/01/2024 04:00:00.100000 -0500"
 
 
 @pytest.fixture
@@ -73,3 +74,41 @@ def test_malformed_time_fails_and_writes_nothing(load, tmp_path, trade_time, quo
     with pytest.raises(PySparkException, match="Malformed|could not be parsed"):
         load(["2024-01-02T09:00:00Z", trade_time], [quote_time])
     assert not (tmp_path / "out").exists()
+
+
+def test_each_input_is_read_through_once(spark, load):
+    count = 30_000
+    with recorded_tasks(spark) as tasks:
+        loaded = load([TRADE_TIME] * count, [QUOTE_TIME] * count)
+    assert loaded.times().count() == 2 * count
+    assert sum(task["files"] for task in tasks) < 2.25 * count
+
+
+def test_missing_blank_and_repeated_times_keep_their_rows(load):
+    loaded = load([], [None, "", " ", QUOTE_TIME, QUOTE_TIME])
+    assert loaded.executions.isEmpty()
+    assert tuples(loaded.times(), "id", "raw_time", "utc_time") == [
+        *[(1, text, None) for text in (None, "", " ")],
+        *[(1, QUOTE_TIME, at("09:00:00.100"))] * 2,
+    ]
+
+
+def test_malformed_first_time_is_not_reported_as_a_missing_zone(load, tmp_path):
+    with pytest.raises(PySparkException, match="Malformed time: soon"):
+        # This corrupted time is made up for the test.
+        load(["soon", TRADE_TIME], [QUOTE_TIME])
+    assert not (tmp_path / "out").exists()
+
+
+def test_reload_replaces_both_tables_or_neither(spark, load, tmp_path):
+    def stored_rows():
+        stored = Tables(spark, str(tmp_path / "out"))
+        return stored.executions.count(), stored.marketdata.count()
+
+    load([TRADE_TIME], [QUOTE_TIME])
+    with pytest.raises(PySparkException, match="could not be parsed"):
+        # This corrupted time is made up for the test.
+        load([TRADE_TIME] * 2, [QUOTE_TIME, "soon"])
+    assert stored_rows() == (1, 1)
+    load([TRADE_TIME] * 2, [QUOTE_TIME] * 3)
+    assert stored_rows() == (2, 3) and not list(tmp_path.rglob("*unfinished*"))
