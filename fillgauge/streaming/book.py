@@ -23,15 +23,22 @@ def table_by_minute(spark: SparkSession, path: str, key: Sequence[str]) -> Keyed
     return KeyedTable(spark, path, key, partition_by=["date"], sort_by=["minute"])
 
 
-def with_stored_quotes(book: KeyedTable, buckets: DataFrame) -> DataFrame:
-    """Combine a batch's buckets with the stored ones of the same seconds. ``num_new`` counts the batch's quotes."""
-    parts = [buckets.withColumn("num_new", F.col("num_quotes"))]
+def with_stored_quotes(book: KeyedTable, buckets: DataFrame, distinct: bool = False) -> DataFrame:
+    """Combine a batch's buckets with the stored ones of the same seconds, adding up their ``num_`` columns.
+
+    ``num_new`` counts the batch's quotes. Buckets known to be ``distinct`` are not regrouped while nothing is stored.
+    """
+    counted = buckets.withColumn("num_new", F.col("num_quotes"))
+    second, counts = [*book.key, "date", "minute"], [name for name in counted.columns if name.startswith("num_")]
+    parts = [counted]
     if book.exists():
         parts.append(book.read(in_minutes_of(buckets), among=buckets.select(*book.key)))
-    return stack(*parts).groupBy(*book.key, "date", "minute").agg(
+    elif distinct:
+        return counted.select(*second, "best_bid", "best_ask", *counts)
+    return stack(*parts).groupBy(*second).agg(
         F.max("best_bid").alias("best_bid"),
         F.min("best_ask").alias("best_ask"),
-        *[F.sum(name).alias(name) for name in ("num_quotes", "num_new")],
+        *[F.sum(name).alias(name) for name in counts],
     )
 
 

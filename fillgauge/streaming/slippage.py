@@ -5,6 +5,9 @@ the quote stream is reduced to the one-second book, and each batch joins its new
 new trades to the book, and changed seconds to the scores.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from fillgauge.plans.quotes import keyed_quotes
 from fillgauge.plans.scoring import OWN_VENUE
 from fillgauge.plans.trades import TRADE_IDENTITY, in_phase
 from fillgauge.scratch import cached
-from fillgauge.sources.stored import MAX_VERSIONS
+from fillgauge.sources.stored import MAX_VERSIONS, KeyedTable
 from fillgauge.streaming.book import add_to_book, table_by_minute, with_stored_quotes
 from fillgauge.streaming.pruning import in_minutes_of, with_date_and_minute
 from fillgauge.streaming.runtime import LiveTable, StreamOutput, start
@@ -36,6 +39,22 @@ def _reduced(batch: DataFrame) -> DataFrame:
     return with_date_and_minute(groups.agg(*best_prices(), quotes), "time")
 
 
+@contextmanager
+def _added_to_book(book: KeyedTable, news: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """Store the quotes of a cached, :func:`_reduced` batch, and give the seconds in which to look its trades up."""
+    is_trade = F.col("arrival_row").isNotNull()
+    if book.exists():
+        # A trade counts as a bucket without quotes, so one read of the book serves trades and quotes.
+        with cached(with_stored_quotes(book, news.withColumn("num_trades", is_trade.cast("int")))) as seconds:
+            add_to_book(book, seconds.drop("num_trades"), batch_id)
+            yield seconds.filter("num_trades > 0")
+    else:
+        # The first batch can hold a long backlog. Its buckets are final as they are, and already cached.
+        seconds = with_stored_quotes(book, news.filter(~is_trade), distinct=True)
+        add_to_book(book, seconds, batch_id)
+        yield seconds
+
+
 def _revised(scores: DataFrame, buckets: DataFrame) -> DataFrame:
     """The stored trades for which a batch's quotes raise the bid or lower the ask."""
     news = buckets.select(*_BUCKET, F.struct(*_PRICES).alias("new"))
@@ -56,13 +75,11 @@ def maintain_trade_scores(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if scores.has_batch(batch_id):
             return
-        # A trade counts as a bucket without quotes, so one read of the book serves trades and quotes.
-        with cached(_reduced(batch)) as news, cached(with_stored_quotes(book, news)) as seconds:
+        with cached(_reduced(batch)) as news, _added_to_book(book, news, batch_id) as seconds:
             is_trade = F.col("arrival_row").isNotNull()
             arrival = F.lit(batch_id).cast("long").alias("arrival_batch")
             trades = news.filter(is_trade).select(*_BUCKET, *_FILL, "arrival_row", arrival, "date", "minute")
 
-            add_to_book(book, seconds, batch_id)
             quoted = lookup_join(trades, seconds.select(*_BUCKET, *_PRICES), _BUCKET)
             if scores.exists():
                 buckets = news.filter(~is_trade)

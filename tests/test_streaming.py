@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from fillgauge import Tables
 from fillgauge.functions.times import MINUTE, SECOND
+from fillgauge.session import scoped_settings
 from fillgauge.sources.schemas import EXECUTION_FEED, EXECUTIONS, MARKETDATA, PARENT_ORDERS, REFDATA
 from fillgauge.sources.stored import DELETED, KeyedTable, StoredTable
 from fillgauge.streaming import book, bursts, fills, queries, quotes, slippage
@@ -102,6 +103,41 @@ def test_small_late_batch_reads_far_less_than_its_date_holds(spark, tmp_path, na
     assert sum(task["files"] for task in tasks) < len(day) / 4 and sum(task["shuffles"] for task in tasks) < 200
 
 
+@pytest.mark.parametrize("earlier_batches", [0, 1])
+def test_live_scoring_shuffles_an_untraded_second_at_most_three_times(spark, tmp_path, earlier_batches):
+    def deliver(day, seconds):
+        times = [at("00:00", day) + second * SECOND for second in range(seconds)]
+        quoted = [(1, "XA", time, OPEN, 10.0, 12.0) for time in times]
+        trades = [(1, "A", "XA", times[0], OPEN, 1, 10.5)]
+        write_table(tmp_path / "marketdata.parquet", MARKETDATA, quoted, f"{day}.parquet")
+        write_table(tmp_path / "executions.parquet", EXECUTIONS, trades, f"{day}.parquet")
+        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return queries.stream_trade_slippage(spark, str(tmp_path), str(tmp_path / "out"))
+
+    count = 20_000
+    write_table(tmp_path, REFDATA, [(1, "A")])
+    if earlier_batches:
+        deliver("2024-01-02", 1)
+    with recorded_tasks(spark) as tasks:
+        table = deliver("2024-01-03", count)
+    assert tuples(table, "slippage") == [(0.75,)] * (earlier_batches + 1)
+    assert sum(task["shuffles"] for task in tasks) < 3.25 * count
+
+
+@pytest.mark.parametrize("first", [[], [EXECUTIONS], [MARKETDATA], [EXECUTIONS, MARKETDATA]])
+def test_live_scores_of_awkward_rows_do_not_depend_on_what_the_first_batch_holds(spark, awkward_dir, tmp_path, first):
+    def deliver(file, schemas):
+        for schema in (EXECUTIONS, MARKETDATA):
+            write_table(tmp_path / f"{schema.name}.parquet", schema, rows[schema] if schema in schemas else [], file)
+        return queries.stream_trade_slippage(spark, str(tmp_path), str(tmp_path / "out"))
+
+    rows = awkward_rows()
+    write_table(tmp_path, REFDATA, rows[REFDATA])
+    deliver("first.parquet", first)
+    table = deliver("rest.parquet", {EXECUTIONS, MARKETDATA} - set(first))
+    assert_matches_definition(table, "stream_trade_slippage", awkward_dir)
+
+
 def test_only_a_stored_alert_is_ever_deleted(spark, tmp_path):
     def deliver(file, listing, ask, count):
         rows = [(listing, "XA", at("09:00"), OPEN, 10.0, ask)] * count
